@@ -1,0 +1,49 @@
+"""The tables and views that a user's own Spark SQL can name."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from orgdata.functions.dates import parse_end_date
+from orgdata.plans import audit, committees, employees, managers, units
+from orgdata.settings import Settings
+from orgdata.sources.schemas import SCHEMAS
+from orgdata.sources.tables import Tables
+
+VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
+    "managers_with_level": managers.managers_with_level,
+    "highest_ranked_role": managers.highest_ranked_role,
+    "nearest_manager": managers.nearest_manager,
+    "unit_committee": committees.unit_committee,
+    "unit_committee_inherited": committees.unit_committee_inherited,
+    "unit_ancestors": lambda tables, settings: units.unit_ancestors(tables.units),
+    "dated_engagements": lambda tables, settings: tables.engagements.withColumn(
+        "end_day", parse_end_date("end_date")
+    ),
+    "primary_email": employees.primary_email,
+    "employee_directory": employees.employee_directory,
+    "manager_audit": audit.manager_audit,
+}
+
+
+def register_views(tables: Tables, settings: Settings, names: Iterable[str] | None = None) -> None:
+    """Make the named tables and views, or all of them, temporary views of the session."""
+    for name in [*SCHEMAS, *VIEWS] if names is None else names:
+        rows = VIEWS[name](tables, settings) if name in VIEWS else tables[name]
+        rows.createOrReplaceTempView(name)
+
+
+def run_sql(
+    tables: Tables, settings: Settings, sql: str, values: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the tables and views, binding each ``:name`` to one of ``values``.
+
+    Only what the text mentions is registered, since some views walk the unit tree when built.
+    """
+    words = set(re.findall(r"\w+", sql.lower()))
+    register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
+    return tables.spark.sql(sql, args=dict(values or {}))
