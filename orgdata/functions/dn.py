@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orgdata.functions.text import column
+
 # Letters that container names do without, and what replaces them and their capitals.
 # The Danish æ, ø and å stay.
 PLAIN_LETTERS = {
@@ -25,6 +27,7 @@ PLAIN_LETTERS = {
 }
 SHARP_S, PLAIN_SHARP_S = "ßẞ", "ss"
 
+_ALREADY_PLAIN = r"\A[\x00-\x7FæøåÆØÅ]*+\z"
 _COMPONENT = r"(?:[^,\\]++|\\.)*+"
 
 
@@ -33,7 +36,10 @@ def sanitize_name(text: Column | str) -> Column:
     accented = "".join(PLAIN_LETTERS)
     plain = "".join(letter * len(group) for group, letter in PLAIN_LETTERS.items())
     spelled_out = F.regexp_replace(text, f"[{SHARP_S}]", PLAIN_SHARP_S)
-    return F.translate(spelled_out, accented + accented.upper() + ",", plain + plain)
+    translated = F.translate(spelled_out, accented + accented.upper(), plain + plain)
+    # Translating is several times dearer than seeing that there is nothing to translate.
+    without_accents = F.when(column(text).rlike(_ALREADY_PLAIN), column(text)).otherwise(translated)
+    return F.replace(without_accents, F.lit(","))
 
 
 def path_pieces(path: Column | str) -> Column:
@@ -79,11 +85,11 @@ def ancestor_dns(dn: Column | str) -> Column:
 
 def is_below(dn: Column | str, base_dn: str) -> Column:
     """Whether the dn ends with an unescaped comma and ``base_dn``, ignoring case."""
-    lowered, suffix = F.lower(dn), "," + base_dn.lower()
+    suffix = "," + base_dn.lower()
+    ending = F.lower(F.right(dn, F.lit(len(suffix) + 1)))
     # Only a name with a backslash right before the suffix needs to be taken apart.
-    return F.when(
-        lowered.endswith("\\" + suffix), F.array_contains(ancestor_dns(lowered), base_dn.lower())
-    ).otherwise(lowered.endswith(suffix))
+    taken_apart = F.array_contains(ancestor_dns(F.lower(dn)), base_dn.lower())
+    return F.when(ending == "\\" + suffix, taken_apart).otherwise(ending.endswith(suffix))
 
 
 def depth_below(dn: Column | str, base_dn: str) -> Column:

@@ -15,6 +15,7 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _XML_TEXT_ENTITIES = {**_HTML_ENTITIES, "\n": "&#10;", "\r": "&#13;"}
 _XML_ATTRIBUTE_ENTITIES = {**_XML_TEXT_ENTITIES, "\t": "&#9;", '"': "&quot;"}
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_NEEDS_NO_ESCAPES = r"\A[?-\x{D7FF}'-; !#$%=]*+\z"
 
 _ANCHOR = r"(<a href=https://[^\s<>]*>)"
 _PERSON_LINK = rf"(?s)\A<!--(.*)-->{_ANCHOR}\1</a>\z"
@@ -28,7 +29,8 @@ def escape_html(text: Column | str) -> Column:
 def escape_xml(text: Column | str, *, attribute: bool = False) -> Column:
     """Text that an XML 1.0 parser gives back unchanged, less the characters that XML forbids."""
     entities = _XML_ATTRIBUTE_ENTITIES if attribute else _XML_TEXT_ENTITIES
-    return _replace_all(F.regexp_replace(text, _FORBIDDEN_IN_XML, ""), entities)
+    escaped = _replace_all(F.regexp_replace(text, _FORBIDDEN_IN_XML, ""), entities)
+    return F.when(column(text).rlike(_NEEDS_NO_ESCAPES), column(text)).otherwise(escaped)
 
 
 def person_link(person_id: Column | str, name: Column | str, host: str) -> Column:

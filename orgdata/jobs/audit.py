@@ -146,7 +146,7 @@ def roll_over_daily(reports: DataFrame, folder: str, repeat_from: date | None =
 
 
 def replay_audit(
-    tables: Tables, settings: Settings, run_times: Sequence[datetime], folder: str
+    tables: Tables, settings: Settings, folder: str, run_times: Sequence[datetime]
 ) -> DataFrame:
     """Audit at each run time, on the job changes that had arrived by then, all in one pass.
 
@@ -158,8 +158,9 @@ def replay_audit(
     if not days or len(set(days)) < len(days):
         raise ValueError("give at least one run time, and at most one per day")
 
-    jobs = jobs_known_at(tables.engagements, tables.engagement_changes, run_times)
     with step("rebuild jobs"):
+        stored = Audit.relevant_jobs(tables.engagements, tables, settings)
+        jobs = jobs_known_at(stored, tables.engagement_changes, run_times)
         jobs = materialize(Audit.relevant_jobs(jobs, tables, settings))
     findings = Audit(tables, settings, run_times, jobs).findings()
     findings = findings.withColumn("run_date", utc_day("run_time")).drop("run_time")

@@ -63,13 +63,14 @@ def train_job_exit_model(tables: Tables, settings: Settings, path: str) -> DataF
     jobs = job_features(tables, settings).join(outcomes, "engagement_id", "left")
     jobs = materialize(jobs.withColumns({"exited": holds("exited"), "split": split_by_id("engagement_id")}))
 
-    classifier = Classifier.fit(jobs.where("split = 'train'"), _FEATURES, F.expr("string(exited)"))
+    examples = jobs.where("split = 'train'")
+    classifier = Classifier.fit(examples, _FEATURES, F.expr("string(exited)"), path)
     scored, counts = materialize_and_measure(
         score_jobs(jobs, classifier).select("engagement_id", "exited", "split", "score"),
         test_rows=F.expr("count_if(split = 'test')"),
         test_exits=F.expr("count_if(split = 'test' AND exited)"),
     )
-    classifier.save(tables.spark, path, {**counts, "area_under_roc": _area_under_roc(scored, counts)})
+    classifier.publish({**counts, "area_under_roc": _area_under_roc(scored, counts)})
     return scored
 
 

@@ -51,7 +51,7 @@ def train_manager_level_model(tables: Tables, path: str) -> DataFrame:
         "role_id", "person_id", "unit_id", label.alias("level"), split_by_id("role_id", label).alias("split")
     )
     roles = materialize(with_role_features(roles, tables))
-    classifier = Classifier.fit(roles.where("split = 'train'"), _FEATURES, F.col("level"))
+    classifier = Classifier.fit(roles.where("split = 'train'"), _FEATURES, F.col("level"), path)
 
     test_level = F.when(F.col("split") == "test", F.col("label"))
     commonest = classifier.classes[0] if classifier.classes else None
@@ -63,5 +63,5 @@ def train_manager_level_model(tables: Tables, path: str) -> DataFrame:
         accuracy=F.avg((test_level == F.col("predicted")).cast("int")),
         baseline_accuracy=F.avg((test_level == commonest).cast("int")),
     )
-    classifier.save(tables.spark, path, quality)
+    classifier.publish(quality)
     return predicted

@@ -24,9 +24,7 @@ Keys = str | Sequence[str]
 _REPEAT_CHUNK = 65_536
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: bool = False
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: bool = False) -> DataFrame:
     """Left join to a table that has at most one row per key."""
     return _join(rows, table, on, "left", null_safe)
 
@@ -79,6 +77,10 @@ def _join(
     left: DataFrame, right: DataFrame, on: Keys, how: str, null_safe: bool = False
 ) -> DataFrame:
     keys = _as_list(on)
+    for key in keys:
+        # Equal numbers of different types hash differently and would never meet.
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the key {key!r} has different types on the two sides")
     if null_safe:
         # Structs are equal when their fields are, nulls included.
         route, shared = F.struct(*keys), []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from orgdata.operators.joins import (
     inner_join,
     lookup,
     repeat_rows,
+    with_match,
     without_match,
 )
 from orgdata.plans.managers import (
@@ -121,11 +123,11 @@ class Audit:
         run_times: Sequence[datetime] = (),
         jobs: DataFrame | None = None,
     ) -> None:
-        run_times = run_times or [settings.run_time]
         self._tables = tables
         self._settings = settings
-        self._jobs = at_run_times(tables.engagements, run_times) if jobs is None else jobs
-        self._registrations = at_run_times(staff_registrations(tables, settings), run_times)
+        self._run_times = run_times or [settings.run_time]
+        self._jobs = at_run_times(tables.engagements, self._run_times) if jobs is None else jobs
+        self._registrations = staff_registrations(tables, settings)
 
     @staticmethod
     def relevant_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
@@ -135,12 +137,17 @@ class Audit:
         flagged = flag_match(candidates, tables.manager_roles, "person_id", "holds_role")
         return flagged.where(F.col("holds_role") | is_managerial).drop("holds_role")
 
+    @cached_property
+    def _managers_jobs(self) -> DataFrame:
+        """The primary jobs of role holders: a small share of the largest table, picked out once."""
+        primary = self._jobs.where("is_primary")
+        theirs = with_match(primary, self._tables.manager_roles, "person_id")
+        return materialize(theirs.select("run_time", "person_id", "type_title", *JOB_FACTS))
+
     def with_primary_jobs(self, roles: DataFrame) -> DataFrame:
         """Each role once per primary job of its holder, or once with nulls if there is none."""
-        primary = self._jobs.where("is_primary").select(
-            "run_time", "person_id", "type_title", *JOB_FACTS
-        )
-        return fan_out(roles, primary, ["run_time", "person_id"])
+        at_each_run = at_run_times(roles, self._run_times)
+        return fan_out(at_each_run, self._managers_jobs, ["run_time", "person_id"])
 
     def role_findings(self) -> DataFrame:
         """Rules 1 to 7: one row per registration, primary job and role on the parent unit."""
@@ -158,8 +165,9 @@ class Audit:
         managerial = self._jobs.where(is_one_of("job_title", self._settings.managerial_titles))
         classes = self._tables.classes.toDF("job_class_id", "class_code", "class_title")
         roleless = without_match(managerial, self._tables.manager_roles, "person_id")
-        return lookup(roleless, classes, "job_class_id").select(
-            "run_time", "person_id", *JOB_FACTS, "class_code", "class_title"
+        classified = lookup(roleless, classes, "job_class_id")
+        return classified.withColumnRenamed("unit_id", "job_unit_id").select(
+            "run_time", "person_id", "job_unit_id", *JOB_FACTS, "class_code", "class_title"
         )
 
     def several_managers(self) -> DataFrame:
@@ -169,7 +177,10 @@ class Audit:
         return self.with_primary_jobs(roles).select("run_time", *ROLE_IDS, *JOB_FACTS, "registrations")
 
     def findings(self) -> DataFrame:
-        """The findings of all nine rules with their messages, by ``run_time``."""
+        """The findings of all nine rules with their messages, by ``run_time``.
+
+        Rule 8 has no role and so no ``unit_id``; the unit of its job is in ``job_unit_id``.
+        """
         stacked = self.role_findings()
         for rule_id, rows in (
             (TITLE_WITHOUT_ROLE, self.titles_without_role()),
@@ -178,7 +189,8 @@ class Audit:
             rows = rows.withColumn("rule_id", F.lit(rule_id))
             stacked = stacked.unionByName(rows, allowMissingColumns=True)
         stacked = stacked.withColumn("required_type", F.lit(self._settings.monthly_type))
-        return stacked.withColumn("reason", _message()).select("run_time", *FINDING_COLUMNS)
+        explained = stacked.withColumn("reason", _message())
+        return explained.select("run_time", *FINDING_COLUMNS, "job_unit_id")
 
 
 def _message() -> Column:
@@ -196,7 +208,7 @@ def _message() -> Column:
 
 def manager_audit(tables: Tables, settings: Settings) -> DataFrame:
     """All findings on the stored data at the settings' run time."""
-    return Audit(tables, settings).findings().drop("run_time")
+    return Audit(tables, settings).findings().select(*FINDING_COLUMNS)
 
 
 def all_broken_rules(tables: Tables, settings: Settings) -> DataFrame:
@@ -223,11 +235,8 @@ def all_broken_rules(tables: Tables, settings: Settings) -> DataFrame:
 
 def findings_rollup(tables: Tables, settings: Settings) -> DataFrame:
     """The findings of each rule at and below every unit. Rule 8 counts at the job's unit."""
-    findings = manager_audit(tables, settings)
-    is_on_job = F.col("rule_id") == TITLE_WITHOUT_ROLE
-    job_units = tables.engagements.select("engagement_id", "unit_id")
-    on_jobs = findings.where(is_on_job).drop("unit_id").join(job_units, "engagement_id")
-    placed = findings.where(~is_on_job).unionByName(on_jobs)
+    findings = Audit(tables, settings).findings()
+    placed = findings.withColumn("unit_id", F.coalesce("unit_id", "job_unit_id"))
     counted = count_per_key(placed, ["unit_id", "rule_id", "person_id"], "findings")
     return (
         spread_upward(counted, unit_lineages(tables.units))

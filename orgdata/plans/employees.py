@@ -100,8 +100,10 @@ def employee_directory(tables: Tables, settings: Settings) -> DataFrame:
     numbers = with_numbers(
         tables.persons.select("person_id"), tables.addresses, listed_numbers(settings)
     )
-    jobs = _listed_jobs(tables, settings, staff_lines(tables, settings))
-    rows = inner_join(jobs, inner_join(numbers, people, "person_id"), "person_id")
+    people = inner_join(numbers, people, "person_id")
+    # Units come last, so that their long paths are not shuffled once for every job.
+    jobs = inner_join(paid_jobs(tables, settings), people, "person_id")
+    rows = _in_admin_units(jobs, tables, settings, staff_lines(tables, settings))
     return rows.select(*DIRECTORY_COLUMNS)
 
 
@@ -117,7 +119,7 @@ def employee_records(
     fields = [name if name == "is_primary" else null_if_empty(name).alias(name) for name in JOB_FIELDS]
     placed = F.struct(primary_first(F.col("is_primary")), F.struct(*fields).alias("entry"))
     job_lists = (
-        _listed_jobs(tables, settings, lines)
+        _in_admin_units(paid_jobs(tables, settings), tables, settings, lines)
         .groupBy("person_id")
         .agg(F.sort_array(F.collect_list(placed))["entry"].alias("engagements"))
     )
@@ -129,11 +131,13 @@ def employee_records(
     )
 
 
-def _listed_jobs(tables: Tables, settings: Settings, lines: DataFrame) -> DataFrame:
+def _in_admin_units(
+    jobs: DataFrame, tables: Tables, settings: Settings, lines: DataFrame
+) -> DataFrame:
+    """The jobs in the administrative tree, with their unit's name and path and their manager."""
     units = admin_units(tables, settings).join(lines, "unit_id")
-    jobs = inner_join(paid_jobs(tables, settings), units, "unit_id")
-    jobs = jobs.withColumn("manager_id", manager_in_line()["manager_id"])
-    return jobs.select("person_id", *JOB_FIELDS)
+    placed = inner_join(jobs, units, "unit_id")
+    return placed.withColumn("manager_id", manager_in_line()["manager_id"])
 
 
 def _first_contacts(addresses: DataFrame, settings: Settings) -> DataFrame:

@@ -23,6 +23,7 @@ from orgdata.functions.dn import (
 from orgdata.functions.rules import first_match
 from orgdata.operators.joins import flag_match, inner_join
 from orgdata.settings import Settings
+from orgdata.storage.scratch import materialize
 
 CONTAINER_CLASS = "organizationalUnit"
 
@@ -40,6 +41,13 @@ def container_keys(objects: DataFrame) -> DataFrame:
     return objects.where(is_container()).select(F.lower("dn").alias("container"))
 
 
+def search(entries: DataFrame, base_dn: str, *, one_level: bool = False) -> DataFrame:
+    """The accounts or objects below a container: at any depth, or only directly in it."""
+    if one_level:
+        return entries.where(F.lower(parent_dn("dn")) == base_dn.lower())
+    return entries.where(is_below("dn", base_dn))
+
+
 def with_targets(accounts: DataFrame, settings: Settings) -> DataFrame:
     """Add ``parent_dn``, where each account is, and ``target_dn``, where its path says it belongs."""
     return accounts.withColumns(
@@ -54,10 +62,11 @@ def place_accounts(
 
     Accounts outside the root, and those that fail the condition ``only``, have a null action.
     """
-    wanted = with_targets(accounts, settings).withColumn("container", F.lower("target_dn"))
+    lowered = {"parent": F.lower("parent_dn"), "container": F.lower("target_dn")}
+    wanted = with_targets(accounts, settings).withColumns(lowered)
     checked = flag_match(wanted, container_keys(objects), "container", "target_exists")
 
-    parent, disabled = F.lower("parent_dn"), ~F.col("enabled")
+    parent, disabled = F.col("parent"), ~F.col("enabled")
     actions = {
         "skip_no_org": F.col("target_dn").isNull(),
         "skip_inactive": disabled & (parent == settings.inactive_dn.lower()),
@@ -76,13 +85,13 @@ def place_accounts(
         checked.withColumn("action", action)
         .withColumn("destination_dn", destination)
         .withColumn("final_dn", F.coalesce(moved_dn, "dn"))
-        .drop("container", "target_exists")
+        .drop(*lowered, "target_exists")
     )
 
 
 def placement_plan(accounts: DataFrame, objects: DataFrame, settings: Settings) -> DataFrame:
     """``place_accounts`` for the accounts under the root."""
-    return place_accounts(accounts.where(is_below("dn", settings.root_dn)), objects, settings)
+    return place_accounts(search(accounts, settings.root_dn), objects, settings)
 
 
 def missing_containers(plan: DataFrame, objects: DataFrame, settings: Settings) -> DataFrame:
@@ -126,7 +135,7 @@ def empty_containers(accounts: DataFrame, objects: DataFrame, settings: Settings
     parents = keepers.select(parent_dn(lowered).alias("parent")).distinct()
     occupied = parents.select(F.explode(_with_ancestors("parent")).alias("container")).distinct()
     return (
-        objects.where(is_removable & is_below("dn", settings.root_dn))
+        search(objects.where(is_removable), settings.root_dn)
         .join(occupied, lowered == F.col("container"), "left_anti")
         .select("dn", "name", depth_below("dn", settings.root_dn).alias("depth"))
     )
@@ -166,7 +175,7 @@ def _with_ancestors(dn: str) -> Column:
 def container_name_collisions(units: DataFrame, settings: Settings) -> DataFrame:
     """The units whose paths lead to the same container, where their accounts would be mixed."""
     target = F.lower(path_to_dn("path", settings.root_dn)).alias("target_dn")
-    targets = units.select("unit_id", "path", target)
+    targets = materialize(units.select("unit_id", "path", target))
     shared = (
         targets.groupBy("target_dn")
         .agg(F.count("*").alias("unit_count"), F.count_distinct("path").alias("spellings"))
@@ -181,6 +190,7 @@ def move_conflicts(placed: DataFrame, objects: DataFrame) -> DataFrame:
     accounts = placed.selectExpr(
         "account_id", "login", "lower(final_dn) AS final_dn", "destination_dn IS NOT NULL AS moves"
     )
+    accounts = materialize(accounts)
     staying_objects = objects.selectExpr("lower(dn) AS final_dn", "false AS moves")
     contested = (
         accounts.select("final_dn", "moves")

@@ -86,7 +86,7 @@ def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the audit week by week, each run on the job data that was known by then."""
     run_times = [DEMO.run_time + timedelta(weeks=week) for week in range(REPLAY_WEEKS)]
     folder = new_work_folder(spark, "audit-replay")
-    findings = audit_jobs.replay_audit(Tables.from_folder(spark, data_dir), DEMO, run_times, folder)
+    findings = audit_jobs.replay_audit(Tables.from_folder(spark, data_dir), DEMO, folder, run_times)
     return findings.select("run_date", "rule_id", "role_id", "person_id", "engagement_id", "is_new")
 
 

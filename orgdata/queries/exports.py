@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orgdata.functions.text import column, null_if_empty
 from orgdata.jobs.export import AREA_LIST_COLUMNS, ExportSettings, export_area_lists, run_export
 from orgdata.operators.nesting import nest_by_prefix
-from orgdata.plans.employees import DIRECTORY_COLUMNS
+from orgdata.plans.employees import DIRECTORY_COLUMNS, employee_records
 from orgdata.settings import DEMO
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Json, Xml
@@ -65,9 +65,11 @@ def employee_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory as nested JSON, and return each object with the members it has."""
-    output, flat = _export(spark, data_dir, ExportSettings(csv=None, xml=None))
+    records = employee_records(Tables.from_folder(spark, data_dir), DEMO)
+    records, path = records.withColumnRenamed("person_id", "uuid"), new_work_folder(spark, "json")
+    write_documents(records, path, Json(), order_by=["uuid"])
     entries = "from_json(text, 'engagements array<map<string, string>>').engagements"
-    objects = read_json_objects(spark, f"{output}/json", nest_by_prefix(flat).schema).selectExpr(
+    objects = read_json_objects(spark, path, records.schema).selectExpr(
         "record.*",
         "json_object_keys(text) AS members",
         f"aggregate({entries}, 0L, (total, entry) -> total + size(entry)) AS job_members",

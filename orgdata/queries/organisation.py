@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orgdata.plans import committees, managers, units
-from orgdata.plans.views import register_views
 from orgdata.settings import DEMO
 from orgdata.sinks.tables import write_table
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
+from orgdata.views import register_views
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,13 +9,15 @@ from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StructField, StructType
 
 from orgdata.functions.markup import escape_xml
 from orgdata.functions.text import column, empty_if_null
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+
 # The characters that may start and continue a name in XML 1.0, less the colon of namespaces.
 _XML_NAME_START = (
     "A-Z_a-z\xc0-\xd6\xd8-\xf6\xf8-\U000002ff\U00000370-\U0000037d\U0000037f-\U00001fff"
@@ -76,14 +78,13 @@ class Json:
     bom: bool = False
 
     def layout(self, schema: StructType) -> Layout:
-        lists = [field.name for field in schema if isinstance(field.dataType, ArrayType)]
-        plain = [name for name in schema.names if name not in lists]
-        members = [
-            _json_members(names, skip_nulls)
-            for names, skip_nulls in ((plain, False), (lists, True))
-            if names
-        ]
-        record = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+        nested = [field.name for field in schema if isinstance(field.dataType, _NESTED_TYPES)]
+        plain = [name for name in schema.names if name not in nested]
+        record = _json_object(plain or nested, skip_nulls=not plain)
+        if plain and nested:
+            rest = F.nullif(F.ltrim(_json_object(nested, skip_nulls=True), F.lit("{")), F.lit("}"))
+            ending = F.coalesce(F.concat(F.lit(","), rest), F.lit("}"))
+            record = F.concat(F.rtrim(record, F.lit("}")), ending)
         return Layout("json", _marked("[", self.bom), record, "]", separator=",")
 
 
@@ -131,11 +132,9 @@ def _as_text(field: StructField) -> Column:
     return empty_if_null(F.initcap(text) if isinstance(field.dataType, BooleanType) else text)
 
 
-def _json_members(names: list[str], skip_nulls: bool) -> Column:
-    """The columns as the members of a JSON object, without its braces; null if there are none."""
+def _json_object(names: list[str], skip_nulls: bool) -> Column:
     options = {"ignoreNullFields": str(skip_nulls), "timeZone": "UTC"}
-    whole = F.to_json(F.struct(*map(column, names)), options)
-    return F.when(whole != "{}", F.substring(whole, 2, F.length(whole) - 2))
+    return F.to_json(F.struct(*map(column, names)), options)
 
 
 def _marked(header: str, bom: bool) -> str:

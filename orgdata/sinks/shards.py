@@ -30,13 +30,11 @@ def write_sharded_documents(
     """
     spark = rows.sparkSession
     layouts = [each.layout(rows.drop(shard_by).schema) for each in formats]
-    shard = F.col(shard_by).cast("string")
-
     slices = Location(spark, new_scratch_path(spark))
-    in_ranges = rows.repartitionByRange(shard_by, *order_by)
-    _write_slices(in_ranges.withColumn("_document", _document_name(shard)), slices, layouts, order_by)
+    for layout in layouts:
+        _write_slices(rows, f"{slices.path}/{layout.extension}", layout, shard_by, order_by)
 
-    shards = rows.select(shard.alias("shard")).distinct()
+    shards = rows.select(F.col(shard_by).cast("string").alias("shard")).distinct()
     index = shards.withColumn("document", _document_name(F.col("shard")))
     replacing_writer(index, path).options(**NO_SUCCESS_MARKER).json(path)
 
@@ -58,36 +56,26 @@ def read_shard_index(spark: SparkSession, path: str) -> DataFrame:
 def _document_name(shard: Column) -> Column:
     """A name that any file system takes: a readable hint, and a digest that keeps shards apart."""
     hint = F.substring(F.regexp_replace(F.lower(shard), "[^a-z0-9]+", "-"), 1, 40)
-    return F.concat_ws("-", F.lit("shard"), hint, F.md5(shard))
+    return F.concat_ws("-", F.lit("shard"), hint, _digest(shard))
+
+
+def _digest(shard: Column) -> Column:
+    return F.coalesce(F.md5(shard.cast("string")), F.lit("null"))
 
 
 def _write_slices(
-    rows: DataFrame, slices: Location, layouts: Sequence[Layout], order_by: Sequence[str]
+    rows: DataFrame, path: str, layout: Layout, shard_by: str, order_by: Sequence[str]
 ) -> None:
-    renderings = [
-        F.struct(
-            F.lit(layout.extension).alias("_format"),
-            F.concat(F.lit(layout.separator), layout.record).alias("_line"),
-        )
-        for layout in layouts
-    ]
-    lines = (
-        rows.select("_document", *order_by, F.inline(F.array(*renderings)))
-        .sortWithinPartitions("_format", "_document", *order_by)
-        .select("_format", "_document", "_line")
-    )
-    # Line ends differ between formats, so all but their final line feed is part of the line.
-    carriage_returns = [layout.extension for layout in layouts if layout.line_end == "\r\n"]
-    ending = F.when(F.col("_format").isin(carriage_returns), "\r").otherwise("")
-    writer = lines.withColumn("_line", F.concat("_line", ending)).write
-    writer.partitionBy("_format", "_document").option("maxRecordsPerFile", 0).text(
-        slices.path, compression="none", lineSep="\n"
-    )
+    """Write each shard's records to a folder of its own, as part files that continue one another."""
+    ordered = rows.withColumn("_digest", _digest(F.col(shard_by))).orderBy("_digest", *order_by)
+    lines = ordered.select("_digest", F.concat(F.lit(layout.separator), layout.record))
+    writer = lines.write.partitionBy("_digest").option("maxRecordsPerFile", 0)
+    writer.text(path, compression="none", lineSep=layout.line_end)
 
 
 def _concatenation(slices: Location, folder: Location, layout: Layout) -> Column:
     kind = layout.extension
-    source = F.concat(F.lit(f"{slices.uri}/_format={kind}/_document="), "document")
+    source = F.concat(F.lit(f"{slices.uri}/{kind}/_digest="), _digest(F.col("shard")))
     target = F.concat(F.lit(f"{folder.uri}/format={kind}/"), "document", F.lit(f".{kind}"))
     return F.struct(
         source.alias("source"),
