@@ -174,4 +174,4 @@ def inherit_down_tree(nodes: DataFrame, values: DataFrame) -> DataFrame:
         "giver",
     )
     nothing_above = rooted.where("value.inherits").select("id")
-    return given.select("id", "value").unionByName(nothing_above, allowMissingColumns=True)
+    return given.drop("giver").distinct().unionByName(nothing_above, allowMissingColumns=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import codecs
 import posixpath
 import shutil
+import string
 import sys
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -73,5 +75,5 @@ def _starts_with_mark(uri: str) -> bool:
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
+    scheme, _, rest = quote(uri, safe=string.punctuation).partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -26,7 +26,7 @@ class Location:
     @property
     def uri(self) -> str:
         """The absolute address, with its scheme."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        return self._fs.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
