@@ -15,12 +15,15 @@ from orgdata.jobs import audit, engagements, export, reconcile
 from orgdata.models.account_owner import train_account_owner_model
 from orgdata.models.job_exit import train_job_exit_model
 from orgdata.models.manager_level import train_manager_level_model
+from orgdata.plans.employees import rows_for_keys
 from orgdata.session import build_session
 from orgdata.settings import Settings
 from orgdata.sinks.formats import Csv, Json, Xml
 from orgdata.sinks.tables import write_table
 from orgdata.sources.database import Database
+from orgdata.sources.documents import read_key_list, read_report_archive
 from orgdata.sources.query_files import read_query
+from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, read_table_stream
 from orgdata.streaming import accounts, alerts, timelines
 from orgdata.streaming import engagements as job_streams
@@ -118,6 +121,16 @@ def build_parser() -> ArgumentParser:
     options = add("sql", "write the result of a Spark SQL file as a Parquet table", _write_sql)
     options.add_argument("query_file")
     options.add_argument("--value", **_PAIRS, help="a value for :NAME in the query")
+    options.add_argument("--view", **_PAIRS, help="a view of your own and the file that defines it")
+
+    options = add("select-keys", "write the rows whose key is in a CSV list", _select_keys)
+    options.add_argument("table", choices=SCHEMAS, metavar="table")
+    options.add_argument("column", help="the table's key column")
+    options.add_argument("--key-list", required=True, help="a CSV file or folder")
+    options.add_argument("--key-header", help="the list's key column; default: that of the table")
+
+    options = add("load-reports", "write an archive of CSV reports as one table", _load_reports)
+    options.add_argument("archive", help="a folder of run_date=<day> folders")
 
     _export_options(add("export", "deliver a query as CSV, JSON and XML", _export))
     add("export-areas", "deliver one job list per top-level area", job(export.export_area_lists))
@@ -243,7 +256,18 @@ def _write_view(run: Run) -> None:
 
 def _write_sql(run: Run) -> None:
     sql = read_query(run.spark, run.args.query_file)
-    write_table(run_sql(run.tables, run.settings, sql, dict(run.args.value)), run.output)
+    views = {name: read_query(run.spark, path) for name, path in run.args.view}
+    write_table(run_sql(run.tables, run.settings, sql, dict(run.args.value), views), run.output)
+
+
+def _select_keys(run: Run) -> None:
+    args = run.args
+    keys = read_key_list(run.spark, args.key_list, args.key_header or args.column)
+    write_table(rows_for_keys(run.tables[args.table], args.column, keys), run.output)
+
+
+def _load_reports(run: Run) -> None:
+    write_table(read_report_archive(run.spark, run.args.archive), run.output)
 
 
 def _alert(run: Run) -> None:

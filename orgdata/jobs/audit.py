@@ -61,11 +61,11 @@ def run_alert(
     Returns what was alerted: every current finding if any is new, otherwise none.
     """
     with step("compare reports"):
-        flagged = flag_new(read_report(spark, current), read_report(spark, previous, missing_ok=True))
-        flagged, alerted = _with_verdict(flagged)
+        baseline = read_report(spark, previous, missing_ok=True)
+        flagged, alerted = _with_verdict(flag_new(read_report(spark, current), baseline))
     if alerted:
         with step("write alert"):
-            links = {"person_html": escape_link("person_link"), "unit_html": escape_link("unit_link")}
+            links = {f"{kind}_html": escape_link(f"{kind}_link") for kind in ("person", "unit")}
             write_html_report(flagged.withColumns(links), f"{outbox}/{settings.run_date}", settings)
     with step("roll over"):
         write_csv_report(flagged, previous)
@@ -77,8 +77,8 @@ def run_daily_audit(
 ) -> DataFrame:
     """The whole audit, with ``report``, ``outbox`` and ``baselines`` under ``folder``.
 
-    Until the job has an earlier run of its own, the baseline is the latest of ``earlier_reports``. A
-    repeated run compares with the run before it, not with itself. Returns the findings.
+    Until the job has an earlier run of its own, the baseline is the latest of ``earlier_reports``.
+    A repeated run compares with the run before it, not with itself. Returns the findings.
     """
     today = settings.run_date
     baselines = report_archive(tables.spark, folder)
@@ -120,7 +120,7 @@ def _with_verdict(flagged: DataFrame) -> tuple[DataFrame, bool]:
 def roll_over_daily(reports: DataFrame, folder: str, repeat_from: date | None = None) -> DataFrame:
     """Take each calendar day of ``reports`` as a run: compare it, log it and keep it as baseline.
 
-    All days after the last finished one are handled together in one pass, or all from ``repeat_from``.
+    All days after the last finished one are handled in one pass, or all from ``repeat_from``.
     A day is finished once it is in the log, which is written last. Returns the whole log.
     """
     spark = reports.sparkSession
@@ -173,5 +173,6 @@ def replay_audit(
     for earlier, day in next_runs.items():
         next_run = F.when(F.col("run_date") == earlier, day).otherwise(next_run)
     previous = archive.read(next_runs).withColumn("run_date", next_run)
-    seen = flag_match(archive.read(days), previous, ["run_date", "person_id"], "seen", null_safe=True)
+    person_in_run = ["run_date", "person_id"]
+    seen = flag_match(archive.read(days), previous, person_in_run, "seen", null_safe=True)
     return seen.withColumn("is_new", ~F.col("seen")).drop("seen")

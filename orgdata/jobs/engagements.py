@@ -15,15 +15,17 @@ from orgdata.settings import Settings
 from orgdata.sinks.tables import write_table
 from orgdata.sources.schemas import JOB_COLUMNS
 from orgdata.sources.tables import Tables
+from orgdata.storage.scratch import materialize
 from orgdata.storage.state import KeyedTable
 
 
 def merge_deliveries(tables: Tables, path: str, through: date | None = None) -> DataFrame:
     """Merge the feed's open deliveries, up to the day ``through``, into the job table at ``path``.
 
-    A delivery is one UTC day of arrivals. It is recorded with its row count in the same commit as its
-    rows, so a restart resumes after it and a day that has grown since is merged again. The first run
-    starts from the job snapshot; later runs write only the jobs that changed. Returns the live jobs.
+    A delivery is one UTC day of arrivals. It is recorded with its row count in the same commit as
+    its rows, so a restart resumes after it and a day that has grown since is merged again. The
+    first run starts from the job snapshot; later runs write only the jobs that changed. Returns
+    the live jobs.
     """
     changes = tables.engagement_changes.withColumn("delivery", utc_day("received_at"))
     if through:
@@ -35,14 +37,16 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
     pending = {day: rows for day, rows in one_row_per_day if merged.get(day.isoformat()) != rows}
     if pending or not table.version:
         states = latest_states(changes.where(F.col("delivery").isin(list(pending))))
-        if table.version:
-            upserts = newer_states(states, table.read())
-        else:
-            upserts = apply_states(tables.engagements, states)
         with step("merge deliveries"):
+            if table.version:
+                states = materialize(states)
+                upserts = newer_states(states, table.read_matching(states))
+            else:
+                upserts = apply_states(tables.engagements, states)
             done = {day.isoformat(): rows for day, rows in pending.items()}
             table.upsert(upserts, deliveries=merged | done)
-    return table.read().where("NOT is_deleted").selectExpr(*JOB_COLUMNS, "change_id AS last_change_id")
+    live = table.read().where("NOT is_deleted")
+    return live.selectExpr(*JOB_COLUMNS, "change_id AS last_change_id")
 
 
 def check_end_dates(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.jobs.steps import run_together, step
+from orgdata.operators.sets import stack
 from orgdata.plans.changes import current_jobs
 from orgdata.plans.ownership import accounts_with_fresh_paths
 from orgdata.plans.placement import (
@@ -27,8 +28,6 @@ from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, table_path
 from orgdata.storage.scratch import materialize
 
-_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -66,8 +65,10 @@ class Reconciliation:
         moves = self.placed.where("destination_dn IS NOT NULL").selectExpr(
             "2 AS phase", "0 AS wave", "'move' AS operation", "dn", "account_id", "destination_dn"
         )
-        removals = self.removed.selectExpr("3 AS phase", "-depth AS wave", "'remove' AS operation", "dn")
-        return _stack([creates, moves, removals]).orderBy("phase", "wave", "dn", "account_id")
+        removals = self.removed.selectExpr(
+            "3 AS phase", "-depth AS wave", "'remove' AS operation", "dn"
+        )
+        return stack(creates, moves, removals).orderBy("phase", "wave", "dn", "account_id")
 
     def accounts_after(self) -> DataFrame:
         return self.placed.withColumn("dn", F.col("final_dn")).select(*SCHEMAS["accounts"].names)
@@ -91,7 +92,7 @@ class Reconciliation:
             F.expr("if(depth IS NULL, 'kept', 'removed') AS outcome"),
         )
         created = self.created.selectExpr("'container' AS kind", "dn", "'created' AS outcome")
-        return _stack([accounts, objects, created]).withColumn("dn", F.lower("dn"))
+        return stack(accounts, objects, created).withColumn("dn", F.lower("dn"))
 
     def summary(self) -> DataFrame:
         """A ``total`` for each ``metric``: accounts per action, moves, creates and removals."""
@@ -103,7 +104,8 @@ class Reconciliation:
         )
         created = self.created.agg(F.count("*").alias("containers_created"))
         removed = self.removed.agg(F.count("*").alias("containers_removed"))
-        return _stack(each.unpivot([], None, "metric", "total") for each in (accounts, created, removed))
+        totals = (accounts, created, removed)
+        return stack(*[each.unpivot([], None, "metric", "total") for each in totals])
 
 
 def run_reconcile(
@@ -115,8 +117,8 @@ def run_reconcile(
 ) -> Reconciliation:
     """Write the ``change_plan``, the ``summary`` and the two resulting tables under ``output``.
 
-    With a ``login`` only that account is placed; ``account_id`` chooses among accounts that share it.
-    ``output`` can be the data folder of the next run.
+    With a ``login`` only that account is placed; ``account_id`` chooses among accounts that share
+    the login. ``output`` can be the data folder of the next run.
     """
     only = None if login is None else _one_account(tables.accounts, login, account_id)
     with step("plan changes"):
@@ -147,7 +149,7 @@ def _one_account(accounts: DataFrame, login: str, account_id: str | None) -> Col
 def run_placement_from_jobs(tables: Tables, settings: Settings, output: str) -> DataFrame:
     """Refresh each account's path from its owner's current primary job, and plan the moves.
 
-    Writes the refreshed accounts table and the ``placement_plan`` under ``output``, and returns that.
+    Writes the refreshed accounts and the ``placement_plan`` under ``output``, and returns the plan.
     """
     jobs = current_jobs(tables.engagements, tables.engagement_changes)
     with step("refresh paths"):

@@ -40,7 +40,7 @@ def step(name: str) -> Iterator[None]:
 def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
-    """Run independent steps side by side, so the last tasks of one do not leave the cluster idle."""
+    """Run independent steps side by side, so that one's last tasks don't idle the cluster."""
 
     def run(name: str) -> Result:
         with step(name):

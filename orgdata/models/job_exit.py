@@ -61,7 +61,8 @@ def train_job_exit_model(tables: Tables, settings: Settings, path: str) -> DataF
         F.max_by(is_delete(), F.struct(*CHANGE_ORDER)).alias("exited")
     )
     jobs = job_features(tables, settings).join(outcomes, "engagement_id", "left")
-    jobs = materialize(jobs.withColumns({"exited": holds("exited"), "split": split_by_id("engagement_id")}))
+    labels = {"exited": holds("exited"), "split": split_by_id("engagement_id")}
+    jobs = materialize(jobs.withColumns(labels))
 
     examples = jobs.where("split = 'train'")
     classifier = Classifier.fit(examples, _FEATURES, F.expr("string(exited)"), path)

@@ -47,9 +47,8 @@ def predict_levels(features: DataFrame, classifier: Classifier) -> DataFrame:
 def train_manager_level_model(tables: Tables, path: str) -> DataFrame:
     """Learn from the roles that have a level title, store the model, and predict for every role."""
     label = null_if_empty(fold("level_title"))
-    roles = tables.manager_roles.select(
-        "role_id", "person_id", "unit_id", label.alias("level"), split_by_id("role_id", label).alias("split")
-    )
+    labels = {"level": label, "split": split_by_id("role_id", label)}
+    roles = tables.manager_roles.withColumns(labels).drop("level_id", "level_title")
     roles = materialize(with_role_features(roles, tables))
     classifier = Classifier.fit(roles.where("split = 'train'"), _FEATURES, F.col("level"), path)
 

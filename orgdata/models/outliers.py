@@ -41,10 +41,11 @@ def unusual_registrations(tables: Tables) -> DataFrame:
     units = tables.units.select(
         "unit_id", path_pieces("path")[0].alias("tree"), F.col("level_title").alias("unit_level")
     )
-    jobs = lookup(tables.engagements, units, "unit_id").withColumns(
-        {f"{name}_shape": F.regexp_replace(name, "[0-9]", "9") for name in ("job_number", "end_date")}
-    )
-    duties = count_per_key(tables.manager_responsibilities.distinct(), ["role_id"], "responsibilities")
+    jobs = lookup(tables.engagements, units, "unit_id")
+    for name in ("job_number", "end_date"):
+        jobs = jobs.withColumn(f"{name}_shape", F.regexp_replace(name, "[0-9]", "9"))
+    distinct_duties = tables.manager_responsibilities.distinct()
+    duties = count_per_key(distinct_duties, ["role_id"], "responsibilities")
     roles = lookup(tables.manager_roles.join(duties, "role_id", "left"), units, "unit_id")
     roles = flag_match(roles, tables.engagements, "person_id", "holder_has_job")
 
@@ -57,7 +58,7 @@ def unusual_registrations(tables: Tables) -> DataFrame:
         F.sum("alike").alias("peers"), F.max(F.struct("alike", "value")).alias("usual")
     )
     surprises = inner_join(counts, norms, check).selectExpr(
-        *check, "value", "log2(usual.alike / alike) AS surprise", "usual.value AS usual_value", "peers"
+        "*", "log2(usual.alike / alike) AS surprise", "usual.value AS usual_value"
     )
     worst = F.struct("surprise", "attribute", "value", "usual_value", "peer_group", "peers")
     return (
@@ -78,9 +79,8 @@ def _observations(rows: DataFrame, kind: str, row_id: str, checks: dict[str, str
         )
         for attribute, peers in checks.items()
     ]
-    return rows.select(
-        F.lit(kind).alias("kind"), F.col(row_id).alias("registration_id"), F.inline(F.array(*entries))
-    )
+    identity = F.lit(kind).alias("kind"), F.col(row_id).alias("registration_id")
+    return rows.select(*identity, F.inline(F.array(*entries)))
 
 
 def _as_category(name: str) -> Column:

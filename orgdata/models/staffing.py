@@ -20,7 +20,7 @@ _STARTS = 5
 
 
 def staffing_clusters(tables: Tables, settings: Settings) -> DataFrame:
-    """Each staffed unit's shares of monthly-paid, hourly-paid and primary jobs, and its ``cluster``."""
+    """Each staffed unit's shares of monthly, hourly and primary jobs, and its ``cluster``."""
     kinds = {
         "monthly_share": is_one_of("type_title", [settings.monthly_type]),
         "hourly_share": is_one_of("type_title", [settings.hourly_type]),

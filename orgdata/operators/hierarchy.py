@@ -8,13 +8,13 @@ and a million take ten. Finished walks are set aside and not written again.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.operators.joins import inner_join, lookup
+from orgdata.operators.sets import stack
 from orgdata.storage.scratch import materialize_and_measure
 
 Combine = Callable[[Column, Column, Column], Column]
@@ -62,7 +62,7 @@ def fold_upward(
             changed=F.count_if("just_changed"),
         )
         walks = walks.drop("just_ended", "just_changed")
-        known = reduce(DataFrame.unionByName, ended, walks)
+        known = stack(walks, *ended)
         # Walk lengths have no gaps, so after a hop that ends none only cycles are left.
         finished = {
             "abandon": last_hop["ended"] == 0,
@@ -174,4 +174,4 @@ def inherit_down_tree(nodes: DataFrame, values: DataFrame) -> DataFrame:
         "giver",
     )
     nothing_above = rooted.where("value.inherits").select("id")
-    return given.drop("giver").distinct().unionByName(nothing_above, allowMissingColumns=True)
+    return stack(given.drop("giver").distinct(), nothing_above)

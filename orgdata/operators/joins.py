@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.rules import holds
+from orgdata.operators.sets import stack
 
 Keys = str | Sequence[str]
 
@@ -39,8 +40,7 @@ def fan_out(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:
 
     Spark cannot split the right side of a left join, so matches come from an inner join.
     """
-    unmatched = without_match(rows, details, on)
-    return inner_join(rows, details, on).unionByName(unmatched, allowMissingColumns=True)
+    return stack(inner_join(rows, details, on), without_match(rows, details, on))
 
 
 def with_match(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:

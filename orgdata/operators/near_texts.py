@@ -1,67 +1,117 @@
-"""Finding, exactly, the texts in a group that are at most two edits apart."""
+"""Finding, exactly, the texts in a group that are at most two edits apart.
+
+Two edits touch at most two segments of a text, so near texts agree in all the others. So texts
+meet on signatures that mask two segments each, and only those that meet are compared. Where a
+signature is still crowded, because many texts share a long part, they meet instead on what is left
+after deleting up to two characters. That is dearer per text, but never depends on the group's size.
+"""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.operators.grouping import duplicate_key_counts
-from orgdata.operators.joins import inner_join
-from orgdata.storage.scratch import materialize
+from orgdata.operators.grouping import count_per_key, duplicate_key_counts
+from orgdata.operators.joins import inner_join, with_match, without_match
+from orgdata.operators.sets import stack
+from orgdata.storage.scratch import materialize, materialize_and_measure
 
 MAX_EDITS = 2
 
-_LENGTHS_PER_BAND = 16
+_SMALL_GROUP = 16
+_SEGMENTS = 6
 
 
-def link_near_texts(rows: DataFrame) -> DataFrame:
+def link_near_texts(rows: DataFrame, crowded_above: int = 500) -> DataFrame:
     """Edges (``a``, ``b``) that connect the ``id`` of rows with equal ``group`` and near ``text``.
 
-    Copies of a text are tied to one of them, not to each other, so the edges connect the same ids as
-    all matching pairs would but stay few.
+    Copies of a text are tied to one of them, not to each other, so the edges connect the same ids
+    as all matching pairs would but stay few. ``crowded_above`` affects the cost only.
     """
     texts = rows.groupBy("group", "text").agg(F.min("id").alias("first_id"))
     copies = inner_join(rows, texts, ["group", "text"]).selectExpr("id AS a", "first_id AS b")
 
-    keyed = _with_meeting_keys(texts)
-    left, right = (
-        keyed.selectExpr("meeting_key", f"struct(group, text, first_id) AS {side}")
-        for side in ("x", "y")
+    texts = inner_join(texts, duplicate_key_counts(texts, ["group"], "peers"), "group")
+    texts, sizes = materialize_and_measure(texts, largest=F.zeroifnull(F.max("peers")))
+    signed = _with_signatures(texts)
+    if sizes["largest"] <= crowded_above:
+        return stack(copies, _near_pairs(signed.where("is_own"), signed))
+
+    counts = count_per_key(signed.where("is_own"), ["key"], "texts")
+    crowded = materialize(counts.where(F.col("texts") > crowded_above))
+    sparse = without_match(signed, crowded, "key")
+    dense = _with_deletions(with_match(signed, crowded, "key").select(*texts.columns).distinct())
+    return stack(copies, _near_pairs(sparse.where("is_own"), sparse), _near_pairs(dense, dense))
+
+
+def _near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    pairs = inner_join(
+        left.selectExpr("key", "struct(group, text, first_id) AS x"),
+        right.selectExpr("key", "struct(group, text, first_id) AS y"),
+        "key",
     )
-    near = (
-        inner_join(left, right, "meeting_key")
-        .where("x.group = y.group AND x.text < y.text")
+    return (
+        pairs.where("x.group = y.group AND x.text != y.text")
         .where(F.levenshtein("x.text", "y.text", MAX_EDITS) >= 0)
         .selectExpr("x.first_id AS a", "y.first_id AS b")
     )
-    return copies.unionByName(near)
 
 
-def _with_meeting_keys(texts: DataFrame) -> DataFrame:
-    """Repeat each text under keys such that any two near texts of a group share one.
+def _with_signatures(texts: DataFrame) -> DataFrame:
+    """Each text under the ``key`` of its own signatures and of those of texts it could stem from.
+
+    In a small group there are only two segments, so that the signature is just the length.
+    """
+    masks = F.when(F.col("peers") <= _SMALL_GROUP, _masks(2)).otherwise(_masks(_SEGMENTS))
+    masked = _spread(texts).select("*", F.inline(masks))
+    origin = F.length("text") - F.col("first_grew") - F.col("second_grew")
+
+    def between(after: str, before: str, shift: str) -> Column:
+        start, end = f"({after} + 1) * origin DIV segments", f"{before} * origin DIV segments"
+        return F.expr(f"substring(text, int({start} + {shift} + 1), int({end} - {start}))")
+
+    unmasked = [
+        between("-1", "first", "0"),
+        between("first", "second", "first_grew"),
+        between("second", "segments", "first_grew + second_grew"),
+    ]
+    return masked.withColumn("origin", origin).select(
+        *texts.columns,
+        F.xxhash64("group", "origin", "first", "second", *unmasked).alias("key"),
+        F.expr("first_grew = 0 AND second_grew = 0 AS is_own"),
+    )
+
+
+def _masks(segments: int) -> Column:
+    """Every pair of segments, with every way in which two edits there can change their lengths.
 
-    Texts of similar length form a block. In a crowded block they meet on what is left after deleting
-    up to two characters, which near texts always have in common. A text of length n has about n²/2
-    such remainders, so a block with fewer texts than that is cheaper to compare directly. Either way
-    the work per text depends on its length and not on the size of its group.
+    Of two near texts, one always stems from the other by edits of which neither the first nor both
+    together shorten it. Between neighbouring segments only the sum matters.
     """
-    length = F.length("text")
-    bands = F.array(*[F.floor((length + slack) / _LENGTHS_PER_BAND) for slack in (0, MAX_EDITS)])
-    banded = texts.withColumn("band", F.explode(F.array_distinct(bands)))
-    block = ["group", "band"]
-    blocked = materialize(inner_join(banded, duplicate_key_counts(banded, block, "peers"), block))
-
-    typical_length = (F.col("band") + 0.5) * _LENGTHS_PER_BAND
-    is_crowded = F.col("peers") > typical_length * typical_length / 2
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    keyed = blocked.repartition(tasks, "text").withColumn("rest", F.when(is_crowded, F.col("text")))
-    keyed = keyed.withColumn("cut", F.length("rest"))
+    apart, adjacent = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)], [(0, 0), (0, 1), (0, 2)]
+    masks = [
+        f"struct({segments} segments, {i} first, {j} second, {a} first_grew, {b} second_grew)"
+        for i, j in combinations(range(segments), 2)
+        for a, b in (adjacent if j == i + 1 else apart)
+    ]
+    return F.expr(f"array({', '.join(masks)})")
+
+
+def _with_deletions(texts: DataFrame) -> DataFrame:
+    """Each text under the ``key`` of everything that up to two deletions leave of it."""
+    cuts = _spread(texts).withColumns({"rest": F.col("text"), "cut": F.length("text")})
+    # Cuts run from right to left so that no pair of them is made twice; 0 cuts nothing.
+    after_cut = {
+        "rest": F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))"),
+        "cut": F.expr("greatest(cut - 1, 0)"),
+    }
     for _ in range(MAX_EDITS):
-        # Cuts run from right to left so that no pair of them is made twice; 0 cuts nothing.
-        keyed = keyed.withColumn("cut", F.explode_outer(F.sequence(F.lit(0), "cut")))
-        keyed = keyed.withColumns({"rest": _without_cut(), "cut": F.expr("greatest(cut - 1, 0)")})
-    return keyed.select("group", "text", "first_id", F.xxhash64(*block, "rest").alias("meeting_key"))
+        cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(0), "cut"))).withColumns(after_cut)
+    return cuts.select(*texts.columns, F.xxhash64("group", "rest").alias("key"))
 
 
-def _without_cut() -> Column:
-    return F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))")
+def _spread(texts: DataFrame) -> DataFrame:
+    """Use all cores for a step that makes many rows from few."""
+    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")

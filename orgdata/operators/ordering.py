@@ -49,8 +49,8 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Add named columns that look along the group.
 
-        ``total_before`` sums a value over the rows that come strictly earlier. ``next_value`` is the
-        first value that is not null among the later rows; it needs an order without ties.
+        ``total_before`` sums a value over the rows that come strictly earlier. ``next_value`` is
+        the first value that is not null among the later rows; it needs an order without ties.
         """
         totals, nexts = total_before or {}, next_value or {}
         rows = self.sliced.withColumn("_group", F.struct(*self.keys))

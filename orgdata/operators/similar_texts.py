@@ -1,10 +1,10 @@
 """Finding the most similar known text, by the Jaccard similarity of three-character substrings.
 
 Candidates come from an LSH forest (Bawa, Condie and Ganesan, 2005). Each tree orders a text's
-trigrams by a hash of its own, and texts share a bucket at depth k when their first k trigrams agree,
-which has a probability of about similarity**k. Texts with a long common start, as unit paths have,
-crowd the shallow buckets. So a crowded bucket is split by the next depth, down to whole trigram
-sets, and no text is ever dropped from the index. Candidates are then scored exactly.
+trigrams by a hash of its own, and texts share a bucket at depth k when their first k agree, which
+has a probability of about similarity**k. Texts with a long common start, as unit paths have, crowd
+the shallow buckets. So a crowded bucket is split by the next depth, down to whole trigram sets, and
+no text is ever dropped from the index. Candidates are then scored exactly.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.joins import inner_join
 from orgdata.storage.scratch import materialize
 
-_TREES = 16
+_TREES = 12
 _DEPTHS = (4, 8, 16, 32, 64, 2**30)
 _CROWDED_ABOVE = 8
 
@@ -23,12 +24,13 @@ _CROWDED_ABOVE = 8
 def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> DataFrame:
     """For distinct ``text`` queries, the best match found among distinct (``id``, ``text``) rows.
 
-    Returns ``text``, the match's ``id`` and their exact ``similarity``, if it is at least ``minimum``.
+    Returns ``text``, the match's ``id`` and their exact ``similarity``, from ``minimum`` up.
     """
     known = _with_trigrams(known).withColumnRenamed("grams", "known_grams").drop("text")
     queries = _with_trigrams(queries).withColumn("query", F.xxhash64("text"))
     probes = materialize(queries.select("query", _buckets("grams")))
-    members = materialize(known.select("id", F.size("known_grams").alias("size"), _buckets("known_grams")))
+    size = F.size("known_grams").alias("size")
+    members = materialize(known.select("id", size, _buckets("known_grams")))
 
     # All texts in a bucket look alike to this tree. The one with the fewest trigrams has least that
     # a query could lack, so it stands for a crowded bucket; the others are met deeper down.
@@ -47,8 +49,9 @@ def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> D
     pairs = inner_join(inner_join(candidates, known, "id"), queries, "query")
     shared = F.size(F.array_intersect("grams", "known_grams"))
     similarity = shared / (F.size("grams") + F.size("known_grams") - shared)
-    best = pairs.groupBy("text").agg(F.max(F.struct(similarity.alias("similarity"), "id")).alias("best"))
-    return best.select("text", "best.*").where(F.col("similarity") >= minimum)
+    scored = pairs.select("text", "id", similarity.alias("similarity"))
+    best = last_row_per_key(scored, ["text"], ["similarity", "id"])
+    return best.where(F.col("similarity") >= minimum)
 
 
 def _with_trigrams(texts: DataFrame) -> DataFrame:
@@ -64,4 +67,5 @@ def _buckets(grams: str) -> Column:
     ranked = f"sort_array(transform({grams}, gram -> xxhash64(tree, gram)))"
     trees = f"transform(sequence(1, {_TREES}), tree -> {ranked})"
     labels = f"transform(array{_DEPTHS}, depth -> xxhash64(slice(ranked, 1, depth)))"
-    return F.expr(f"explode(array_distinct(flatten(transform({trees}, ranked -> {labels})))) AS bucket")
+    buckets = F.flatten(F.expr(f"transform({trees}, ranked -> {labels})"))
+    return F.explode(F.array_distinct(buckets)).alias("bucket")

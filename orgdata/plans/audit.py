@@ -27,6 +27,7 @@ from orgdata.operators.joins import (
     with_match,
     without_match,
 )
+from orgdata.operators.sets import stack
 from orgdata.plans.managers import (
     management_lines,
     staff_registrations,
@@ -131,7 +132,7 @@ class Audit:
 
     @staticmethod
     def relevant_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-        """The jobs that a rule looks at: the primary jobs of role holders, and managerial titles."""
+        """The jobs that a rule looks at: role holders' primary jobs, and managerial titles."""
         is_managerial = is_one_of("job_title", settings.managerial_titles)
         candidates = jobs.where(F.col("is_primary") | is_managerial)
         flagged = flag_match(candidates, tables.manager_roles, "person_id", "holds_role")
@@ -153,9 +154,13 @@ class Audit:
         """Rules 1 to 7: one row per registration, primary job and role on the parent unit."""
         roles = with_unit_facts(self._registrations, self._tables, self._settings)
         rule_id = first_match(job_rules(self._settings, "run_time") | role_rules(self._settings))
-        broken = self.with_primary_jobs(roles).withColumn("rule_id", rule_id).dropna(subset="rule_id")
         days_left = days_until(parse_end_date("end_date"), "run_time")
-        broken = broken.withColumn("days_left", F.when(F.col("rule_id") == JOB_ENDING, days_left))
+        broken = (
+            self.with_primary_jobs(roles)
+            .withColumn("rule_id", rule_id)
+            .where("rule_id IS NOT NULL")
+            .withColumn("days_left", F.when(F.col("rule_id") == JOB_ENDING, days_left))
+        )
         return repeat_rows(broken, F.col("parent_roles")).select(
             "run_time", *ROLE_IDS, *JOB_FACTS, "rule_id", "days_left"
         )
@@ -173,22 +178,19 @@ class Audit:
     def several_managers(self) -> DataFrame:
         """Rule 9: the registrations on units that have more than one, with the primary jobs."""
         shared = shared_units(self._tables, self._settings)
-        roles = inner_join(self._registrations, shared, "unit_id")
-        return self.with_primary_jobs(roles).select("run_time", *ROLE_IDS, *JOB_FACTS, "registrations")
+        roles = self.with_primary_jobs(inner_join(self._registrations, shared, "unit_id"))
+        return roles.select("run_time", *ROLE_IDS, *JOB_FACTS, "registrations")
 
     def findings(self) -> DataFrame:
         """The findings of all nine rules with their messages, by ``run_time``.
 
         Rule 8 has no role and so no ``unit_id``; the unit of its job is in ``job_unit_id``.
         """
-        stacked = self.role_findings()
-        for rule_id, rows in (
-            (TITLE_WITHOUT_ROLE, self.titles_without_role()),
-            (SEVERAL_MANAGERS, self.several_managers()),
-        ):
-            rows = rows.withColumn("rule_id", F.lit(rule_id))
-            stacked = stacked.unionByName(rows, allowMissingColumns=True)
-        stacked = stacked.withColumn("required_type", F.lit(self._settings.monthly_type))
+        stacked = stack(
+            self.role_findings().withColumn("required_type", F.lit(self._settings.monthly_type)),
+            self.titles_without_role().withColumn("rule_id", F.lit(TITLE_WITHOUT_ROLE)),
+            self.several_managers().withColumn("rule_id", F.lit(SEVERAL_MANAGERS)),
+        )
         explained = stacked.withColumn("reason", _message())
         return explained.select("run_time", *FINDING_COLUMNS, "job_unit_id")
 

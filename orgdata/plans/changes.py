@@ -15,6 +15,7 @@ from orgdata.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
 from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.joins import flag_match
 from orgdata.operators.ordering import OrderedGroups
+from orgdata.operators.sets import stack
 from orgdata.plans.audit import at_run_times
 from orgdata.sources.schemas import JOB_COLUMNS
 
@@ -53,8 +54,7 @@ def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_states(jobs: DataFrame, states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The states, and in the same form the jobs that have none; those have a null ``change_id``."""
     unchanged = jobs.join(states, [*per, "engagement_id"], "left_anti")
-    unchanged = unchanged.withColumn("is_deleted", F.lit(False))
-    return states.unionByName(unchanged, allowMissingColumns=True)
+    return stack(states, unchanged.withColumn("is_deleted", F.lit(False)))
 
 
 def live_jobs(states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -93,9 +93,7 @@ def engagement_history(engagements: DataFrame, changes: DataFrame) -> DataFrame:
     )
     first_changes = changes.groupBy("engagement_id").agg(F.min("changed_at").alias("valid_to"))
     first_versions = engagements.join(first_changes, "engagement_id", "left")
-    return later_versions.unionByName(
-        first_versions.withColumn("version", F.lit(1)), allowMissingColumns=True
-    )
+    return stack(later_versions, first_versions.withColumn("version", F.lit(1)))
 
 
 def daily_unit_jobs(engagements: DataFrame, changes: DataFrame) -> DataFrame:
@@ -118,10 +116,10 @@ def daily_unit_jobs(engagements: DataFrame, changes: DataFrame) -> DataFrame:
         .selectExpr("change_day", "stack(2, now_in, 1, 0, was_in, 0, 1) AS (unit_id, came, went)")
     )
     # The stored jobs arrive on a null day, which sorts before all others.
-    opening = engagements.selectExpr("date(NULL) AS change_day", "unit_id", "1 AS came", "0 AS went")
+    opening = engagements.selectExpr("unit_id", "1 AS came", "0 AS went")
     so_far = Window.partitionBy("unit_id").orderBy("change_day")
     return (
-        moves.unionByName(opening)
+        stack(moves, opening)
         .where("unit_id IS NOT NULL")
         .groupBy("unit_id", "change_day")
         .agg(F.sum("came").alias("arrivals"), F.sum("went").alias("departures"))

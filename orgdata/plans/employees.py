@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.text import is_blank, is_one_of, null_if_empty, preferred_name, starts_with
 from orgdata.operators.joins import fan_out, inner_join, with_match
 from orgdata.operators.nesting import nest_by_prefix
+from orgdata.operators.sets import stack
 from orgdata.plans.managers import manager_in_line, staff_lines
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
@@ -116,7 +115,9 @@ def employee_records(
     to reuse the ``staff_lines`` of an earlier call.
     """
     lines = staff_lines(tables, settings) if lines is None else lines
-    fields = [name if name == "is_primary" else null_if_empty(name).alias(name) for name in JOB_FIELDS]
+    fields = [
+        name if name == "is_primary" else null_if_empty(name).alias(name) for name in JOB_FIELDS
+    ]
     placed = F.struct(primary_first(F.col("is_primary")), F.struct(*fields).alias("entry"))
     job_lists = (
         _in_admin_units(paid_jobs(tables, settings), tables, settings, lines)
@@ -192,15 +193,11 @@ def person_overview(tables: Tables) -> DataFrame:
         "managed_units": (tables.manager_roles, ["unit_id", "level_title"]),
         "contacts": (tables.addresses, ["type_title", "value"]),
     }
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    entries = reduce(
-        stack,
-        [
-            table.select("person_id", *[F.col(name).alias(f"{prefix}@{name}") for name in fields])
-            for prefix, (table, fields) in lists.items()
-        ],
-        tables.persons.select("person_id"),
-    )
+    prefixed = [
+        table.select("person_id", *[F.col(name).alias(f"{prefix}@{name}") for name in fields])
+        for prefix, (table, fields) in lists.items()
+    ]
+    entries = stack(tables.persons.select("person_id"), *prefixed)
     names = tables.persons.select("person_id", "first_name", "last_name")
     flat = inner_join(names, entries, "person_id").withColumnRenamed("person_id", "uuid")
     return nest_by_prefix(flat)

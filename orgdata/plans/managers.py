@@ -62,8 +62,8 @@ def highest_ranked_role(tables: Tables, settings: Settings) -> DataFrame:
 def management_lines(units: DataFrame, roles: DataFrame) -> DataFrame:
     """Each ``unit_id`` with its ``line``: the two nearest distinct managers at or above it.
 
-    Two are enough for any job, because only the job's own holder is ever passed over. So the tree is
-    walked once per unit, and jobs need a single lookup however deep they sit.
+    Two are enough for any job, because only the job's own holder is ever passed over. So the tree
+    is walked once per unit, and jobs need a single lookup however deep they sit.
     """
     in_unit = Window.partitionBy("unit_id").orderBy("person_id")
     entry = F.expr("struct(person_id AS manager_id, unit_id AS manager_unit_id, 0L AS distance)")
@@ -86,8 +86,8 @@ def management_lines(units: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _extend_line(near: Column, far: Column, steps: Column) -> Column:
-    others = F.filter(far, lambda entry: ~F.array_contains(near["manager_id"], entry["manager_id"]))
-    moved = F.transform(others, lambda entry: entry.withField("distance", entry["distance"] + steps))
+    others = F.filter(far, lambda each: ~F.array_contains(near["manager_id"], each["manager_id"]))
+    moved = F.transform(others, lambda each: each.withField("distance", each["distance"] + steps))
     return F.slice(F.concat(near, moved), 1, 2)
 
 
@@ -99,7 +99,8 @@ def manager_in_line() -> Column:
 def with_nearest_manager(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``manager_id``, ``manager_unit_id`` and ``distance`` to rows with a person and a unit."""
     managed = lookup(jobs, lines, "unit_id").withColumn("_manager", manager_in_line())
-    return managed.select(*jobs.columns, "_manager.*").withColumn("distance", F.expr("int(distance)"))
+    found = managed.select(*jobs.columns, "_manager.*")
+    return found.withColumn("distance", F.col("distance").cast("int"))
 
 
 def staff_lines(tables: Tables, settings: Settings) -> DataFrame:
@@ -126,8 +127,8 @@ def span_of_control(tables: Tables, settings: Settings) -> DataFrame:
             F.count_if(F.col("distance") > 0).alias("inherited_jobs"),
         )
     )
-    levels = highest_ranked_role(tables, settings).selectExpr("person_id AS manager_id", "level_rank")
-    spans = materialize(spans.join(levels, "manager_id", "left"))
+    levels = highest_ranked_role(tables, settings).withColumnRenamed("person_id", "manager_id")
+    spans = materialize(spans.join(levels.select("manager_id", "level_rank"), "manager_id", "left"))
 
     # A level may hold most managers, but n jobs allow only about sqrt(2n) different spans.
     size = ["level_rank", "person_count"]
@@ -177,9 +178,8 @@ def reporting_chains(tables: Tables, settings: Settings) -> DataFrame:
     else takes over the chain of their boss.
     """
     primary_jobs = tables.engagements.where("is_primary AND person_id IS NOT NULL")
-    main_jobs = first_row_per_key(
-        primary_jobs.select("person_id", "engagement_id", "unit_id"), ["person_id"], ["engagement_id"]
-    )
+    primary_jobs = primary_jobs.select("person_id", "engagement_id", "unit_id")
+    main_jobs = first_row_per_key(primary_jobs, ["person_id"], ["engagement_id"])
     bosses = materialize(
         with_nearest_manager(main_jobs, staff_lines(tables, settings))
         .where("manager_id IS NOT NULL")

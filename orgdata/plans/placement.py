@@ -49,7 +49,7 @@ def search(entries: DataFrame, base_dn: str, *, one_level: bool = False) -> Data
 
 
 def with_targets(accounts: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``parent_dn``, where each account is, and ``target_dn``, where its path says it belongs."""
+    """Add ``parent_dn``, where each account is, and ``target_dn``, where its path puts it."""
     return accounts.withColumns(
         {"parent_dn": parent_dn("dn"), "target_dn": path_to_dn("org_path", settings.root_dn)}
     )
@@ -58,7 +58,7 @@ def with_targets(accounts: DataFrame, settings: Settings) -> DataFrame:
 def place_accounts(
     accounts: DataFrame, objects: DataFrame, settings: Settings, only: Column | None = None
 ) -> DataFrame:
-    """Add to every account its ``action``, its ``destination_dn`` if it moves, and its ``final_dn``.
+    """Add each account's ``action``, its ``destination_dn`` if it moves, and its ``final_dn``.
 
     Accounts outside the root, and those that fail the condition ``only``, have a null action.
     """
@@ -95,7 +95,7 @@ def placement_plan(accounts: DataFrame, objects: DataFrame, settings: Settings)
 
 
 def missing_containers(plan: DataFrame, objects: DataFrame, settings: Settings) -> DataFrame:
-    """The containers to create before the planned moves, ancestors included, with lower-cased dns."""
+    """The containers to create before the planned moves, ancestors included; dns in lower case."""
     paths = plan.where("action = 'create_and_move'").select("org_path").distinct()
     levels = paths.select(
         path_segments("org_path").alias("segments"),
@@ -154,8 +154,9 @@ def container_scope_counts(accounts: DataFrame, objects: DataFrame) -> DataFrame
         F.expr("count_if(NOT is_account) AS objects"),
         F.expr("count_if(NOT enabled) AS disabled"),
     )
+    upward = F.posexplode(_with_ancestors("parent")).alias("distance", "container")
     totals = (
-        per_parent.select("*", F.posexplode(_with_ancestors("parent")).alias("distance", "container"))
+        per_parent.select("*", upward)
         .groupBy("container")
         .agg(
             F.expr("sum(if(distance = 0, accounts, 0)) AS direct_accounts"),

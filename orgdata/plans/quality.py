@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from orgdata.operators.components import connected_components
 from orgdata.operators.grouping import count_per_key, duplicate_key_counts, profile
 from orgdata.operators.joins import flag_match, inner_join, lookup, with_match
 from orgdata.operators.near_texts import link_near_texts
+from orgdata.operators.sets import stack
 from orgdata.operators.similar_texts import most_similar_text
 from orgdata.plans.employees import is_email, is_mobile
 from orgdata.settings import Settings
@@ -42,13 +41,14 @@ MIN_PATH_SIMILARITY = 0.8
 def profile_master_tables(tables: Tables) -> DataFrame:
     """The columns of the eight master tables with their counts of rows, nulls and blanks."""
     profiles = [
-        profile(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in MASTER_SCHEMAS
+        profile(tables[name]).select(F.lit(name).alias("table_name"), "*")
+        for name in MASTER_SCHEMAS
     ]
-    return reduce(DataFrame.unionByName, profiles)
+    return stack(*profiles)
 
 
 def dangling_ids(tables: Tables) -> DataFrame:
-    """The ids that point to no row, with their counts. Each table is scanned once for all of them."""
+    """The ids that point to no row, with their counts. One scan serves all columns of a table."""
     uses = []
     for table, columns in FOREIGN_KEYS.items():
         cells = ", ".join(f"'{name}', '{target}', {name}" for name, target in columns.items())
@@ -59,10 +59,10 @@ def dangling_ids(tables: Tables) -> DataFrame:
         tables[target].selectExpr(f"'{target}' AS target", f"{tables[target].columns[0]} AS id")
         for target in sorted(targets)
     ]
-    used = reduce(DataFrame.unionByName, uses).where(~is_blank("id"))
+    used = stack(*uses).where(~is_blank("id"))
     return (
         count_per_key(used, used.columns, "row_count")
-        .join(reduce(DataFrame.unionByName, known), ["target", "id"], "left_anti")
+        .join(stack(*known), ["target", "id"], "left_anti")
         .selectExpr("table_name", "column_name", "id AS missing_id", "row_count")
     )
 

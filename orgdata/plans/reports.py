@@ -23,10 +23,11 @@ DANISH_IGNORING_CASE = "da_CI"
 def with_links(rows: DataFrame, tables: Tables, host: str) -> DataFrame:
     """Add links to each row's person and unit, null where those are unknown.
 
-    ``person_link`` and ``unit_link`` hold the names as stored, and ``person_html`` and ``unit_html``
-    hold them escaped.
+    ``person_link`` and ``unit_link`` hold the names as stored, and ``person_html`` and
+    ``unit_html`` hold them escaped.
     """
-    names = tables.persons.select("person_id", full_name("first_name", "last_name").alias("_person"))
+    name = full_name("first_name", "last_name")
+    names = tables.persons.select("person_id", name.alias("_person"))
     units = with_parent_name(tables.units).selectExpr(
         "unit_id", "name AS _unit", "parent_name AS _parent"
     )
@@ -88,11 +89,12 @@ def flag_new_findings(reports: DataFrame) -> DataFrame:
     """Mark across an archive what was new in its run, by person and by person and unit."""
     previous = as_baseline_of_next_run(reports, run_calendar(reports))
     flagged = flag_new(reports, previous, per=["run_date"])
-    return flag_new(flagged, previous, ["person_link", "unit_link"], "is_new_for_unit", ["run_date"])
+    both_links = ["person_link", "unit_link"]
+    return flag_new(flagged, previous, both_links, "is_new_for_unit", per=["run_date"])
 
 
 def alerting_runs(reports: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
-    """All rows, with ``is_new``, of the runs that have a new one. Resolved findings trigger nothing.
+    """All rows, with ``is_new``, of the runs that have a new one. Resolved ones don't count.
 
     The first run is compared with ``baseline``, the rows of one earlier run.
     """
@@ -105,7 +107,8 @@ def alerting_runs(reports: DataFrame, baseline: DataFrame | None = None) -> Data
 def finding_episodes(reports: DataFrame) -> DataFrame:
     """One row per person and unbroken series of runs that list them."""
     listed = reports.select(link_key("person_link").alias("person_key"), "run_date")
-    listed = inner_join(listed.where("person_key != ''").distinct(), run_calendar(reports), "run_date")
+    listed = listed.where("person_key != ''").distinct()
+    listed = inner_join(listed, run_calendar(reports), "run_date")
     # A person has at most one row per run here. Within a series both numbers rise in step.
     of_person = Window.partitionBy("person_key")
     series = F.col("run_number") - F.row_number().over(of_person.orderBy("run_date"))
@@ -133,8 +136,8 @@ def finding_episodes(reports: DataFrame) -> DataFrame:
 def daily_run_log(reports: DataFrame, days: DataFrame) -> DataFrame:
     """For each ``run_date`` of ``days``, how its report compares with that of the day before.
 
-    A day without rows is an empty report. Each person and day is counted once, and that count serves
-    both the day itself and, as its baseline, the next.
+    A day without rows is an empty report. Each person and day is counted once, and that count
+    serves both the day itself and, as its baseline, the next.
     """
     listed = reports.groupBy("run_date", link_key("person_link").alias("person")).count()
     both_days = listed.selectExpr(
@@ -157,4 +160,5 @@ def daily_run_log(reports: DataFrame, days: DataFrame) -> DataFrame:
 
 def rank_findings(reports: DataFrame, collation: str = DANISH_IGNORING_CASE) -> DataFrame:
     """Add each row's ``sort_rank`` in its run, by reason and then name, in alphabetical order."""
-    return rank_by_collation(reports, ["run_date"], ["reason", "person_link"], collation, "sort_rank")
+    texts = ["reason", "person_link"]
+    return rank_by_collation(reports, ["run_date"], texts, collation, "sort_rank")

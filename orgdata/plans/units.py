@@ -56,7 +56,7 @@ def unit_ancestors(units: DataFrame) -> DataFrame:
 
 
 def stale_unit_paths(units: DataFrame) -> DataFrame:
-    """The units below a root whose stored path disagrees with the names along the parent pointers."""
+    """The units below a root whose stored path is not the names along the parent pointers."""
     walks = fold_upward(
         unit_nodes(units).withColumn("value", empty_if_null("name")),
         lambda near, far, steps: F.concat(far, F.lit("\\"), near),

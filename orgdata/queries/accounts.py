@@ -9,6 +9,7 @@ from orgdata.functions.dn import sanitize_name
 from orgdata.jobs.reconcile import Reconciliation, run_placement_from_jobs, run_reconcile
 from orgdata.plans import ownership, placement
 from orgdata.settings import DEMO
+from orgdata.sources.documents import text_schema
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
 
@@ -75,12 +76,12 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the directory job for the first account that needs a new container; return the changes."""
+    """The changes of a directory job for one account, the first that needs a new container."""
     tables = Tables.from_folder(spark, data_dir)
     plan = placement.placement_plan(tables.accounts, tables.directory_objects, DEMO)
     account = plan.where("action = 'create_and_move'").orderBy("account_id").first()
     if account is None:
-        return spark.createDataFrame([], "kind string, account_id string, dn string, outcome string")
+        return spark.createDataFrame([], text_schema(["kind", "account_id", "dn", "outcome"]))
     output = new_work_folder(spark, "reconcile-one")
     result = run_reconcile(tables, DEMO, output, account.login, account.account_id)
     return result.outcomes().where(F.col("outcome") != "kept")

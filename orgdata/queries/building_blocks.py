@@ -55,7 +55,7 @@ def manager_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a level title in use, with the rank that it gets and its number of roles."""
+    """Every spelling of a level title in use, with its rank and its number of roles."""
     roles = Tables.from_folder(spark, data_dir).manager_roles
     rank = text.rank_among("level_title", DEMO.ranked_levels)
     return grouping.count_per_key(roles, ["level_title"], "roles").withColumn("level_rank", rank)
@@ -124,7 +124,7 @@ def directory_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_matching_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The primary jobs that would be reported if their holder were a manager, and for which rule."""
+    """The primary jobs that would be reported if their holder were a manager, with the rule."""
     rule_id = first_match(audit.job_rules(DEMO, F.lit(DEMO.run_time))).alias("rule_id")
     jobs = Tables.from_folder(spark, data_dir).engagements.where("is_primary")
     return jobs.select("engagement_id", rule_id).dropna()
@@ -305,7 +305,7 @@ def audit_missing_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dn and class of every directory entry after the creates and moves, before the clean-up."""
+    """Every directory entry's dn and class after the creates and moves, before the clean-up."""
     tables = Tables.from_folder(spark, data_dir)
     objects = tables.directory_objects
     placed = materialize(placement.place_accounts(tables.accounts, objects, DEMO))

@@ -15,7 +15,8 @@ from orgdata.storage.scratch import new_work_folder
 
 def engagement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries of the feed into a stored job table, and return that."""
-    return merge_deliveries(Tables.from_folder(spark, data_dir), new_work_folder(spark, "job-table"))
+    path = new_work_folder(spark, "job-table")
+    return merge_deliveries(Tables.from_folder(spark, data_dir), path)
 
 
 def engagement_history(spark: SparkSession, data_dir: str) -> DataFrame:

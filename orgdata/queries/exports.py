@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgdata.functions.text import column, null_if_empty
+from orgdata.functions.text import null_if_empty
 from orgdata.jobs.export import AREA_LIST_COLUMNS, ExportSettings, export_area_lists, run_export
-from orgdata.operators.nesting import nest_by_prefix
+from orgdata.operators.sets import stack
 from orgdata.plans.employees import DIRECTORY_COLUMNS, employee_records
 from orgdata.settings import DEMO
 from orgdata.sinks.documents import write_documents
@@ -33,25 +31,23 @@ def _export(spark: SparkSession, data_dir: str, export: ExportSettings) -> tuple
 
 
 def employee_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the directory in all three formats, and count each person's records and jobs in them."""
+    """Export the directory in all three formats, and count each person's records and jobs."""
     export = ExportSettings()
     output, flat = _export(spark, data_dir, export)
     csv = read_csv(spark, f"{output}/csv", text_schema(flat.columns))
-    json = read_json_objects(spark, f"{output}/json", nest_by_prefix(flat).schema)
+    job_ids = "uuid string, engagements array<struct<engagement_id: string>>"
+    json = read_json_objects(spark, f"{output}/json", job_ids).select("record.*")
     xml = read_xml_elements(spark, f"{output}/xml", flat.columns, export.xml).select("record.*")
 
-    one_job = F.array(column("engagements@engagement_id"))
-    found = [
-        csv.select(F.lit("csv"), "uuid", one_job),
-        json.select(F.lit("json"), "record.uuid", "record.engagements.engagement_id"),
-        xml.select(F.lit("xml"), "uuid", one_job),
-    ]
-    return (
-        reduce(DataFrame.union, found)
-        .toDF("format", "person_id", "jobs")
-        .select("format", "person_id", F.posexplode_outer("jobs").alias("place", "job"))
-        .groupBy("format", "person_id")
-        .agg(F.expr("count_if(nvl(place, 0) = 0) AS records"), F.count_distinct("job").alias("jobs"))
+    one_job = "array(`engagements@engagement_id`) AS jobs"
+    found = stack(
+        csv.selectExpr("'csv' AS format", "uuid", one_job),
+        json.selectExpr("'json' AS format", "uuid", "engagements.engagement_id AS jobs"),
+        xml.selectExpr("'xml' AS format", "uuid", one_job),
+    )
+    jobs = found.selectExpr("format", "uuid AS person_id", "posexplode(jobs) AS (place, job)")
+    return jobs.groupBy("format", "person_id").agg(
+        F.expr("count_if(place = 0) AS records"), F.count_distinct("job").alias("jobs")
     )
 
 
@@ -86,8 +82,9 @@ def employee_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_export_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the jobs as flat JSON that keeps its nulls, and return each object with its members."""
-    jobs, path = Tables.from_folder(spark, data_dir).engagements, new_work_folder(spark, "jobs-json")
+    """Export the jobs as flat JSON that keeps nulls, and return each object with its members."""
+    jobs = Tables.from_folder(spark, data_dir).engagements
+    path = new_work_folder(spark, "jobs-json")
     write_documents(jobs, path, Json())
     objects = read_json_objects(spark, path, jobs.schema)
     return objects.select("record.*", F.json_object_keys("text").alias("members"))
@@ -95,7 +92,8 @@ def json_export_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_export_key_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the persons as XML with the id as an attribute, and return each element's content."""
-    persons, path = Tables.from_folder(spark, data_dir).persons, new_work_folder(spark, "persons-xml")
+    persons = Tables.from_folder(spark, data_dir).persons
+    path = new_work_folder(spark, "persons-xml")
     xml = Xml(row_tag="Person", key_attribute=True)
     write_documents(persons, path, xml)
     children = F.regexp_extract_all("text", F.lit(r"<([^/\s>]+)>")).alias("children")

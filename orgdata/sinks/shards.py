@@ -66,7 +66,7 @@ def _digest(shard: Column) -> Column:
 def _write_slices(
     rows: DataFrame, path: str, layout: Layout, shard_by: str, order_by: Sequence[str]
 ) -> None:
-    """Write each shard's records to a folder of its own, as part files that continue one another."""
+    """Write each shard's records to its own folder, as part files that continue one another."""
     ordered = rows.withColumn("_digest", _digest(F.col(shard_by))).orderBy("_digest", *order_by)
     lines = ordered.select("_digest", F.concat(F.lit(layout.separator), layout.record))
     writer = lines.write.partitionBy("_digest").option("maxRecordsPerFile", 0)

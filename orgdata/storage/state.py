@@ -12,7 +12,6 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgdata.operators.grouping import last_row_per_key
+from orgdata.operators.sets import stack
 from orgdata.storage.files import Location
 
 
@@ -113,6 +113,10 @@ class KeyedTable(CommittedTable):
     def read(self) -> DataFrame:
         return self._overlay(self.folders)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. For few keys, the table is not shuffled."""
+        return self._join_on_keys(self.read(), rows, "left_semi")
+
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
         """Set the given rows. Keys that are in ``replacing`` but not in ``rows`` are deleted."""
         rows = rows.select(*self.schema.names)
@@ -135,10 +139,14 @@ class KeyedTable(CommittedTable):
         if len(folders) <= 1:
             return full_copy
         schema = StructType(list(self.schema)).add("_live", "boolean").add("_version", "integer")
-        patches = last_row_per_key(self._read(folders[1:], schema), self.keys, ["_version", "_live"])
-        same_key = [full_copy[key].eqNullSafe(patches[key]) for key in self.keys]
-        untouched = full_copy.join(patches, same_key, "left_anti")
-        return untouched.unionByName(patches.where("_live").select(*self.schema.names))
+        patches = self._read(folders[1:], schema)
+        latest = last_row_per_key(patches, self.keys, ["_version", "_live"])
+        untouched = self._join_on_keys(full_copy, patches, "left_anti")
+        return untouched.unionByName(latest.where("_live").select(*self.schema.names))
+
+    def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.keys)
+        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
 
 
 class RunArchive(CommittedTable):
@@ -160,7 +168,7 @@ class RunArchive(CommittedTable):
             self._read([folder]).where(F.col("run_date").isin(days))
             for folder, days in days_by_folder.items()
         ]
-        return reduce(DataFrame.unionByName, parts) if parts else self._read([])
+        return stack(*parts) if parts else self._read([])
 
     def read_run_before(self, day: date) -> DataFrame:
         """The rows of the latest earlier run; none if there is no such run."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orgdata.operators.sets import stack
 from orgdata.plans.placement import missing_containers, placement_plan
 from orgdata.settings import Settings
 from orgdata.storage.scratch import materialize
@@ -20,23 +22,33 @@ def keep_placement_orders(
 ) -> DataFrame:
     """Append a 'move' order per misplaced account, and one 'create' order per missing container.
 
-    ``objects`` is the directory at the start. Carried out by ``batch``, ``phase`` and ``wave``, every
-    container comes before its children and the moves into it. Returns all orders.
+    ``objects`` is the directory at the start. Carried out by ``batch``, ``phase`` and ``wave``,
+    every container comes before its children and the moves into it. Returns all orders.
     """
     spark = objects.sparkSession
     orders = AppendTable(spark, f"{folder}/orders", ORDER_SCHEMA)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        moving = placement_plan(batch, objects, settings).where("destination_dn IS NOT NULL")
-        moving = materialize(moving.select("account_id", "org_path", "action", "destination_dn"), spark)
+        plan = placement_plan(batch, objects, settings)
+        plan = materialize(plan.select("account_id", "org_path", "action", "destination_dn"), spark)
         ordered = orders.read().where("order_type = 'create'").selectExpr("subject AS dn")
-        creates = missing_containers(moving, objects, settings).join(ordered, "dn", "left_anti")
-        new_orders = creates.selectExpr(
-            "'create'", "dn", "parent_dn", f"{batch_id}L", "1", "depth"
-        ).union(
-            moving.selectExpr("'move'", "account_id", "lower(destination_dn)", f"{batch_id}L", "2", "0")
+        missing = missing_containers(plan, objects, settings).join(ordered, "dn", "left_anti")
+        creates = missing.selectExpr(
+            "'create' AS order_type",
+            "dn AS subject",
+            "parent_dn AS destination_dn",
+            "1 AS phase",
+            "depth AS wave",
         )
-        orders.append(new_orders.toDF(*orders.schema.names), batch=batch_id)
+        moves = plan.where("destination_dn IS NOT NULL").selectExpr(
+            "'move' AS order_type",
+            "account_id AS subject",
+            "lower(destination_dn) AS destination_dn",
+            "2 AS phase",
+            "0 AS wave",
+        )
+        new_orders = stack(creates, moves).withColumn("batch", F.lit(batch_id).cast("long"))
+        orders.append(new_orders, batch=batch_id)
 
     drain(accounts, folder, orders, apply_batch)
     return orders.read()

@@ -15,7 +15,7 @@ from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
 from orgdata.storage.state import AppendTable, RunArchive
-from orgdata.streaming.batches import append_once, drain
+from orgdata.streaming.batches import append_once, drain, first_arrivals
 
 JOB_ALERT_SCHEMA = (
     "change_id bigint, role_id string, person_id string, unit_id string, "
@@ -48,7 +48,7 @@ def keep_report_outbox(reports: DataFrame, folder: str) -> DataFrame:
 def keep_manager_job_alerts(
     changes: DataFrame, tables: Tables, settings: Settings, folder: str
 ) -> DataFrame:
-    """Alert once per change and staff role when a manager's primary job is deleted or breaks a rule.
+    """Alert once per change and role when a manager's primary job is deleted or breaks a rule.
 
     Returns the outbox. Later changes withdraw nothing.
     """
@@ -62,11 +62,10 @@ def keep_manager_job_alerts(
         }
     )
     # Only changes that break a rule are remembered for telling repeats.
-    suspect = (
+    suspect = first_arrivals(
         changes.where("is_primary")
         .select("change_id", "person_id", "changed_at", alert.alias("alert"))
         .dropna()
-        .dropDuplicates(["change_id"])
     )
     roles = staff_roles(tables, settings).select("role_id", "person_id", "unit_id")
     outbox = AppendTable(tables.spark, f"{folder}/outbox", JOB_ALERT_SCHEMA)
@@ -76,5 +75,5 @@ def keep_manager_job_alerts(
         alerts = inner_join(materialize(batch, tables.spark), roles, "person_id")
         outbox.append(alerts, batch=batch_id)
 
-    drain(suspect, folder, outbox, apply_batch)
+    drain(suspect, folder, outbox, apply_batch, mode="update")
     return outbox.read()

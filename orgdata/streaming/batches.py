@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orgdata.storage.state import AppendTable, CommitLog, KeyedTable
+from orgdata.storage.state import AppendTable, CommitLog
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -36,12 +37,12 @@ def drain(
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
 
 
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Keep a streaming aggregate in a stored table by upserting the groups that each batch changes."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Needs the update mode.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch=batch_id)
-
-    drain(aggregate, folder, table, upsert, mode="update")
-    return table.read()
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle. In a stream, the current timestamp is that of the batch, also when it is repeated.
+    """
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_seen) = max(_seen) AS _is_first"))
+    return seen.where("_is_first").drop("_is_first")

@@ -21,29 +21,46 @@ from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
 from orgdata.storage.state import KeyedTable
-from orgdata.streaming.batches import drain, keep_aggregate
+from orgdata.streaming.batches import drain, first_arrivals
 
 
 def keep_job_states(changes: DataFrame, folder: str) -> DataFrame:
     """Keep the latest state of every job in the feed; deleted jobs stay, marked ``is_deleted``."""
-    return keep_aggregate(latest_states(changes), ["engagement_id"], folder)
+    states = latest_states(changes)
+    table = KeyedTable(changes.sparkSession, f"{folder}/table", states.schema, ["engagement_id"])
+
+    def apply_batch(changed_states: DataFrame, batch_id: int) -> None:
+        table.upsert(changed_states, batch=batch_id)
+
+    drain(states, folder, table, apply_batch, mode="update")
+    return table.read()
 
 
 def keep_change_counts(changes: DataFrame, folder: str) -> DataFrame:
     """Count the distinct changes per UTC day and unit. A late one corrects its own day."""
-    is_late = micros_between("changed_at", "received_at") > MICROS_PER_HOUR
-    counts = (
-        changes.select("change_id", "change_type", "changed_at", "received_at", "unit_id")
-        .dropDuplicates(["change_id"])
-        .groupBy(utc_day("changed_at").alias("change_day"), "unit_id")
-        .agg(
-            F.count_if(is_insert()).alias("inserts"),
-            F.count_if(~is_insert() & ~is_delete()).alias("updates"),
-            F.count_if(is_delete()).alias("deletes"),
-            F.count_if(is_late).alias("late_changes"),
-        )
-    )
-    return keep_aggregate(counts, ["change_day", "unit_id"], folder)
+    spark, keys = changes.sparkSession, ["change_day", "unit_id"]
+    kinds = {
+        "inserts": is_insert(),
+        "updates": ~is_insert() & ~is_delete(),
+        "deletes": is_delete(),
+        "late_changes": micros_between("changed_at", "received_at") > MICROS_PER_HOUR,
+    }
+    ones = [is_kind.cast("long").alias(name) for name, is_kind in kinds.items()]
+    marked = changes.select("change_id", utc_day("changed_at").alias(keys[0]), "unit_id", *ones)
+    table = KeyedTable(spark, f"{folder}/table", marked.drop("change_id").schema, keys)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in kinds])
+
+    def apply_batch(new_changes: DataFrame, batch_id: int) -> None:
+        counts = totals(new_changes)
+        if table.version:
+            added = materialize(counts, spark)
+            counts = totals(added.unionByName(table.read_matching(added)))
+        table.upsert(counts, batch=batch_id)
+
+    drain(first_arrivals(marked), folder, table, apply_batch, mode="update")
+    return table.read()
 
 
 def keep_employee_directory(

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgdata.functions.dates import time_slot
+from orgdata.functions.dates import micros_between, time_slot
 from orgdata.operators.joins import inner_join
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.plans.changes import is_delete, is_insert
@@ -41,10 +41,10 @@ def edit_sessions(changes: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     """
     slotted = changes.distinct().withColumn("slot", time_slot("changed_at", _micros(gap)))
     in_order = Window.partitionBy("person_id").orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(in_order)
+    pause = micros_between(F.lag("last").over(in_order), "first")
     sessions = (
         slotted.groupBy("person_id", "slot")
-        .agg(F.min(F.unix_micros("changed_at")).alias("first"), F.max(F.unix_micros("changed_at")).alias("last"))
+        .agg(F.min("changed_at").alias("first"), F.max("changed_at").alias("last"))
         .withColumn("starts", pause > _micros(gap))
         .select("person_id", "slot", F.count_if("starts").over(in_order).alias("session"))
     )
@@ -64,7 +64,7 @@ def edit_sessions(changes: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
 def leaver_rehires(changes: DataFrame, within: timedelta = REHIRE_WINDOW) -> DataFrame:
     """Each delete with the person's earliest insert of another job, at most ``within`` later.
 
-    That is the next insert or, if it restores the same job, the insert after the last such in a row.
+    That is the next insert or, if it restores the same job, the first that breaks the series.
     Both are found by looking ahead, so deletes and inserts are never paired up.
     """
     events = changes.where(is_insert() | is_delete()).distinct()
@@ -76,7 +76,7 @@ def leaver_rehires(changes: DataFrame, within: timedelta = REHIRE_WINDOW) -> Dat
         .scan(next_value={"next_switch": F.when(is_insert() & next_differs, F.col("next_hire"))})
     )
     other_job = F.when(next_differs, F.col("next_hire")).otherwise(F.col("next_switch"))
-    wait = F.unix_micros(other_job["changed_at"]) - F.unix_micros("changed_at")
+    wait = micros_between("changed_at", other_job["changed_at"])
     return (
         timeline.rows.where(is_delete())
         .withColumn("rehire", F.when(wait <= _micros(within), other_job))
@@ -85,7 +85,9 @@ def leaver_rehires(changes: DataFrame, within: timedelta = REHIRE_WINDOW) -> Dat
             "person_id",
             "engagement_id",
             "changed_at",
-            *[f"rehire.{name} AS next_{name}" for name in ("engagement_id", "unit_id", "changed_at")],
+            "rehire.engagement_id AS next_engagement_id",
+            "rehire.unit_id AS next_unit_id",
+            "rehire.changed_at AS next_changed_at",
         )
     )
 
@@ -118,7 +120,7 @@ def keep_edit_sessions(changes: DataFrame, folder: str, gap: timedelta = SESSION
 def keep_leaver_rehires(
     changes: DataFrame, folder: str, within: timedelta = REHIRE_WINDOW
 ) -> DataFrame:
-    """Keep ``leaver_rehires`` of a stream in a stored table. A late insert corrects earlier pairs."""
+    """Keep ``leaver_rehires`` of a stream in a stored table. A late insert corrects old pairs."""
     spark = changes.sparkSession
     events = changes.where(F.col("person_id").isNotNull() & (is_insert() | is_delete())).select(
         "change_id", "change_type", "changed_at", "person_id", "engagement_id", "unit_id"
@@ -157,7 +159,8 @@ def _logged_within(log: AppendTable, stretches: DataFrame) -> DataFrame:
     spans, overall = materialize_and_measure(spans, since=F.min("since"))
     # A constant bound lets the scan skip the older parts of the log.
     recent = log.read().where(F.col("changed_at") >= F.timestamp_micros(F.lit(overall["since"])))
-    return inner_join(recent, spans, "person_id").where("unix_micros(changed_at) BETWEEN since AND until")
+    in_span = F.unix_micros("changed_at").between(F.col("since"), F.col("until"))
+    return inner_join(recent, spans, "person_id").where(in_span)
 
 
 def _micros(duration: timedelta) -> int:

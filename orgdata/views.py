@@ -92,12 +92,20 @@ def register_views(tables: Tables, settings: Settings, names: Iterable[str]) ->
 
 
 def run_sql(
-    tables: Tables, settings: Settings, sql: str, values: Mapping[str, Any] | None = None
+    tables: Tables,
+    settings: Settings,
+    sql: str,
+    values: Mapping[str, Any] | None = None,
+    own_views: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run Spark SQL over the tables and views, binding each ``:name`` to one of ``values``.
 
-    Only what the text mentions is registered, since some views do work as soon as they are built.
+    ``own_views`` names further queries, each of which may build on those before it. Of the built-in
+    views only the mentioned ones are registered, since some do work as soon as they are built.
     """
-    words = set(re.findall(r"\w+", sql.lower()))
+    own_views = own_views or {}
+    words = set(re.findall(r"\w+", " ".join([sql, *own_views.values()]).lower()))
     register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
+    for name, definition in own_views.items():
+        tables.spark.sql(definition).createOrReplaceTempView(name)
     return tables.spark.sql(sql, args=dict(values or {}))

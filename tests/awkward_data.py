@@ -1,7 +1,7 @@
 """A small random organisation that is as dirty as the tables are allowed to be.
 
-Everything here is made up for the tests, including the deliberately corrupted text. Values come from
-small pools, so that repeats, ties, cycles and hot keys are common.
+Everything here is made up for the tests, including the deliberately corrupted text. Values come
+from small pools, so that repeats, ties, cycles and hot keys are common.
 """
 
 from datetime import date, timedelta
@@ -190,7 +190,8 @@ def _address(random, person_id):
 
 def _container_dn(random):
     names = ["A", "a", "B c", "Cafe", "Gammel", "Tom\\, lukket", "Skrå\\\\", "DI", "Inaktive"]
-    root = random.choice([DEMO.root_dn] * 6 + [DEMO.root_dn.upper(), "OU=TestOrg,DC=example,DC=org"])
+    outside = "OU=TestOrg,DC=example,DC=org"
+    root = random.choice([DEMO.root_dn] * 6 + [DEMO.root_dn.upper(), outside])
     return "".join(f"OU={name}," for name in random.choices(names, k=random.randrange(4))) + root
 
 
@@ -217,7 +218,7 @@ def _directory_objects(random):
 
 
 def _changes(random, any_job):
-    """Times lie on or next to a grid of half hours and weeks, where the rules have their borders."""
+    """Times lie on or next to a grid of half hours and weeks, where the rules have borders."""
     changes = []
     for change_id in random.sample(range(1000), 240):
         made = DEMO.run_time + timedelta(
@@ -241,7 +242,7 @@ def _changes(random, any_job):
 
 
 def _reports(random):
-    names = [None, "", "Kim (vikar)", "KIM (VIKAR)", "Åse", "Aase", "Zoë", "Zoe", "Ærø", "a b", "ab"]
+    names = [None, "", "Kim (vikar)", "KIM (VIKAR)", "Åse", "Aase", "Zoë", "Zoe", "Æ", "a b", "ab"]
     reports = [
         {
             "run_date": date(2024, 1, day),
@@ -254,5 +255,6 @@ def _reports(random):
         for day in (2, 3, 4, 7, 8, 12, 15, 16)
         for _ in range(random.randrange(3, 15))
     ]
-    nobody_new = [row | {"run_date": date(2024, 1, 9)} for row in reports if row["run_date"].day == 8]
-    return reports + nobody_new[1:] + reports[:4]
+    day_before = [row for row in reports if row["run_date"].day == 8]
+    nobody_new = [row | {"run_date": date(2024, 1, 9)} for row in day_before[1:]]
+    return reports + nobody_new + reports[:4]

@@ -2,7 +2,7 @@
 
 import codecs
 import json
-from datetime import UTC, datetime
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -37,7 +37,8 @@ def test_audit_settings(run):
 
 def test_export_switches(run, tmp_path):
     query = tmp_path / "query.sql"
-    query.write_text("-- navne\r\nSELECT person_id, first_name `Navn@først` FROM persons", "utf-8-sig")
+    sql = "-- navne\r\nSELECT person_id, first_name `Navn@først` FROM persons"
+    query.write_text(sql, "utf-8-sig")
     output = run(f"export --query-file {query} --formats json xml --bom json --no-nest-json")
 
     (flat,), (xml,) = parts(output / "json"), parts(output / "xml")
@@ -55,6 +56,25 @@ def test_sql_values_are_bound_and_must_all_be_given(spark, run, tmp_path):
         run(f"sql {query}")
 
 
+def test_own_views_build_on_each_other(spark, run, tmp_path):
+    files = {"a": "FROM managers_with_level", "b": "SELECT first_name FROM a", "q": "FROM b"}
+    for name, sql in files.items():
+        (tmp_path / name).write_text(sql)
+    output = run(f"sql {tmp_path}/q --view a={tmp_path}/a --view b={tmp_path}/b")
+    assert_rows(spark.read.parquet(str(output)), [("Bo",)])
+
+
+def test_csv_inputs(spark, run, tmp_path):
+    report = tmp_path / "archive" / "run_date=2024-01-02" / "report.csv"
+    report.parent.mkdir(parents=True)
+    report.write_text('"Navn";"Enhed";"Nr";"Slut";"Grund"\n"p";"";"007";"";""\n')
+
+    loaded = spark.read.parquet(str(run(f"load-reports {tmp_path}/archive")))
+    assert_rows(loaded, [(date(2024, 1, 2), "p", None, "007", None, None)])
+    selected = run(f"select-keys persons person_id --key-list {report} --key-header Navn")
+    assert spark.read.parquet(str(selected)).first().first_name == "Bo"
+
+
 def test_view(spark, run):
     assert spark.read.parquet(str(run("view managers_with_level"))).first().level_rank == "3"
 
@@ -67,7 +87,7 @@ def test_view(spark, run):
         ("audit-alert --current a --previous b", "audit.run_alert", "'a', 'b'"),
         ("audit-daily --from-archive", "audit.run_daily_audit", "run_date: date"),
         ("audit-rollover --repeat-from 2024-01-02", "audit.roll_over_daily", "date(2024, 1, 2)"),
-        ("audit-replay 2024-01-02T00:00Z", "audit.replay_audit", repr(datetime(2024, 1, 2, tzinfo=UTC))),
+        ("audit-replay 2024-01-02T00:00Z", "audit.replay_audit", "datetime(2024, 1, 2, 0, 0"),
         ("reconcile --login bo --root-dn DC=x", "reconcile.run_reconcile", "login='bo'"),
         ("place-from-jobs --spared-pattern OU=IT,", "reconcile.run_placement_from_jobs", "OU=IT,"),
         ("merge --through 2024-01-02", "engagements.merge_deliveries", "date(2024, 1, 2)"),

@@ -36,9 +36,9 @@ def test_full_name_keeps_its_space(check):
 
 
 def test_end_dates_are_read_by_position(check):
-    unreadable = [None, "", "2024-02-30", "2024-1-5", "2024-01-20T00:00:00", "0000-01-01", "+024-01-01"]
+    unreadable = ["", "2024-02-30", "2024-1-5", "2024-01-20T00:00:00", "0000-01-01", "+024-01-01"]
     readable = {"2024/01/31": date(2024, 1, 31), "9999-12-31": date(9999, 12, 31)}
-    check(dates.parse_end_date, dict.fromkeys(unreadable) | readable)
+    check(dates.parse_end_date, dict.fromkeys([None, *unreadable]) | readable)
 
 
 @pytest.mark.parametrize(("hour", "last_day_is_due"), [(8, True), (0, False)])

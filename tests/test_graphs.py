@@ -37,8 +37,8 @@ def nodes(spark):
 
 
 def test_ancestor_paths(nodes):
-    walks = {node: walk(node) for node in PARENTS}
-    expected = [(node, tuple(path), end is None, end in path) for node, (path, end) in walks.items()]
+    walks = map(walk, PARENTS)
+    expected = [(path[0], tuple(path), end is None, end in path) for path, end in walks]
     assert_rows(hierarchy.ancestor_paths(nodes), expected)
 
 

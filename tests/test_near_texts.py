@@ -3,6 +3,8 @@
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from orgdata.operators.near_texts import link_near_texts
 from tests.support import frame
 
@@ -23,10 +25,14 @@ def misspelt(random, text):
     return text
 
 
-def test_exactly_the_pairs_within_two_edits_are_linked(spark):
+@pytest.mark.parametrize("crowded_above", [1000, 3])
+def test_exactly_the_pairs_within_two_edits_are_linked(spark, crowded_above):
     random = Random(11)
-    # Made-up names: one group is crowded, and lengths lie on both sides of a band's border.
-    stems = {"crowded": ["bo ørn", "anna-lise holms", "𠮷岚"] * 60, "small": ["å" * 300 + "se"] * 4}
+    # The names are made up for the test.
+    stems = {
+        "large": ["bo ørn", "anna-lise holms", "𠮷岚", "kristoffer abildgaard"] * 70,
+        "small": ["å" * 40 + "se"] * 8,
+    }
     texts = sorted({(group, misspelt(random, stem)) for group in stems for stem in stems[group]})
     rows = [(number, group, text) for number, (group, text) in enumerate(texts)]
     expected = {
@@ -35,8 +41,26 @@ def test_exactly_the_pairs_within_two_edits_are_linked(spark):
         if a[1] == b[1] and edit_distance(a[2], b[2]) <= 2
     }
 
-    edges = link_near_texts(frame(spark, "id int, group string, text string", rows)).collect()
-    assert {(min(edge), max(edge)) for edge in edges if edge.a != edge.b} == expected
+    edges = link_near_texts(frame(spark, "id int, group string, text string", rows), crowded_above)
+    assert {(min(edge), max(edge)) for edge in edges.collect() if edge.a != edge.b} == expected
+
+
+def test_two_edits_are_found_wherever_they_fall(spark):
+    def edited(text, letter):
+        cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
+        edits = [("", 0), ("", 1), (letter, 0), (letter, 1)]
+        return {head + new + tail[lost:] for head, tail in cuts for new, lost in edits}
+
+    pairs = [
+        (text, twice)
+        for text in ("abc", "abcdefg", "abcdefghijklmn")
+        for twice in {twice for once in edited(text, "ø") for twice in edited(once, "å")} - {text}
+    ]
+    rows = [(2 * n + side, str(n), pair[side]) for n, pair in enumerate(pairs) for side in (0, 1)]
+    padding = [(-1, str(n), "z" * 4 * size) for n in range(len(pairs)) for size in range(1, 17)]
+
+    edges = link_near_texts(frame(spark, "id int, group string, text string", rows + padding))
+    assert edges.where("a != b").selectExpr("least(a, b)").distinct().count() == len(pairs)
 
 
 def test_copies_are_not_paired_with_each_other(spark):

@@ -47,8 +47,9 @@ def folders(awkward_dir, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """Runs the selected queries of a data set side by side, since each keeps about one core busy."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    """Runs the selected queries of a data set side by side; each keeps about one core busy."""
+    items = [item for item in request.session.items if item.originalname == "test_query"]
+    selected = [item.callspec.params for item in items]
     running = {}
 
     def run(data, name):

@@ -13,7 +13,12 @@ def test_each_role_is_reported_for_the_first_rule_that_it_breaks(spark):
     top = DEMO.root_unit_id
     tables = make_tables(
         spark,
-        units=[unit(top), unit("child", top), unit("grandchild", "child"), unit("old", path="Udgåede")],
+        units=[
+            unit(top),
+            unit("child", top),
+            unit("grandchild", "child"),
+            unit("old", path="Udgåede"),
+        ],
         engagements=[
             job("sound"),
             job("untyped", "untyped", type_title=None, end_date="2024-02-30"),
@@ -91,7 +96,8 @@ def test_mobiles_multiply_directory_rows_but_public_phones_do_not(spark):
     flat = employees.employee_directory(tables, DEMO)
     assert bag(flat, *shown) == {("Bodil", 0, None, "1"): 2, ("Bodil", 0, None, "2"): 2}
     (record,) = employees.employee_records(tables, DEMO).collect()
-    assert record.mobile == "1" and [each.engagement_id for each in record.engagements] == ["b", "a"]
+    assert record.mobile == "1"
+    assert [each.engagement_id for each in record.engagements] == ["b", "a"]
 
 
 def test_committee_links_and_their_inheritance(spark):
@@ -158,4 +164,5 @@ def test_a_person_is_new_on_return_but_not_for_a_new_reason(spark):
         for day, (name, reason) in enumerate(runs, start=1)
     ]
     flagged = reports.flag_new_findings(make_tables(spark, audit_reports=archive).audit_reports)
-    assert [row.is_new for row in flagged.orderBy("run_date").collect()] == [True, False, True, True]
+    in_order = flagged.orderBy("run_date").collect()
+    assert [row.is_new for row in in_order] == [True, False, True, True]

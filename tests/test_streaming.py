@@ -1,6 +1,7 @@
 """The streams give their batch results whatever the order of arrival, the batches and the stops."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -76,7 +77,7 @@ def run_with_a_stop(spark, data_dir, name, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, tmp_path_factory):
-    """Runs all streams side by side. Each is stopped once, right after a commit in its second batch."""
+    """Runs the streams side by side, and stops each right after a commit in its second batch."""
     commit = CommitLog.commit
 
     def commit_and_maybe_stop(log, folders, notes):
@@ -88,10 +89,8 @@ def results(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(CommitLog, "commit", commit_and_maybe_stop)
-        return {
-            name: pool.submit(run_with_a_stop, spark, awkward_dir, name, tmp_path_factory.mktemp(name))
-            for name in STREAMS
-        }
+        run = partial(run_with_a_stop, spark, awkward_dir)
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -74,7 +74,8 @@ def test_merging_in_steps_with_a_stop_and_a_growing_delivery(
     spark, tables, awkward_dir, tmp_path, monkeypatch
 ):
     path = str(tmp_path)
-    partly_arrived = tables.replace(engagement_changes=tables.engagement_changes.where("is_primary"))
+    some_changes = tables.engagement_changes.where("is_primary")
+    partly_arrived = tables.replace(engagement_changes=some_changes)
     early = bag(merge_deliveries(partly_arrived, path, through=date(2024, 1, 22)))
 
     stop_once(monkeypatch, CommitLog, "commit")
@@ -88,7 +89,8 @@ def test_merging_in_steps_with_a_stop_and_a_growing_delivery(
 
 
 def test_strict_end_date_check_stops_after_writing_the_quarantine(spark, tmp_path):
-    jobs = [job("bad", end_date="2024-02-30"), job("open", end_date=""), job("ok", end_date="2024/02/29")]
+    end_dates = {"bad": "2024-02-30", "open": "", "good": "2024/02/29"}
+    jobs = [job(name, end_date=text) for name, text in end_dates.items()]
     with pytest.raises(ValueError, match="2024-02-30"):
         check_end_dates(make_tables(spark, engagements=jobs), DEMO, str(tmp_path), strict=True)
     assert_rows(spark.read.parquet(str(tmp_path)), [("bad", "2024-02-30")])
