@@ -14,6 +14,7 @@ from orgdata.functions.text import column
 # Letters that container names do without, and what replaces them and their capitals.
 # The Danish æ, ø and å stay.
 PLAIN_LETTERS = {
+    "ß": "ss",
     "àáâãä": "a",
     "ç": "c",
     "èéêë": "e",
@@ -25,7 +26,6 @@ PLAIN_LETTERS = {
     "ýÿ": "y",
     "þ": "p",
 }
-SHARP_S, PLAIN_SHARP_S = "ßẞ", "ss"
 
 _ALREADY_PLAIN = r"\A[\x00-\x7FæøåÆØÅ]*+\z"
 _COMPONENT = r"(?:[^,\\]++|\\.)*+"
@@ -33,9 +33,10 @@ _COMPONENT = r"(?:[^,\\]++|\\.)*+"
 
 def sanitize_name(text: Column | str) -> Column:
     """Text fit for a container name: foreign accents replaced and commas removed."""
-    accented = "".join(PLAIN_LETTERS)
-    plain = "".join(letter * len(group) for group, letter in PLAIN_LETTERS.items())
-    spelled_out = F.regexp_replace(text, f"[{SHARP_S}]", PLAIN_SHARP_S)
+    one_for_one = {group: letter for group, letter in PLAIN_LETTERS.items() if len(letter) == 1}
+    accented = "".join(one_for_one)
+    plain = "".join(letter * len(group) for group, letter in one_for_one.items())
+    spelled_out = F.regexp_replace(text, "[ßẞ]", PLAIN_LETTERS["ß"])
     translated = F.translate(spelled_out, accented + accented.upper(), plain + plain)
     # Translating is several times dearer than seeing that there is nothing to translate.
     without_accents = F.when(column(text).rlike(_ALREADY_PLAIN), column(text)).otherwise(translated)

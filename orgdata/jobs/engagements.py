@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,9 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
     one_row_per_day = changes.groupBy("delivery").count().collect()
     pending = {day: rows for day, rows in one_row_per_day if merged.get(day.isoformat()) != rows}
     if pending or not table.version:
-        states = latest_states(changes.where(F.col("delivery").isin(list(pending))))
+        # Merging a delivery again changes nothing, and a plain bound lets the scan skip old files.
+        since = datetime.combine(min(pending), time.min, UTC) if pending else None
+        states = latest_states(changes.where(F.col("received_at") >= since))
         with step("merge deliveries"):
             if table.version:
                 states = materialize(states)

@@ -41,8 +41,13 @@ class Reconciliation:
     @classmethod
     def plan(cls, tables: Tables, settings: Settings, only: Column | None = None) -> Reconciliation:
         """Place the accounts, or ``only`` some. The clean-up always covers the whole tree."""
-        objects = tables.directory_objects
-        placed = materialize(place_accounts(tables.accounts, objects, settings, only))
+        accounts, objects = tables.accounts, tables.directory_objects
+        chosen = F.lit(True) if only is None else only
+        placed = stack(
+            place_accounts(accounts.where(chosen), objects, settings),
+            accounts.where(~chosen).withColumn("final_dn", F.col("dn")),
+        )
+        placed = materialize(placed.drop("parent_dn", "target_dn"))
         # A created container always has a moved account below it, so it can never be empty.
         removed = empty_containers(placed.selectExpr("final_dn AS dn"), objects, settings)
         found = run_together(

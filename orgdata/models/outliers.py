@@ -62,7 +62,7 @@ def unusual_registrations(tables: Tables) -> DataFrame:
     )
     worst = F.struct("surprise", "attribute", "value", "usual_value", "peer_group", "peers")
     return (
-        inner_join(observed, surprises, [*check, "value"])
+        inner_join(observed, materialize(surprises), [*check, "value"])
         .groupBy("kind", "registration_id")
         .agg(F.round(F.sum("surprise"), 3).alias("score"), F.max(worst).alias("worst"))
         .select("kind", "registration_id", "score", "worst.*")

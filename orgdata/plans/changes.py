@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orgdata.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
 from orgdata.operators.grouping import last_row_per_key
-from orgdata.operators.joins import flag_match
+from orgdata.operators.joins import lookup
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.operators.sets import stack
 from orgdata.plans.audit import at_run_times
@@ -83,10 +83,11 @@ def engagement_history(engagements: DataFrame, changes: DataFrame) -> DataFrame:
         total_before={"earlier_versions": (~is_delete()).cast("long")},
         next_value={"valid_to": F.col("changed_at")},
     )
-    changed = flag_match(timeline.rows.where(~is_delete()), engagements, "engagement_id", "stored")
+    stored = engagements.selectExpr("engagement_id", "1 AS stored_versions")
+    changed = lookup(timeline.rows.where(~is_delete()), stored, "engagement_id")
     later_versions = changed.selectExpr(
         *JOB_COLUMNS,
-        "int(earlier_versions + if(stored, 2, 1)) AS version",
+        "int(zeroifnull(stored_versions) + earlier_versions + 1) AS version",
         "change_id",
         "changed_at AS valid_from",
         "valid_to",

@@ -10,9 +10,10 @@ from orgdata.functions.text import is_one_of, starts_with
 from orgdata.operators.components import connected_components
 from orgdata.operators.grouping import count_per_key
 from orgdata.operators.hierarchy import inherit_down_tree
-from orgdata.operators.joins import fan_out, lookup, with_match, without_match
+from orgdata.operators.joins import fan_out, inner_join, lookup, without_match
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
+from orgdata.storage.scratch import materialize
 
 
 def units_needing_committee(tables: Tables, settings: Settings) -> DataFrame:
@@ -64,7 +65,7 @@ def engagement_committees(tables: Tables, settings: Settings) -> DataFrame:
         "if(committee_id IS NULL, 'no_committee', 'covered') AS status",
     )
     jobs = tables.engagements.select("engagement_id", "person_id", "unit_id")
-    covered = fan_out(jobs, cover, "unit_id").fillna({"status": "outside_view"})
+    covered = fan_out(jobs, materialize(cover), "unit_id").fillna({"status": "outside_view"})
     return covered.select(*jobs.columns, "committee_id", "committee_name", "status")
 
 
@@ -94,7 +95,7 @@ def linked_unit_groups(tables: Tables, settings: Settings) -> DataFrame:
     """Units that are connected through any number of links, and the committees in each group."""
     links = tables.unit_links.toDF("a", "b")
     for end in ("a", "b"):
-        links = with_match(links, tables.units.select(F.col("unit_id").alias(end)), end)
+        links = inner_join(links, tables.units.select(F.col("unit_id").alias(end)), end)
     members = connected_components(links).withColumnRenamed("id", "unit_id")
     is_committee = holds(starts_with("path", settings.committee_prefix))
     groups = (

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from orgdata.functions.text import is_blank, is_one_of, null_if_empty, preferred_name, starts_with
 from orgdata.operators.joins import fan_out, inner_join, with_match
 from orgdata.operators.nesting import nest_by_prefix
+from orgdata.operators.ordering import top_n
 from orgdata.operators.sets import stack
 from orgdata.plans.managers import manager_in_line, staff_lines
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
+from orgdata.storage.scratch import materialize
 
 NAME_FIELDS = ("first_name", "last_name", "is_manager")
 JOB_FIELDS = ("engagement_id", "is_primary", "unit_id", "unit_name", "unit_path", "manager_id")
@@ -25,11 +27,6 @@ def primary_first(flag: Column) -> Column:
     return F.when(flag, 0).when(~flag, 1).otherwise(2)
 
 
-def directory_order() -> list[Column | str]:
-    """The order of the flat directory: by person, and for each the primary job first."""
-    return ["person_id", primary_first(F.col("is_primary")), "engagement_id", "phone", "mobile"]
-
-
 def is_email(settings: Settings) -> Column:
     return F.col("type_id") == settings.email_type_id
 
@@ -106,6 +103,27 @@ def employee_directory(tables: Tables, settings: Settings) -> DataFrame:
     return rows.select(*DIRECTORY_COLUMNS)
 
 
+def directory_preview(tables: Tables, settings: Settings, rows: int) -> DataFrame:
+    """The first rows of the flat directory, with their ``position``.
+
+    Every listed job gives at least one row, so only the first as many jobs need their details.
+    """
+    in_tree = inner_join(paid_jobs(tables, settings), admin_units(tables, settings), "unit_id")
+    listed = inner_join(in_tree, tables.persons, "person_id")
+    job_order = ["person_id", primary_first(F.col("is_primary")), "engagement_id"]
+    needed = listed.select("person_id", "is_primary", "engagement_id", "unit_id", "type_title")
+    first_jobs = materialize(needed.orderBy(*job_order).limit(rows))
+    theirs = for_persons(tables.replace(engagements=first_jobs), first_jobs)
+    return top_n(employee_directory(theirs, settings), [*job_order, "phone", "mobile"], rows)
+
+
+def for_persons(tables: Tables, persons: DataFrame) -> Tables:
+    """The tables with only what is needed to build the directory entries of these persons."""
+    names = ("persons", "engagements", "addresses")
+    theirs = {name: with_match(tables[name], persons, "person_id") for name in names}
+    return tables.replace(**theirs)
+
+
 def employee_records(
     tables: Tables, settings: Settings, lines: DataFrame | None = None
 ) -> DataFrame:

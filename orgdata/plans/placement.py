@@ -55,12 +55,10 @@ def with_targets(accounts: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def place_accounts(
-    accounts: DataFrame, objects: DataFrame, settings: Settings, only: Column | None = None
-) -> DataFrame:
+def place_accounts(accounts: DataFrame, objects: DataFrame, settings: Settings) -> DataFrame:
     """Add each account's ``action``, its ``destination_dn`` if it moves, and its ``final_dn``.
 
-    Accounts outside the root, and those that fail the condition ``only``, have a null action.
+    Accounts outside the root have a null action.
     """
     lowered = {"parent": F.lower("parent_dn"), "container": F.lower("target_dn")}
     wanted = with_targets(accounts, settings).withColumns(lowered)
@@ -75,7 +73,6 @@ def place_accounts(
         "move": F.col("target_exists"),
     }
     in_scope = is_below("dn", settings.root_dn)
-    in_scope = in_scope if only is None else only & in_scope
     action = F.when(in_scope, first_match(actions, otherwise="create_and_move"))
     destination = F.when(F.col("action") == "move_to_inactive", settings.inactive_dn).when(
         F.col("action").isin(*MOVING_ACTIONS), F.col("target_dn")

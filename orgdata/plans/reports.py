@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from orgdata.functions.markup import escape_html, person_link, unit_link
 from orgdata.functions.text import empty_if_null, full_name
-from orgdata.operators.joins import flag_match, inner_join, lookup, with_match
+from orgdata.operators.joins import flag_match, lookup
 from orgdata.operators.ordering import rank_by_collation
 from orgdata.plans.audit import manager_audit
 from orgdata.plans.units import with_parent_name
 from orgdata.settings import Settings
 from orgdata.sources.schemas import REPORT_COLUMNS
 from orgdata.sources.tables import Tables
+from orgdata.storage.scratch import materialize
 
 DANISH_IGNORING_CASE = "da_CI"
 
@@ -71,23 +72,27 @@ def flag_new(
 
 
 def run_calendar(reports: DataFrame) -> DataFrame:
-    """Each ``run_date`` with its ``run_number`` and ``next_run``; at most one row per day."""
+    """Each ``run_date`` with its ``run_number`` and ``next_run``.
+
+    With at most one row per calendar day, this is safe to sort in one task and to broadcast.
+    """
     in_order = Window.orderBy("run_date")
     days = reports.select("run_date").distinct()
-    return days.withColumns(
+    calendar = days.withColumns(
         {"run_number": F.row_number().over(in_order), "next_run": F.lead("run_date").over(in_order)}
     )
+    return F.broadcast(calendar)
 
 
-def as_baseline_of_next_run(reports: DataFrame, calendar: DataFrame) -> DataFrame:
+def as_baseline_of_next_run(reports: DataFrame) -> DataFrame:
     """The reports dated one run later, so that each run meets the one before it."""
-    moved = inner_join(reports, calendar.select("run_date", "next_run"), "run_date")
-    return moved.withColumn("run_date", F.col("next_run")).drop("next_run")
+    moved = reports.join(run_calendar(reports), "run_date")
+    return moved.withColumn("run_date", F.col("next_run")).select(*reports.columns)
 
 
 def flag_new_findings(reports: DataFrame) -> DataFrame:
     """Mark across an archive what was new in its run, by person and by person and unit."""
-    previous = as_baseline_of_next_run(reports, run_calendar(reports))
+    previous = as_baseline_of_next_run(reports)
     flagged = flag_new(reports, previous, per=["run_date"])
     both_links = ["person_link", "unit_link"]
     return flag_new(flagged, previous, both_links, "is_new_for_unit", per=["run_date"])
@@ -99,16 +104,15 @@ def alerting_runs(reports: DataFrame, baseline: DataFrame | None = None) -> Data
     The first run is compared with ``baseline``, the rows of one earlier run.
     """
     history = reports if baseline is None else reports.unionByName(baseline)
-    previous = as_baseline_of_next_run(history, run_calendar(history))
-    flagged = flag_new(reports, previous, per=["run_date"])
-    return with_match(flagged, flagged.where("is_new"), "run_date")
+    flagged = materialize(flag_new(reports, as_baseline_of_next_run(history), per=["run_date"]))
+    alert_days = flagged.where("is_new").select("run_date").distinct()
+    return flagged.join(F.broadcast(alert_days), "run_date", "left_semi")
 
 
 def finding_episodes(reports: DataFrame) -> DataFrame:
     """One row per person and unbroken series of runs that list them."""
     listed = reports.select(link_key("person_link").alias("person_key"), "run_date")
-    listed = listed.where("person_key != ''").distinct()
-    listed = inner_join(listed, run_calendar(reports), "run_date")
+    listed = listed.where("person_key != ''").distinct().join(run_calendar(reports), "run_date")
     # A person has at most one row per run here. Within a series both numbers rise in step.
     of_person = Window.partitionBy("person_key")
     series = F.col("run_number") - F.row_number().over(of_person.orderBy("run_date"))

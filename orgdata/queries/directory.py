@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgdata.operators.ordering import top_n
 from orgdata.plans import employees
 from orgdata.settings import DEMO
 from orgdata.sources.tables import Tables
@@ -24,7 +23,7 @@ def employee_directory_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_directory_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the export: the first rows of the flat directory."""
-    return top_n(employee_directory(spark, data_dir), employees.directory_order(), PREVIEW_ROWS)
+    return employees.directory_preview(Tables.from_folder(spark, data_dir), DEMO, PREVIEW_ROWS)
 
 
 def primary_email(spark: SparkSession, data_dir: str) -> DataFrame:

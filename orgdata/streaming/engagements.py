@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
-from orgdata.operators.joins import with_match
 from orgdata.plans.changes import (
     apply_states,
     is_delete,
@@ -15,7 +14,7 @@ from orgdata.plans.changes import (
     live_jobs,
     newer_states,
 )
-from orgdata.plans.employees import employee_records
+from orgdata.plans.employees import employee_records, for_persons
 from orgdata.plans.managers import staff_lines
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
@@ -84,13 +83,9 @@ def keep_employee_directory(
         # A job may change hands, so its earlier holder is affected too.
         holders = before.join(winners, "engagement_id", "left_semi").unionByName(winners)
         affected = materialize(holders.select("person_id").dropna().distinct())
-        inputs = {
-            "engagements": live_jobs(apply_states(live_jobs(before), winners)),
-            "persons": tables.persons,
-            "addresses": tables.addresses,
-        }
-        theirs = {name: with_match(rows, affected, "person_id") for name, rows in inputs.items()}
-        records = employee_records(tables.replace(**theirs), settings, lines)
+        jobs = live_jobs(apply_states(live_jobs(before), winners))
+        theirs = for_persons(tables.replace(engagements=jobs), affected)
+        records = employee_records(theirs, settings, lines)
         # Until the states are committed, a repeated batch finds the same winners and records.
         directory.upsert(records, replacing=affected)
         states.upsert(winners, batch=batch_id)

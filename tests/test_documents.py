@@ -4,6 +4,7 @@ import codecs
 import csv
 import io
 import json
+from itertools import product
 from xml.etree import ElementTree
 
 import pytest
@@ -47,6 +48,14 @@ def test_csv(spark, rows, tmp_path, bom):
     assert_rows(documents.read_csv_records(spark, str(tmp_path)), [(text,) for text in quoted])
 
 
+def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(mix) for size in (1, 2, 3, 4) for mix in product('";\\\r\n \0', repeat=size)]
+    given = [(text, text) for text in texts]
+    rows = frame(spark, "a string, b string", given)
+    write_documents(rows, str(tmp_path), Csv())
+    assert_rows(documents.read_csv(spark, str(tmp_path), rows.schema), given)
+
+
 def test_json(spark, rows, tmp_path):
     write_documents(rows, str(tmp_path), Json(), ["id"])
 
