@@ -12,16 +12,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orgdata.jobs import audit, engagements, export, reconcile
-from orgdata.models.account_owner import train_account_owner_model
-from orgdata.models.job_exit import train_job_exit_model
-from orgdata.models.manager_level import train_manager_level_model
+from orgdata.models import account_owner, job_exit, manager_level
 from orgdata.plans.employees import rows_for_keys
 from orgdata.session import build_session
 from orgdata.settings import Settings
 from orgdata.sinks.formats import Csv, Json, Xml
 from orgdata.sinks.tables import write_table
+from orgdata.sources.csv_files import read_key_list, read_report_archive
 from orgdata.sources.database import Database
-from orgdata.sources.documents import read_key_list, read_report_archive
 from orgdata.sources.query_files import read_query
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, read_table_stream
@@ -85,10 +83,15 @@ _STREAMS: dict[str, Command] = {
     ),
 }
 
-_MODELS: dict[str, Command] = {
-    "manager-level": lambda run: train_manager_level_model(run.tables, run.output),
-    "job-exit": lambda run: train_job_exit_model(run.tables, run.settings, run.output),
-    "account-owner": lambda run: train_account_owner_model(run.tables, run.settings, run.output),
+_TRAINERS = {
+    "manager-level": lambda tables, _, path: manager_level.train_manager_level_model(tables, path),
+    "job-exit": job_exit.train_job_exit_model,
+    "account-owner": account_owner.train_account_owner_model,
+}
+_PREDICTORS = {
+    "manager-level": lambda tables, _, path: manager_level.apply_manager_level_model(tables, path),
+    "job-exit": job_exit.apply_job_exit_model,
+    "account-owner": lambda tables, _, path: account_owner.apply_account_owner_model(tables, path),
 }
 
 
@@ -167,7 +170,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("stream", choices=_STREAMS)
     options.add_argument("--files-per-batch", type=int)
     options = add("train", "train and store a model, and write its predictions", _train)
-    options.add_argument("model", choices=_MODELS)
+    options.add_argument("model", choices=_TRAINERS)
+    options = add("predict", "write the predictions of a stored model", _predict)
+    options.add_argument("model", choices=_PREDICTORS)
+    options.add_argument("--trained", required=True, help="the output folder of the train command")
     return parser
 
 
@@ -289,4 +295,9 @@ def _merge(run: Run) -> None:
 
 
 def _train(run: Run) -> None:
-    write_table(_MODELS[run.args.model](run), f"{run.output}/predictions")
+    predictions = _TRAINERS[run.args.model](run.tables, run.settings, run.output)
+    write_table(predictions, f"{run.output}/predictions")
+
+
+def _predict(run: Run) -> None:
+    write_table(_PREDICTORS[run.args.model](run.tables, run.settings, run.args.trained), run.output)

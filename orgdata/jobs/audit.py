@@ -24,7 +24,7 @@ from orgdata.settings import Settings, as_utc
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv
 from orgdata.sinks.html import HtmlReport
-from orgdata.sources.documents import read_report
+from orgdata.sources.csv_files import read_report
 from orgdata.sources.schemas import REPORT_COLUMNS, SCHEMAS
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize, materialize_and_measure

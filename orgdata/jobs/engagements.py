@@ -54,7 +54,7 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
 def check_end_dates(
     tables: Tables, settings: Settings, quarantine: str, *, strict: bool = False
 ) -> DataFrame:
-    """Judge every job's end date and write the malformed ones to the table ``quarantine``.
+    """Check every job's end date and write the malformed ones to the table ``quarantine``.
 
     With ``strict``, a malformed date stops the job once the quarantine is written.
     """

@@ -55,6 +55,12 @@ def score_jobs(features: DataFrame, classifier: Classifier) -> DataFrame:
     return scored.withColumn("score", classifier.probability_of("true")).drop("probabilities")
 
 
+def apply_job_exit_model(tables: Tables, settings: Settings, path: str) -> DataFrame:
+    """Score every job with the model that an earlier run stored at ``path``."""
+    scored = score_jobs(job_features(tables, settings), Classifier.load(tables.spark, path))
+    return scored.select("engagement_id", "score")
+
+
 def train_job_exit_model(tables: Tables, settings: Settings, path: str) -> DataFrame:
     """Learn from the jobs that the feed ends up deleting, store the model, and score every job."""
     outcomes = tables.engagement_changes.groupBy("engagement_id").agg(

@@ -44,6 +44,13 @@ def predict_levels(features: DataFrame, classifier: Classifier) -> DataFrame:
     return classifier.with_probabilities(features).withColumns(guess).drop("probabilities")
 
 
+def apply_manager_level_model(tables: Tables, path: str) -> DataFrame:
+    """Predict for every role with the model that an earlier run stored at ``path``."""
+    features = with_role_features(tables.manager_roles, tables)
+    predicted = predict_levels(features, Classifier.load(tables.spark, path))
+    return predicted.select("role_id", "predicted", "confidence")
+
+
 def train_manager_level_model(tables: Tables, path: str) -> DataFrame:
     """Learn from the roles that have a level title, store the model, and predict for every role."""
     label = null_if_empty(fold("level_title"))

@@ -14,7 +14,7 @@ from orgdata.storage.scratch import materialize
 
 _MISSING = "(missing)"
 
-# Each attribute that is judged, and the attribute that defines the peers it is judged among.
+# Each attribute that is scored, and the attribute that defines the peers it is compared with.
 _JOB_CHECKS = {
     "job_title": "job_class_id",
     "type_title": "tree",

@@ -90,7 +90,7 @@ def _hop(combine: Combine, goes_on: Column) -> Callable[[DataFrame, DataFrame],
         "open": extends & F.col("far.open"),
     }
     still_open = F.col("open") & goes_on
-    judged = {
+    progress = {
         "open": still_open,
         "just_ended": F.col("before.open") & ~still_open,
         "just_changed": F.expr("value IS DISTINCT FROM before.value"),
@@ -98,7 +98,7 @@ def _hop(combine: Combine, goes_on: Column) -> Callable[[DataFrame, DataFrame],
 
     def hop(walks: DataFrame, stretches: DataFrame) -> DataFrame:
         joined = lookup(walks.withColumn("via", via), stretches, "via")
-        return joined.withColumns(extended).withColumns(judged).drop("via", "far", "before")
+        return joined.withColumns(extended).withColumns(progress).drop("via", "far", "before")
 
     return hop
 

@@ -72,7 +72,7 @@ FINDING_COLUMNS = ("rule_id", *ROLE_IDS, *JOB_FACTS, "reason")
 
 
 def job_rules(settings: Settings, moment: Column | str) -> dict[int, Column]:
-    """The rules on a manager's primary job, as judged at ``moment``."""
+    """The rules on a manager's primary job, as they stand at ``moment``."""
     return {
         NO_JOB: is_blank("job_number"),
         WRONG_JOB_TYPE: ~is_one_of("type_title", [settings.monthly_type]),
@@ -216,7 +216,7 @@ def manager_audit(tables: Tables, settings: Settings) -> DataFrame:
 def all_broken_rules(tables: Tables, settings: Settings) -> DataFrame:
     """Every rule that each staff role breaks, where the report shows only the first.
 
-    Jobs are judged per person before they meet the roles, so the two are never multiplied.
+    Jobs are checked per person before they meet the roles, so the two are never multiplied.
     """
     on_job = job_rules(settings, F.lit(settings.run_time))
     verdicts = (

@@ -9,7 +9,7 @@ from orgdata.functions.dn import sanitize_name
 from orgdata.jobs.reconcile import Reconciliation, run_placement_from_jobs, run_reconcile
 from orgdata.plans import ownership, placement
 from orgdata.settings import DEMO
-from orgdata.sources.documents import text_schema
+from orgdata.sources.schemas import text_schema
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
 

@@ -11,7 +11,8 @@ from orgdata.plans import audit, reports
 from orgdata.plans.audit import JOB_FACTS, ROLE_IDS, Audit
 from orgdata.settings import DEMO
 from orgdata.sinks.html import report_row
-from orgdata.sources.documents import read_report, with_position
+from orgdata.sources.csv_files import read_report
+from orgdata.sources.documents import with_position
 from orgdata.sources.schemas import REPORT_COLUMNS
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize, new_work_folder

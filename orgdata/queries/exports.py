@@ -12,14 +12,14 @@ from orgdata.plans.employees import DIRECTORY_COLUMNS, employee_records
 from orgdata.settings import DEMO
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Json, Xml
+from orgdata.sources.csv_files import read_csv
 from orgdata.sources.documents import (
-    read_csv,
     read_csv_records,
     read_json_objects,
     read_sharded_documents,
     read_xml_elements,
-    text_schema,
 )
+from orgdata.sources.schemas import text_schema
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
 

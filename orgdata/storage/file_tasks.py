@@ -28,7 +28,7 @@ def concatenate_folders(tasks: DataFrame) -> None:
     The content stands between the texts ``opening`` and ``closing``, less its first ``skip`` bytes.
     A target appears whole or not at all, so a task may be run again.
     """
-    spread = tasks.repartition(tasks.sparkSession.sparkContext.defaultParallelism, "target")
+    spread = tasks.repartition(tasks.sparkSession.sparkContext.defaultParallelism)
     spread.mapInArrow(_concatenate_all, "target string").write.save(format="noop", mode="append")
 
 

@@ -20,9 +20,9 @@ def run(spark, tmp_path):
         "engagements": [job("e", end_date="2030-02-01")],
         **with_staff_duty(role("r")),
     }
-    data, output = write_tables(tmp_path / "data", records), tmp_path / "output"
+    data = write_tables(tmp_path / "data", records)
 
-    def run_command(line):
+    def run_command(line, output=tmp_path / "output"):
         main([*line.split(), "--data", data, "--output", str(output)])
         return output
 
@@ -75,6 +75,12 @@ def test_csv_inputs(spark, run, tmp_path):
     assert spark.read.parquet(str(selected)).first().first_name == "Bo"
 
 
+def test_a_trained_model_predicts_in_a_later_run(spark, run, tmp_path):
+    trained = run("train manager-level", tmp_path / "model")
+    predictions = run(f"predict manager-level --trained {trained}")
+    assert_rows(spark.read.parquet(str(predictions)), [("r", "leder", 1.0)])
+
+
 def test_view(spark, run):
     assert spark.read.parquet(str(run("view managers_with_level"))).first().level_rank == "3"
 

@@ -12,7 +12,8 @@ import pytest
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv, Json, Xml, xml_names
 from orgdata.sinks.shards import read_shard_index, write_sharded_documents
-from orgdata.sources import documents
+from orgdata.sources import csv_files, documents
+from orgdata.sources.schemas import text_schema
 from tests.awkward_data import TEXTS
 from tests.support import assert_rows, bag, frame, parts
 
@@ -41,7 +42,7 @@ def test_csv(spark, rows, tmp_path, bom):
     assert {csv_records(file)[0] for file in files} == {tuple(HEADERS)}
     assert [record for file in files for record in csv_records(file)[1:]] == AS_TEXT
 
-    scan = documents.read_csv(spark, str(tmp_path), documents.text_schema(HEADERS))
+    scan = csv_files.read_csv(spark, str(tmp_path), text_schema(HEADERS))
     numbered = [(*[value or None for value in row], at) for at, row in enumerate(AS_TEXT, start=1)]
     assert_rows(documents.with_position(scan), numbered)
     quoted = [";".join('"' + value.replace('"', '""') + '"' for value in row) for row in AS_TEXT]
@@ -53,7 +54,7 @@ def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
     given = [(text, text) for text in texts]
     rows = frame(spark, "a string, b string", given)
     write_documents(rows, str(tmp_path), Csv())
-    assert_rows(documents.read_csv(spark, str(tmp_path), rows.schema), given)
+    assert_rows(csv_files.read_csv(spark, str(tmp_path), rows.schema), given)
 
 
 def test_json(spark, rows, tmp_path):
@@ -168,8 +169,8 @@ def test_a_shard_that_spans_tasks_is_still_one_ordered_document(spark, tmp_path,
 
 def test_a_missing_report_is_an_error_unless_it_is_optional(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        documents.read_report(spark, f"{tmp_path}/none.csv")
-    optional = documents.read_report(spark, f"{tmp_path}/none.csv", missing_ok=True)
+        csv_files.read_report(spark, f"{tmp_path}/none.csv")
+    optional = csv_files.read_report(spark, f"{tmp_path}/none.csv", missing_ok=True)
     assert len(optional.columns) == 5 and optional.isEmpty()
 
 
@@ -177,6 +178,6 @@ def test_key_list_takes_plain_values_from_a_named_column(spark, tmp_path):
     path = tmp_path / "keys.csv"
     path.write_bytes(codecs.BOM_UTF8 + b'nr;Person.id\r\n1;a\r\n2;""\r\n3;"x\',""y"\r\n4;\r\n')
 
-    assert set(bag(documents.read_key_list(spark, str(path), "Person.id"))) == {("a",), ("x',\"y",)}
+    assert set(bag(csv_files.read_key_list(spark, str(path), "Person.id"))) == {("a",), ("x',\"y",)}
     with pytest.raises(ValueError, match="no column"):
-        documents.read_key_list(spark, str(path), "uuid")
+        csv_files.read_key_list(spark, str(path), "uuid")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgdata.models import job_exit
-from orgdata.models.account_owner import train_account_owner_model
+from orgdata.models.account_owner import apply_account_owner_model, train_account_owner_model
 from orgdata.models.classifier import Classifier, split_by_id
 from orgdata.models.manager_level import train_manager_level_model
 from orgdata.models.outliers import unusual_registrations
@@ -52,18 +52,21 @@ def test_exit_scores_rank_held_out_exits_first_and_the_stored_model_repeats_them
 
     stored = Classifier.load(spark, str(tmp_path))
     assert stored.quality["area_under_roc"] == pytest.approx(area)
-    again = job_exit.score_jobs(job_exit.job_features(tables, DEMO), stored)
-    assert bag(again, "engagement_id", "score") == bag(scored, "engagement_id", "score")
+    again = job_exit.apply_job_exit_model(tables, DEMO, str(tmp_path))
+    assert bag(again) == bag(scored, "engagement_id", "score")
 
 
 def test_owner_suggestions_on_held_out_accounts(tables, tmp_path):
-    rows = train_account_owner_model(tables, DEMO, str(tmp_path)).collect()
+    suggested = train_account_owner_model(tables, DEMO, str(tmp_path))
+    rows = suggested.collect()
     held_out = [row for row in rows if row.split == "test"]
     right = sum(row.suggested_id == row.known_id for row in held_out)
 
     assert right >= 0.9 * sum(row.suggested_id is not None for row in held_out)
     assert right >= 0.7 * len(held_out) > 0
     assert all((row.score is None) == (row.suggested_id is None) for row in rows)
+    again = apply_account_owner_model(tables, str(tmp_path))
+    assert bag(again) == bag(suggested.select(*again.columns).dropna())
 
 
 def test_with_a_single_outcome_to_learn_from_all_rows_get_it(spark, tmp_path):
