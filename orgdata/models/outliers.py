@@ -9,6 +9,7 @@ from orgdata.functions.dn import path_pieces
 from orgdata.functions.text import fold, null_if_empty
 from orgdata.operators.grouping import count_per_key
 from orgdata.operators.joins import flag_match, inner_join, lookup
+from orgdata.operators.sets import stack
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
 
@@ -49,11 +50,20 @@ def unusual_registrations(tables: Tables) -> DataFrame:
     roles = lookup(tables.manager_roles.join(duties, "role_id", "left"), units, "unit_id")
     roles = flag_match(roles, tables.engagements, "person_id", "holder_has_job")
 
-    observed = _observations(jobs, "job", "engagement_id", _JOB_CHECKS).unionByName(
-        _observations(roles, "role", "role_id", _ROLE_CHECKS)
+    return stack(
+        _scored(jobs, "job", "engagement_id", _JOB_CHECKS),
+        _scored(roles, "role", "role_id", _ROLE_CHECKS),
     )
-    check = ["kind", "attribute", "peer_group"]
-    counts = materialize(count_per_key(observed, [*check, "value"], "alike"))
+
+
+def _scored(rows: DataFrame, kind: str, row_id: str, checks: dict[str, str]) -> DataFrame:
+    """Score each distinct profile of attributes once, and give every row the score of its own."""
+    attributes = sorted({*checks, *checks.values()})
+    profiles = materialize(count_per_key(rows, attributes, "rows"))
+    observed = profiles.select("*", _observations(checks))
+
+    check = ["attribute", "peer_group"]
+    counts = observed.groupBy(*check, "value").agg(F.sum("rows").alias("alike"))
     norms = counts.groupBy(*check).agg(
         F.sum("alike").alias("peers"), F.max(F.struct("alike", "value")).alias("usual")
     )
@@ -61,16 +71,18 @@ def unusual_registrations(tables: Tables) -> DataFrame:
         "*", "log2(usual.alike / alike) AS surprise", "usual.value AS usual_value"
     )
     worst = F.struct("surprise", "attribute", "value", "usual_value", "peer_group", "peers")
-    return (
-        inner_join(observed, materialize(surprises), [*check, "value"])
-        .groupBy("kind", "registration_id")
+    scores = (
+        inner_join(observed, surprises, [*check, "value"])
+        .groupBy(*attributes)
         .agg(F.round(F.sum("surprise"), 3).alias("score"), F.max(worst).alias("worst"))
-        .select("kind", "registration_id", "score", "worst.*")
-        .drop("surprise")
     )
+    scored = lookup(rows, materialize(scores), attributes, null_safe=True)
+    identity = F.lit(kind).alias("kind"), F.col(row_id).alias("registration_id")
+    return scored.select(*identity, "score", "worst.*").drop("surprise")
 
 
-def _observations(rows: DataFrame, kind: str, row_id: str, checks: dict[str, str]) -> DataFrame:
+def _observations(checks: dict[str, str]) -> Column:
+    """One row of ``attribute``, ``peer_group`` and ``value`` for each check."""
     entries = [
         F.struct(
             F.lit(attribute).alias("attribute"),
@@ -79,8 +91,7 @@ def _observations(rows: DataFrame, kind: str, row_id: str, checks: dict[str, str
         )
         for attribute, peers in checks.items()
     ]
-    identity = F.lit(kind).alias("kind"), F.col(row_id).alias("registration_id")
-    return rows.select(*identity, F.inline(F.array(*entries)))
+    return F.inline(F.array(*entries))
 
 
 def _as_category(name: str) -> Column:

@@ -71,15 +71,12 @@ def _sorted(parts: DataFrame, lists: list[str]) -> DataFrame:
 
 def _as_first_met(parts: DataFrame, lists: list[str]) -> DataFrame:
     """Find the first row of every distinct entry, with one grouping set per list, then collect."""
-    pieces = ["_base", *lists]
-    first_met = parts.groupingSets([["_key", piece] for piece in pieces], "_key", *pieces).agg(
-        F.min("_order").alias("_order")
-    )
+    first_row = F.min(F.struct("_order", "_base")).alias("_first")
+    sets = [["_key", name] for name in lists] or [["_key"]]
+    entries = parts.groupingSets(sets, "_key", *lists).agg(first_row)
 
-    def placed(piece: str) -> Column:
-        return F.when(F.col(piece).isNotNull(), F.struct("_order", piece))
+    def as_met(name: str) -> Column:
+        placed = F.when(F.col(name).isNotNull(), F.struct("_first._order", name))
+        return F.sort_array(F.collect_list(placed))[name].alias(name)
 
-    return first_met.groupBy("_key").agg(
-        F.min(placed("_base"))["_base"].alias("_base"),
-        *[F.sort_array(F.collect_list(placed(name)))[name].alias(name) for name in lists],
-    )
+    return entries.groupBy("_key").agg(F.min("_first")["_base"].alias("_base"), *map(as_met, lists))

@@ -37,7 +37,8 @@ def employee_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     csv = read_csv(spark, f"{output}/csv", text_schema(flat.columns))
     job_ids = "uuid string, engagements array<struct<engagement_id: string>>"
     json = read_json_objects(spark, f"{output}/json", job_ids).select("record.*")
-    xml = read_xml_elements(spark, f"{output}/xml", flat.columns, export.xml).select("record.*")
+    id_headers = ["uuid", "engagements@engagement_id"]
+    xml = read_xml_elements(spark, f"{output}/xml", id_headers, export.xml).select("record.*")
 
     one_job = "array(`engagements@engagement_id`) AS jobs"
     found = stack(
