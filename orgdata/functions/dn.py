@@ -27,7 +27,7 @@ PLAIN_LETTERS = {
     "þ": "p",
 }
 
-_ALREADY_PLAIN = r"\A[\x00-\x7FæøåÆØÅ]*+\z"
+_ALREADY_PLAIN = r"\A[\x00-\x7FæøåÆØÅ]*\z"
 _COMPONENT = r"(?:[^,\\]++|\\.)*+"
 
 

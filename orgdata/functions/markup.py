@@ -15,7 +15,8 @@ _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _XML_TEXT_ENTITIES = {**_HTML_ENTITIES, "\n": "&#10;", "\r": "&#13;"}
 _XML_ATTRIBUTE_ENTITIES = {**_XML_TEXT_ENTITIES, "\t": "&#9;", '"': "&quot;"}
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
-_NEEDS_NO_ESCAPES = r"\A[?-\x{D7FF}'-; !#$%=]*+\z"
+# Most text has no control characters and none of & < > ", and one scan can tell.
+_NEEDS_NO_ESCAPES = r"\A[?-\x{D7FF}'-; !#$%=]*\z"
 
 _ANCHOR = r"(<a href=https://[^\s<>]*>)"
 _PERSON_LINK = rf"(?s)\A<!--(.*)-->{_ANCHOR}\1</a>\z"

@@ -15,6 +15,8 @@ _STARTUP_OPTIONS = {
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM lower-cases Danish text twice as fast as ICU, which also takes seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the legacy encoding, this one has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams accept changes of any lateness, so their state belongs on disk, not on the heap.
