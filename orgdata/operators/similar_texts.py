@@ -16,9 +16,10 @@ from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.joins import inner_join
 from orgdata.storage.scratch import materialize
 
-_TREES = 12
-_DEPTHS = (4, 8, 16, 32, 64, 2**30)
-_CROWDED_ABOVE = 8
+_TREES = 16
+_WHOLE_SET = 2**30
+_DEPTHS = (6, 12, 18, 27, 40, 60, _WHOLE_SET)
+_CROWDED_ABOVE = 24
 
 
 def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
+from random import Random
 
 import pytest
 
@@ -9,7 +11,7 @@ from orgdata.queries.changes import approx_feed_delay_quantiles
 from orgdata.queries.organisation import approx_subtree_headcount
 from orgdata.queries.organisation_sql import UNIT_ANCESTORS
 from orgdata.queries.quality import unknown_path_suggestions
-from tests.support import bag, run_duckdb
+from tests.support import bag, run_duckdb, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -59,6 +61,25 @@ def jaccard(a, b):
 
 
 def test_path_suggestions(spark, data_dir):
+    assert_good_suggestions(spark, data_dir)
+
+
+def test_path_suggestions_among_thousands_of_siblings(spark, tmp_path):
+    random = Random(2)
+    # The unit names and their misspellings are made up for the test.
+    syllables = "al bry dræ el fju glim hvæl isk jolm knul lor myr".split()
+    kinds = ["Skole", "Klinik"]
+    names = [f"{''.join(parts)} {kind}" for *parts, kind in product(*[syllables] * 3, kinds)]
+    misspelt = [name[:3] + "x" + name[4:] for name in random.sample(names, 100)]
+    parent = "Demo Kommune\\Distrikt 1 Brylhøj\\Fælles vikarkorps\\"
+    records = {
+        "units": [{"unit_id": name, "path": parent + name} for name in names],
+        "accounts": [{"account_id": name, "org_path": parent + name} for name in set(misspelt)],
+    }
+    assert_good_suggestions(spark, write_tables(tmp_path, records))
+
+
+def assert_good_suggestions(spark, data_dir):
     def paths(sql):
         rows = bag(run_duckdb(data_dir, sql))
         return {key: path.lower().rstrip(" ") for key, path in rows if path and path.strip(" ")}
