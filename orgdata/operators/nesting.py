@@ -71,12 +71,14 @@ def _sorted(parts: DataFrame, lists: list[str]) -> DataFrame:
 
 def _as_first_met(parts: DataFrame, lists: list[str]) -> DataFrame:
     """Find the first row of every distinct entry, with one grouping set per list, then collect."""
-    first_row = F.min(F.struct("_order", "_base")).alias("_first")
+    first_base = F.min(F.struct("_order", "_base"))["_base"].alias("_base")
     sets = [["_key", name] for name in lists] or [["_key"]]
-    entries = parts.groupingSets(sets, "_key", *lists).agg(first_row)
+    entries = parts.groupingSets(sets, "_key", *lists).agg(
+        first_base, F.min("_order").alias("_order")
+    )
 
     def as_met(name: str) -> Column:
-        placed = F.when(F.col(name).isNotNull(), F.struct("_first._order", name))
+        placed = F.when(F.col(name).isNotNull(), F.struct("_order", name))
         return F.sort_array(F.collect_list(placed))[name].alias(name)
 
-    return entries.groupBy("_key").agg(F.min("_first")["_base"].alias("_base"), *map(as_met, lists))
+    return entries.groupBy("_key").agg(first_base, *map(as_met, lists))

@@ -168,7 +168,9 @@ class Audit:
     def titles_without_role(self) -> DataFrame:
         """Rule 8: jobs with a managerial title whose holder has no manager role at all."""
         managerial = self._jobs.where(is_one_of("job_title", self._settings.managerial_titles))
-        classes = self._tables.classes.toDF("job_class_id", "class_code", "class_title")
+        classes = self._tables.classes.selectExpr(
+            "class_id AS job_class_id", "code AS class_code", "title AS class_title"
+        )
         roleless = without_match(managerial, self._tables.manager_roles, "person_id")
         classified = lookup(roleless, classes, "job_class_id")
         return classified.withColumnRenamed("unit_id", "job_unit_id").select(

@@ -93,7 +93,7 @@ def committee_link_check(tables: Tables, settings: Settings) -> DataFrame:
 
 def linked_unit_groups(tables: Tables, settings: Settings) -> DataFrame:
     """Units that are connected through any number of links, and the committees in each group."""
-    links = tables.unit_links.toDF("a", "b")
+    links = tables.unit_links.selectExpr("unit_a AS a", "unit_b AS b")
     for end in ("a", "b"):
         links = inner_join(links, tables.units.select(F.col("unit_id").alias(end)), end)
     members = connected_components(links).withColumnRenamed("id", "unit_id")

@@ -22,6 +22,8 @@ from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.sets import stack
 from orgdata.storage.files import Location
 
+_MERGED = "-merged"
+
 
 class CommitLog:
     """Numbered commits, of which the latest says which data folders are live."""
@@ -68,8 +70,8 @@ class CommittedTable(CommitLog):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.new_folder()
+    def _write(self, rows: DataFrame, suffix: str = "") -> str:
+        folder = self.new_folder() + suffix
         rows.write.parquet(self.path_of(folder))
         return folder
 
@@ -78,7 +80,12 @@ class CommittedTable(CommitLog):
 
 
 class AppendTable(CommittedTable):
-    """A table that only grows, such as an outbox or an event log."""
+    """A table that only grows, such as an outbox or an event log.
+
+    Every ``merge_every`` appends are merged into one folder, once, so that there are few to open.
+    """
+
+    merge_every = 32
 
     def read(self) -> DataFrame:
         return self._read(self.folders)
@@ -87,8 +94,11 @@ class AppendTable(CommittedTable):
         return self._read(self.folders[-1:])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        folder = self._write(rows.select(*self.schema.names))
-        self.commit([*self.folders, folder], notes)
+        merged = [folder for folder in self.folders if folder.endswith(_MERGED)]
+        recent = self.folders[len(merged) :]
+        if len(recent) >= self.merge_every:
+            recent = [self._write(self._read(recent), _MERGED)]
+        self.commit([*merged, *recent, self._write(rows.select(*self.schema.names))], notes)
 
 
 class KeyedTable(CommittedTable):

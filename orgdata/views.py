@@ -83,6 +83,11 @@ VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "unusual_registrations": lambda t, _: unusual_registrations(t),
 }
 
+# Captures a quoted or plain name, and passes over string literals and comments.
+_NAME_OUTSIDE_TEXT = re.compile(
+    r"""`([^`]*)`|(\w+)|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\r\n]*|/\*.*?\*/""", re.DOTALL
+)
+
 
 def register_views(tables: Tables, settings: Settings, names: Iterable[str]) -> None:
     """Make the named tables and views temporary views of the session."""
@@ -104,7 +109,8 @@ def run_sql(
     views only the mentioned ones are registered, since some do work as soon as they are built.
     """
     own_views = own_views or {}
-    words = set(re.findall(r"\w+", " ".join([sql, *own_views.values()]).lower()))
+    text = "\n".join([sql, *own_views.values()]).lower()
+    words = {quoted or plain for quoted, plain in _NAME_OUTSIDE_TEXT.findall(text)}
     register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
     for name, definition in own_views.items():
         tables.spark.sql(definition).createOrReplaceTempView(name)

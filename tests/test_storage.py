@@ -38,6 +38,17 @@ def test_rows_without_a_commit_are_never_seen(spark, tmp_path, monkeypatch):
     assert_rows(reopened.read(), [("a", 1)])
 
 
+def test_appends_are_merged_without_changing_the_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table.merge_every = 2
+    for number in range(5):
+        table.append(frame(spark, SCHEMA, [("a", number)]))
+
+    assert len(table.folders) == 3
+    assert_rows(table.read(), [("a", number) for number in range(5)])
+    assert_rows(table.read_last_append(), [("a", 4)])
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
     first.commit([], {})
