@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orgdata.storage.files import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Readers load a row group at a time, so its size is checked from the first row on.
+_BULKY_PARQUET = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _scratch_by_application: dict[str, str] = {}
 
 
@@ -41,20 +53,39 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_by_application[application]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, bulky: bool = False
+) -> DataFrame:
     """Compute the rows once and continue from a stored copy, which outlives any executor.
 
     The copy is Parquet and not an RDD checkpoint, so later steps read only the columns they need
     and joins are planned on its true size. It is read in the session ``spark``, if that is given.
+    The shuffle files that led to it are freed at once. ``bulky`` suits rows with large values.
     """
     spark = spark or rows.sparkSession
     path = new_scratch_path(spark)
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**(_BULKY_PARQUET if bulky else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, *, bulky: bool = False, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, with aggregates that are taken during the write at no extra pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), bulky=bulky), observation.get
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
