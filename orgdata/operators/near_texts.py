@@ -1,9 +1,9 @@
 """Finding, exactly, the texts in a group that are at most two edits apart.
 
-Two edits touch at most two segments of a text, so near texts agree in all the others. So texts
-meet on signatures that mask two segments each, and only those that meet are compared. Where a
-signature is still crowded, because many texts share a long part, they meet instead on what is left
-after deleting up to two characters. That is dearer per text, but never depends on the group's size.
+Two edits touch at most two of a text's six segments, so near texts agree in all the others. Texts
+therefore meet on signatures that mask two segments each, and only those that meet are compared.
+The texts under one signature differ in its masked segments alone. If they are too many to compare,
+they are a new group with those segments as their texts, and the same step is taken again.
 """
 
 from __future__ import annotations
@@ -13,43 +13,51 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.operators.grouping import count_per_key, duplicate_key_counts
-from orgdata.operators.joins import inner_join, with_match, without_match
+from orgdata.operators.grouping import duplicate_key_counts
+from orgdata.operators.joins import inner_join
 from orgdata.operators.sets import stack
-from orgdata.storage.scratch import materialize, materialize_and_measure
+from orgdata.storage.scratch import materialize_and_measure
 
 MAX_EDITS = 2
 
-_SMALL_GROUP = 16
 _SEGMENTS = 6
+_TEXTS_PER_TASK = 4_000
+_TEXT = ("group", "text", "first_id")
 
 
-def link_near_texts(rows: DataFrame, crowded_above: int = 500) -> DataFrame:
+def link_near_texts(rows: DataFrame, crowded_above: int = 200) -> DataFrame:
     """Edges (``a``, ``b``) that connect the ``id`` of rows with equal ``group`` and near ``text``.
 
     Copies of a text are tied to one of them, not to each other, so the edges connect the same ids
     as all matching pairs would but stay few. ``crowded_above`` affects the cost only.
     """
     texts = rows.groupBy("group", "text").agg(F.min("id").alias("first_id"))
-    copies = inner_join(rows, texts, ["group", "text"]).selectExpr("id AS a", "first_id AS b")
+    edges = [inner_join(rows, texts, ["group", "text"]).selectExpr("id AS a", "first_id AS b")]
 
     texts = inner_join(texts, duplicate_key_counts(texts, ["group"], "peers"), "group")
-    texts, sizes = materialize_and_measure(texts, largest=F.zeroifnull(F.max("peers")))
-    signed = _with_signatures(texts)
-    if sizes["largest"] <= crowded_above:
-        return stack(copies, _near_pairs(signed.where("is_own"), signed))
-
-    counts = count_per_key(signed.where("is_own"), ["key"], "texts")
-    crowded = materialize(counts.where(F.col("texts") > crowded_above))
-    sparse = without_match(signed, crowded, "key")
-    dense = _with_deletions(with_match(signed, crowded, "key").select(*texts.columns).distinct())
-    return stack(copies, _near_pairs(sparse.where("is_own"), sparse), _near_pairs(dense, dense))
-
-
-def _near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    waiting, size = materialize_and_measure(
+        texts.select(*_TEXT, F.xxhash64("group").alias("key"), F.col("text").alias("part")),
+        waiting=F.count("*"),
+    )
+    while size["waiting"]:
+        signed = _with_signatures(waiting.repartition(size["waiting"] // _TEXTS_PER_TASK + 1, "text"))
+        # A part with one character per segment cannot be narrowed any further.
+        is_crowded = (F.count_if("is_own") > crowded_above) & (F.max("origin") > _SEGMENTS)
+        meetings = signed.groupBy("key").agg(
+            is_crowded.alias("is_crowded"), F.expr("count(*) > 1 AND bool_or(is_own) AS is_shared")
+        )
+        met, size = materialize_and_measure(
+            inner_join(signed, meetings.where("is_shared"), "key"), waiting=F.count_if("is_crowded")
+        )
+        edges.append(_near_pairs(met.where("NOT is_crowded")))
+        waiting = met.where("is_crowded").select(*_TEXT, "key", "part")
+    return stack(*edges)
+
+
+def _near_pairs(signed: DataFrame) -> DataFrame:
     pairs = inner_join(
-        left.selectExpr("key", "struct(group, text, first_id) AS x"),
-        right.selectExpr("key", "struct(group, text, first_id) AS y"),
+        signed.where("is_own").select("key", F.struct(*_TEXT).alias("x")),
+        signed.select("key", F.struct(*_TEXT).alias("y")),
         "key",
     )
     return (
@@ -60,31 +68,34 @@ def _near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _with_signatures(texts: DataFrame) -> DataFrame:
-    """Each text under the ``key`` of its own signatures and of those of texts it could stem from.
+    """Each text under the ``key`` of its ``part``'s signatures and of those it could stem from.
 
-    In a small group there are only two segments, so that the signature is just the length.
+    The masked segments become the new ``part``.
     """
-    masks = F.when(F.col("peers") <= _SMALL_GROUP, _masks(2)).otherwise(_masks(_SEGMENTS))
-    masked = _spread(texts).select("*", F.inline(masks))
-    origin = F.length("text") - F.col("first_grew") - F.col("second_grew")
-
-    def between(after: str, before: str, shift: str) -> Column:
-        start, end = f"({after} + 1) * origin DIV segments", f"{before} * origin DIV segments"
-        return F.expr(f"substring(text, int({start} + {shift} + 1), int({end} - {start}))")
-
-    unmasked = [
-        between("-1", "first", "0"),
-        between("first", "second", "first_grew"),
-        between("second", "segments", "first_grew + second_grew"),
+    origin = F.length("part") - F.col("first_grew") - F.col("second_grew")
+    masked = texts.select("*", F.inline(_masks())).withColumn("origin", origin)
+    borders = [
+        "0",
+        f"first * origin DIV {_SEGMENTS}",
+        f"(first + 1) * origin DIV {_SEGMENTS} + first_grew",
+        f"second * origin DIV {_SEGMENTS} + first_grew",
+        f"(second + 1) * origin DIV {_SEGMENTS} + first_grew + second_grew",
+        "length(part)",
+    ]
+    pieces = [
+        F.expr(f"substring(part, int({start} + 1), int({end} - ({start})))")
+        for start, end in zip(borders, borders[1:])
     ]
-    return masked.withColumn("origin", origin).select(
-        *texts.columns,
-        F.xxhash64("group", "origin", "first", "second", *unmasked).alias("key"),
+    return masked.select(
+        *_TEXT,
+        "origin",
+        F.xxhash64("key", "origin", "first", "second", *pieces[::2]).alias("key"),
+        F.concat(*pieces[1::2]).alias("part"),
         F.expr("first_grew = 0 AND second_grew = 0 AS is_own"),
     )
 
 
-def _masks(segments: int) -> Column:
+def _masks() -> Column:
     """Every pair of segments, with every way in which two edits there can change their lengths.
 
     Of two near texts, one always stems from the other by edits of which neither the first nor both
@@ -92,26 +103,8 @@ def _masks(segments: int) -> Column:
     """
     apart, adjacent = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)], [(0, 0), (0, 1), (0, 2)]
     masks = [
-        f"struct({segments} segments, {i} first, {j} second, {a} first_grew, {b} second_grew)"
-        for i, j in combinations(range(segments), 2)
+        f"struct({i} first, {j} second, {a} first_grew, {b} second_grew)"
+        for i, j in combinations(range(_SEGMENTS), 2)
         for a, b in (adjacent if j == i + 1 else apart)
     ]
     return F.expr(f"array({', '.join(masks)})")
-
-
-def _with_deletions(texts: DataFrame) -> DataFrame:
-    """Each text under the ``key`` of everything that up to two deletions leave of it."""
-    cuts = _spread(texts).withColumns({"rest": F.col("text"), "cut": F.length("text")})
-    # Cuts run from right to left so that no pair of them is made twice; 0 cuts nothing.
-    after_cut = {
-        "rest": F.expr("concat(left(rest, cut - 1), substring(rest, cut + 1))"),
-        "cut": F.expr("greatest(cut - 1, 0)"),
-    }
-    for _ in range(MAX_EDITS):
-        cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(0), "cut"))).withColumns(after_cut)
-    return cuts.select(*texts.columns, F.xxhash64("group", "rest").alias("key"))
-
-
-def _spread(texts: DataFrame) -> DataFrame:
-    """Use all cores for a step that makes many rows from few."""
-    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")

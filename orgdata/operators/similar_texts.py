@@ -1,10 +1,12 @@
-"""Finding the most similar known text, by the Jaccard similarity of three-character substrings.
+"""Finding, exactly, the most similar known text by the Jaccard similarity of trigram sets.
 
-Candidates come from an LSH forest (Bawa, Condie and Ganesan, 2005). Each tree orders a text's
-trigrams by a hash of its own, and texts share a bucket at depth k when their first k agree, which
-has a probability of about similarity**k. Texts with a long common start, as unit paths have, crowd
-the shallow buckets. So a crowded bucket is split by the next depth, down to whole trigram sets, and
-no text is ever dropped from the index. Candidates are then scored exactly.
+Trigrams are ordered by the number of known texts that have them, rarest first. The first trigram
+that two similar texts share comes early in both (prefix filtering; Xiao et al., 2008), and where it
+stands bounds their similarity. So a long start that many texts share is looked at last, if at all:
+
+- A query first tries its rarest trigram. Others are tried only where they could still do better.
+- Known texts that have the same trigrams from some trigram on differ, to a query that first meets
+  them there, only in size. The smallest is the best of them, so it alone is listed there.
 """
 
 from __future__ import annotations
@@ -12,61 +14,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.operators.grouping import last_row_per_key
-from orgdata.operators.joins import inner_join
+from orgdata.operators.grouping import count_per_key, last_row_per_key
+from orgdata.operators.joins import inner_join, lookup
+from orgdata.operators.sets import stack
 from orgdata.storage.scratch import materialize
 
-_TREES = 16
-_WHOLE_SET = 2**30
-_DEPTHS = (6, 12, 18, 27, 40, 60, _WHOLE_SET)
-_CROWDED_ABOVE = 24
-
 
 def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> DataFrame:
-    """For distinct ``text`` queries, the best match found among distinct (``id``, ``text``) rows.
+    """For distinct ``text`` queries, a best match among distinct (``id``, ``text``) rows.
 
-    Returns ``text``, the match's ``id`` and their exact ``similarity``, from ``minimum`` up.
+    Returns ``text``, the match's ``id`` and their ``similarity``, from ``minimum`` up.
     """
-    known = _with_trigrams(known).withColumnRenamed("grams", "known_grams").drop("text")
-    queries = _with_trigrams(queries).withColumn("query", F.xxhash64("text"))
-    probes = materialize(queries.select("query", _buckets("grams")))
-    size = F.size("known_grams").alias("size")
-    members = materialize(known.select("id", size, _buckets("known_grams")))
-
-    # All texts in a bucket look alike to this tree. The one with the fewest trigrams has least that
-    # a query could lack, so it stands for a crowded bucket; the others are met deeper down.
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min(F.struct("size", "id"))["id"].alias("smallest")
-    )
-    hits = inner_join(probes, buckets, "bucket")
-    is_crowded = F.col("members") > _CROWDED_ABOVE
-    candidates = (
-        inner_join(hits.where(~is_crowded), members, "bucket")
-        .select("query", "id")
-        .union(hits.where(is_crowded).select("query", "smallest"))
-        .distinct()
+    queries = queries.withColumn("query", F.unhex(F.md5("text")))
+    known_grams = _trigrams(known, "id")
+    frequencies = count_per_key(known_grams, ["gram"], "texts")
+    known = _rarest_first(known_grams, "id", frequencies).selectExpr("id", "grams AS known_grams")
+    asked = _rarest_first(_trigrams(queries, "query"), "query", frequencies)
+    index = materialize(_index(known, minimum))
+
+    def best_matches(probes: DataFrame) -> DataFrame:
+        most_shared = F.least(F.col("own_size") - F.col("place"), "tail")
+        bound = most_shared / (F.col("own_size") + F.col("size") - most_shared)
+        hits = inner_join(probes, index, "gram").where((bound >= minimum) & (bound > F.col("so_far")))
+        candidates = hits.select("query", "id").distinct()
+        pairs = inner_join(inner_join(candidates, known, "id"), asked, "query")
+        shared = F.size(F.array_intersect("grams", "known_grams"))
+        similarity = shared / (F.size("grams") + F.size("known_grams") - shared)
+        return _best(pairs.select("query", "id", similarity.alias("similarity")))
+
+    rarest = _probes(asked, F.lit(0.0), minimum).where("place = unknown")
+    first = materialize(best_matches(rarest))
+    others = _probes(asked.join(first, "query", "left"), F.zeroifnull("similarity"), minimum)
+    best = _best(stack(first, best_matches(others.where("place > unknown"))))
+    found = best.where(F.col("similarity") >= minimum).join(queries, "query")
+    return found.select("text", "id", "similarity")
+
+
+def _trigrams(texts: DataFrame, key: str) -> DataFrame:
+    """Each distinct trigram of each text as a ``gram``: its three code points in one number."""
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...)).")))
+    points = [f"shiftleft(bigint(ascii(substr(gram, {at + 1}))), {21 * at})" for at in range(3)]
+    spelt = texts.select(key, F.explode(trigrams).alias("gram"))
+    return spelt.withColumn("gram", F.expr(" + ".join(points)))
+
+
+def _rarest_first(grams: DataFrame, key: str, frequencies: DataFrame) -> DataFrame:
+    """Each text's ordered ``grams``, of which the first ``unknown`` are in no known text."""
+    in_order = F.sort_array(F.collect_list(F.struct("texts", "gram")))["gram"].alias("grams")
+    unknown = F.count_if(F.col("texts").isNull()).alias("unknown")
+    return materialize(lookup(grams, frequencies, "gram").groupBy(key).agg(in_order, unknown))
+
+
+def _prefix(grams: str, minimum: Column | float) -> Column:
+    """The (``place``, ``gram``) among which a text that similar must share one."""
+    length = F.floor(F.size(grams) * (1 - minimum) + 1e-9).cast("int") + 1
+    return F.posexplode(F.slice(grams, 1, length)).alias("place", "gram")
+
+
+def _index(known: DataFrame, minimum: float) -> DataFrame:
+    size = F.size("known_grams")
+    tail = F.slice("known_grams", F.col("place") + 1, size)
+    return (
+        known.select("*", _prefix("known_grams", minimum))
+        .groupBy("gram", F.size(tail).alias("tail"), F.xxhash64(tail))
+        .agg(F.min(F.struct(size.alias("size"), "id")).alias("smallest"))
+        .select("gram", "tail", "smallest.*")
     )
 
-    pairs = inner_join(inner_join(candidates, known, "id"), queries, "query")
-    shared = F.size(F.array_intersect("grams", "known_grams"))
-    similarity = shared / (F.size("grams") + F.size("known_grams") - shared)
-    scored = pairs.select("text", "id", similarity.alias("similarity"))
-    best = last_row_per_key(scored, ["text"], ["similarity", "id"])
-    return best.where(F.col("similarity") >= minimum)
-
-
-def _with_trigrams(texts: DataFrame) -> DataFrame:
-    """Add ``grams``, a 64-bit hash of each distinct trigram. Hashing is spread over all cores."""
-    trigrams = F.regexp_extract_all("text", F.lit("(?s)(?=(...))."))
-    grams = F.array_distinct(F.transform(trigrams, lambda gram: F.xxhash64(gram)))
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.where("length(text) >= 3").repartition(tasks, "text").withColumn("grams", grams)
-
-
-def _buckets(grams: str) -> Column:
-    """One ``bucket`` row for each tree and depth."""
-    ranked = f"sort_array(transform({grams}, gram -> xxhash64(tree, gram)))"
-    trees = f"transform(sequence(1, {_TREES}), tree -> {ranked})"
-    labels = f"transform(array{_DEPTHS}, depth -> xxhash64(slice(ranked, 1, depth)))"
-    buckets = F.flatten(F.expr(f"transform({trees}, ranked -> {labels})"))
-    return F.explode(F.array_distinct(buckets)).alias("bucket")
+
+def _probes(asked: DataFrame, so_far: Column, minimum: float) -> DataFrame:
+    prefix = _prefix("grams", F.greatest(so_far, F.lit(minimum)))
+    return asked.select("query", F.size("grams").alias("own_size"), so_far.alias("so_far"), prefix)
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return last_row_per_key(matches, ["query"], ["similarity", "id"])

@@ -79,6 +79,21 @@ def test_path_suggestions_among_thousands_of_siblings(spark, tmp_path):
     assert_good_suggestions(spark, write_tables(tmp_path, records))
 
 
+def test_path_suggestions_below_a_very_long_common_start(spark, tmp_path):
+    random = Random(3)
+
+    def letters(count):
+        return "".join(random.choices("abcdefghijæøå𠮷", k=count))
+
+    parent, names = letters(133), [letters(random.randrange(4, 14)) for _ in range(500)]
+    misspelt = {name[:2] + "x" + name[3:] for name in names[:100]} | {"zzz", "z" * 60, ""}
+    records = {
+        "units": [{"unit_id": str(at), "path": parent + name} for at, name in enumerate(names)],
+        "accounts": [{"account_id": name, "org_path": parent + name} for name in misspelt],
+    }
+    assert_good_suggestions(spark, write_tables(tmp_path, records))
+
+
 def assert_good_suggestions(spark, data_dir):
     def paths(sql):
         rows = bag(run_duckdb(data_dir, sql))
@@ -91,12 +106,8 @@ def assert_good_suggestions(spark, data_dir):
     unknown = {path: count for path, count in accounts.items() if path not in units.values()}
     assert {row.org_path: row.account_count for row in rows} == unknown
 
-    findable = missed = 0
     for row in rows:
         own = trigrams(row.org_path)
-        if row.unit_id is not None:
-            assert 0.8 <= row.similarity == jaccard(own, grams[row.unit_id])
         best = max(jaccard(own, other) for other in grams.values())
-        findable += best >= 0.85
-        missed += best >= 0.85 and (row.similarity or 0) < best - 0.02
-    assert missed <= max(1, 0.05 * findable)
+        assert row.similarity == (best if best >= 0.8 else None)
+        assert row.unit_id is None or jaccard(own, grams[row.unit_id]) == best
