@@ -30,9 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: bool = Fal
     return _join(rows, table, on, "left", null_safe)
 
 
-def inner_join(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
+def inner_join(
+    rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool = False
+) -> DataFrame:
     """Inner join; a key may be hot on either side."""
-    return _join(rows, other, on, "inner")
+    return _join(rows, other, on, "inner", null_safe)
 
 
 def fan_out(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:
@@ -43,6 +45,27 @@ def fan_out(rows: DataFrame, details: DataFrame, on: Keys) -> DataFrame:
     return stack(inner_join(rows, details, on), without_match(rows, details, on))
 
 
+def fan_out_by_kind(
+    rows: DataFrame, details: DataFrame, key: str, kinds: Sequence[str], *summaries: Column
+) -> DataFrame:
+    """Left-join each of the ``kinds`` of (key, ``kind``, ``value``) details, as a column of values.
+
+    The key must be unique and not null in ``rows``. One pass over the details finds which kinds
+    each key has, along with any ``summaries``. Where it lacks one, it is joined to a blank detail
+    instead. So all joins are inner ones that Spark can split, and they share one more pass.
+    """
+    kind = F.col("kind")
+    present = [F.bool_or(kind == name).alias(name) for name in kinds]
+    blanks = rows.select(key, F.lit("").alias("kind"))
+    values = stack(details.where(kind.isin(*kinds)), blanks)
+    rows = rows.join(details.groupBy(key).agg(*summaries, *present), key, "left")
+    for name in kinds:
+        asking = rows.withColumn("kind", F.when(F.col(name), name).otherwise(""))
+        joined = inner_join(asking, values, [key, "kind"])
+        rows = joined.withColumn(name, F.col("value")).select(*rows.columns)
+    return rows
+
+
 def with_match(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return _join(rows, _distinct_keys(other, on), on, "left_semi")

@@ -10,7 +10,7 @@ from orgdata.functions.text import is_one_of, starts_with
 from orgdata.operators.components import connected_components
 from orgdata.operators.grouping import count_per_key
 from orgdata.operators.hierarchy import inherit_down_tree
-from orgdata.operators.joins import fan_out, inner_join, lookup, without_match
+from orgdata.operators.joins import fan_out, fan_out_by_kind, inner_join, lookup, without_match
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
@@ -29,10 +29,25 @@ def with_linked_unit(units: DataFrame, links: DataFrame, name: str) -> DataFrame
     Links that start at the unit win over links that end at it. A unit with m of the first kind and
     n of the second gets max(m, 1) * max(n, 1) rows.
     """
-    forward = links.selectExpr("unit_a AS unit_id", "struct(unit_b AS far_end) AS _forward")
-    backward = links.selectExpr("unit_b AS unit_id", "struct(unit_a AS far_end) AS _backward")
-    linked = fan_out(fan_out(units, forward, "unit_id"), backward, "unit_id")
-    return linked.select(*units.columns, F.coalesce("_forward", "_backward")["far_end"].alias(name))
+    ends = links.selectExpr(
+        "stack(2, unit_a, 'forward', struct(unit_b AS far_end),"
+        " unit_b, 'backward', struct(unit_a AS far_end)) AS (unit_id, kind, value)"
+    )
+    linked = fan_out_by_kind(units, ends, "unit_id", ["forward", "backward"])
+    return linked.select(*units.columns, F.coalesce("forward", "backward")["far_end"].alias(name))
+
+
+def winning_links(links: DataFrame) -> DataFrame:
+    """The (``id``, ``value``) links that count: a unit's own, or if it has none, those to it."""
+    forward = links.selectExpr("unit_a AS id", "unit_b AS value")
+    backward = links.selectExpr("unit_b AS id", "unit_a AS value")
+    return forward.unionByName(without_match(backward, forward, "id"))
+
+
+def distinct_unit_committees(tables: Tables, settings: Settings) -> DataFrame:
+    """The distinct rows of ``unit_committee``, found without multiplying the links first."""
+    links = winning_links(tables.unit_links).distinct().toDF("unit_id", "committee_id")
+    return fan_out(units_needing_committee(tables, settings), materialize(links), "unit_id")
 
 
 def unit_committee(tables: Tables, settings: Settings) -> DataFrame:
@@ -47,9 +62,7 @@ def unit_committee_inherited(tables: Tables, settings: Settings) -> DataFrame:
     A unit that ``unit_committee`` leaves out hides its whole subtree.
     """
     units = units_needing_committee(tables, settings)
-    forward = tables.unit_links.selectExpr("unit_a AS id", "unit_b AS value")
-    backward = tables.unit_links.selectExpr("unit_b AS id", "unit_a AS value")
-    own = forward.unionByName(without_match(backward, forward, "id"))
+    own = winning_links(tables.unit_links)
     inherited = inherit_down_tree(units.selectExpr("unit_id AS id", "parent_id AS parent"), own)
     named = lookup(inherited.toDF("unit_id", "committee_id"), units, "unit_id")
     return named.select("unit_id", "name", "parent_id", "committee_id")

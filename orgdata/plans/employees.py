@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.text import is_blank, is_one_of, null_if_empty, preferred_name, starts_with
-from orgdata.operators.joins import fan_out, inner_join, with_match
+from orgdata.operators.joins import fan_out_by_kind, inner_join, with_match
 from orgdata.operators.nesting import nest_by_prefix
 from orgdata.operators.ordering import top_n
 from orgdata.operators.sets import stack
@@ -70,12 +70,14 @@ def with_manager_flag(persons: DataFrame, roles: DataFrame) -> DataFrame:
     return persons.join(managers.distinct(), "person_id", "left").fillna({"is_manager": 0})
 
 
-def with_numbers(persons: DataFrame, addresses: DataFrame, kinds: dict[str, Column]) -> DataFrame:
-    """Add a column for each kind of address. A person with several values gets a row for each."""
-    for name, is_kind in kinds.items():
-        values = addresses.where(is_kind).select("person_id", F.col("value").alias(name))
-        persons = fan_out(persons, values, "person_id")
-    return persons
+def with_contacts(persons: DataFrame, addresses: DataFrame, settings: Settings) -> DataFrame:
+    """Add the primary ``email``, and a row for each combination of ``phone`` and ``mobile``."""
+    numbers = listed_numbers(settings)
+    kinds = {"email": is_email(settings) & ~is_blank("value"), **numbers}
+    labels = F.array(*[F.when(is_kind, name) for name, is_kind in kinds.items()])
+    contacts = addresses.select("person_id", F.explode(labels).alias("kind"), "value")
+    email = F.expr("min(if(kind = 'email', value, NULL)) AS email")
+    return fan_out_by_kind(persons, contacts.dropna(subset="kind"), "person_id", list(numbers), email)
 
 
 def paid_jobs(tables: Tables, settings: Settings) -> DataFrame:
@@ -90,17 +92,11 @@ def admin_units(tables: Tables, settings: Settings) -> DataFrame:
 
 def employee_directory(tables: Tables, settings: Settings) -> DataFrame:
     """One row per paid job in the administrative tree, phone number and mobile number."""
-    people = with_manager_flag(names_in_use(tables.persons), tables.manager_roles).join(
-        primary_email(tables, settings), "person_id", "left"
-    )
-    numbers = with_numbers(
-        tables.persons.select("person_id"), tables.addresses, listed_numbers(settings)
-    )
-    people = inner_join(numbers, people, "person_id")
+    persons = with_manager_flag(names_in_use(tables.persons), tables.manager_roles)
+    people = with_contacts(persons, tables.addresses, settings)
     # Units come last, so that their long paths are not shuffled once for every job.
     jobs = inner_join(paid_jobs(tables, settings), people, "person_id")
-    rows = _in_admin_units(jobs, tables, settings, staff_lines(tables, settings))
-    return rows.select(*DIRECTORY_COLUMNS)
+    return _in_units(jobs, listed_units(tables, settings)).select(*DIRECTORY_COLUMNS)
 
 
 def directory_preview(tables: Tables, settings: Settings, rows: int) -> DataFrame:
@@ -132,29 +128,41 @@ def employee_records(
     This equals nesting the flat directory, but jobs are never multiplied by numbers. Pass ``lines``
     to reuse the ``staff_lines`` of an earlier call.
     """
+    entries = job_entries(tables.engagements, listed_units(tables, settings, lines), settings)
+    return as_records(person_details(tables, settings), entries)
+
+
+def person_details(tables: Tables, settings: Settings) -> DataFrame:
+    """Every person with all that a directory record holds but the jobs."""
+    persons = with_manager_flag(names_in_use(tables.persons), tables.manager_roles)
+    return persons.join(_first_contacts(tables.addresses, settings), "person_id", "left")
+
+
+def listed_units(tables: Tables, settings: Settings, lines: DataFrame | None = None) -> DataFrame:
+    """The ``admin_units`` with their lines of management."""
     lines = staff_lines(tables, settings) if lines is None else lines
+    return admin_units(tables, settings).join(lines, "unit_id")
+
+
+def job_entries(jobs: DataFrame, units: DataFrame, settings: Settings) -> DataFrame:
+    """The ``person_id`` and list ``entry`` of each paid job in one of the ``listed_units``."""
     fields = [
         name if name == "is_primary" else null_if_empty(name).alias(name) for name in JOB_FIELDS
     ]
-    placed = F.struct(primary_first(F.col("is_primary")), F.struct(*fields).alias("entry"))
-    job_lists = (
-        _in_admin_units(paid_jobs(tables, settings), tables, settings, lines)
-        .groupBy("person_id")
-        .agg(F.sort_array(F.collect_list(placed))["entry"].alias("engagements"))
-    )
-    return (
-        with_manager_flag(names_in_use(tables.persons), tables.manager_roles)
-        .join(job_lists, "person_id")
-        .join(_first_contacts(tables.addresses, settings), "person_id", "left")
-        .select("person_id", *RECORD_FIELDS)
-    )
+    listed = _in_units(jobs.where(is_one_of("type_title", settings.paid_types)), units)
+    return listed.select("person_id", F.struct(*fields).alias("entry"))
 
 
-def _in_admin_units(
-    jobs: DataFrame, tables: Tables, settings: Settings, lines: DataFrame
-) -> DataFrame:
-    """The jobs in the administrative tree, with their unit's name and path and their manager."""
-    units = admin_units(tables, settings).join(lines, "unit_id")
+def as_records(details: DataFrame, entries: DataFrame) -> DataFrame:
+    """The records of the persons who have both ``person_details`` and ``job_entries``."""
+    placed = F.struct(primary_first(F.col("entry.is_primary")), "entry")
+    in_order = F.sort_array(F.collect_list(placed))["entry"].alias("engagements")
+    job_lists = entries.groupBy("person_id").agg(in_order)
+    return details.join(job_lists, "person_id").select("person_id", *RECORD_FIELDS)
+
+
+def _in_units(jobs: DataFrame, units: DataFrame) -> DataFrame:
+    """The jobs in the ``listed_units``, with their unit's name and path and their manager."""
     placed = inner_join(jobs, units, "unit_id")
     return placed.withColumn("manager_id", manager_in_line()["manager_id"])
 
