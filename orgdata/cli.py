@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgdata.jobs import audit, engagements, export, reconcile
+from orgdata.jobs import audit, engagements, export, master_import, reconcile
 from orgdata.models import account_owner, job_exit, manager_level
 from orgdata.plans.employees import rows_for_keys
 from orgdata.session import build_session
@@ -20,6 +20,7 @@ from orgdata.sinks.formats import Csv, Json, Xml
 from orgdata.sinks.tables import write_table
 from orgdata.sources.csv_files import read_key_list, read_report_archive
 from orgdata.sources.database import Database
+from orgdata.sources.naming import Naming
 from orgdata.sources.query_files import read_query
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, read_table_stream
@@ -54,13 +55,15 @@ class Run:
 
     @property
     def tables(self) -> Tables:
-        if self.args.data:
-            return Tables.from_folder(self.spark, self.args.data)
-        return self.database.tables(self.spark)
+        spark, data, mapping = self.spark, self.args.data, self.args.mapping
+        naming = Naming.read(spark, mapping) if mapping else Naming()
+        if not data:
+            return self.database.tables(spark, naming)
+        return naming.in_folder(spark, data) if mapping else Tables.from_folder(spark, data)
 
     def stream(self, table: str = "engagement_changes") -> DataFrame:
-        if not self.args.data:
-            raise SystemExit("a stream needs --data")
+        if not self.args.data or self.args.mapping:
+            raise SystemExit("a stream needs --data, with the usual table and column names")
         return read_table_stream(self.spark, self.args.data, table, self.args.files_per_batch)
 
 
@@ -118,13 +121,13 @@ def build_parser() -> ArgumentParser:
             run.tables, run.settings, run.output, **{name: vars(run.args)[name] for name in extra}
         )
 
+    add("import", "copy the eight master tables into a data folder", _import)
     options = add("view", "write a built-in view or report as a Parquet table", _write_view)
     options.add_argument("view", choices=VIEWS, metavar="view", help=", ".join(VIEWS))
 
     options = add("sql", "write the result of a Spark SQL file as a Parquet table", _write_sql)
     options.add_argument("query_file")
-    options.add_argument("--value", **_PAIRS, help="a value for :NAME in the query")
-    options.add_argument("--view", **_PAIRS, help="a view of your own and the file that defines it")
+    _query_options(options)
 
     options = add("select-keys", "write the rows whose key is in a CSV list", _select_keys)
     options.add_argument("table", choices=SCHEMAS, metavar="table")
@@ -147,6 +150,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument(
         "--from-archive", action="store_true", help="take the first baseline from audit_reports"
     )
+    add("audit-notices", "hand each finding to the nearest manager", job(audit.run_notices))
     options = add("audit-rollover", "log each day of audit_reports as a run", _roll_over)
     options.add_argument("--repeat-from", type=date.fromisoformat, metavar="DAY")
     options = add("audit-replay", "backfill the audit", job(audit.replay_audit, "run_times"))
@@ -163,6 +167,7 @@ def build_parser() -> ArgumentParser:
 
     options = add("merge", "merge the change feed into a stored job table", _merge)
     options.add_argument("--through", type=date.fromisoformat, metavar="DAY")
+    options.add_argument("--recheck-days", type=int, default=7, help="how long a delivery may grow")
     options = add("end-dates", "quarantine bad dates", job(engagements.check_end_dates, "strict"))
     options.add_argument("--strict", action="store_true", help="fail if there are any")
 
@@ -174,6 +179,12 @@ def build_parser() -> ArgumentParser:
     options = add("predict", "write the predictions of a stored model", _predict)
     options.add_argument("model", choices=_PREDICTORS)
     options.add_argument("--trained", required=True, help="the output folder of the train command")
+    options = add(
+        "suggest-owners",
+        "apply a stored account-owner model to account_arrivals",
+        job(account_owner.suggest_for_arrivals, "trained"),
+    )
+    options.add_argument("--trained", required=True, help="the output folder of the train command")
     return parser
 
 
@@ -183,6 +194,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 _PAIRS = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
+_PLAIN_SETTINGS = [field for field in fields(Settings) if field.name != "messages"]
 
 
 def _common_options() -> ArgumentParser:
@@ -192,11 +204,13 @@ def _common_options() -> ArgumentParser:
     places.add_argument("--jdbc-url", help=f"a database; the password is ${PASSWORD_VARIABLE}")
     places.add_argument("--jdbc-option", **_PAIRS)
     places.add_argument("--jdbc-readers", type=int, default=8)
+    places.add_argument("--mapping", help="a JSON file with your own table and column names")
     places.add_argument("--output", required=True, help="the job's own folder")
 
     settings = common.add_argument_group("settings")
     defaults = Settings()
-    for field in fields(Settings):
+    settings.add_argument("--message", **_PAIRS, help="a rule's number and its message")
+    for field in _PLAIN_SETTINGS:
         default = getattr(defaults, field.name)
         parsing = {
             tuple: {"nargs": "+"},
@@ -210,22 +224,29 @@ def _common_options() -> ArgumentParser:
 
 
 def _settings(args: Namespace) -> Settings:
-    given = {field.name: getattr(args, field.name) for field in fields(Settings)}
+    given = {field.name: getattr(args, field.name) for field in _PLAIN_SETTINGS}
     return Settings(
+        messages={int(rule): text for rule, text in args.message},
         **{
             name: tuple(value) if isinstance(value, list) else value
             for name, value in given.items()
             if value is not None
-        }
+        },
     )
 
 
+def _query_options(options: ArgumentParser) -> None:
+    options.add_argument("--value", **_PAIRS, help="a value for :NAME in the query")
+    options.add_argument("--view", **_PAIRS, help="a view of your own and the file that defines it")
+
+
 def _export_options(options: ArgumentParser) -> None:
     options.add_argument("--query-file", help="default: the employee directory")
+    _query_options(options)
     options.add_argument(
         "--in-database", action="store_true", help="let the database run the query, in its dialect"
     )
-    options.add_argument("--split-by", help="with --in-database: a text column to split reads on")
+    options.add_argument("--split-by", help="with --in-database: the column to split reads on")
     options.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     options.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     options.add_argument(
@@ -249,6 +270,8 @@ def _export(run: Run) -> None:
         nest_json=args.nest_json,
         query_file=args.query_file,
         order_by=tuple(args.order_by),
+        view_files=dict(args.view),
+        values=dict(args.value),
     )
     if args.in_database:
         export.run_database_export(run.spark, run.database, run.output, settings, args.split_by)
@@ -256,6 +279,10 @@ def _export(run: Run) -> None:
         export.run_export(run.tables, run.settings, run.output, settings)
 
 
+def _import(run: Run) -> None:
+    master_import.import_master_data(run.tables, run.output)
+
+
 def _write_view(run: Run) -> None:
     write_table(VIEWS[run.args.view](run.tables, run.settings), run.output)
 
@@ -291,7 +318,7 @@ def _roll_over(run: Run) -> None:
 
 
 def _merge(run: Run) -> None:
-    engagements.merge_deliveries(run.tables, run.output, run.args.through)
+    engagements.merge_deliveries(run.tables, run.output, run.args.through, run.args.recheck_days)
 
 
 def _train(run: Run) -> None:

@@ -19,14 +19,18 @@ from orgdata.jobs.steps import step
 from orgdata.operators.joins import flag_match
 from orgdata.plans.audit import Audit
 from orgdata.plans.changes import jobs_known_at
+from orgdata.plans.notices import audit_notices
 from orgdata.plans.reports import audit_report, daily_run_log, flag_new, report_order
 from orgdata.settings import Settings, as_utc
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv
 from orgdata.sinks.html import HtmlReport
+from orgdata.sinks.tables import refuse_foreign_files
 from orgdata.sources.csv_files import read_report
 from orgdata.sources.schemas import REPORT_COLUMNS, SCHEMAS
 from orgdata.sources.tables import Tables
+from orgdata.storage.files import Location
+from orgdata.storage.replacement import ReplaceableFolder
 from orgdata.storage.scratch import materialize, materialize_and_measure
 from orgdata.storage.state import RunArchive
 
@@ -35,9 +39,10 @@ RUN_LOG_SCHEMA = (
 )
 
 
-def write_csv_report(report: DataFrame, path: str) -> None:
+def write_csv_report(report: DataFrame, path: str, settings: Settings) -> None:
     """Write the five report columns as CSV, sorted by reason and name."""
-    write_documents(report.select(*REPORT_COLUMNS), path, Csv(), report_order())
+    csv = Csv(headers=settings.report_headers)
+    write_documents(report.select(*REPORT_COLUMNS), path, csv, report_order())
 
 
 def write_html_report(flagged: DataFrame, path: str, settings: Settings) -> None:
@@ -50,7 +55,7 @@ def run_report(tables: Tables, settings: Settings, path: str) -> None:
     with step("audit"):
         report = materialize(audit_report(tables, settings).select(*REPORT_COLUMNS))
     with step("write report"):
-        write_csv_report(report, path)
+        write_csv_report(report, path, settings)
 
 
 def run_alert(
@@ -58,17 +63,22 @@ def run_alert(
 ) -> DataFrame:
     """The second half: compare two CSV reports, alert, and make the current one the previous.
 
-    Returns what was alerted: every current finding if any is new, otherwise none.
+    The previous report is replaced only once its successor is complete. It may start as a single
+    file; its successor is a folder of the same name. Returns what was alerted: every current
+    finding if any is new, otherwise none.
     """
+    kept = ReplaceableFolder(spark, previous)
     with step("compare reports"):
+        if Location(spark, previous).is_folder():
+            refuse_foreign_files(spark, previous)
         baseline = read_report(spark, previous, missing_ok=True)
         flagged, alerted = _with_verdict(flag_new(read_report(spark, current), baseline))
     if alerted:
         with step("write alert"):
             links = {f"{kind}_html": escape_link(f"{kind}_link") for kind in ("person", "unit")}
             write_html_report(flagged.withColumns(links), f"{outbox}/{settings.run_date}", settings)
-    with step("roll over"):
-        write_csv_report(flagged, previous)
+    with step("roll over"), kept.draft() as draft:
+        write_csv_report(flagged, draft, settings)
     return flagged.where(F.lit(alerted))
 
 
@@ -89,18 +99,34 @@ def run_daily_audit(
             baseline = last_report_before(earlier_reports, today)
         flagged, alerted = _with_verdict(flag_new(audit_report(tables, settings), baseline))
     with step("write report"):
-        write_csv_report(flagged, f"{folder}/report")
+        write_csv_report(flagged, f"{folder}/report", settings)
     # The alert of a finished run may have been sent and cleared from the outbox by now.
-    if alerted and baselines.notes.get("last_alert") != today.isoformat():
+    alert_days = set(baselines.notes.get("alert_days", []))
+    if alerted and today.isoformat() not in alert_days:
         with step("write alert"):
             write_html_report(flagged, f"{folder}/outbox/{today}", settings)
+        alert_days.add(today.isoformat())
     with step("store baseline"):
-        notes = {"last_alert": today.isoformat()} if alerted else {}
-        baselines.record(flagged.withColumn("run_date", F.lit(today)), [today], **notes)
+        dated = flagged.withColumn("run_date", F.lit(today))
+        baselines.record(dated, [today], alert_days=sorted(alert_days))
     texts = [null_if_empty(name).alias(name) for name in REPORT_COLUMNS]
     return flagged.select("rule_id", *texts, "is_new", F.lit(alerted).alias("alerted"))
 
 
+def run_notices(tables: Tables, settings: Settings, folder: str) -> DataFrame:
+    """Put each manager's share of the findings in the table ``outbox``, and return these notices.
+
+    A rerun replaces the notices of its run date and leaves those of other dates.
+    """
+    today = settings.run_date
+    with step("address findings"):
+        notices = audit_notices(tables, settings).withColumn("run_date", F.lit(today))
+    outbox = RunArchive(tables.spark, f"{folder}/outbox", notices.schema)
+    with step("write notices"):
+        outbox.record(notices, [today])
+    return outbox.read([today]).drop("run_date")
+
+
 def report_archive(spark: SparkSession, folder: str) -> RunArchive:
     return RunArchive(spark, f"{folder}/baselines", SCHEMAS["audit_reports"])
 

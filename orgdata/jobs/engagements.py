@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.dates import utc_day
@@ -19,13 +19,16 @@ from orgdata.storage.scratch import materialize
 from orgdata.storage.state import KeyedTable
 
 
-def merge_deliveries(tables: Tables, path: str, through: date | None = None) -> DataFrame:
+def merge_deliveries(
+    tables: Tables, path: str, through: date | None = None, recheck_days: int = 7
+) -> DataFrame:
     """Merge the feed's open deliveries, up to the day ``through``, into the job table at ``path``.
 
     A delivery is one UTC day of arrivals. It is recorded with its row count in the same commit as
-    its rows, so a restart resumes after it and a day that has grown since is merged again. The
-    first run starts from the job snapshot; later runs write only the jobs that changed. Returns
-    the live jobs.
+    its rows, so a restart resumes after it and a day that has grown since is merged again. Days
+    more than ``recheck_days`` before the last merged one are closed and no longer read. The first
+    run starts from the job snapshot; later runs touch only the jobs that changed. Returns the live
+    jobs.
     """
     changes = tables.engagement_changes.withColumn("delivery", utc_day("received_at"))
     if through:
@@ -33,12 +36,14 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
     table = KeyedTable(tables.spark, path, latest_states(changes).schema, ["engagement_id"])
 
     merged = table.notes.get("deliveries", {})
+    if merged:
+        first_open = date.fromisoformat(max(merged)) - timedelta(days=recheck_days)
+        changes = changes.where(_received_since(first_open))
     one_row_per_day = changes.groupBy("delivery").count().collect()
     pending = {day: rows for day, rows in one_row_per_day if merged.get(day.isoformat()) != rows}
     if pending or not table.version:
-        # Merging a delivery again changes nothing, and a plain bound lets the scan skip old files.
-        since = datetime.combine(min(pending), time.min, UTC) if pending else None
-        states = latest_states(changes.where(F.col("received_at") >= since))
+        # Merging a delivery again changes nothing.
+        states = latest_states(changes.where(_received_since(min(pending))) if pending else changes)
         with step("merge deliveries"):
             if table.version:
                 states = materialize(states)
@@ -51,6 +56,11 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
     return live.selectExpr(*JOB_COLUMNS, "change_id AS last_change_id")
 
 
+def _received_since(day: date) -> Column:
+    """A plain bound on the stored column, which lets the scan skip older files."""
+    return F.col("received_at") >= datetime.combine(day, time.min, UTC)
+
+
 def check_end_dates(
     tables: Tables, settings: Settings, quarantine: str, *, strict: bool = False
 ) -> DataFrame:

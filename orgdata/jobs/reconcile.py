@@ -23,7 +23,7 @@ from orgdata.plans.placement import (
     placement_plan,
 )
 from orgdata.settings import Settings
-from orgdata.sinks.tables import write_table
+from orgdata.sinks.tables import refuse_to_overwrite_input, write_table
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, table_path
 from orgdata.storage.scratch import materialize
@@ -123,8 +123,12 @@ def run_reconcile(
     """Write the ``change_plan``, the ``summary`` and the two resulting tables under ``output``.
 
     With a ``login`` only that account is placed; ``account_id`` chooses among accounts that share
-    the login. ``output`` can be the data folder of the next run.
+    the login. ``output`` can be the data folder of the next run, but not of this one.
     """
+    directory = ("accounts", "directory_objects")
+    refuse_to_overwrite_input(
+        [tables[name] for name in directory], [table_path(output, name) for name in directory]
+    )
     only = None if login is None else _one_account(tables.accounts, login, account_id)
     with step("plan changes"):
         result = Reconciliation.plan(tables, settings, only)
@@ -156,6 +160,7 @@ def run_placement_from_jobs(tables: Tables, settings: Settings, output: str) ->
 
     Writes the refreshed accounts and the ``placement_plan`` under ``output``, and returns the plan.
     """
+    refuse_to_overwrite_input([tables.accounts], [table_path(output, "accounts")])
     jobs = current_jobs(tables.engagements, tables.engagement_changes)
     with step("refresh paths"):
         accounts = accounts_with_fresh_paths(tables.replace(engagements=jobs), settings)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,10 @@ from orgdata.functions.rules import all_matches, first_match, holds
 from orgdata.functions.text import is_blank, is_one_of, starts_with
 from orgdata.operators.grouping import count_per_key, duplicate_key_counts
 from orgdata.operators.joins import (
-    fan_out,
     flag_match,
     inner_join,
     lookup,
     repeat_rows,
-    with_match,
     without_match,
 )
 from orgdata.operators.sets import stack
@@ -49,23 +48,6 @@ NO_LEVEL = 7
 TITLE_WITHOUT_ROLE = 8
 SEVERAL_MANAGERS = 9
 
-# The message of each rule. A name in braces is filled in from the finding.
-MESSAGES = {
-    NO_JOB: "Personen har ikke et aktivt Engagement",
-    WRONG_JOB_TYPE: "Det primære Engagement er ikke af typen {required_type}",
-    JOB_ENDING: (
-        "Ansættelse ændres om {days_left} dage. Skal vi registrere en anden leder på enheden?"
-    ),
-    RETIRED_UNIT: "Udgået enhed. Lederregistrering bør fjernes!",
-    MANAGES_PARENT: (
-        "Personen også leder af forældreenheden. Lederrolle bør fjernes fra denne enhed."
-    ),
-    WRONG_MANAGER_TYPE: "Ledertype er tom eller har forkert værdi",
-    NO_LEVEL: "Lederniveau er ikke udfyldt",
-    TITLE_WITHOUT_ROLE: "Stillingskode: {class_code} {class_title} - men ingen lederrolle",
-    SEVERAL_MANAGERS: "Flere ledere på samme enhed",
-}
-
 ROLE_IDS = ("role_id", "person_id", "unit_id")
 JOB_FACTS = ("engagement_id", "job_number", "end_date")
 FINDING_COLUMNS = ("rule_id", *ROLE_IDS, *JOB_FACTS, "reason")
@@ -128,84 +110,91 @@ class Audit:
         self._settings = settings
         self._run_times = run_times or [settings.run_time]
         self._jobs = at_run_times(tables.engagements, self._run_times) if jobs is None else jobs
-        self._registrations = staff_registrations(tables, settings)
 
     @staticmethod
     def relevant_jobs(jobs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
         """The jobs that a rule looks at: role holders' primary jobs, and managerial titles."""
-        is_managerial = is_one_of("job_title", settings.managerial_titles)
-        candidates = jobs.where(F.col("is_primary") | is_managerial)
-        flagged = flag_match(candidates, tables.manager_roles, "person_id", "holds_role")
-        return flagged.where(F.col("holds_role") | is_managerial).drop("holds_role")
+        return _flag_relevant(jobs, tables, settings).drop("holds_role")
 
     @cached_property
-    def _managers_jobs(self) -> DataFrame:
-        """The primary jobs of role holders: a small share of the largest table, picked out once."""
-        primary = self._jobs.where("is_primary")
-        theirs = with_match(primary, self._tables.manager_roles, "person_id")
-        return materialize(theirs.select("run_time", "person_id", "type_title", *JOB_FACTS))
+    def _checked(self) -> DataFrame:
+        """The relevant jobs, picked once from the largest table, and a blank job for each holder."""
+        jobs = _flag_relevant(self._jobs, self._tables, self._settings)
+        holders = self._tables.manager_roles.select("person_id").distinct()
+        blanks = at_run_times(holders, self._run_times).withColumn("is_blank", F.lit(True))
+        return materialize(stack(jobs, blanks))
 
     def with_primary_jobs(self, roles: DataFrame) -> DataFrame:
         """Each role once per primary job of its holder, or once with nulls if there is none."""
-        at_each_run = at_run_times(roles, self._run_times)
-        return fan_out(at_each_run, self._managers_jobs, ["run_time", "person_id"])
+        holder = ["run_time", "person_id"]
+        primary = self._checked.where("holds_role AND is_primary")
+        jobless = without_match(self._checked.where("is_blank").select(*holder), primary, holder)
+        jobs = stack(primary.select(*holder, "type_title", *JOB_FACTS), jobless)
+        return inner_join(at_run_times(roles, self._run_times), jobs, holder, null_safe=True)
+
+    @cached_property
+    def _registrations(self) -> DataFrame:
+        """Each registration and primary job, with the first of rules 1 to 7 that it breaks."""
+        tables, settings = self._tables, self._settings
+        roles = with_unit_facts(staff_registrations(tables, settings), tables, settings)
+        roles = self.with_primary_jobs(lookup(roles, shared_units(tables, settings), "unit_id"))
+        rule_id = first_match(job_rules(settings, "run_time") | role_rules(settings))
+        days_left = days_until(parse_end_date("end_date"), "run_time")
+        tested = roles.withColumn("rule_id", rule_id)
+        return tested.withColumn("days_left", F.when(F.col("rule_id") == JOB_ENDING, days_left))
 
     def role_findings(self) -> DataFrame:
         """Rules 1 to 7: one row per registration, primary job and role on the parent unit."""
-        roles = with_unit_facts(self._registrations, self._tables, self._settings)
-        rule_id = first_match(job_rules(self._settings, "run_time") | role_rules(self._settings))
-        days_left = days_until(parse_end_date("end_date"), "run_time")
-        broken = (
-            self.with_primary_jobs(roles)
-            .withColumn("rule_id", rule_id)
-            .where("rule_id IS NOT NULL")
-            .withColumn("days_left", F.when(F.col("rule_id") == JOB_ENDING, days_left))
-        )
+        broken = self._registrations.where("rule_id IS NOT NULL")
         return repeat_rows(broken, F.col("parent_roles")).select(
             "run_time", *ROLE_IDS, *JOB_FACTS, "rule_id", "days_left"
         )
 
     def titles_without_role(self) -> DataFrame:
         """Rule 8: jobs with a managerial title whose holder has no manager role at all."""
-        managerial = self._jobs.where(is_one_of("job_title", self._settings.managerial_titles))
         classes = self._tables.classes.selectExpr(
             "class_id AS job_class_id", "code AS class_code", "title AS class_title"
         )
-        roleless = without_match(managerial, self._tables.manager_roles, "person_id")
-        classified = lookup(roleless, classes, "job_class_id")
+        classified = lookup(self._checked.where("NOT holds_role"), classes, "job_class_id")
         return classified.withColumnRenamed("unit_id", "job_unit_id").select(
             "run_time", "person_id", "job_unit_id", *JOB_FACTS, "class_code", "class_title"
         )
 
     def several_managers(self) -> DataFrame:
         """Rule 9: the registrations on units that have more than one, with the primary jobs."""
-        shared = shared_units(self._tables, self._settings)
-        roles = self.with_primary_jobs(inner_join(self._registrations, shared, "unit_id"))
-        return roles.select("run_time", *ROLE_IDS, *JOB_FACTS, "registrations")
+        shared = self._registrations.where("registrations IS NOT NULL")
+        return shared.select("run_time", *ROLE_IDS, *JOB_FACTS, "registrations")
 
     def findings(self) -> DataFrame:
         """The findings of all nine rules with their messages, by ``run_time``.
 
         Rule 8 has no role and so no ``unit_id``; the unit of its job is in ``job_unit_id``.
         """
+        shared = f"if(registrations IS NULL, NULL, {SEVERAL_MANAGERS})"
+        both = f"stack(2, rule_id, parent_roles, {shared}, 1L) AS (rule_id, times)"
+        on_roles = self._registrations.selectExpr("run_time", *ROLE_IDS, *JOB_FACTS, "days_left", both)
         stacked = stack(
-            self.role_findings().withColumn("required_type", F.lit(self._settings.monthly_type)),
+            repeat_rows(on_roles.where("rule_id IS NOT NULL"), F.col("times")),
             self.titles_without_role().withColumn("rule_id", F.lit(TITLE_WITHOUT_ROLE)),
-            self.several_managers().withColumn("rule_id", F.lit(SEVERAL_MANAGERS)),
-        )
-        explained = stacked.withColumn("reason", _message())
+        ).withColumn("required_type", F.lit(self._settings.monthly_type))
+        explained = stacked.withColumn("reason", _message(self._settings))
         return explained.select("run_time", *FINDING_COLUMNS, "job_unit_id")
 
 
-def _message() -> Column:
+def _flag_relevant(jobs: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    is_managerial = is_one_of("job_title", settings.managerial_titles)
+    candidates = jobs.where(F.col("is_primary") | is_managerial)
+    flagged = flag_match(candidates, tables.manager_roles, "person_id", "holds_role")
+    return flagged.where(F.col("holds_role") | is_managerial)
+
+
+def _message(settings: Settings) -> Column:
     """The message for the row's rule; null if a value that it needs is."""
     cases = []
-    for rule_id, template in MESSAGES.items():
-        pieces = template.replace("}", "{").split("{")
-        parts = [
-            F.col(piece).cast("string") if place % 2 else F.lit(piece)
-            for place, piece in enumerate(pieces)
-        ]
+    for rule_id, template in settings.messages.items():
+        parts = [F.lit("")]
+        for text, name, _, _ in Formatter().parse(template):
+            parts += [F.lit(text), F.col(name).cast("string")] if name else [F.lit(text)]
         cases.append(F.when(F.col("rule_id") == rule_id, F.concat(*parts)))
     return F.coalesce(*cases)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from orgdata.plans import audit, reports
 from orgdata.plans.audit import JOB_FACTS, ROLE_IDS, Audit
 from orgdata.settings import DEMO
 from orgdata.sinks.html import report_row
-from orgdata.sources.csv_files import read_report
+from orgdata.sources.csv_files import read_quoted_csv
 from orgdata.sources.documents import with_position
-from orgdata.sources.schemas import REPORT_COLUMNS
+from orgdata.sources.schemas import REPORT_COLUMNS, text_schema
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize, new_work_folder
 
@@ -64,7 +65,8 @@ def manager_audit_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted CSV report, and return its records with their positions in the files."""
     path = new_work_folder(spark, "audit-report")
     audit_jobs.run_report(Tables.from_folder(spark, data_dir), DEMO, path)
-    return with_position(read_report(spark, path)).select("position", *REPORT_COLUMNS)
+    report = read_quoted_csv(spark, path, text_schema(REPORT_COLUMNS))
+    return with_position(report).select("position", *REPORT_COLUMNS)
 
 
 def manager_audit_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,16 @@ def manager_audit_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_jobs.run_daily_audit(tables, DEMO, folder, tables.audit_reports)
 
 
+def audit_notice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand each finding to the nearest manager, with two of the messages in a user's own words."""
+    wording = {
+        audit.JOB_ENDING: "Ends in {days_left} days; successor needed",
+        audit.SEVERAL_MANAGERS: "Several managers",
+    }
+    tables, folder = Tables.from_folder(spark, data_dir), new_work_folder(spark, "audit-notices")
+    return audit_jobs.run_notices(tables, replace(DEMO, messages=wording), folder)
+
+
 def html_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the day's findings as HTML pages, and return the table rows that they hold."""
     tables = Tables.from_folder(spark, data_dir)

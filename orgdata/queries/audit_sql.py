@@ -1,6 +1,7 @@
 """The results of ``orgdata.queries.audit``, stated in DuckDB SQL."""
 
 from orgdata.queries.changes_sql import ENGAGEMENT_MERGE
+from orgdata.queries.directory_sql import PRIMARY_EMAIL
 from orgdata.queries.organisation_sql import NEAREST_MANAGER, UNIT_ANCESTORS
 from orgdata.queries.sql_terms import (
     RUN_TIME,
@@ -171,6 +172,44 @@ SELECT rule_id, {REPORT_AS_READ}, is_new, bool_or(is_new) OVER () AS alerted
 FROM ({_FLAGGED_REPORT})
 """
 
+_FINDINGS_AS_JOBS = "SELECT serial AS engagement_id, person_id, home AS unit_id FROM findings"
+
+AUDIT_NOTICE_JOB = f"""
+WITH findings AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, person_id, job_number, end_date,
+        if(rule_id = 8, job_unit_id, unit_id) AS home,
+        {person_link("person_name")} AS person_link,
+        {unit_link("unit_name", "parent_name")} AS unit_link,
+        CASE rule_id
+            WHEN 3 THEN 'Ends in ' || regexp_extract(reason, '-?[0-9]+') || ' days; successor needed'
+            WHEN 9 THEN 'Several managers'
+            ELSE reason
+        END AS wording
+    FROM ({with_names(MANAGER_AUDIT)})
+    LEFT JOIN (SELECT engagement_id, unit_id AS job_unit_id FROM engagements) USING (engagement_id)
+),
+records AS (
+    SELECT manager_id AS recipient_id, wording, person_link, array_to_string([
+        '"' || replace(coalesce(field, ''), '"', '""') || '"'
+        FOR field IN [person_link, unit_link, job_number, end_date, wording]
+    ], ';') AS record
+    FROM findings
+    JOIN ({with_table("engagements", _FINDINGS_AS_JOBS, NEAREST_MANAGER)}) ON engagement_id = serial
+)
+SELECT recipient_id, email, position, record
+FROM (
+    SELECT recipient_id, record, row_number() OVER (
+        PARTITION BY recipient_id
+        ORDER BY lower(wording) NULLS FIRST, lower(person_link) NULLS FIRST, record
+    ) AS position
+    FROM records
+    UNION ALL
+    SELECT DISTINCT recipient_id, '"Navn";"Leder for enheden";"Tj.nr";"Slutdato";"Problem/årsag"', 0
+    FROM records
+)
+LEFT JOIN ({PRIMARY_EMAIL}) ON person_id = recipient_id
+"""
+
 HTML_REPORT = f"""
 SELECT rule_id, is_new, concat(
     '<tr><td>', if(is_new, '<span style=''background-color: #FFFF00''>', ''),

@@ -17,7 +17,7 @@ from orgdata.settings import DEMO
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv, Json, Xml
 from orgdata.sources import documents
-from orgdata.sources.csv_files import read_csv
+from orgdata.sources.csv_files import read_quoted_csv
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize, new_work_folder
 from orgdata.views import run_sql
@@ -170,7 +170,7 @@ def contact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's combinations of phone and mobile, by which the directory repeats a job."""
     tables = Tables.from_folder(spark, data_dir)
     persons = tables.persons.select("person_id")
-    return employees.with_numbers(persons, tables.addresses, employees.listed_numbers(DEMO))
+    return employees.with_contacts(persons, tables.addresses, DEMO).drop("email")
 
 
 def parent_unit_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def inherit_down_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and their direct committees, without the repeats that several links cause."""
-    return committees.unit_committee(Tables.from_folder(spark, data_dir), DEMO).distinct()
+    return committees.distinct_unit_committees(Tables.from_folder(spark, data_dir), DEMO)
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +334,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the addresses, line breaks and all, as CSV, and return what the files hold."""
     addresses, path = Tables.from_folder(spark, data_dir).addresses, new_work_folder(spark, "csv")
     write_documents(addresses, path, Csv())
-    return read_csv(spark, path, addresses.schema)
+    return read_quoted_csv(spark, path, addresses.schema)
 
 
 def json_export_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +356,7 @@ def encoded_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the persons by name as CSV with a byte order mark, and return the numbered records."""
     persons, path = Tables.from_folder(spark, data_dir).persons, new_work_folder(spark, "csv")
     write_documents(persons, path, Csv(bom=True), ["last_name", "first_name", "person_id"])
-    return documents.with_position(read_csv(spark, path, persons.schema))
+    return documents.with_position(read_quoted_csv(spark, path, persons.schema))
 
 
 def multi_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +364,7 @@ def multi_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = materialize(managers.managers_with_level(Tables.from_folder(spark, data_dir), DEMO))
     output, export = new_work_folder(spark, "managers"), ExportSettings(nest_json=False)
     write_formats(roles, output, export, ["role_id"])
-    csv = read_csv(spark, f"{output}/csv", roles.schema)
+    csv = read_quoted_csv(spark, f"{output}/csv", roles.schema)
     json = documents.read_json_objects(spark, f"{output}/json", roles.schema)
     xml = documents.read_xml_elements(spark, f"{output}/xml", roles.columns, export.xml)
     return (

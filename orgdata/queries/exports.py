@@ -12,16 +12,11 @@ from orgdata.plans.employees import DIRECTORY_COLUMNS, employee_records
 from orgdata.settings import DEMO
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Json, Xml
-from orgdata.sources.csv_files import read_csv
-from orgdata.sources.documents import (
-    read_csv_records,
-    read_json_objects,
-    read_sharded_documents,
-    read_xml_elements,
-)
+from orgdata.sources.csv_files import read_csv_records, read_quoted_csv
+from orgdata.sources.documents import read_json_objects, read_sharded_documents, read_xml_elements
 from orgdata.sources.schemas import text_schema
 from orgdata.sources.tables import Tables
-from orgdata.storage.scratch import new_work_folder
+from orgdata.storage.scratch import materialize, new_work_folder
 
 
 def _export(spark: SparkSession, data_dir: str, export: ExportSettings) -> tuple[str, DataFrame]:
@@ -34,7 +29,7 @@ def employee_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory in all three formats, and count each person's records and jobs."""
     export = ExportSettings()
     output, flat = _export(spark, data_dir, export)
-    csv = read_csv(spark, f"{output}/csv", text_schema(flat.columns))
+    csv = read_quoted_csv(spark, f"{output}/csv", text_schema(flat.columns))
     job_ids = "uuid string, engagements array<struct<engagement_id: string>>"
     json = read_json_objects(spark, f"{output}/json", job_ids).select("record.*")
     id_headers = ["uuid", "engagements@engagement_id"]
@@ -62,7 +57,7 @@ def employee_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the directory as nested JSON, and return each object with the members it has."""
-    records = employee_records(Tables.from_folder(spark, data_dir), DEMO)
+    records = materialize(employee_records(Tables.from_folder(spark, data_dir), DEMO))
     records, path = records.withColumnRenamed("person_id", "uuid"), new_work_folder(spark, "json")
     write_documents(records, path, Json(), order_by=["uuid"])
     entries = "from_json(text, 'engagements array<map<string, string>>').engagements"

@@ -7,9 +7,8 @@ WITH senior AS (
     WHERE lower(rtrim(m.level_title)) IN ('direktør', 'chef')  -- titles are typed by hand
 ),
 linked AS (
-    -- Repeated links repeat a unit in the view.
-    SELECT DISTINCT unit_id, name AS `Enhed@navn`, committee_id AS `Udvalg.id`
-    FROM unit_committee
+    SELECT unit_id, name AS `Enhed@navn`, committee_id AS `Udvalg.id`
+    FROM distinct_unit_committees
 )
 SELECT
     role_id,

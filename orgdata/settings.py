@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
+# The message of each audit rule. A name in braces is filled in from the finding.
+DEFAULT_MESSAGES = {
+    1: "Personen har ikke et aktivt Engagement",
+    2: "Det primære Engagement er ikke af typen {required_type}",
+    3: "Ansættelse ændres om {days_left} dage. Skal vi registrere en anden leder på enheden?",
+    4: "Udgået enhed. Lederregistrering bør fjernes!",
+    5: "Personen også leder af forældreenheden. Lederrolle bør fjernes fra denne enhed.",
+    6: "Ledertype er tom eller har forkert værdi",
+    7: "Lederniveau er ikke udfyldt",
+    8: "Stillingskode: {class_code} {class_title} - men ingen lederrolle",
+    9: "Flere ledere på samme enhed",
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -42,13 +56,28 @@ class Settings:
     host: str = "org.example.org"
     mail_domain: str = "example.org"
 
+    # The headers of the audit report's five columns, and the messages that differ from the defaults.
+    report_headers: tuple[str, ...] = (
+        "Navn",
+        "Leder for enheden",
+        "Tj.nr",
+        "Slutdato",
+        "Problem/årsag",
+    )
+    messages: Mapping[int, str] = field(default_factory=dict)
+
     # The managed part of the account directory.
     root_dn: str = "OU=Org,DC=example,DC=org"
     inactive_dn: str = "OU=Inaktive,OU=Org,DC=example,DC=org"
     spared_pattern: str = "OU=DI,"
 
     def __post_init__(self) -> None:
+        if len(self.report_headers) != 5:
+            raise ValueError("the report has five columns and needs five headers")
+        if unknown := self.messages.keys() - DEFAULT_MESSAGES.keys():
+            raise ValueError(f"there are no rules with the numbers {sorted(unknown)}")
         object.__setattr__(self, "run_time", as_utc(self.run_time))
+        object.__setattr__(self, "messages", {**DEFAULT_MESSAGES, **self.messages})
 
     @property
     def run_date(self) -> date:

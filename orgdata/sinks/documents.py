@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from orgdata.functions.text import column
 from orgdata.sinks.formats import Format, Layout
-from orgdata.sinks.tables import replacing_writer
-from orgdata.storage.files import Location
+from orgdata.sinks.tables import refuse_to_overwrite_input, replacing_writer
+from orgdata.storage.files import SUCCESS_MARKER, Location
 
-SUCCESS_MARKER = "_SUCCESS"
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _HEADER, _RECORD, _FOOTER = range(3)
@@ -28,52 +27,94 @@ def write_documents(
     With ``order_by`` (ascending, nulls first) the files in name order continue one another. An
     empty result gives one empty document. The folder is complete once it has a ``_SUCCESS`` file.
     """
-    layout = document_format.layout(rows.schema)
-    lines = _document_lines(rows, layout, order_by)
-    writer = replacing_writer(lines, path).options(maxRecordsPerFile=0, **NO_SUCCESS_MARKER)
-    writer.text(path, compression="none", lineSep=layout.line_end)
-    _publish(Location(rows.sparkSession, path), layout)
+    write_side_by_side(rows, {path: document_format.layout(rows.schema)}, order_by)
 
 
-def _document_lines(rows: DataFrame, layout: Layout, order_by: Sequence[Column | str]) -> DataFrame:
-    """The lines of one whole document in every partition."""
+def write_side_by_side(
+    rows: DataFrame, layouts: Mapping[str, Layout], order_by: Sequence[Column | str] = ()
+) -> None:
+    """``write_documents`` to several paths of one file system, each in its layout, with one sort.
+
+    Finding the ranges for ``order_by`` reads the rows once more, so they should be stored ones.
+    """
+    spark = rows.sparkSession
+    folders = [Location(spark, path) for path in layouts]
+    if earlier := [folder.path for folder in folders if folder.exists()]:
+        refuse_to_overwrite_input([rows], earlier)
+        # An overwrite with no partitions empties a folder and writes no file.
+        nothing = spark.range(0).selectExpr("id", "'' AS line")
+        writers = {path: replacing_writer(nothing, path) for path in earlier}
+        for path, writer in writers.items():
+            writer.options(**NO_SUCCESS_MARKER).partitionBy("id").text(path)
+
+    lines = _document_lines(rows, list(layouts.values()), order_by)
+    with folders[0].staging_child() as staging:
+        write_lines(lines, f"{staging.path}/lines", "layout")
+        for number, (folder, layout) in enumerate(zip(folders, layouts.values(), strict=True)):
+            _publish(staging / f"lines/layout={number}", folder, layout)
+
+
+def line_by_layout(layouts: Sequence[Layout], lines: Sequence[Column]) -> Column:
+    """The line for the row's ``_layout`` number, with all of its line end but the line feed."""
+    endings = [F.lit(layout.line_end.removesuffix("\n")) for layout in layouts]
+    chosen = F.lit(None)
+    for number, line in enumerate(map(F.concat, lines, endings)):
+        chosen = F.when(F.col("_layout") == number, line).otherwise(chosen)
+    return chosen.alias("line")
+
+
+def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
+    """Write each task's lines as one file per value of the ``folders`` columns."""
+    writer = lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0)
+    writer.text(path, compression="none", lineSep="\n")
+
+
+def _document_lines(
+    rows: DataFrame, layouts: Sequence[Layout], order_by: Sequence[Column | str]
+) -> DataFrame:
+    """The lines of one whole document per layout in every partition."""
     order = {f"_order{number}": column(term) for number, term in enumerate(order_by)}
     if order:
-        rows = rows.withColumns(order).repartitionByRange(*order)
+        rows = rows.withColumns(order).repartitionByRange(*order).sortWithinPartitions(*order)
 
     # The first row of each partition brings a header and a footer, which the sort puts in place.
-    frame = [_HEADER, _RECORD] if layout.footer is None else [_HEADER, _RECORD, _FOOTER]
-    sections = F.when(_place_in_partition() == 0, F.lit(frame))
-    framed = rows.withColumn("_section", F.explode(sections.otherwise(F.lit([_RECORD]))))
-    ordered = framed.sortWithinPartitions("_section", *order)
-
-    section = F.col("_section")
-    separator = F.when(F.col("_place") > 1, layout.separator).otherwise("")
-    return ordered.withColumn("_place", _place_in_partition()).select(
+    place, section = F.col("_place"), F.col("_section")
+    sections = F.when(place == 0, F.lit([_HEADER, _RECORD, _FOOTER])).otherwise(F.lit([_RECORD]))
+    with_footer = [number for number, layout in enumerate(layouts) if layout.footer is not None]
+    framed = (
+        rows.withColumn("_place", _place_in_partition())
+        .withColumn("_section", F.explode(sections))
+        .withColumn("_layout", F.explode(F.lit(list(range(len(layouts))))))
+        .where((section != _FOOTER) | F.col("_layout").isin(with_footer))
+        .sortWithinPartitions("_layout", "_section", "_place")
+    )
+    lines = [
         F.when(section == _HEADER, layout.header)
         .when(section == _FOOTER, layout.footer)
-        .otherwise(F.concat(separator, layout.record))
-        .alias("line")
-    )
+        .otherwise(F.concat(F.when(place > 0, layout.separator).otherwise(""), layout.record))
+        for layout in layouts
+    ]
+    return framed.select(F.col("_layout").alias("layout"), line_by_layout(layouts, lines))
 
 
 def _place_in_partition() -> Column:
-    """The row's number in its partition, from 0: the lower 33 bits of the increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    """The row's number in its partition, from 0: the lower 33 bits of the increasing id.
+
+    Outside a generator, Spark would number rows given in memory before dealing them to tasks.
+    """
+    return F.explode(F.array(F.monotonically_increasing_id().bitwiseAND(2**33 - 1)))
 
 
-def _publish(folder: Location, layout: Layout) -> None:
-    """Give Spark's part files their final names, then mark the folder complete."""
-    parts = [name for name in folder.names() if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    # Spark writes a file for the first partition even if that has no rows.
-    first = folder / parts[0]
-    if first.size() == 0:
-        first.write_text(layout.opening + layout.closing)
+def _publish(written: Location, folder: Location, layout: Layout) -> None:
+    """Give Spark's part files their final places and names, then mark the folder complete."""
+    parts = sorted(written.names(), key=lambda name: int(name.split("-")[1]))
+    folder.make_folder()
 
-    def rename(number: int) -> None:
-        (folder / parts[number]).rename(folder / f"part-{number:06d}.{layout.extension}")
+    def document(number: int) -> Location:
+        return folder / f"part-{number:06d}.{layout.extension}"
 
+    if not parts:
+        document(0).write_text(layout.opening + layout.closing)
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(rename, range(len(parts))))
+        list(pool.map(lambda at: (written / parts[at]).rename(document(at)), range(len(parts))))
     (folder / SUCCESS_MARKER).write_text("")

@@ -54,15 +54,20 @@ class Format(Protocol):
 
 @dataclass(frozen=True)
 class Csv:
-    """A header and fully quoted fields, with CRLF line ends. Null is an empty field."""
+    """A header and fully quoted fields, with CRLF line ends. Null is an empty field.
+
+    ``headers`` stand in the header in place of the column names.
+    """
 
     bom: bool = False
     delimiter: str = ";"
+    headers: tuple[str, ...] = ()
 
     def layout(self, schema: StructType) -> Layout:
         between = f'"{self.delimiter}"'
         quote, doubled = F.lit('"'), F.lit('""')
-        header = '"' + between.join(name.replace('"', '""') for name in schema.names) + '"'
+        names = self.headers or schema.names
+        header = '"' + between.join(name.replace('"', '""') for name in names) + '"'
         fields = [F.replace(_as_text(field), quote, doubled) for field in schema]
         record = F.concat(quote, F.concat_ws(between, *fields), quote)
         return Layout("csv", _marked(header, self.bom), record, line_end="\r\n")

@@ -14,9 +14,8 @@ from orgdata.functions.text import empty_if_null
 from orgdata.settings import Settings
 from orgdata.sinks.formats import Layout
 
-# The mark on new names, and the headings of the five report columns.
+# The mark on new names.
 NEW_MARK = ("<span style='background-color: #FFFF00'>", "</span>")
-HEADINGS = ("Navn", "Leder for enheden", "Tj.nr", "Slutdato", "Problem/årsag")
 
 _STYLE = (
     "body { font-family: sans-serif } table { border-collapse: collapse } "
@@ -45,7 +44,7 @@ class HtmlReport:
 
     def layout(self, schema: StructType) -> Layout:
         title = html.escape(f"{self.title} {self.settings.run_date}")
-        headings = "".join(f"<th>{heading}</th>" for heading in HEADINGS)
+        headings = "".join(f"<th>{html.escape(text)}</th>" for text in self.settings.report_headers)
         legend = "\n".join(f"<li>{html.escape(rule)}</li>" for rule in self._legend())
         header = (
             '<!DOCTYPE html>\n<html lang="da">\n'

@@ -1,6 +1,6 @@
 """Writing exactly one document per recipient and format, however large a recipient's share is.
 
-Rows are sorted and rendered in slices of equal size, so a large shard is spread over many tasks.
+Rows are sorted once for all formats, in slices of equal size, so a large shard spans many tasks.
 Only the last step is serial per document, as one file must be: copying the finished slices end to
 end, in constant memory.
 """
@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgdata.sinks.documents import NO_SUCCESS_MARKER, SUCCESS_MARKER
+from orgdata.sinks.documents import NO_SUCCESS_MARKER, line_by_layout, write_lines
 from orgdata.sinks.formats import Format, Layout
 from orgdata.sinks.tables import replacing_writer
 from orgdata.storage.file_tasks import concatenate_folders
-from orgdata.storage.files import Location
+from orgdata.storage.files import SUCCESS_MARKER, Location
 from orgdata.storage.scratch import new_scratch_path
 
 
@@ -31,8 +31,7 @@ def write_sharded_documents(
     spark = rows.sparkSession
     layouts = [each.layout(rows.drop(shard_by).schema) for each in formats]
     slices = Location(spark, new_scratch_path(spark))
-    for layout in layouts:
-        _write_slices(rows, f"{slices.path}/{layout.extension}", layout, shard_by, order_by)
+    _write_slices(rows, slices.path, layouts, shard_by, order_by)
 
     shards = rows.select(F.col(shard_by).cast("string").alias("shard")).distinct()
     index = shards.withColumn("document", _document_name(F.col("shard")))
@@ -41,7 +40,10 @@ def write_sharded_documents(
     folder = Location(spark, path)
     for layout in layouts:
         (folder / f"format={layout.extension}").make_folder()
-    tasks = [_concatenation(slices, folder, layout) for layout in layouts]
+    tasks = [
+        _concatenation(slices / f"_layout={number}", folder, layout)
+        for number, layout in enumerate(layouts)
+    ]
     concatenate_folders(read_shard_index(spark, path).select(F.inline(F.array(*tasks))))
     (folder / SUCCESS_MARKER).write_text("")
 
@@ -64,18 +66,23 @@ def _digest(shard: Column) -> Column:
 
 
 def _write_slices(
-    rows: DataFrame, path: str, layout: Layout, shard_by: str, order_by: Sequence[str]
+    rows: DataFrame, path: str, layouts: Sequence[Layout], shard_by: str, order_by: Sequence[str]
 ) -> None:
-    """Write each shard's records to its own folder, as part files that continue one another."""
-    ordered = rows.withColumn("_digest", _digest(F.col(shard_by))).orderBy("_digest", *order_by)
-    lines = ordered.select("_digest", F.concat(F.lit(layout.separator), layout.record))
-    writer = lines.write.partitionBy("_digest").option("maxRecordsPerFile", 0)
-    writer.text(path, compression="none", lineSep=layout.line_end)
+    """Write each shard's records to a folder per layout, as part files that continue one another."""
+    ordered = (
+        rows.withColumn("_digest", _digest(F.col(shard_by)))
+        .repartitionByRange("_digest", *order_by)
+        .withColumn("_layout", F.explode(F.lit(list(range(len(layouts))))))
+        .sortWithinPartitions("_layout", "_digest", *order_by)
+    )
+    records = [F.concat(F.lit(layout.separator), layout.record) for layout in layouts]
+    lines = ordered.select("_layout", "_digest", line_by_layout(layouts, records))
+    write_lines(lines, path, "_layout", "_digest")
 
 
 def _concatenation(slices: Location, folder: Location, layout: Layout) -> Column:
     kind = layout.extension
-    source = F.concat(F.lit(f"{slices.uri}/{kind}/_digest="), _digest(F.col("shard")))
+    source = F.concat(F.lit(f"{slices.uri}/_digest="), _digest(F.col("shard")))
     target = F.concat(F.lit(f"{folder.uri}/format={kind}/"), "document", F.lit(f".{kind}"))
     return F.struct(
         source.alias("source"),

@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orgdata.storage.files import Location
 
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer in overwrite mode, provided that ``path`` holds nothing but earlier output.
+def refuse_to_overwrite_input(inputs: Iterable[DataFrame], paths: list[str]) -> None:
+    """Stop the job if writing to one of the paths would destroy files that it reads."""
+    for rows in inputs:
+        one_per_folder = {file.rpartition("/")[0]: file for file in rows.inputFiles()}.values()
+        for path in paths:
+            if any(map(Location(rows.sparkSession, path).holds, one_per_folder)):
+                raise FileExistsError(f"{path} is also input of this job; give another output")
+
 
-    A mistyped path therefore stops the job instead of costing somebody their files.
-    """
-    names = Location(rows.sparkSession, path).names()
-    if foreign := [name for name in names if not _SPARK_OUTPUT.match(name)]:
+def refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Stop the job unless ``path`` holds nothing but earlier output; it may be mistyped."""
+    if foreign := [name for name in Location(spark, path).names() if not _SPARK_OUTPUT.match(name)]:
         raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]!r}")
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer in overwrite mode, provided that this costs only earlier output."""
+    if Location(rows.sparkSession, path).exists():
+        refuse_foreign_files(rows.sparkSession, path)
+        refuse_to_overwrite_input([rows], [path])
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

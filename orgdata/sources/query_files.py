@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import SparkSession
@@ -17,3 +19,10 @@ def read_query(spark: SparkSession, path: str) -> str:
 def bundled_query(package: str, name: str) -> str:
     """The text of a query file that ships inside this library."""
     return resources.files(package).joinpath(name).read_text(encoding="utf-8-sig")
+
+
+@contextmanager
+def bundled_file(package: str, name: str) -> Iterator[str]:
+    """The path of such a file, for as long as the block lasts."""
+    with resources.as_file(resources.files(package).joinpath(name)) as path:
+        yield f"file:{path.absolute()}"

@@ -25,6 +25,7 @@ JOB_COLUMNS = (
     "job_class_id",
     "job_title",
 )
+ACCOUNT_COLUMNS = ("account_id", "login", "dn", "enabled", "org_path")
 REPORT_COLUMNS = ("person_link", "unit_link", "job_number", "end_date", "reason")
 
 # Every other column is text.
@@ -35,6 +36,8 @@ _TYPES = {
     "changed_at": TimestampType(),
     "received_at": TimestampType(),
     "run_date": DateType(),
+    "arrival_id": LongType(),
+    "arrived_at": TimestampType(),
 }
 
 
@@ -61,7 +64,8 @@ MASTER_SCHEMAS = {
 
 SCHEMAS = {
     **MASTER_SCHEMAS,
-    "accounts": _schema("account_id", "login", "dn", "enabled", "org_path"),
+    "accounts": _schema(*ACCOUNT_COLUMNS),
+    "account_arrivals": _schema("arrival_id", "arrived_at", *ACCOUNT_COLUMNS),
     "directory_objects": _schema("dn", "object_class", "name", "display_name"),
     "engagement_changes": _schema(
         "change_id", "change_type", "changed_at", "received_at", *JOB_COLUMNS

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
@@ -31,11 +35,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, uri: str) -> bool:
+        """Whether the file with this address is this one or lies in it."""
+        other = self._java("org.apache.hadoop.fs.Path")(self._java("java.net.URI")(uri)).toString()
+        return f"{other}/".startswith(self._fs.makeQualified(self._path).toString() + "/")
+
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -81,3 +91,13 @@ class Location:
         child.make_folder()
         self._fs.deleteOnExit(child._path)
         return child
+
+    @contextmanager
+    def staging_child(self) -> Iterator[Location]:
+        """Make a fresh hidden subfolder that is removed again at the end of the block."""
+        child = self / f"_temporary-{uuid.uuid4().hex}"
+        child.make_folder()
+        try:
+            yield child
+        finally:
+            self._fs.delete(child._path, True)

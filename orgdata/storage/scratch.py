@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,6 +23,7 @@ _BULKY_PARQUET = {
 }
 
 _scratch_by_application: dict[str, str] = {}
+_short_lived_scratch: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,12 +47,27 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
+    """An unused path in the shared folder. It lasts as long as the application, at most."""
+    return f"{_short_lived_scratch.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """The intermediate tables that this thread makes in the block go when it ends."""
+    with Location(spark, _application_scratch(spark)).staging_child() as folder:
+        token = _short_lived_scratch.set(folder.path)
+        try:
+            yield
+        finally:
+            _short_lived_scratch.reset(token)
+
+
+def _application_scratch(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         parent = Location(spark, f"{shared_folder(spark)}/orgdata-scratch")
         _scratch_by_application[application] = parent.new_temporary_child().path
-    return f"{_scratch_by_application[application]}/{uuid.uuid4().hex}"
+    return _scratch_by_application[application]
 
 
 def materialize(

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,7 +76,8 @@ class CommittedTable(CommitLog):
         return folder
 
     def _read(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or self.schema).parquet(*map(self.path_of, folders))
+        reader = self.spark.read.schema(schema or self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.path_of, folders))
 
 
 class AppendTable(CommittedTable):
@@ -104,8 +105,10 @@ class AppendTable(CommittedTable):
 class KeyedTable(CommittedTable):
     """A table with one row per key, where null is a key like any other.
 
-    An upsert writes only the changed rows, and reading lays those over the last full copy. After
-    ``max_patches`` upserts a new full copy is written.
+    An upsert writes only the changed rows, and reading lays those over the last full copy. That
+    copy is partitioned into as many key buckets as the session had shuffle partitions, so a lookup
+    opens only the buckets of its keys. After ``max_patches`` upserts the patches are merged into
+    one, or into a new full copy once they are half its size. So writing follows the changes.
     """
 
     def __init__(
@@ -121,21 +124,42 @@ class KeyedTable(CommittedTable):
         self.max_patches = max_patches
 
     def read(self) -> DataFrame:
-        return self._overlay(self.folders)
+        return self._overlay(self._read(self.folders[:1]), self.folders[1:])
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``. For few keys, the table is not shuffled."""
-        return self._join_on_keys(self.read(), rows, "left_semi")
+        """The stored rows with the keys of ``rows``, which are read twice and should be stored."""
+        if "buckets" not in self.notes:
+            return self._join_on_keys(self.read(), rows, "left_semi")
+        full_copy = Location(self.spark, self.path_of(self.folders[0]))
+        wanted = rows.select(self._bucket(self.notes["buckets"])).distinct().collect()
+        present = {f"bucket={bucket}" for (bucket,) in wanted} & set(full_copy.names())
+        buckets = self._read(f"{self.folders[0]}/{name}" for name in sorted(present))
+        return self._join_on_keys(self._overlay(buckets, self.folders[1:]), rows, "left_semi")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
         """Set the given rows. Keys that are in ``replacing`` but not in ``rows`` are deleted."""
         rows = rows.select(*self.schema.names)
-        if self.folders:
-            rows = self._as_patch(rows, replacing)
-        folders = [*self.folders, self._write(rows)]
-        if len(folders) > 1 + self.max_patches:
-            folders = [self._write(self._overlay(folders))]
-        self.commit(folders, notes)
+        if not self.folders:
+            return self._commit_full_copy(rows, notes)
+        full_copy, *patches = *self.folders, self._write(self._as_patch(rows, replacing))
+        if len(patches) > self.max_patches:
+            if 2 * self._bytes(patches) >= self._bytes([full_copy]):
+                return self._commit_full_copy(self._overlay(self._read([full_copy]), patches), notes)
+            patches = [self._write(self._latest_of(patches))]
+        self.commit([full_copy, *patches], notes)
+
+    def _commit_full_copy(self, rows: DataFrame, notes: dict[str, Any]) -> None:
+        folder, buckets = self.new_folder(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.repartition(buckets, *self.keys).withColumn("bucket", self._bucket(buckets))
+        dealt.write.partitionBy("bucket").parquet(self.path_of(folder))
+        self.commit([folder], {**notes, "buckets": buckets})
+
+    def _bucket(self, buckets: int) -> Column:
+        """The partition that Spark's own shuffle gives a key, so a task writes a single bucket."""
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(Location(self.spark, self.path_of(folder)).size() for folder in folders)
 
     def _as_patch(self, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
         patch = rows.withColumn("_live", F.lit(True))
@@ -144,15 +168,18 @@ class KeyedTable(CommittedTable):
             patch = patch.unionByName(tombstones, allowMissingColumns=True)
         return patch.withColumn("_version", F.lit(self.version + 1))
 
-    def _overlay(self, folders: list[str]) -> DataFrame:
-        full_copy = self._read(folders[:1])
-        if len(folders) <= 1:
-            return full_copy
+    def _read_patches(self, patches: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_live", "boolean").add("_version", "integer")
-        patches = self._read(folders[1:], schema)
-        latest = last_row_per_key(patches, self.keys, ["_version", "_live"])
-        untouched = self._join_on_keys(full_copy, patches, "left_anti")
-        return untouched.unionByName(latest.where("_live").select(*self.schema.names))
+        return self._read(patches, schema)
+
+    def _latest_of(self, patches: list[str]) -> DataFrame:
+        return last_row_per_key(self._read_patches(patches), self.keys, ["_version", "_live"])
+
+    def _overlay(self, rows: DataFrame, patches: list[str]) -> DataFrame:
+        if not patches:
+            return rows
+        untouched = self._join_on_keys(rows, self._read_patches(patches), "left_anti")
+        return untouched.unionByName(self._latest_of(patches).where("_live").select(*rows.columns))
 
     def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgdata.storage.scratch import short_lived_scratch
 from orgdata.storage.state import AppendTable, CommitLog
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -31,7 +32,8 @@ def drain(
             # Spark's own state only advances when the batch is read.
             batch.write.save(format="noop", mode="append")
         else:
-            handle(batch, batch_id)
+            with short_lived_scratch(target.spark):
+                handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(once).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()

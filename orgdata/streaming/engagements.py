@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
+from orgdata.functions.text import empty_if_null
 from orgdata.plans.changes import (
     apply_states,
     is_delete,
@@ -14,8 +15,7 @@ from orgdata.plans.changes import (
     live_jobs,
     newer_states,
 )
-from orgdata.plans.employees import employee_records, for_persons
-from orgdata.plans.managers import staff_lines
+from orgdata.plans.employees import as_records, job_entries, listed_units, person_details
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
@@ -67,28 +67,39 @@ def keep_employee_directory(
 ) -> DataFrame:
     """Keep the nested employee directory current, rebuilding only the persons whom a batch touches.
 
-    The other tables are taken not to change while the folder is in use.
+    The first run stores all jobs and the persons' details by key, and batches look up only their
+    own keys there. The other tables are taken not to change while the folder is in use.
     """
-    spark = tables.spark
-    lines = staff_lines(tables, settings)
-    start = employee_records(tables, settings, lines)
-    directory = KeyedTable(spark, f"{folder}/directory", start.schema, ["person_id"])
-    states = KeyedTable(spark, f"{folder}/jobs", latest_states(changes).schema, ["engagement_id"])
-    if not directory.version:
-        directory.upsert(start)
+    spark, units = tables.spark, materialize(listed_units(tables, settings))
+
+    def stored(name: str, key: str, start: DataFrame) -> KeyedTable:
+        table = KeyedTable(spark, f"{folder}/{name}", start.schema, [key])
+        if not table.version:
+            table.upsert(start)
+        return table
+
+    no_changes = spark.read.schema(latest_states(changes).schema).parquet()
+    jobs = stored("all_jobs", "engagement_id", apply_states(tables.engagements, no_changes))
+    details = stored("details", "person_id", person_details(tables, settings))
+    start = as_records(details.read(), job_entries(tables.engagements, units, settings))
+    directory = stored("directory", "person_id", start)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = materialize(newer_states(latest_states(batch), states.read()), spark)
-        before = apply_states(tables.engagements, states.read())
+        arrived = materialize(latest_states(batch), spark)
+        before = materialize(jobs.read_matching(arrived))
+        winners = materialize(newer_states(arrived, before))
         # A job may change hands, so its earlier holder is affected too.
         holders = before.join(winners, "engagement_id", "left_semi").unionByName(winners)
         affected = materialize(holders.select("person_id").dropna().distinct())
-        jobs = live_jobs(apply_states(live_jobs(before), winners))
-        theirs = for_persons(tables.replace(engagements=jobs), affected)
-        records = employee_records(theirs, settings, lines)
-        # Until the states are committed, a repeated batch finds the same winners and records.
-        directory.upsert(records, replacing=affected)
-        states.upsert(winners, batch=batch_id)
-
-    drain(changes, folder, states, apply_batch)
+
+        listed = directory.read_matching(affected).selectExpr("person_id", "explode(engagements) entry")
+        is_changed = empty_if_null(listed["entry"]["engagement_id"]) == winners["engagement_id"]
+        entries = listed.join(winners, is_changed, "left_anti").unionByName(
+            job_entries(live_jobs(winners), units, settings)
+        )
+        # Until the jobs are committed, a repeated batch finds the same winners and records.
+        directory.upsert(as_records(details.read_matching(affected), entries), replacing=affected)
+        jobs.upsert(winners, batch=batch_id)
+
+    drain(changes, folder, jobs, apply_batch)
     return directory.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from graphlib import TopologicalSorter
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from orgdata.sources.tables import Tables
 VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "employee_directory": employees.employee_directory,
     "employee_directory_nested": employees.employee_records,
+    "names_in_use": lambda t, _: employees.names_in_use(t.persons),
     "primary_email": employees.primary_email,
     "public_phone_book": employees.public_phone_book,
     "person_overview": lambda t, _: employees.person_overview(t),
@@ -40,6 +42,7 @@ VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "units_without_manager": managers.units_without_manager,
     "reporting_chains": managers.reporting_chains,
     "unit_committee": committees.unit_committee,
+    "distinct_unit_committees": committees.distinct_unit_committees,
     "unit_committee_inherited": committees.unit_committee_inherited,
     "engagement_committees": committees.engagement_committees,
     "committee_link_check": committees.committee_link_check,
@@ -105,13 +108,19 @@ def run_sql(
 ) -> DataFrame:
     """Run Spark SQL over the tables and views, binding each ``:name`` to one of ``values``.
 
-    ``own_views`` names further queries, each of which may build on those before it. Of the built-in
-    views only the mentioned ones are registered, since some do work as soon as they are built.
+    ``own_views`` names further queries, which may use the values and build on each other in any
+    order but a circle. Of the built-in views only the mentioned ones are registered, since some do
+    work as soon as they are built.
     """
-    own_views = own_views or {}
-    text = "\n".join([sql, *own_views.values()]).lower()
-    words = {quoted or plain for quoted, plain in _NAME_OUTSIDE_TEXT.findall(text)}
+    values = dict(values or {})
+    own = {name.lower(): definition for name, definition in (own_views or {}).items()}
+    words = _names_in("\n".join([sql, *own.values()]))
     register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
-    for name, definition in own_views.items():
-        tables.spark.sql(definition).createOrReplaceTempView(name)
-    return tables.spark.sql(sql, args=dict(values or {}))
+    needs = {name: _names_in(own[name]) & own.keys() - {name} for name in own}
+    for name in TopologicalSorter(needs).static_order():
+        tables.spark.sql(own[name], args=values).createOrReplaceTempView(name)
+    return tables.spark.sql(sql, args=values)
+
+
+def _names_in(sql: str) -> set[str]:
+    return {quoted or plain for quoted, plain in _NAME_OUTSIDE_TEXT.findall(sql.lower())}
