@@ -92,6 +92,10 @@ def awkward_tables(seed):
         "directory_objects": _directory_objects(random),
         "engagement_changes": _changes(random, any_job),
         "audit_reports": _reports(random),
+        "account_arrivals": [
+            {"arrival_id": number, "arrived_at": DEMO.run_time, **_account(random, number % 25)}
+            for number in range(30)
+        ],
     }
     # Chance seldom gives a manager a job so sound that the rules on the role get their turn.
     sound_manager = {

@@ -5,10 +5,13 @@ import json
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from orgdata.cli import main
+from orgdata.jobs.steps import StepFailed
 from tests.support import assert_rows, job, parts, role, with_staff_duty, write_tables
 
 
@@ -112,3 +115,48 @@ def test_command_calls_its_job(run, line, target, passed):
     with patch(f"orgdata.cli.{target}", autospec=True) as called:
         output = run(line)
     assert str(output) in called.call_args.args and passed in repr(called.call_args)
+
+
+def test_report_headers_and_messages(run):
+    options = "--run-time 2030-01-31 --report-headers a b c d <e> --message 3={days_left}d"
+    output = run(f"audit-daily {options}")
+    (report,), (page,) = parts(output / "report"), parts(output / "outbox" / "2030-01-31")
+    assert report.startswith(b'"a";"b";"c";"d";"<e>"\r\n') and report.endswith(b';"1d"\r\n')
+    assert b"<th>&lt;e&gt;</th>" in page and b"<td>1d</td>" in page
+
+
+def test_export_with_own_views_and_values(run, tmp_path):
+    files = {"q": "FROM b", "b": "FROM a", "a": "SELECT first_name FROM persons WHERE person_id = :who"}
+    for name, sql in files.items():
+        (tmp_path / name).write_text(sql)
+    views = f"--view b={tmp_path}/b --view a={tmp_path}/a"
+    line = f"export --formats csv --query-file {tmp_path}/q {views}"
+
+    with pytest.raises(StepFailed, match="who"):
+        run(line)
+    assert not (tmp_path / "output").exists()
+    assert parts(run(f"{line} --value who=p") / "csv") == [b'"first_name"\r\n"Bo"\r\n']
+    assert parts(run(f"{line} --value who=q") / "csv") == [b'"first_name"\r\n']
+
+
+def test_a_failed_import_leaves_the_earlier_one_usable(spark, run, tmp_path):
+    def run_import(flag, flag_column="primær", output=tmp_path / "output"):
+        jobs = pq.read_table(tmp_path / "data" / "engagements.parquet").drop_columns("is_primary")
+        pq.write_table(jobs.append_column("Primær", pa.array([flag])), tmp_path / "data/job.parquet")
+        mapping = {"tables": {"engagements": "job"}, "columns": {"is_primary": flag_column}}
+        (tmp_path / "names.json").write_text(json.dumps(mapping))
+        run(f"import --mapping {tmp_path}/names.json", output)
+
+    def imported_flag():
+        return spark.read.parquet(f"{tmp_path}/output/engagements.parquet").first().is_primary
+
+    run_import(1)
+    with pytest.raises(StepFailed, match="'job' lacks the columns .'absent'"):
+        run_import(0, "absent")
+    with pytest.raises(StepFailed, match="write engagements"):
+        run_import("perhaps")
+    with pytest.raises(StepFailed, match="also input"):
+        run_import(0, output=tmp_path / "data")
+    assert imported_flag() is True
+    run_import(0)
+    assert imported_flag() is False

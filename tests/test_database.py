@@ -1,11 +1,15 @@
 """Reading over JDBC, from an in-memory Derby database inside the session's own JVM."""
 
 import json
+from datetime import date
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from orgdata.cli import main
-from orgdata.sources.database import Database
+from orgdata.sources.database import Database, keys_at
+from orgdata.sources.naming import Naming
 from orgdata.sources.schemas import SCHEMAS
 from tests.support import assert_rows, parts
 
@@ -30,6 +34,10 @@ def classes_table(spark):
         for place, value in enumerate(row, start=1):
             insert.setString(place, value)
         insert.execute()
+    statement = connection.createStatement()
+    statement.execute("CREATE TABLE poster (navn VARCHAR(50), dag DATE, nummer INT)")
+    entries = [f"('CN=O''Neil {n},OU=Org', DATE('{1900 + n}-01-15'), {n**3})" for n in range(120)]
+    statement.execute(f"INSERT INTO poster VALUES {', '.join(reversed(entries))}")
     connection.close()
 
 
@@ -41,6 +49,32 @@ def test_rows_are_the_same_however_many_readers_share_the_work(spark, readers):
     assert_rows(rows, ROWS)
 
 
+@pytest.mark.parametrize("key", ["navn", "dag", "nummer", None])
+def test_readers_share_keys_of_any_type_evenly(spark, key):
+    rows = Database(URL, readers=4).query(spark, "SELECT * FROM poster", split_by=key)
+    assert_rows(rows.groupBy(F.spark_partition_id()).count(), [(reader, 30) for reader in range(4)])
+
+
+def test_cuts_in_a_dialect_with_ordered_windows():
+    sql = keys_at([2, 4], "(VALUES (9), (NULL), (1), (7), (3)) given(k)", "k")
+    assert sorted(duckdb.sql(sql).fetchall()) == [(2, 3), (4, 9)]
+
+
+@pytest.mark.parametrize(("value", "found"), [("a'b", 1), ("x' OR '1'='1", 0), (":day", 0)])
+def test_a_value_is_only_ever_compared(spark, value, found):
+    sql = "SELECT ':kept' AS t FROM classes /* :no */ WHERE title = :title AND :day < CURRENT_DATE"
+    rows = Database(URL).query(spark, sql, values={"title": value, "day": date(2000, 1, 1)})
+    assert_rows(rows, [(":kept",)] * found)
+    with pytest.raises(LookupError, match=":day"):
+        Database(URL).query(spark, sql, values={"title": value})
+
+
+def test_tables_under_other_names(spark):
+    naming = Naming({"unit_links": "poster"}, {"unit_a": "navn", "unit_links.unit_b": "nummer"})
+    links = Database(URL).tables(spark, naming).unit_links
+    assert_rows(links.where("unit_b = '8'"), [("CN=O'Neil 2,OU=Org", "8")])
+
+
 def test_tables_get_their_declared_schema(spark):
     classes = Database(URL).tables(spark).classes
     assert classes.schema == SCHEMAS["classes"]
@@ -60,8 +94,8 @@ def test_a_failed_query_or_connection_is_an_error(spark, url, table):
 
 def test_export_of_a_query_that_the_database_runs(tmp_path):
     query = tmp_path / "query.sql"
-    query.write_text("""SELECT 'all' "uuid", code "Koder@kode" FROM classes WHERE code > '007'""")
-    source = ["--jdbc-url", URL, "--in-database", "--query-file", str(query)]
+    query.write_text("""SELECT 'all' "uuid", code "Koder@kode" FROM classes WHERE code > :low""")
+    source = ["--jdbc-url", URL, "--in-database", "--query-file", str(query), "--value", "low=007"]
     main(["export", *source, "--output", str(tmp_path), "--formats", "json"])
 
     (document,) = parts(tmp_path / "json")

@@ -42,11 +42,12 @@ def test_csv(spark, rows, tmp_path, bom):
     assert {csv_records(file)[0] for file in files} == {tuple(HEADERS)}
     assert [record for file in files for record in csv_records(file)[1:]] == AS_TEXT
 
-    scan = csv_files.read_csv(spark, str(tmp_path), text_schema(HEADERS))
+    scan = csv_files.read_quoted_csv(spark, str(tmp_path), text_schema(HEADERS))
     numbered = [(*[value or None for value in row], at) for at, row in enumerate(AS_TEXT, start=1)]
     assert_rows(documents.with_position(scan), numbered)
     quoted = [";".join('"' + value.replace('"', '""') + '"' for value in row) for row in AS_TEXT]
-    assert_rows(documents.read_csv_records(spark, str(tmp_path)), [(text,) for text in quoted])
+    records = csv_files.read_csv_records(spark, str(tmp_path)).select("record")
+    assert_rows(records, [(text,) for text in quoted])
 
 
 def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
     given = [(text, text) for text in texts]
     rows = frame(spark, "a string, b string", given)
     write_documents(rows, str(tmp_path), Csv())
-    assert_rows(csv_files.read_csv(spark, str(tmp_path), rows.schema), given)
+    assert_rows(csv_files.read_quoted_csv(spark, str(tmp_path), rows.schema), given)
 
 
 def test_json(spark, rows, tmp_path):
@@ -181,3 +182,19 @@ def test_key_list_takes_plain_values_from_a_named_column(spark, tmp_path):
     assert set(bag(csv_files.read_key_list(spark, str(path), "Person.id"))) == {("a",), ("x',\"y",)}
     with pytest.raises(ValueError, match="no column"):
         csv_files.read_key_list(spark, str(path), "uuid")
+
+
+@pytest.mark.parametrize("block_bytes", ["40", "1m"])
+def test_hand_written_reports_are_read_exactly(spark, tmp_path, set_conf, block_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": block_bytes})
+    long = "line\r\n\n" * 9
+    lines = {
+        '"p";;"001";;': ("p", None, "001", None, None),
+        "p;u;007; x ;why ": ("p", "u", "007", " x ", "why "),
+        f'"{long}";"a;""b""";\\;"";"ends\r"': (long, 'a;"b"', "\\", None, "ends\r"),
+        'short;"\n"': ("short", "\n", None, None, None),
+    }
+    for number, (mark, end) in enumerate(product(["", "\ufeff"], ["\n", "\r\n"])):
+        text = mark + end.join(['"Navn";b;c;d;e', *lines]) + end * (number % 3)
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    assert_rows(csv_files.read_report(spark, str(tmp_path)), 4 * list(lines.values()))

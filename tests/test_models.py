@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgdata.models import job_exit
-from orgdata.models.account_owner import apply_account_owner_model, train_account_owner_model
+from orgdata.models.account_owner import (
+    apply_account_owner_model,
+    owner_candidates,
+    suggest_for_arrivals,
+    train_account_owner_model,
+)
 from orgdata.models.classifier import Classifier, split_by_id
 from orgdata.models.manager_level import train_manager_level_model
 from orgdata.models.outliers import unusual_registrations
@@ -56,7 +61,11 @@ def test_exit_scores_rank_held_out_exits_first_and_the_stored_model_repeats_them
     assert bag(again) == bag(scored, "engagement_id", "score")
 
 
-def test_owner_suggestions_on_held_out_accounts(tables, tmp_path):
+def test_owner_suggestions_on_held_out_and_newly_arrived_accounts(spark, tables, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        suggest_for_arrivals(tables, DEMO, f"{tmp_path}/arrivals", str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
     suggested = train_account_owner_model(tables, DEMO, str(tmp_path))
     rows = suggested.collect()
     held_out = [row for row in rows if row.split == "test"]
@@ -68,6 +77,37 @@ def test_owner_suggestions_on_held_out_accounts(tables, tmp_path):
     again = apply_account_owner_model(tables, str(tmp_path))
     assert bag(again) == bag(suggested.select(*again.columns).dropna())
 
+    later = tables.replace(accounts=None)
+    arrived = suggest_for_arrivals(later, DEMO, f"{tmp_path}/arrivals", str(tmp_path))
+    known = arrived.where("known_id IS NOT NULL").collect()
+    right = sum(row.suggested_id == row.known_id for row in known)
+    quality = spark.read.parquet(f"{tmp_path}/arrivals/quality").first()
+    assert arrived.count() == tables.account_arrivals.count()
+    assert quality.precision >= 0.9 and 0.7 <= quality.recall == pytest.approx(right / len(known))
+
+    few = later.replace(account_arrivals=tables.account_arrivals.where("arrival_id % 7 = 0"))
+    assert bag(suggest_for_arrivals(few, DEMO, f"{tmp_path}/few", str(tmp_path))) < bag(arrived)
+
+
+def test_namesakes_get_the_same_features_whatever_their_ids(spark):
+    # The name is made up. Three of its four bearers work in the account's unit.
+    persons = [{"person_id": each, "first_name": "Bo", "last_name": "Holm"} for each in "abcd"]
+    namesakes = make_tables(
+        spark,
+        persons=persons,
+        units=[unit("u")],
+        engagements=[job(each, each) for each in "abc"],
+        accounts=[{"account_id": "1", "dn": "CN=Holm Bo,OU=x", "org_path": unit("u")["path"]}],
+    )
+    expected = [("1", each, 0.25, 0.33, 0.67, 0.67) for each in "abc"]
+    assert_rows(owner_candidates(namesakes.accounts, namesakes), expected)
+
+
+def test_rare_labels_are_learnt_too(spark, tmp_path):
+    rows = spark.range(0, 70, 1, 1).selectExpr("string(id) AS clue")
+    classifier = Classifier.fit(rows, ["clue"], F.col("clue"), str(tmp_path))
+    assert len(classifier.classes) == 70
+
 
 def test_with_a_single_outcome_to_learn_from_all_rows_get_it(spark, tmp_path):
     roles = [role("r9"), role("r0", level_title="Chef"), role("r8", None, None, level_title=" ")]

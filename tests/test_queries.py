@@ -6,6 +6,7 @@ from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import orgdata.queries
 from tests.support import assert_same_result, physical_plan, run_duckdb, write_tables
@@ -18,6 +19,7 @@ WITHOUT_SQL = {
     "manager_level_model",
     "job_exit_model",
     "account_owner_model",
+    "account_owner_suggestions",
     "unit_staffing_clusters",
     "unusual_registrations",
 }
@@ -46,7 +48,21 @@ def folders(awkward_dir, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def written_plans():
+    """The plans of all steps that are stored as Parquet while this module's tests run."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, written_plans):
     """Runs the selected queries of a data set side by side; each keeps about one core busy."""
     items = [item for item in request.session.items if item.originalname == "test_query"]
     selected = [item.callspec.params for item in items]
@@ -75,5 +91,16 @@ def test_query(results, folders, data, name):
         assert_same_result(rows, run_duckdb(folders[data], DEFINITIONS[name]))
     if data == "awkward":
         assert rows.num_rows > 0
+    assert_scales(plan)
+
+
+def test_stored_steps_scale_too(spark, awkward_dir, written_plans):
+    QUERIES["manager_audit"](spark, awkward_dir)
+    assert written_plans
+    for plan in written_plans:
+        assert_scales(plan)
+
+
+def assert_scales(plan):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orgdata.queries import accounts, audit, directory, organisation
+from orgdata.queries import accounts, audit, building_blocks, directory, organisation
 from tests.support import physical_plan
 
 
@@ -48,3 +48,24 @@ def test_the_clean_up_reads_only_the_names_of_accounts(scans):
 def test_selective_filters_are_pushed_down(scans, query, table, column):
     found = scans(query, table)
     assert found and all(f"EqualTo({column}," in pushed for _, pushed in found)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most_scans", "most_shuffles"),
+    [
+        (directory.employee_directory, "addresses", 2, 15),
+        (building_blocks.contact_lookup, "addresses", 2, 5),
+        (organisation.unit_committee, "unit_links", 2, 5),
+        (audit.manager_audit, "manager_roles", 3, 19),
+    ],
+)
+def test_tables_too_large_to_broadcast_are_not_read_over_and_over(
+    spark, awkward_dir, set_conf, query, table, most_scans, most_shuffles
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    set_conf({"spark.sql.maxMetadataStringLength": "10000"})
+    rows = query(spark, awkward_dir)
+    rows.collect()
+    plan = physical_plan(rows).split("== Initial Plan ==")[0]
+    assert 1 <= plan.count(f"/{table}.parquet]") <= most_scans
+    assert len(re.findall(r"- Exchange ", plan)) <= most_shuffles

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from orgdata.storage.scratch import materialize, shared_folder
+from orgdata.storage.files import Location
+from orgdata.storage.replacement import ReplaceableFolder
+from orgdata.storage.scratch import materialize, shared_folder, short_lived_scratch
 from orgdata.storage.state import AppendTable, CommitLog, KeyedTable, RunArchive
 from tests.support import Stopped, assert_rows, frame, stop_once
 
@@ -26,6 +28,45 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert len(table.folders) == 1
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_patches=1)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+    (full_copy,) = table.folders
+    table.upsert(frame(spark, SCHEMA, [("1", 1), ("2", 1)]), frame(spark, "k string", [("3",)]))
+    table.upsert(frame(spark, SCHEMA, [("2", 2), (None, 2)]))
+
+    assert len(table.folders) == 2 and table.folders[0] == full_copy
+    keys = frame(spark, "k string", zip(["1", "2", "3", None]))
+    assert_rows(table.read_matching(keys), [("1", 1), ("2", 2), (None, 2)])
+    assert table.read().count() == 20_000
+
+
+def test_a_swap_that_was_cut_short_is_undone(spark, tmp_path, monkeypatch):
+    def replace_with(text):
+        with ReplaceableFolder(spark, f"{tmp_path}/kept").draft() as draft:
+            Location(spark, f"{draft}/content").write_text(text)
+
+    replace_with("first")
+    with monkeypatch.context() as killed, pytest.raises(Stopped):
+        killed.setattr(ReplaceableFolder, "_restore", lambda folder: None)
+        stop_once(killed, Location, "rename", on_call=2)
+        replace_with("second")
+    assert not (tmp_path / "kept").exists()
+
+    ReplaceableFolder(spark, f"{tmp_path}/kept")
+    assert (tmp_path / "kept" / "content").read_text() == "first"
+    replace_with("third")
+    assert (tmp_path / "kept" / "content").read_text() == "third"
+
+
+def test_short_lived_tables_go_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        file, *_ = materialize(spark.range(3)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists() and lasting.count() == 3
+
+
 def test_rows_without_a_commit_are_never_seen(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, SCHEMA, [("a", 1)]), batch=0)

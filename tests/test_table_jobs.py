@@ -4,17 +4,19 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orgdata.jobs import export
 from orgdata.jobs.engagements import check_end_dates, merge_deliveries
-from orgdata.jobs.reconcile import Reconciliation, run_reconcile
+from orgdata.jobs.reconcile import Reconciliation, run_placement_from_jobs, run_reconcile
 from orgdata.jobs.steps import StepFailed
 from orgdata.plans.employees import employee_records
 from orgdata.queries.changes_sql import ENGAGEMENT_MERGE
 from orgdata.settings import DEMO
+from orgdata.sinks.tables import write_table
 from orgdata.sources.documents import read_json_objects
 from orgdata.sources.tables import Tables
-from orgdata.storage.state import CommitLog
+from orgdata.storage.state import CommitLog, KeyedTable
 from tests.support import (
     assert_rows,
     assert_same_result,
@@ -145,3 +147,45 @@ def test_each_delta_starts_from_the_one_before(spark, tmp_path):
     assert delta(feed[:1]) == {"p": "removed", "q": "added"}
     assert delta(feed) == {"q": "changed"}
     assert delta(feed) == {}
+
+
+@pytest.mark.parametrize("run", [run_reconcile, run_placement_from_jobs])
+def test_a_job_refuses_to_write_over_its_own_input(spark, tables, tmp_path, run):
+    folder, names = tmp_path / "my data", ["accounts", "directory_objects"]
+    stored = {name: write_table(tables[name], f"{folder}/{name}.parquet") for name in names}
+    files = set(folder.rglob("*"))
+    with pytest.raises(FileExistsError, match="also input"):
+        run(tables.replace(**stored), DEMO, str(folder))
+    with pytest.raises(FileExistsError, match="also input"):
+        write_table(stored["accounts"].where("enabled"), f"{folder}/accounts.parquet")
+    assert set(folder.rglob("*")) == files
+
+
+@pytest.mark.parametrize("switched_off", [["json", "xml"], ["csv"], []])
+def test_an_export_evaluates_each_row_once(spark, tables, tmp_path, switched_off):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: evaluations.add(1) or str(number))
+    classes = spark.range(0, 300, 1, 2).select(counted("id").alias("class_id"))
+    (tmp_path / "query.sql").write_text("FROM classes")
+    settings = export.ExportSettings(query_file=f"{tmp_path}/query.sql", **dict.fromkeys(switched_off))
+    export.run_export(tables.replace(classes=classes), DEMO, str(tmp_path), settings)
+    assert evaluations.value == 300
+
+
+def test_a_small_delivery_reads_and_writes_only_its_own_state(spark, tmp_path, monkeypatch):
+    jobs = [job(f"e{number}") for number in range(400)]
+    feed = [change(1, "update", 1, job("e1", "q")), change(2, "update", 500, job("e2", "q"))]
+    merge_deliveries(make_tables(spark, engagements=jobs, engagement_changes=feed), str(tmp_path))
+
+    looked_up, read = [], KeyedTable.read_matching
+    monkeypatch.setattr(
+        KeyedTable, "read_matching", lambda *args: looked_up.append(read(*args)) or looked_up[-1]
+    )
+    # The first delivery is closed by now, so a row that turns up in it is not even counted.
+    feed += [change(3, "delete", 1, job("e4")), change(4, "delete", 600, job("e3"))]
+    live = merge_deliveries(make_tables(spark, engagement_changes=feed), str(tmp_path))
+
+    assert len(looked_up[0].inputFiles()) == 1 < len(list(tmp_path.glob("data/*/bucket=*")))
+    log = CommitLog(spark, str(tmp_path))
+    assert_rows(spark.read.parquet(log.path_of(log.folders[-1])).select("engagement_id"), [("e3",)])
+    assert live.count() == 399
