@@ -97,7 +97,8 @@ class _Grower:
             first_child = len(nodes) + len(waiting) + 1
             nodes.append((feature, self.cuts[feature][last_bin], first_child, 0.0))
             direction = self.monotonic[feature]
-            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            halves = [(low, middle), (middle, high)]
+            limits = halves[::direction] if direction else [(low, high)] * 2
             goes_left = self.bins[rows, feature] <= last_bin
             waiting.append((rows[goes_left], depth + 1, *limits[0]))
             waiting.append((rows[~goes_left], depth + 1, *limits[1]))

@@ -2,8 +2,8 @@ r"""Chat formatting by prefix-target expansion, with built-in functions only.
 
 Every assistant turn becomes one example: all turns up to and including it, with the loss on that
 reply alone. A turn is written as ``<turn>ROLE<says>TEXT</turn>`` and a line feed. Where a role or
-text has one of these three markers, it gets a backslash after the ``<``, as in ``<\/turn>``, and one
-more if it had some there already. So no text can forge a turn, and all else stays as it was.
+text has one of these three markers, it gets a backslash after the ``<``, as in ``<\/turn>``, and
+one more if it had some there already. So no text can forge a turn, and all else stays as it was.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def expand_conversations(
     with an empty range.
 
     Turns go by ``turn``, nulls last, then by role and text; a repeated row is a repeated turn. Null
-    roles and texts are empty, and rows with a null ``conv_id`` are one conversation. Nothing is cut,
-    so a conversation must fit in one value, as its last example does.
+    roles and texts are empty, and rows with a null ``conv_id`` are one conversation. Nothing is
+    cut, so a conversation must fit in one value, as its last example does.
     """
     opening = F.concat(F.lit(_OPEN), escape(or_empty("role")), F.lit(_SAYS))
     written = turns.select("conv_id", "turn", "role", escape(or_empty("text")).alias("said"))

@@ -53,8 +53,8 @@ class Mixture:
         row = ["source_number", "offset", "size"]
         taken = self.spans.groupBy(*row).agg(F.sum("length").alias("taken"))
         rows = lookup(self.placed.join(taken, row, "left"), self.sources, "source_number")
-        return rows.select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+        return rows.fillna({"taken": 0}).select(
+            "doc_id", "size", "source_size", "target", "taken", "source"
         )
 
     def blocks(self) -> DataFrame:
@@ -95,7 +95,8 @@ class Mixture:
             return part.withField("text", F.array_join(chosen, " "))
 
         # As the output of a generator the words are found once per text, not once per span.
-        split = distinct.join(wanted, "key").withColumn("words", F.explode(F.array(words("row.text"))))
+        all_words = F.explode(F.array(words("row.text")))
+        split = distinct.join(wanted, "key").withColumn("words", all_words)
         return split.select("row", "size", F.transform("spans", with_text).alias("parts"))
 
 
@@ -125,14 +126,14 @@ def mix_sources(
     Null is a source like any other. Nothing is taken from null or empty texts, or from a source
     without a positive weight. Each row is a document of its own, even with a repeated or null id.
     """
-    sized = materialize(docs.select("doc_id", _version(), "source", word_count("text").alias("size")))
+    size = word_count("text").alias("size")
+    sized = materialize(docs.select("doc_id", _version(), "source", size))
     sources, measured = materialize_and_measure(
         _quotas(_targets(sized, weights, budget, max_passes), block_words), slots=F.sum("quota")
     )
     numbered = lookup(sized, sources.select("source", "source_number"), "source", null_safe=True)
-    placed = materialize(
-        running_total(numbered.drop("source"), ["source_number"], _DOCUMENT, F.col("size"), "offset")
-    )
+    in_source = running_total(numbered, ["source_number"], _DOCUMENT, F.col("size"), "offset")
+    placed = materialize(in_source.drop("source"))
     counts = _draw_counts(sources, measured["slots"] or 0, shard_blocks, seed)
     spans = _fill_slots(counts, seed).join(_blocks(placed, block_words), ["source_number", "block"])
     return Mixture(docs, sources, spans, placed)
@@ -147,7 +148,8 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     def swap_or_not(place: Column, step: Column) -> Column:
         pivot = F.shiftrightunsigned(F.xxhash64(key, step), 1)
         partner = F.pmod(pivot - place, size)
-        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, step, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     steps = F.sequence(F.lit(1), F.ceil(F.log2(size)).cast("int") + 8)
     return F.aggregate(steps, index.cast("long"), swap_or_not)

@@ -7,7 +7,7 @@ shard and reranks those candidates exactly.
 
 Vectors are (``vec_id``, ``embedding``) rows; other columns are ignored. Those that are null, zero
 or without an id, or that hold a null or non-finite component, take no part, and neither do those
-whose length is not the index's commonest. Rows that share an id count as one, with their best score.
+whose length is not the index's commonest. Rows that share an id count once, with their best score.
 """
 
 from __future__ import annotations
@@ -73,8 +73,11 @@ class ForestIndex:
         indexed = self.rows.withColumn("shard", _deal(shards)).withColumn("block", _each(blocks))
         tiles = asking.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
         leaf_count = len(forest.leaf_rows)
-        found = tiles.applyInArrow(lambda block, shard: _rerank(block, shard, leaf_count, k), _MATCHES)
-        return _top(found, k)
+
+        def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return _rerank(block, shard, leaf_count, k)
+
+        return _top(tiles.applyInArrow(rerank, _MATCHES), k)
 
     def _leaves_needed(self, trial: pa.Table, k: int, target_recall: float) -> int:
         """Lengthen the walks of the trial queries until they reach enough true neighbours."""
@@ -91,7 +94,8 @@ class ForestIndex:
 
         walks, length = list(self.forest.walks(queries)), 0
         visited = np.zeros((len(walks), len(self.forest.leaf_rows)), bool)
-        while visited[askers[:, None], homes].any(axis=1).sum() < min(target_recall, 1) * len(homes):
+        enough = min(target_recall, 1) * len(homes)
+        while visited[askers[:, None], homes].any(axis=1).sum() < enough:
             step = length // 10 + 1
             for query, walk in enumerate(walks):
                 visited[query, list(islice(walk, step))] = True
@@ -125,8 +129,9 @@ def build_index(
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("embedding")).where(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).selectExpr(
+        "bigint(vec_id) AS vec_id", "embedding AS embedding"
     )
     return usable if dimension is None else usable.where(F.size("embedding") == dimension)
 

@@ -39,7 +39,7 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern,
 
 
 def full_patterns(space: int, lengths: list[int], depth: int) -> Iterator[Pattern]:
-    """The descending combinations of at most ``depth`` ascending ``lengths`` that fill ``space``."""
+    """The combinations of at most ``depth`` of the ascending ``lengths`` that fill ``space``."""
     for index, length in enumerate(lengths):
         if length == space:
             yield (length,)

@@ -139,7 +139,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     The turns come from a conversation's longest example; ``formatted_chars`` counts all of them.
     """
     examples = chat.expand_conversations(turns, keep_unanswered=True)
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     read = examples.withColumn("turns", F.when(F.col("is_last"), chat.read_turns("text"))).select(
         "conv_id",
         F.array_size("turns").cast("long").alias("turns_read"),

@@ -1,8 +1,8 @@
 """URL filtering: explicit rules first, then naive Bayes over the words in hosts and paths.
 
 The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The
-path runs from there up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Their
-runs of letters are segmented into words, so ``cheappills`` counts as ``cheap`` and ``pills``.
+path runs from there up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+Their runs of letters are segmented into words, so ``cheappills`` counts as ``cheap`` and ``pills``.
 """
 
 from __future__ import annotations
@@ -142,7 +142,10 @@ def _fit(examples: DataFrame, unigrams: DataFrame, smoothing: float) -> UrlModel
     classes = {"block": F.col("blocked"), "allow": ~F.col("blocked")}
 
     def totals(prefix: str, amount: Column) -> dict[str, Column]:
-        return {prefix + name: F.zeroifnull(F.sum(F.when(c, amount))) for name, c in classes.items()}
+        return {
+            prefix + name: F.zeroifnull(F.sum(F.when(is_member, amount)))
+            for name, is_member in classes.items()
+        }
 
     urls = F.col("count")
     examples, total = materialize_and_measure(
