@@ -40,7 +40,8 @@ def link_near_texts(rows: DataFrame, crowded_above: int = 200) -> DataFrame:
         waiting=F.count("*"),
     )
     while size["waiting"]:
-        signed = _with_signatures(waiting.repartition(size["waiting"] // _TEXTS_PER_TASK + 1, "text"))
+        tasks = size["waiting"] // _TEXTS_PER_TASK + 1
+        signed = _with_signatures(waiting.repartition(tasks, "text"))
         # A part with one character per segment cannot be narrowed any further.
         is_crowded = (F.count_if("is_own") > crowded_above) & (F.max("origin") > _SEGMENTS)
         meetings = signed.groupBy("key").agg(

@@ -35,7 +35,8 @@ def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> D
     def best_matches(probes: DataFrame) -> DataFrame:
         most_shared = F.least(F.col("own_size") - F.col("place"), "tail")
         bound = most_shared / (F.col("own_size") + F.col("size") - most_shared)
-        hits = inner_join(probes, index, "gram").where((bound >= minimum) & (bound > F.col("so_far")))
+        is_promising = (bound >= minimum) & (bound > F.col("so_far"))
+        hits = inner_join(probes, index, "gram").where(is_promising)
         candidates = hits.select("query", "id").distinct()
         pairs = inner_join(inner_join(candidates, known, "id"), asked, "query")
         shared = F.size(F.array_intersect("grams", "known_grams"))

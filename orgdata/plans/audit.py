@@ -118,7 +118,7 @@ class Audit:
 
     @cached_property
     def _checked(self) -> DataFrame:
-        """The relevant jobs, picked once from the largest table, and a blank job for each holder."""
+        """The relevant jobs, picked once from the largest table, and a blank one per holder."""
         jobs = _flag_relevant(self._jobs, self._tables, self._settings)
         holders = self._tables.manager_roles.select("person_id").distinct()
         blanks = at_run_times(holders, self._run_times).withColumn("is_blank", F.lit(True))
@@ -172,7 +172,8 @@ class Audit:
         """
         shared = f"if(registrations IS NULL, NULL, {SEVERAL_MANAGERS})"
         both = f"stack(2, rule_id, parent_roles, {shared}, 1L) AS (rule_id, times)"
-        on_roles = self._registrations.selectExpr("run_time", *ROLE_IDS, *JOB_FACTS, "days_left", both)
+        facts = ["run_time", *ROLE_IDS, *JOB_FACTS, "days_left"]
+        on_roles = self._registrations.selectExpr(*facts, both)
         stacked = stack(
             repeat_rows(on_roles.where("rule_id IS NOT NULL"), F.col("times")),
             self.titles_without_role().withColumn("rule_id", F.lit(TITLE_WITHOUT_ROLE)),

@@ -77,7 +77,8 @@ def with_contacts(persons: DataFrame, addresses: DataFrame, settings: Settings)
     labels = F.array(*[F.when(is_kind, name) for name, is_kind in kinds.items()])
     contacts = addresses.select("person_id", F.explode(labels).alias("kind"), "value")
     email = F.expr("min(if(kind = 'email', value, NULL)) AS email")
-    return fan_out_by_kind(persons, contacts.dropna(subset="kind"), "person_id", list(numbers), email)
+    listed = contacts.where("kind IS NOT NULL")
+    return fan_out_by_kind(persons, listed, "person_id", list(numbers), email)
 
 
 def paid_jobs(tables: Tables, settings: Settings) -> DataFrame:

@@ -37,7 +37,8 @@ def audit_notices(tables: Tables, settings: Settings) -> DataFrame:
     order = ["reason", "name", "record", "serial"]
     numbered = addressed.withColumn("serial", F.monotonically_increasing_id())
     records = materialize(numbered.selectExpr("manager_id AS recipient_id", *order))
-    reports = OrderedGroups.of(records, ["recipient_id"], order).scan(total_before={"before": F.lit(1)})
+    reports = OrderedGroups.of(records, ["recipient_id"], order)
+    reports = reports.scan(total_before={"before": F.lit(1)})
 
     header = F.struct(F.lit(0).cast("long").alias("position"), F.lit(layout.header).alias("record"))
     own = F.struct((F.col("before") + 1).alias("position"), "record")

@@ -181,7 +181,9 @@ WITH findings AS MATERIALIZED (
         {person_link("person_name")} AS person_link,
         {unit_link("unit_name", "parent_name")} AS unit_link,
         CASE rule_id
-            WHEN 3 THEN 'Ends in ' || regexp_extract(reason, '-?[0-9]+') || ' days; successor needed'
+            WHEN 3 THEN regexp_replace(
+                reason, '.* om (-?[0-9]+) dage.*', 'Ends in \\1 days; successor needed'
+            )
             WHEN 9 THEN 'Several managers'
             ELSE reason
         END AS wording

@@ -1,4 +1,4 @@
--- The people whom each staff committee covers through jobs of one type. Needs the view covered_jobs.
+-- The people whom each committee covers through jobs of one type. Needs the view covered_jobs.
 WITH members AS (
     SELECT
         committee_id,

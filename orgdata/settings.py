@@ -56,7 +56,7 @@ class Settings:
     host: str = "org.example.org"
     mail_domain: str = "example.org"
 
-    # The headers of the audit report's five columns, and the messages that differ from the defaults.
+    # The headers of the audit report's five columns, and any messages of one's own, by rule.
     report_headers: tuple[str, ...] = (
         "Navn",
         "Leder for enheden",

@@ -68,7 +68,7 @@ def _digest(shard: Column) -> Column:
 def _write_slices(
     rows: DataFrame, path: str, layouts: Sequence[Layout], shard_by: str, order_by: Sequence[str]
 ) -> None:
-    """Write each shard's records to a folder per layout, as part files that continue one another."""
+    """Write each shard's records to a folder per layout, as files that continue one another."""
     ordered = (
         rows.withColumn("_digest", _digest(F.col(shard_by)))
         .repartitionByRange("_digest", *order_by)

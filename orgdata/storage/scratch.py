@@ -97,7 +97,7 @@ def materialize_and_measure(
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
         yield
         return

@@ -144,12 +144,14 @@ class KeyedTable(CommittedTable):
         full_copy, *patches = *self.folders, self._write(self._as_patch(rows, replacing))
         if len(patches) > self.max_patches:
             if 2 * self._bytes(patches) >= self._bytes([full_copy]):
-                return self._commit_full_copy(self._overlay(self._read([full_copy]), patches), notes)
+                merged = self._overlay(self._read([full_copy]), patches)
+                return self._commit_full_copy(merged, notes)
             patches = [self._write(self._latest_of(patches))]
         self.commit([full_copy, *patches], notes)
 
     def _commit_full_copy(self, rows: DataFrame, notes: dict[str, Any]) -> None:
-        folder, buckets = self.new_folder(), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = self.new_folder()
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = rows.repartition(buckets, *self.keys).withColumn("bucket", self._bucket(buckets))
         dealt.write.partitionBy("bucket").parquet(self.path_of(folder))
         self.commit([folder], {**notes, "buckets": buckets})

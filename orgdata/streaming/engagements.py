@@ -92,7 +92,8 @@ def keep_employee_directory(
         holders = before.join(winners, "engagement_id", "left_semi").unionByName(winners)
         affected = materialize(holders.select("person_id").dropna().distinct())
 
-        listed = directory.read_matching(affected).selectExpr("person_id", "explode(engagements) entry")
+        records = directory.read_matching(affected)
+        listed = records.select("person_id", F.explode("engagements").alias("entry"))
         is_changed = empty_if_null(listed["entry"]["engagement_id"]) == winners["engagement_id"]
         entries = listed.join(winners, is_changed, "left_anti").unionByName(
             job_entries(live_jobs(winners), units, settings)

@@ -5,7 +5,6 @@ import json
 from datetime import date
 from unittest.mock import patch
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -126,7 +125,8 @@ def test_report_headers_and_messages(run):
 
 
 def test_export_with_own_views_and_values(run, tmp_path):
-    files = {"q": "FROM b", "b": "FROM a", "a": "SELECT first_name FROM persons WHERE person_id = :who"}
+    chosen = "SELECT first_name FROM persons WHERE person_id = :who"
+    files = {"q": "FROM b", "b": "FROM a", "a": chosen}
     for name, sql in files.items():
         (tmp_path / name).write_text(sql)
     views = f"--view b={tmp_path}/b --view a={tmp_path}/a"
@@ -142,7 +142,7 @@ def test_export_with_own_views_and_values(run, tmp_path):
 def test_a_failed_import_leaves_the_earlier_one_usable(spark, run, tmp_path):
     def run_import(flag, flag_column="primær", output=tmp_path / "output"):
         jobs = pq.read_table(tmp_path / "data" / "engagements.parquet").drop_columns("is_primary")
-        pq.write_table(jobs.append_column("Primær", pa.array([flag])), tmp_path / "data/job.parquet")
+        pq.write_table(jobs.append_column("Primær", [[flag]]), tmp_path / "data" / "job.parquet")
         mapping = {"tables": {"engagements": "job"}, "columns": {"is_primary": flag_column}}
         (tmp_path / "names.json").write_text(json.dumps(mapping))
         run(f"import --mapping {tmp_path}/names.json", output)

@@ -167,7 +167,8 @@ def test_an_export_evaluates_each_row_once(spark, tables, tmp_path, switched_off
     counted = F.udf(lambda number: evaluations.add(1) or str(number))
     classes = spark.range(0, 300, 1, 2).select(counted("id").alias("class_id"))
     (tmp_path / "query.sql").write_text("FROM classes")
-    settings = export.ExportSettings(query_file=f"{tmp_path}/query.sql", **dict.fromkeys(switched_off))
+    formats = dict.fromkeys(switched_off)
+    settings = export.ExportSettings(query_file=f"{tmp_path}/query.sql", **formats)
     export.run_export(tables.replace(classes=classes), DEMO, str(tmp_path), settings)
     assert evaluations.value == 300
 
@@ -185,7 +186,8 @@ def test_a_small_delivery_reads_and_writes_only_its_own_state(spark, tmp_path, m
     feed += [change(3, "delete", 1, job("e4")), change(4, "delete", 600, job("e3"))]
     live = merge_deliveries(make_tables(spark, engagement_changes=feed), str(tmp_path))
 
-    assert len(looked_up[0].inputFiles()) == 1 < len(list(tmp_path.glob("data/*/bucket=*")))
+    opened = [file for file in looked_up[0].inputFiles() if str(tmp_path) in file]
+    assert len(opened) == 1 < len(list(tmp_path.glob("data/*/bucket=*")))
     log = CommitLog(spark, str(tmp_path))
     assert_rows(spark.read.parquet(log.path_of(log.folders[-1])).select("engagement_id"), [("e3",)])
     assert live.count() == 399
