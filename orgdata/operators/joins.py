@@ -84,6 +84,14 @@ def flag_match(
     return lookup(rows, found, on, null_safe=null_safe).withColumn(flag, holds(flag))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both sides.
+
+    Spark estimates exploded rows by the size they had before, and may broadcast far too much.
+    """
+    return rows.hint("merge")
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times, at least once: the effect of a join that was reduced to a count.
 

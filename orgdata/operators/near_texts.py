@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.operators.grouping import duplicate_key_counts
-from orgdata.operators.joins import inner_join
+from orgdata.operators.joins import inner_join, never_broadcast
 from orgdata.operators.sets import stack
 from orgdata.storage.scratch import materialize_and_measure
 
@@ -47,9 +47,8 @@ def link_near_texts(rows: DataFrame, crowded_above: int = 200) -> DataFrame:
         meetings = signed.groupBy("key").agg(
             is_crowded.alias("is_crowded"), F.expr("count(*) > 1 AND bool_or(is_own) AS is_shared")
         )
-        met, size = materialize_and_measure(
-            inner_join(signed, meetings.where("is_shared"), "key"), waiting=F.count_if("is_crowded")
-        )
+        met = inner_join(never_broadcast(signed), meetings.where("is_shared"), "key")
+        met, size = materialize_and_measure(met, waiting=F.count_if("is_crowded"))
         edges.append(_near_pairs(met.where("NOT is_crowded")))
         waiting = met.where("is_crowded").select(*_TEXT, "key", "part")
     return stack(*edges)
