@@ -198,3 +198,9 @@ def test_hand_written_reports_are_read_exactly(spark, tmp_path, set_conf, block_
         text = mark + end.join(['"Navn";b;c;d;e', *lines]) + end * (number % 3)
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     assert_rows(csv_files.read_report(spark, str(tmp_path)), 4 * list(lines.values()))
+
+
+def test_a_stray_quote_is_an_error_and_loses_no_row_silently(spark, tmp_path):
+    (tmp_path / "report.csv").write_text('a;b;c;d;e\n5" disk;;;;\nnext;;;;\n')
+    with pytest.raises(Exception, match="stray quote"):
+        csv_files.read_report(spark, str(tmp_path)).collect()
