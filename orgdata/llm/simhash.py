@@ -29,12 +29,13 @@ from orgdata.llm.batches import (
     slices_by_weight,
     text_slices,
 )
+from orgdata.llm.components import least_connected, merge_trees, stars
 from orgdata.llm.frames import unwrap_row, whole_row
-from orgdata.operators.components import connected_components
 from orgdata.operators.joins import lookup
 from orgdata.storage.scratch import materialize_and_measure
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 500_000
 _TILE_SIDE = 256
 _ENTRIES_PER_CALL = 4096
 _PAIRS_AT_ONCE = 500_000
@@ -72,9 +73,9 @@ def near_duplicate_groups(
         count=F.count("*"),
     )
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"))
-    components = connected_components(link_fingerprints(distinct, measured["count"], max_distance))
-    classes = distinct.join(components, "id", "left").select(
-        "fingerprint", F.coalesce("group_id", "id").alias("component_id")
+    least = least_connected(link_fingerprints(distinct, measured["count"], max_distance))
+    classes = distinct.join(least.withColumnRenamed("high", "id"), "id", "left").select(
+        "fingerprint", F.coalesce("low", "id").alias("component_id")
     )
     return lookup(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -91,20 +92,20 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(prints: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect the ``id`` of all fingerprints within ``max_distance``.
+    """Edges (``high``, ``low``) that connect the ``id`` of fingerprints within ``max_distance``.
 
     The ``fingerprint`` values must be distinct. ``count``, their approximate number, only sizes
     the cells.
     """
     masks = _cell_masks(count, 8 - max_distance)
-    entries = prints.select(
-        "id", "fingerprint", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask")
-    ).withColumn("cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    each_mask = F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks]))
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    entries = prints.select("id", "fingerprint", each_mask.alias("mask")).withColumn("cell", cell)
     calls = count * len(masks) // _ENTRIES_PER_CALL + 1
     return (
         _tiles(entries)
         .groupBy(F.pmod("tile", F.lit(calls)))
-        .applyInArrow(lambda tiles: _link_tiles(tiles, max_distance), "a long, b long")
+        .applyInArrow(lambda tiles: _link_tiles(tiles, max_distance), "high long, low long")
     )
 
 
@@ -112,18 +113,23 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, shingle_words)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    owners = owners_of(counts)
-    members = ranges(ranges(words.offsets[:-1], counts), widths[owners])
-    shingles = lists_of(words.vocabulary.take(words.codes[members]), widths[owners])
-    joined = pc.binary_join(shingles, b" ").to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), "<u8", len(joined))
+    owners, starts = owners_of(counts), ranges(words.offsets[:-1], counts)
 
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-    result = np.empty((len(texts), 8), np.uint8)
-    for position, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        tally = np.bincount(owners * 256 + values, minlength=len(texts) * 256).reshape(-1, 256)
-        result[:, position] = np.packbits(2 * (tally @ bits_of_byte) > counts[:, None])
-    return result.view("<i8").ravel()
+    ones = np.zeros((len(texts), 8, 8))
+    for first in range(0, len(owners), _SHINGLES_AT_ONCE):
+        some = slice(first, first + _SHINGLES_AT_ONCE)
+        hashes = _shingle_hashes(words, starts[some], widths[owners[some]])
+        for position, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            tally = np.bincount(owners[some] * 256 + values, minlength=len(texts) * 256)
+            ones[:, position] += tally.reshape(-1, 256) @ bits_of_byte
+    return np.packbits(2 * ones > counts[:, None, None]).view("<i8")
+
+
+def _shingle_hashes(words: Words, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    shingles = lists_of(words.vocabulary.take(words.codes[ranges(starts, widths)]), widths)
+    joined = pc.binary_join(shingles, b" ").to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), "<u8", len(joined))
 
 
 def _cell_masks(count: int, min_matches: int) -> list[int]:
@@ -173,9 +179,8 @@ def _link_tiles(entries: pa.Table, max_distance: int) -> pa.Table:
         tiles = owners_of(sizes[some])
         left, right = rows[_count_filter(tiles, prints[rows], masks[rows], 8 - max_distance)]
         near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-        roots = _merge(roots, nodes[left[near]], nodes[right[near]])
-    linked = roots != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
+        roots = merge_trees(roots, nodes[left[near]], nodes[right[near]])
+    return stars(ids, roots)
 
 
 def _count_filter(
@@ -194,13 +199,3 @@ def _count_filter(
     pairs, tally = np.unique(meetings, return_counts=True)
     pairs = np.stack(np.divmod(pairs, len(tiles)))
     return pairs[:, tally + is_fixed.sum(axis=1)[pairs[0]] >= min_matches]
-
-
-def _merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Add edges to a forest in which every node points at the least node of its tree."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
