@@ -47,15 +47,21 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, row_count: int) -> Dat
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], amount: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    amount: Column,
+    name: str,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier rows that have the same ``keys``.
 
     Rows follow one another in the order of a hash of their ``identity`` columns. Its leading bits
     cut every group into even slices, so no task sees a whole group, nothing is sampled, and the
-    result does not depend on the partitioning. The keys must not be null.
+    result does not depend on the partitioning. The keys must not be null. ``tie_break`` orders
+    rows of equal identity, so that a task that is run again gives each the same total.
     """
-    slice_bits = (8 * shuffle_partitions(rows)).bit_length()
+    slice_bits = shuffle_partitions(rows).bit_length()
     place = F.xxhash64(*identity)
     sliced = rows.withColumn("_slice", F.shiftright(place, 64 - slice_bits))
 
@@ -66,7 +72,7 @@ def running_total(
         .agg(F.sum(amount).alias("_carried"))
         .withColumn("_carried", F.zeroifnull(F.sum("_carried").over(earlier_slices)))
     )
-    earlier_rows = earlier.partitionBy(*keys, "_slice").orderBy(place, *identity)
+    earlier_rows = earlier.partitionBy(*keys, "_slice").orderBy(place, *identity, *tie_break)
     total = F.col("_carried") + F.zeroifnull(F.sum(amount).over(earlier_rows))
     joined = sliced.join(carried, [*keys, "_slice"])
     return joined.withColumn(name, total).drop("_slice", "_carried")
