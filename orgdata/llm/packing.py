@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from orgdata.llm.batches import cut_bytes, offsets_of, owners_of, ranges, text_blocks
 from orgdata.llm.frames import running_total
 from orgdata.llm.packing_plan import Pattern, plan_sequences
-from orgdata.llm.tokens import TOKEN_ID, Encoder
+from orgdata.llm.tokens import TOKEN_ID, Encoder, read_tokenizer
 from orgdata.storage.scratch import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
@@ -63,8 +62,9 @@ def pack_documents(
     seats = F.broadcast(_seats(docs.sparkSession, plan_sequences(histogram, depth)))
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length_class"), "rank")
+    identity = ["doc_id", "start", "length"]
     places = (
-        running_total(sizes, ["length_class"], ["doc_id", "start", "length"], F.lit(1), "rank")
+        running_total(sizes, ["length_class"], identity, F.lit(1), "rank", tie_break=["piece"])
         .join(seats, "length_class")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
@@ -91,12 +91,12 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) ->
 
 
 def _cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for block in text_blocks(batches):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(**tokenizer.value)
             ids, offsets = encoder.encode(block["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)

@@ -1,23 +1,41 @@
-"""Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
+"""Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers.
+
+Any such file works. A byte-level BPE gets the same ids about eight times faster, in two steps. It
+never merges a word's leading space with what comes before, nor a letter with punctuation, so texts
+are cut at such places and each distinct chunk is encoded once. And where its merges provably equal
+merging by rank, chunks of ordinary text go through the quicker ``tiktoken``.
+"""
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import chain
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+import tiktoken
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from orgdata.llm.batches import cut_bytes, offsets_of, raw_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_CHUNKS = 500_000
-_CHUNKS_PER_CALL = 256
+# How a byte-level BPE splits a text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Beyond Latin, Greek and Cyrillic, the two libraries' Unicode tables may be of different ages.
+_OTHER_SCRIPTS = r"[^\x{0000}-\x{04FF}]"
 
 # The bytes above 0x20 with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_SPACE, _STOP, _COMMA = _CUT_BEFORE = b" .,"
+
+_CHUNKS_PER_CALL = 128
+# Merging by rank takes time that grows with the square of a word's length.
+_LONGEST_QUICK_CALL = 10_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,84 +43,135 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes the texts of one task, with no special tokens added.
+def read_tokenizer(path: str) -> dict:
+    """The arguments of an ``Encoder`` for this file, as plain values that can be broadcast."""
+    definition = Path(path).read_text("utf-8")
+    tokenizer = Tokenizer.from_str(definition)
+    if not _splits_at_words(tokenizer):
+        return {"definition": definition}
+    alphabet = _byte_alphabet()
+    ranks = {
+        token.translate(alphabet).encode("latin-1"): index
+        for token, index in tokenizer.get_vocab(with_added_tokens=False).items()
+    }
+    added = {token.content: index for index, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.zeros(max([*ranks.values(), *added.values()]) + 1, np.int64)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    token_bytes[list(added.values())] = [len(content.encode()) for content in added]
+    return {
+        "definition": definition,
+        "token_bytes": token_bytes,
+        "ranks": ranks if _merges_by_rank(tokenizer) else None,
+        "added_tokens": tuple(added),
+    }
 
-    A byte-level BPE never merges across the start of a space that leads a word. Its texts are cut
-    there and each distinct chunk is encoded once, which gives the same ids several times faster.
-    """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+class Encoder:
+    """Encodes the texts of one task, with no special tokens added."""
+
+    def __init__(
+        self,
+        definition: str,
+        token_bytes: np.ndarray | None = None,
+        ranks: dict[bytes, int] | None = None,
+        added_tokens: tuple[str, ...] = (),
+    ) -> None:
+        self._definition = definition
+        self._token_bytes = token_bytes
+        self._added_tokens = added_tokens
+        self._by_rank = ranks and tiktoken.Encoding(
+            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._token_bytes = _token_byte_lengths(tokenizer) if _splits_at_words(tokenizer) else None
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one run, and the texts' offsets in it; nulls are empty."""
         if self._token_bytes is None:
-            return self._encode_whole(texts.fill_null("").to_pylist())
+            return self._encode_each(texts.fill_null(""))
         data, borders = raw_bytes(texts)
-        is_cut = np.append(_word_leading_spaces(data), True)
+        is_cut = np.append(_safe_cuts(data), True)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_bytes(data, cuts).dictionary_encode()
         ids, offsets = raw_bytes(self._encode_chunks(chunks.dictionary).take(chunks.indices))
         return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, borders)] // TOKEN_ID.itemsize
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        runs = [np.array(encode([t], add_special_tokens=False)[0].ids, TOKEN_ID) for t in texts]
-        ids = np.concatenate([np.empty(0, TOKEN_ID), *runs])
-        return ids, offsets_of(np.fromiter(map(len, runs), np.int64))
-
     def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        keys = chunks.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._cache.get, keys), object, len(keys))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        encoded[missing] = self._encode_new(chunks.take(missing)).to_numpy(zero_copy_only=False)
-        if len(self._cache) < _CACHED_CHUNKS:
-            self._cache.update(zip(keys[missing], encoded[missing], strict=True))
-        return pa.array(encoded, pa.binary())
-
-    def _encode_new(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
         """Encode chunks many to a call, and tell their ids apart by the bytes that they cover."""
         data, borders = raw_bytes(chunks)
-        joins = _word_leading_spaces(data)[borders[:-1]] & (np.diff(borders) > 1)
+        joins = _safe_cuts(data)[borders[:-1]] & (np.diff(borders) > 1)
         joins[::_CHUNKS_PER_CALL] = False
         calls = cut_bytes(data, borders[np.append(~joins, True)])
-        ids, _ = self._encode_whole(calls.cast(pa.string()).to_pylist())
+        ids, _ = self._encode_each(calls.cast(pa.string()))
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
         return cut_bytes(ids.view(np.uint8), firsts * TOKEN_ID.itemsize)
 
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        unusual = pc.match_substring_regex(texts, _OTHER_SCRIPTS).to_pylist()
+        runs = list(map(self._encode_one, texts.to_pylist(), unusual))
+        ids = np.concatenate([np.empty(0, TOKEN_ID), *runs])
+        return ids, offsets_of(np.fromiter(map(len, runs), np.int64))
+
+    def _encode_one(self, text: str, has_other_scripts: bool) -> np.ndarray:
+        is_ordinary = not has_other_scripts and len(text) <= _LONGEST_QUICK_CALL
+        if self._by_rank and is_ordinary and not any(token in text for token in self._added_tokens):
+            return self._by_rank.encode_to_numpy(text, disallowed_special=())
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN_ID)
+
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(byte in token.content.encode() for token in added for byte in _CUT_BEFORE)
+    )
+
+
+def _merges_by_rank(tokenizer: Tokenizer) -> bool:
+    """Whether ids follow the order of the merges, and each merge's result encodes as itself.
+
+    Then two neighbours that spell the lowest-ranked token on offer are always its listed pair.
+    """
+    merged = ["".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    unmerged = tokenizer.get_vocab().keys() - merged - added
+    ids, model = list(map(tokenizer.token_to_id, merged)), tokenizer.model
+    return (
+        unmerged == set(pre_tokenizers.ByteLevel.alphabet())
+        and ids == sorted(set(ids))
+        and all(len(model.tokenize(token)) == 1 for token in merged)
     )
 
 
-def _token_byte_lengths(tokenizer: Tokenizer) -> np.ndarray:
-    """A byte-level vocabulary spells each byte as one character; added tokens are plain text."""
-    learnt = ((index, len(token)) for token, index in tokenizer.get_vocab(False).items())
-    added = tokenizer.get_added_tokens_decoder().items()
-    sizes = dict(chain(learnt, ((index, len(token.content.encode())) for index, token in added)))
-    lengths = np.zeros(max(sizes) + 1, np.int64)
-    lengths[list(sizes)] = list(sizes.values())
-    return lengths
+def _byte_alphabet() -> dict[int, int]:
+    """A byte-level vocabulary spells the unprintable bytes, in order, as U+0100 and onwards."""
+    spelt_as_is = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    return dict(enumerate((byte for byte in range(256) if byte not in spelt_as_is), start=0x100))
 
 
-def _word_leading_spaces(data: np.ndarray) -> np.ndarray:
-    """Which bytes are a space before a character that is certainly not white space."""
-    starts_word = np.arange(256) > 0x20
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space before something other than white space, or a stop after a letter."""
+    starts_word = np.arange(256) > _SPACE
     starts_word[list(_SPACE_LEADS)] = False
-    leading = data == 0x20
-    leading[:-1] &= starts_word[data[1:]]
-    leading[-1:] = False
-    return leading
+    cuts = data == _SPACE
+    cuts[-1:] = False
+    spaces = np.flatnonzero(cuts)
+    cuts[spaces] = starts_word[data[spaces + 1]]
+    before_stops = np.flatnonzero((data[1:] == _STOP) | (data[1:] == _COMMA))
+    lower_case = data[before_stops] | 0x20
+    cuts[before_stops + 1] = (lower_case >= ord("a")) & (lower_case <= ord("z"))
+    return cuts
