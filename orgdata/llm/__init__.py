@@ -2,7 +2,8 @@
 
 Document operators take a DataFrame with a long ``doc_id`` and a ``text``. A word is a run of
 characters other than ASCII white space, and a null text has no words. Where an operator passes the
-input's columns on, one that has the name of a result column is replaced by it.
+input's columns on, one that has the name of a result column is replaced by it. Every operator works
+on whole texts, however long, and gives no rows for an empty table.
 """
 
 import sys

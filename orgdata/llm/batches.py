@@ -15,7 +15,7 @@ BLOCK_BYTES = 2 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in one run; text ``i`` has ``codes[offsets[i]:offsets[i + 1]]``."""
+    """The words of several texts in one run of ``codes``; text ``i`` starts at ``offsets[i]``."""
 
     vocabulary: pa.BinaryArray
     codes: np.ndarray
@@ -63,17 +63,28 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
-def group_numbers(*columns: np.ndarray) -> np.ndarray:
-    """Number the distinct rows of non-negative integer columns from 0, in sorted order."""
+def sort_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of non-negative integers, and the sizes of the equal runs."""
     key, bound = columns[0].astype(np.int64), int(columns[0].max(initial=0)) + 1
     for column in columns[1:]:
         width = int(column.max(initial=0)) + 1
         if bound * width >= 2**63:
-            key, bound = group_numbers(key), len(key)
-        key, bound = key * width + column, bound * width
-    if bound <= 4 * len(key):
-        return (np.cumsum(np.bincount(key) > 0) - 1)[key]
-    return np.unique(key, return_inverse=True)[1]
+            key, bound = np.unique(key, return_inverse=True)[1], len(key)
+        key *= width
+        key += column
+        bound *= width
+    row_bits = len(key).bit_length()
+    if bound << row_bits < 2**63:
+        # Sorting numbers that carry their row along is several times faster than an argsort.
+        key <<= row_bits
+        key |= np.arange(len(key))
+        key.sort()
+        order = key & (1 << row_bits) - 1
+        key >>= row_bits
+    else:
+        order = np.argsort(key)
+        key = key[order]
+    return order, np.diff(np.flatnonzero(np.diff(key, prepend=-1)), append=len(key))
 
 
 def slices_by_weight(weights: np.ndarray, budget: float) -> list[slice]:
@@ -108,9 +119,12 @@ def text_blocks(
         yield pa.concat_batches(pending)
 
 
-def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def lists_of(
+    values: pa.Array | np.ndarray, lengths: np.ndarray, is_null: np.ndarray | None = None
+) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+    mask = None if is_null is None else pa.array(is_null)
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values, mask=mask)
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgdata.llm.batches import Words, lists_of, offsets_of, ranges, text_blocks
+from orgdata.llm.batches import Words, lists_of, offsets_of, text_blocks
 from orgdata.llm.ngram_tables import (
     PARCELS,
     Ngrams,
@@ -147,17 +147,18 @@ class KatzModel:
 
         def ask(tokens: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                parcels = read(block).part(tokens).distinct(partitions).parcels()
+                parcels = read(block).distinct(tokens, partitions).parcels()
                 asker = pa.repeat(block["block"][0], len(parcels))
                 yield parcels.select(["partition", "keys"]).append_column("block", asker)
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
             ngrams = read(block)
 
+            @cache
             def entries(name: str) -> np.ndarray:
                 tokens, columns = layout[name]
                 own = answers.filter(pc.equal(answers["table"], name))
-                return read_answers(own, len(columns), ngrams.part(tokens).distinct(partitions))
+                return read_answers(own, len(columns), ngrams.distinct(tokens, partitions))
 
             return finish(block, ngrams, entries)
 
@@ -181,8 +182,10 @@ class KatzModel:
         def by_context(parcel: pa.Table, ngrams: Ngrams, entries: Callable) -> pa.Table:
             count = unpack_array(parcel["numbers"][0].as_py(), float)
             shorter = summary.probability(entries, summary.order)
-            contexts = ngrams.part(slice(-1)).distinct(summary.partitions)
-            return pa.table(contexts.parcels(count, count - discounted(count, discounts), shorter))
+            contexts = ngrams.distinct(slice(-1), summary.partitions)
+            amounts = count, count - discounted(count, discounts), shorter
+            places = contexts.places()
+            return pa.table(contexts.parcels(*[np.bincount(places, each) for each in amounts]))
 
         parcels = counts.parcels.withColumnRenamed("partition", "block")
         sums = self._evaluate(parcels, summary.partitions, read, by_context, PARCELS)
@@ -205,14 +208,19 @@ def train_katz_model(
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     partitions = size // block_bytes + 1
 
-    def count(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes):
-            words = Words.of(pc.ascii_lower(block["text"]))
-            yield _ngrams(words, length).distinct(partitions).parcels(None)
+            ngrams = _ngrams(Words.of(pc.ascii_lower(block["text"])), order)
+            for length in range(1, order + 1):
+                distinct = ngrams.distinct(slice(-length, None), partitions)
+                parcels = distinct.parcels(distinct.counts)
+                yield parcels.append_column("length", pa.repeat(length, len(parcels)))
+
+    parcels = docs.select("text").mapInArrow(count, f"{PARCELS}, length long")
+    all_lengths = NgramTable.of_sums(parcels, partitions, _COUNTS)
 
     def counted(length: int) -> tuple[NgramTable, np.ndarray, np.ndarray]:
-        parcels = docs.select("text").mapInArrow(partial(count, length), PARCELS)
-        table = NgramTable.of_sums(parcels, partitions, _COUNTS)
+        table = all_lengths.where(F.col("length") == length)
         return table, *_counts_of_counts(table, max_discounted + 2)
 
     unigrams, types, tokens = counted(1)
@@ -268,7 +276,7 @@ def _summarise(
 ) -> Summary:
     factors = np.take(discounts, np.arange(len(tokens)), mode="clip")
     total, freed = map(float, _leave_room(tokens.sum(), tokens @ (1 - factors)))
-    unseen = math.floor(freed / discounts[1]) + 1
+    unseen = math.floor(freed / discounts[1]) + 1 if types.any() else 1
     sizes = int(tokens.sum()), int(types.sum())
     return Summary(partitions, *sizes, total, unseen, freed / total / unseen, [discounts])
 
@@ -293,11 +301,12 @@ def _counts_of_counts(table: NgramTable, highest: int) -> np.ndarray:
 def _ngrams(words: Words, length: int) -> Ngrams:
     """The n-gram that ends at each token; start marks stand in before a text's first words."""
     start, end = len(words.vocabulary), len(words.vocabulary) + 1
-    tokens = np.insert(words.codes, words.offsets[1:], end)
-    places = ranges(np.zeros_like(words.counts), words.counts + 1)
-    columns = [np.where(places < back, start, np.roll(tokens, back)) for back in range(length)]
+    columns = [np.insert(words.codes, words.offsets[1:], end)]
+    for _ in range(length - 1):
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][offsets_of(words.counts + 1)[:-1]] = start
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([START, END], pa.binary())])
-    return Ngrams(vocabulary, np.column_stack(columns[::-1]))
+    return Ngrams(vocabulary, columns)
 
 
 def _store_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:

@@ -9,7 +9,8 @@ keys are partitioned by their whole text, so a frequent word or pair makes no ho
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -17,10 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.llm.batches import group_numbers, lists_of, offsets_of
+from orgdata.llm.batches import lists_of, offsets_of, sort_rows
 from orgdata.storage.scratch import materialize
 
 PARCELS = "partition long, keys binary, numbers binary"
@@ -30,56 +31,69 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Ngrams:
-    """N-grams of one length: each row of ``codes`` holds the indexes of one n-gram's tokens."""
+    """N-grams of one length; ``codes[i]`` has the index in ``vocabulary`` of every i-th token."""
 
     vocabulary: pa.BinaryArray
-    codes: np.ndarray
+    codes: Sequence[np.ndarray]
 
     @classmethod
     def parse(cls, keys: pa.BinaryArray, length: int) -> Ngrams:
         tokens = pc.split_pattern(keys, " ").flatten().dictionary_encode()
-        return cls(tokens.dictionary, tokens.indices.to_numpy().reshape(-1, length))
-
-    def keys(self) -> pa.BinaryArray:
-        """Each n-gram as its space-joined tokens."""
-        return pc.binary_join_element_wise(*map(self.vocabulary.take, self.codes.T), b" ")
-
-    def part(self, tokens: slice) -> Ngrams:
-        return Ngrams(self.vocabulary, self.codes[:, tokens])
-
-    def distinct(self, partitions: int) -> DistinctNgrams:
-        numbers = group_numbers(*self.codes.T)
-        examples = np.empty(numbers.max() + 1, np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        codes = self.codes[examples]
+        return cls(tokens.dictionary, tokens.indices.to_numpy().reshape(-1, length).T)
 
+    @cached_property
+    def _token_hashes(self) -> np.ndarray:
         tokens = self.vocabulary.to_numpy(zero_copy_only=False)
-        token_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-        hashes = np.zeros(len(codes), np.uint64)
-        for column in codes.T:
-            hashes = (hashes + token_hashes[column]) * _HASH_BASE
-        homes = ((hashes >> 32) % partitions).astype(np.min_scalar_type(partitions))
-
-        order = np.argsort(homes, kind="stable")
-        places = np.empty(len(order), np.int32)
-        places[order] = np.arange(len(order))
-        return DistinctNgrams(Ngrams(self.vocabulary, codes[order]), homes[order], places[numbers])
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+    def distinct(self, tokens: slice, partitions: int) -> DistinctNgrams:
+        """The distinct parts of the n-grams at these token positions."""
+        columns, by_value = self.codes[tokens], None
+        if len(columns) == 1:
+            counts = np.bincount(columns[0])
+            codes, counts = [np.flatnonzero(counts)], counts[counts > 0]
+        else:
+            by_value, counts = sort_rows(*columns)
+            examples = by_value[offsets_of(counts)[:-1]]
+            codes = [column[examples] for column in columns]
+
+        hashes = np.zeros(len(counts), np.uint64)
+        for column in codes:
+            hashes += self._token_hashes.take(column)
+            hashes *= _HASH_BASE
+        homes = ((hashes >> 32) * partitions >> 32).astype(np.min_scalar_type(partitions))
+        by_home = np.argsort(homes, kind="stable")
+
+        def places() -> np.ndarray:
+            if by_value is None:
+                of_token = np.empty(len(self.vocabulary), np.int64)
+                of_token[codes[0][by_home]] = np.arange(len(by_home))
+                return of_token.take(columns[0])
+            of_value, of_occurrence = np.empty_like(by_home), np.empty_like(by_value)
+            of_value[by_home] = np.arange(len(by_home))
+            of_occurrence[by_value] = np.repeat(of_value, counts)
+            return of_occurrence
+
+        ngrams = Ngrams(self.vocabulary, [column[by_home] for column in codes])
+        return DistinctNgrams(ngrams, counts[by_home], homes[by_home], places)
 
 
 @dataclass(frozen=True)
 class DistinctNgrams:
-    """Distinct n-grams in the order of their partitions, and the place of every occurrence."""
+    """Distinct n-grams in the order of their partitions; ``places`` finds each occurrence's."""
 
     ngrams: Ngrams
+    counts: np.ndarray
     partitions: np.ndarray
-    places: np.ndarray
+    places: Callable[[], np.ndarray]
 
-    def parcels(self, *amounts: np.ndarray | None) -> pa.RecordBatch:
-        """``PARCELS`` with the sums of these amounts over the occurrences; ``None`` counts them."""
-        sums = [np.bincount(self.places, amount) for amount in amounts]
-        numbers = np.array(sums, float).reshape(len(amounts), len(self.partitions))
-        partitions, sizes = np.unique(self.partitions, return_counts=True)
-        return _parcels(partitions, sizes, self.ngrams.keys(), numbers)
+    def parcels(self, *numbers: np.ndarray) -> pa.RecordBatch:
+        """``PARCELS`` of the space-joined n-grams, each with its element of all the ``numbers``."""
+        tokens = map(self.ngrams.vocabulary.take, self.ngrams.codes)
+        matrix = np.array(numbers, float).reshape(len(numbers), len(self.counts))
+        sizes = np.bincount(self.partitions)
+        keys = pc.binary_join_element_wise(*tokens, b" ")
+        return _parcels(np.flatnonzero(sizes), sizes[sizes > 0], keys, matrix)
 
 
 @dataclass(frozen=True)
@@ -98,7 +112,11 @@ class NgramTable:
         columns: tuple[str, ...],
         finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> NgramTable:
-        """Sum the numbers by key, turn the sums into ``columns`` with ``finish``, and store them."""
+        """Sum the numbers by key, turn the sums into ``columns`` with ``finish``, and store them.
+
+        Further columns of the parcels tell several tables apart, for ``where`` to pick from.
+        """
+        labels = parcels.columns[3:]
 
         def add_up(received: pa.Table) -> pa.Table:
             keys = unpack_keys(received["keys"])
@@ -106,11 +124,15 @@ class NgramTable:
             distinct = keys.flatten().dictionary_encode()
             sums = np.array([np.bincount(distinct.indices, amount) for amount in numbers])
             home, size = received["partition"].to_numpy()[:1], np.array([sums.shape[1]])
-            return pa.table(_parcels(home, size, distinct.dictionary, finish(sums)))
+            parcel = _parcels(home, size, distinct.dictionary, finish(sums))
+            return pa.table([*parcel.columns, *received[:1].columns[3:]], received.column_names)
 
-        summed = parcels.groupBy("partition").applyInArrow(add_up, PARCELS)
+        summed = parcels.groupBy("partition", *labels).applyInArrow(add_up, parcels.schema)
         return cls(materialize(summed, bulky=True), partitions, columns)
 
+    def where(self, labelled: Column) -> NgramTable:
+        return replace(self, parcels=self.parcels.where(labelled).select(self.parcels.columns[:3]))
+
     def rows(self) -> DataFrame:
         """The table as ordinary rows: ``ngram`` and the columns."""
         names = ["ngram", *self.columns]
@@ -137,7 +159,7 @@ class NgramTable:
             if len(stored) and len(asked):
                 keys, numbers = open_parcel(stored)
                 index = pc.index_in(wanted.flatten(), keys).fill_null(-1).to_numpy()
-                found = np.where(index >= 0, numbers[:, index], 0)
+                found = numbers.take(index, axis=1) * (index >= 0)
             packed = _pack_numbers(found, wanted.value_lengths().to_numpy())
             return asked.select(["block", "partition"]).append_column("numbers", packed)
 
@@ -154,7 +176,8 @@ class NgramTable:
 def read_answers(answers: pa.Table, width: int, asked: DistinctNgrams) -> np.ndarray:
     """One block's answers from a table of ``width`` columns, for every occurrence it asked for."""
     blobs = answers.sort_by("partition")["numbers"].to_pylist()
-    return np.hstack([unpack_array(blob, float).reshape(width, -1) for blob in blobs])[:, asked.places]
+    numbers = np.hstack([unpack_array(blob, float).reshape(width, -1) for blob in blobs])
+    return numbers.take(asked.places(), axis=1)
 
 
 def open_parcel(parcel: pa.Table | pa.RecordBatch) -> tuple[pa.BinaryArray, np.ndarray]:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from orgdata.llm.batches import (
     Words,
     covered,
-    group_numbers,
     owners_of,
     ranges,
     raw_bytes,
+    sort_rows,
     text_slices,
 )
 from orgdata.llm.boosting import BoostedTrees, BoostingOptions, fit_trees
@@ -175,10 +175,10 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         return np.bincount(owners, values, len(texts))
 
     starts = ranges(words.offsets[:-1], np.maximum(words.counts - _REPEAT_WINDOW + 1, 0))
-    windows = group_numbers(
+    order, uses = sort_rows(
         owners[starts], *[words.codes[starts + step] for step in range(_REPEAT_WINDOW)]
     )
-    repeats = starts[np.bincount(windows)[windows] > 1]
+    repeats = starts[order[np.repeat(uses > 1, uses)]]
     code_points = per_word(letters & 0xC0 != 0x80)
     return {
         "n_words": words.counts,
