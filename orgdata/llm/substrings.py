@@ -51,7 +51,7 @@ _BLOCK_BYTES = 4 * 1024 * 1024
 _ALONE, _FIRST, _LATER = 0, 1, 2
 
 _DOCUMENT = ["doc_id", "version"]
-_OCCURRENCES = "doc_id long, version int, standing byte, start int, hash long"
+_OCCURRENCES = "doc_id long, version int, standing byte, start int, again array<int>, hash long"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -91,12 +91,14 @@ def _cut_repeats(docs: DataFrame, window: int, period: int) -> DataFrame:
     )
     texts = rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, "row.text")
 
-    placed = texts.mapInArrow(anchors.place, _OCCURRENCES)
+    # Rows are routed by what their block holds, so a task that is run again needs the same blocks.
+    placed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(anchors.place, _OCCURRENCES)
     same_anchor = _same_hash("hash")
     in_two = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
     shared = _starts_by_document(placed, in_two | (F.col("standing") != _ALONE))
 
-    windows = texts.join(shared, _DOCUMENT).mapInArrow(anchors.extend, f"{_OCCURRENCES}, check long")
+    anchored = texts.join(shared, _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
+    windows = anchored.mapInArrow(anchors.extend, f"{_OCCURRENCES}, check long")
     not_first = F.min("doc_id").over(_same_hash("hash", "check")) < F.col("doc_id")
     repeated = _starts_by_document(windows, not_first | (F.col("standing") == _LATER))
 
@@ -112,8 +114,9 @@ def _same_hash(*hashes: str) -> WindowSpec:
 
 
 def _starts_by_document(occurrences: DataFrame, wanted: Column) -> DataFrame:
-    chosen = occurrences.withColumn("wanted", wanted).where("wanted").select(*_DOCUMENT, "start")
-    return materialize(chosen.groupBy(*_DOCUMENT).agg(F.collect_list("start").alias("starts")))
+    chosen = occurrences.withColumn("wanted", wanted).where("wanted")
+    starts = F.concat(F.collect_list("start"), F.flatten(F.collect_list("again")))
+    return materialize(chosen.groupBy(*_DOCUMENT).agg(starts.alias("starts")))
 
 
 @dataclass(frozen=True)
@@ -154,18 +157,29 @@ def _occurrences(
     length: int,
     halves: list[str],
 ) -> pa.RecordBatch:
-    """Rows for the runs of ``length`` words at ``starts`` in the texts ``owners``."""
+    """Rows for the runs of ``length`` words at ``starts`` in the texts ``owners``.
+
+    A run that recurs within a text has one row, which lists its other starts in ``again``.
+    """
     hashes = _rolling_hashes(words, words.offsets[owners] + starts, length, len(halves))
-    ids = block["doc_id"].to_numpy()[owners]
-    return pa.record_batch(
-        {
-            "doc_id": ids,
-            "version": block["version"].take(owners),
-            "standing": _standing(ids, hashes),
-            "start": starts.astype(np.int32),
-            **dict(zip(halves, hashes, strict=True)),
-        }
-    )
+    order = np.argsort(hashes[0], kind="stable")
+    hashes, owners, starts = hashes[:, order], owners[order], starts[order].astype(np.int32)
+    is_new_hash = np.ones(len(order), bool)
+    is_new_hash[1:] = np.diff(hashes).any(axis=0)
+    is_row = is_new_hash | (np.diff(owners, prepend=-1) != 0)
+    recurrences = np.diff(np.flatnonzero(is_row), append=len(order)) - 1
+
+    ids = block["doc_id"].to_numpy()[owners[is_row]]
+    rows = {
+        "doc_id": ids,
+        "version": block["version"].take(owners[is_row]),
+        "standing": _standing(ids, is_new_hash[is_row]),
+        "start": starts[is_row],
+        "again": lists_of(starts[~is_row], recurrences, is_null=recurrences == 0),
+        **dict(zip(halves, hashes[:, is_row], strict=True)),
+    }
+    # Back in the order of the texts, neighbouring rows are alike and compress well.
+    return pa.record_batch(rows).take(np.argsort(order[is_row]))
 
 
 def _rolling_hashes(words: Words, firsts: np.ndarray, length: int, halves: int) -> np.ndarray:
@@ -178,19 +192,15 @@ def _rolling_hashes(words: Words, firsts: np.ndarray, length: int, halves: int)
 
     hashes = np.empty((halves, len(firsts)), np.uint64)
     for half, base in enumerate(_BASES[:halves]):
-        sums = np.cumulative_sum(word_hashes[half][words.codes] * powers(base), include_initial=True)
+        terms = word_hashes[half][words.codes] * powers(base)
+        sums = np.cumulative_sum(terms, include_initial=True)
         hashes[half] = (sums[firsts + length] - sums[firsts]) * powers(pow(base, -1, 2**64))[firsts]
     return hashes.view(np.int64)
 
 
-def _standing(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    order = np.argsort(hashes[0])
-    opens = np.ones(len(ids), bool)
-    opens[1:] = np.diff(hashes[:, order]).any(axis=0)
-    groups = np.empty_like(order)
-    groups[order] = np.cumsum(opens) - 1
-    least = np.minimum.reduceat(ids[order], np.flatnonzero(opens))[groups]
-    greatest = np.maximum.reduceat(ids[order], np.flatnonzero(opens))[groups]
+def _standing(ids: np.ndarray, is_new_hash: np.ndarray) -> np.ndarray:
+    firsts, groups = np.flatnonzero(is_new_hash), np.cumsum(is_new_hash) - 1
+    least, greatest = (bound.reduceat(ids, firsts)[groups] for bound in (np.minimum, np.maximum))
     return np.select([ids > least, ids < greatest], [_LATER, _FIRST], _ALONE).astype(np.int8)
 
 
