@@ -27,7 +27,7 @@ from orgdata.llm.frames import (
     word_count,
     words,
 )
-from orgdata.operators.joins import lookup
+from orgdata.operators.joins import lookup, never_broadcast
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
 _TICKETS_PER_CELL = 4096
@@ -135,7 +135,8 @@ def mix_sources(
     in_source = running_total(numbered, ["source_number"], _DOCUMENT, F.col("size"), "offset")
     placed = materialize(in_source.drop("source"))
     counts = _draw_counts(sources, measured["slots"] or 0, shard_blocks, seed)
-    spans = _fill_slots(counts, seed).join(_blocks(placed, block_words), ["source_number", "block"])
+    slots = never_broadcast(_fill_slots(counts, seed))
+    spans = slots.join(_blocks(placed, block_words), ["source_number", "block"])
     return Mixture(docs, sources, spans, placed)
 
 
@@ -215,9 +216,10 @@ def _draw_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -
         f"sequence(first_ticket DIV {_TICKETS_PER_CELL},"
         f" (first_ticket + quota - 1) DIV {_TICKETS_PER_CELL})"
     )
+    runs = sources.where("quota > 0").withColumn("cell", F.explode(cells))
     return (
         tickets.withColumn("cell", F.expr(f"ticket DIV {_TICKETS_PER_CELL}"))
-        .join(sources.where("quota > 0").withColumn("cell", F.explode(cells)), "cell")
+        .join(never_broadcast(runs), "cell")
         .where("ticket >= first_ticket AND ticket < first_ticket + quota")
         .groupBy("shard", "source_number", "blocks", "full_blocks")
         .count()
