@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.operators.joins import inner_join
+from orgdata.operators.joins import inner_join, never_broadcast
 from orgdata.storage.scratch import materialize_and_measure
 
 MAX_WORD_LETTERS = 20
@@ -52,7 +52,7 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         .select("digest", F.left("stretch", "letters").alias("word"))
     )
     known = (
-        inner_join(substrings, unigrams, "word")
+        inner_join(never_broadcast(substrings), unigrams, "word")
         .groupBy("digest")
         .agg(F.collect_set(F.struct("word", "log_probability")).alias("known"))
     )
