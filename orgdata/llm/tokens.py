@@ -1,6 +1,6 @@
 """Token ids from a ``tokenizers`` file, as little-endian unsigned 32-bit integers.
 
-Any such file works. A byte-level BPE gets the same ids about eight times faster, in two steps. It
+Any such file works. A byte-level BPE gets the same ids several times faster, in two steps. It
 never merges a word's leading space with what comes before, nor a letter with punctuation, so texts
 are cut at such places and each distinct chunk is encoded once. And where its merges provably equal
 merging by rank, chunks of ordinary text go through the quicker ``tiktoken``.
