@@ -6,8 +6,11 @@ pairs that reach this minimum and verifies their bit distance.
 
 One index over everything would have only 2,048 lists, so it is partitioned into cells: the
 fingerprints that agree on a few chosen positions. The choices are such that every qualifying pair
-meets in some cell. A crowded cell is cut into tiles that are worked on separately, and a task
-returns a spanning forest of the links it found, not the pairs. No link is lost.
+meets in some cell. A task returns a spanning forest of the links it found, not the pairs.
+
+A large group of near copies crowds its cells. Such a cell is first dealt into disjoint tiles, which
+takes linear work and connects most of the group. Pairs inside one component can add nothing, so
+only the fingerprints outside the cell's main component then meet all the others. No link is lost.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ from orgdata.llm.batches import (
 )
 from orgdata.llm.components import least_connected, merge_trees, stars
 from orgdata.llm.frames import unwrap_row, whole_row
-from orgdata.operators.joins import lookup
-from orgdata.storage.scratch import materialize_and_measure
+from orgdata.operators.joins import inner_join, lookup, with_match
+from orgdata.storage.scratch import materialize, materialize_and_measure
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 500_000
@@ -68,12 +71,14 @@ def near_duplicate_groups(
     if not 0 <= max_distance < 8:
         raise ValueError("fingerprints must share a byte: max_distance is from 0 to 7")
     identified = docs.where(F.col("doc_id").isNotNull())
-    prints, measured = materialize_and_measure(
-        identified.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")),
+    prints = materialize(
+        identified.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    )
+    distinct, measured = materialize_and_measure(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")),
         count=F.count("*"),
     )
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id"))
-    least = least_connected(link_fingerprints(distinct, measured["count"], max_distance))
+    least = link_fingerprints(distinct, measured["count"], max_distance)
     classes = distinct.join(least.withColumnRenamed("high", "id"), "id", "left").select(
         "fingerprint", F.coalesce("low", "id").alias("component_id")
     )
@@ -92,21 +97,33 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(prints: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """Edges (``high``, ``low``) that connect the ``id`` of fingerprints within ``max_distance``.
+    """Each linked ``id`` as ``high``, with the least id that it is connected to as ``low``.
 
-    The ``fingerprint`` values must be distinct. ``count``, their approximate number, only sizes
-    the cells.
+    Fingerprints link within ``max_distance``, and the ``fingerprint`` values must be distinct.
+    ``count``, their approximate number, only sizes the cells.
     """
     masks = _cell_masks(count, 8 - max_distance)
     each_mask = F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks]))
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     entries = prints.select("id", "fingerprint", each_mask.alias("mask")).withColumn("cell", cell)
-    calls = count * len(masks) // _ENTRIES_PER_CALL + 1
-    return (
-        _tiles(entries)
-        .groupBy(F.pmod("tile", F.lit(calls)))
-        .applyInArrow(lambda tiles: _link_tiles(tiles, max_distance), "high long, low long")
-    )
+    sized = entries.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("parts"))
+    crowded, measured = materialize_and_measure(sized.where("parts > 2"), cells=F.count("*"))
+
+    def links(tiles: DataFrame, rows: int) -> DataFrame:
+        calls = F.pmod("tile", F.lit(rows // _ENTRIES_PER_CALL + 1))
+        dealt = tiles.select("id", "fingerprint", "mask", "tile").groupBy(calls)
+        return dealt.applyInArrow(lambda own: _link_tiles(own, max_distance), "high long, low long")
+
+    part = F.pmod(F.xxhash64("cell", "fingerprint"), "parts")
+    disjoint = lookup(entries, crowded, "cell").withColumn("tile", F.xxhash64("cell", part))
+    least = least_connected(links(disjoint, count * len(masks)))
+    if not measured["cells"]:
+        return least
+
+    crowd = lookup(with_match(entries, crowded, "cell"), least.toDF("id", "low"), "id")
+    by_component = crowd.select("cell", "fingerprint", "mask", F.coalesce("low", "id").alias("id"))
+    tiles, rows = _unsettled_tiles(materialize(by_component))
+    return least_connected(links(tiles, rows).unionByName(least)) if rows else least
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -149,23 +166,37 @@ def _cell_masks(count: int, min_matches: int) -> list[int]:
     return masks
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    """Deal a crowded cell's entries into strips, and make a tile of every two strips."""
-    crowded = (
-        entries.groupBy("cell")
-        .agg(F.ceil(F.count("*") / _TILE_SIDE).alias("strips"))
-        .where("strips > 2")
+def _unsettled_tiles(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Tiles in which any two entries of a cell meet if their ``id`` differ, and their row count.
+
+    The entries with the cell's main id and the strays are dealt into strips of their own. Every
+    strip of strays makes a tile with each other strip.
+    """
+    main, strays = F.max("count"), F.sum("count") - F.max("count")
+    components = entries.groupBy("cell", "id").count()
+    cells = components.groupBy("cell").agg(
+        F.max_by("id", F.struct("count", "id")).alias("main_id"),
+        main.alias("main"),
+        strays.alias("strays"),
+        F.ceil(main / _TILE_SIDE).alias("main_strips"),
+        F.ceil(strays / _TILE_SIDE).alias("stray_strips"),
     )
-    strips = F.coalesce("strips", F.lit(2))
+    size = F.expr("sum(main * stray_strips + strays * (stray_strips + main_strips - 1))")
+    cells, measured = materialize_and_measure(cells.where("strays > 0"), size=size)
+
+    is_main, draw = F.col("id") == F.col("main_id"), F.xxhash64("fingerprint")
+    stray_strips, main_strips = F.col("stray_strips"), F.col("main_strips")
+    main_strip = F.when(is_main, stray_strips + F.pmod(draw, main_strips))
+    partners = stray_strips + F.when(is_main, 0).otherwise(main_strips)
     strip, other = F.col("strip"), F.col("other")
-    tile = F.xxhash64("cell", F.least(strip, other), F.greatest(strip, other))
-    return (
-        lookup(entries, crowded, "cell")
-        .withColumn("strip", F.pmod(F.xxhash64("fingerprint"), strips))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+    tiles = (
+        inner_join(entries, cells, "cell")
+        .withColumn("strip", main_strip.otherwise(F.pmod(draw, stray_strips)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where(strip != other)
-        .select("id", "fingerprint", "mask", tile.alias("tile"))
+        .withColumn("tile", F.xxhash64("cell", F.least(strip, other), F.greatest(strip, other)))
     )
+    return tiles, measured["size"] or 0
 
 
 def _link_tiles(entries: pa.Table, max_distance: int) -> pa.Table:

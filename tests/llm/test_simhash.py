@@ -69,6 +69,29 @@ def test_no_link_is_lost_in_crowded_cells_or_along_chains(spark, count, distance
     assert {each: found.get(each, each) for each in prints} == plain_components(prints, distance)
 
 
+def test_rare_links_beside_a_large_group_of_near_copies_are_found(spark):
+    rng = random.Random(3)
+    group = {sum(1 << bit for bit in rng.sample(range(24), 3)) for _ in range(3000)}
+    # These share the group's cells, but each has only one neighbour, four bytes away.
+    loners = [rng.getrandbits(32) for _ in range(150)]
+    values = [*group, *loners, *(value ^ 0x01010101 for value in loners)]
+    rng.shuffle(values)
+    prints = dict(enumerate(values))
+
+    rows = frame(spark, "id long, fingerprint long", list(prints.items()))
+    found = dict(simhash.link_fingerprints(rows, len(prints), 4).collect())
+    assert {each: found.get(each, each) for each in prints} == plain_components(prints)
+
+
+def test_a_connected_crowd_is_not_compared_with_itself(spark):
+    entries = spark.range(200_000).selectExpr(
+        "id % 2 AS cell", "id AS fingerprint", "if(id < 20 AND id % 2 = 0, id, -1) AS id"
+    )
+    tiles, size = simhash._unsettled_tiles(entries)
+    assert_rows(tiles.where("id = -1").groupBy("cell").count(), [(0, 99_990)])
+    assert tiles.count() == size < 110_000
+
+
 def test_components_are_found_across_lanes(spark):
     rng = random.Random(0)
     nodes = rng.sample(range(-500, 500), 400)
