@@ -14,7 +14,12 @@ from orgdata.functions.text import column, null_if_empty
 
 
 def nest_by_prefix(
-    rows: DataFrame, key: str = "uuid", order_by: Sequence[Column | str] = (), separator: str = "@"
+    rows: DataFrame,
+    key: str = "uuid",
+    order_by: Sequence[Column | str] = (),
+    separator: str = "@",
+    *,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """One record per key: the plain columns of its first row, then one list per header prefix.
 
@@ -23,6 +28,8 @@ def nest_by_prefix(
     nulls first) entries are listed as first met; without it they are sorted by their fields.
 
     Repeats are removed before the shuffle, so no task holds more of a key than its final record.
+    ``in_key_order`` sorts the records within and across partitions; with ``order_by`` that takes no
+    further shuffle.
     """
     plain, groups = _split_headers(rows.schema, separator)
     if key not in plain:
@@ -35,7 +42,17 @@ def nest_by_prefix(
         (F.struct(*map(column, order_by)) if order_by else base).alias("_order"),
         *[entry.alias(name) for name, entry in entries.items()],
     )
-    records = _as_first_met(parts, list(entries)) if order_by else _sorted(parts, list(entries))
+
+    def dealt(reduced: DataFrame) -> DataFrame:
+        return reduced.repartitionByRange("_key") if in_key_order else reduced
+
+    lists = list(entries)
+    if order_by:
+        records = _as_first_met(dealt(_first_rows(parts, lists)), lists)
+    else:
+        records = dealt(_sorted(parts, lists))
+    if in_key_order:
+        records = records.sortWithinPartitions("_key")
     return records.select("_base.*", *entries).toDF(*plain, *groups)
 
 
@@ -69,16 +86,20 @@ def _sorted(parts: DataFrame, lists: list[str]) -> DataFrame:
     )
 
 
-def _as_first_met(parts: DataFrame, lists: list[str]) -> DataFrame:
-    """Find the first row of every distinct entry, with one grouping set per list, then collect."""
-    first_base = F.min(F.struct("_order", "_base"))["_base"].alias("_base")
+def _first_base() -> Column:
+    return F.min(F.struct("_order", "_base"))["_base"].alias("_base")
+
+
+def _first_rows(parts: DataFrame, lists: list[str]) -> DataFrame:
+    """The first row of every distinct entry, found with one grouping set per list."""
     sets = [["_key", name] for name in lists] or [["_key"]]
-    entries = parts.groupingSets(sets, "_key", *lists).agg(
-        first_base, F.min("_order").alias("_order")
-    )
+    entries = parts.groupingSets(sets, "_key", *lists)
+    return entries.agg(_first_base(), F.min("_order").alias("_order"))
+
 
+def _as_first_met(entries: DataFrame, lists: list[str]) -> DataFrame:
     def as_met(name: str) -> Column:
         placed = F.when(F.col(name).isNotNull(), F.struct("_order", name))
         return F.sort_array(F.collect_list(placed))[name].alias(name)
 
-    return entries.groupBy("_key").agg(first_base, *map(as_met, lists))
+    return entries.groupBy("_key").agg(_first_base(), *map(as_met, lists))

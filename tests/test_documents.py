@@ -9,6 +9,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from orgdata.jobs.export import ExportSettings, write_formats
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv, Json, Xml, xml_names
 from orgdata.sinks.shards import read_shard_index, write_sharded_documents
@@ -204,3 +205,16 @@ def test_a_stray_quote_is_an_error_and_loses_no_row_silently(spark, tmp_path):
     (tmp_path / "report.csv").write_text('a;b;c;d;e\n5" disk;;;;\nnext;;;;\n')
     with pytest.raises(Exception, match="stray quote"):
         csv_files.read_report(spark, str(tmp_path)).collect()
+
+
+def test_nested_documents_continue_one_another_in_key_order(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 3).selectExpr("id * 7 % 200 AS uuid", "-id AS `jobs@number`")
+    write_formats(rows, str(tmp_path), ExportSettings(csv=None, xml=None), ["jobs@number"])
+
+    written = [json.loads(part.read_text()) for part in sorted(tmp_path.glob("json/part-*"))]
+    numbers = [[-n for n in reversed(range(600)) if n * 7 % 200 == key] for key in range(200)]
+    assert len(written) > 1
+    assert [record for part in written for record in part] == [
+        {"uuid": key, "jobs": [{"number": number} for number in own]}
+        for key, own in enumerate(numbers)
+    ]
