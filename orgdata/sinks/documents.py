@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.text import column
 from orgdata.sinks.formats import Format, Layout
-from orgdata.sinks.tables import refuse_to_overwrite_input, replacing_writer
+from orgdata.sinks.tables import replacing
 from orgdata.storage.files import SUCCESS_MARKER, Location
 
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 _HEADER, _RECORD, _FOOTER = range(3)
 _RENAMES_AT_ONCE = 16
 
@@ -26,6 +25,7 @@ def write_documents(
 
     With ``order_by`` (ascending, nulls first) the files in name order continue one another. An
     empty result gives one empty document. The folder is complete once it has a ``_SUCCESS`` file.
+    A write that fails leaves earlier output as it was.
     """
     write_side_by_side(rows, {path: document_format.layout(rows.schema)}, order_by)
 
@@ -37,18 +37,11 @@ def write_side_by_side(
 
     Finding the ranges for ``order_by`` reads the rows once more, so they should be stored ones.
     """
-    spark = rows.sparkSession
-    folders = [Location(spark, path) for path in layouts]
-    if earlier := [folder.path for folder in folders if folder.exists()]:
-        refuse_to_overwrite_input([rows], earlier)
-        # An overwrite with no partitions empties a folder and writes no file.
-        nothing = spark.range(0).selectExpr("id", "'' AS line")
-        writers = {path: replacing_writer(nothing, path) for path in earlier}
-        for path, writer in writers.items():
-            writer.options(**NO_SUCCESS_MARKER).partitionBy("id").text(path)
-
     lines = _document_lines(rows, list(layouts.values()), order_by)
-    with folders[0].staging_child() as staging:
+    with ExitStack() as writing:
+        drafts = [writing.enter_context(replacing(path, rows)) for path in layouts]
+        folders = [Location(rows.sparkSession, draft) for draft in drafts]
+        staging = writing.enter_context(folders[0].staging_child())
         write_lines(lines, f"{staging.path}/lines", "layout")
         for number, (folder, layout) in enumerate(zip(folders, layouts.values(), strict=True)):
             _publish(staging / f"lines/layout={number}", folder, layout)

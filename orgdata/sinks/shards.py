@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgdata.sinks.documents import NO_SUCCESS_MARKER, line_by_layout, write_lines
+from orgdata.sinks.documents import line_by_layout, write_lines
 from orgdata.sinks.formats import Format, Layout
-from orgdata.sinks.tables import replacing_writer
+from orgdata.sinks.tables import replacing
 from orgdata.storage.file_tasks import concatenate_folders
 from orgdata.storage.files import SUCCESS_MARKER, Location
 from orgdata.storage.scratch import new_scratch_path
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_sharded_documents(
     rows: DataFrame, path: str, formats: Sequence[Format], shard_by: str, order_by: Sequence[str]
@@ -35,17 +37,17 @@ def write_sharded_documents(
 
     shards = rows.select(F.col(shard_by).cast("string").alias("shard")).distinct()
     index = shards.withColumn("document", _document_name(F.col("shard")))
-    replacing_writer(index, path).options(**NO_SUCCESS_MARKER).json(path)
-
-    folder = Location(spark, path)
-    for layout in layouts:
-        (folder / f"format={layout.extension}").make_folder()
-    tasks = [
-        _concatenation(slices / f"_layout={number}", folder, layout)
-        for number, layout in enumerate(layouts)
-    ]
-    concatenate_folders(read_shard_index(spark, path).select(F.inline(F.array(*tasks))))
-    (folder / SUCCESS_MARKER).write_text("")
+    with replacing(path, rows) as empty:
+        index.write.options(**_NO_SUCCESS_MARKER).json(empty, mode="append")
+        folder = Location(spark, empty)
+        for layout in layouts:
+            (folder / f"format={layout.extension}").make_folder()
+        tasks = [
+            _concatenation(slices / f"_layout={number}", folder, layout)
+            for number, layout in enumerate(layouts)
+        ]
+        concatenate_folders(read_shard_index(spark, empty).select(F.inline(F.array(*tasks))))
+        (folder / SUCCESS_MARKER).write_text("")
 
 
 def read_shard_index(spark: SparkSession, path: str) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orgdata.storage.files import Location
+from orgdata.storage.replacement import ReplaceableFolder
 
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
 
 
 def refuse_to_overwrite_input(inputs: Iterable[DataFrame], paths: list[str]) -> None:
-    """Stop the job if writing to one of the paths would destroy files that it reads."""
+    """Stop the job if writing to one of the paths would replace files that it reads."""
     for rows in inputs:
         one_per_folder = {file.rpartition("/")[0]: file for file in rows.inputFiles()}.values()
         for path in paths:
@@ -27,15 +29,25 @@ def refuse_foreign_files(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]!r}")
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer in overwrite mode, provided that this costs only earlier output."""
-    if Location(rows.sparkSession, path).exists():
-        refuse_foreign_files(rows.sparkSession, path)
-        refuse_to_overwrite_input([rows], [path])
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+@contextmanager
+def replacing(path: str, rows: DataFrame) -> Iterator[str]:
+    """An empty or absent folder to write the rows to, so that they end up at ``path``.
+
+    Earlier output stays in place until the block ends without error, and is then kept aside.
+    """
+    spark = rows.sparkSession
+    folder = ReplaceableFolder(spark, path)
+    if not Location(spark, path).names():
+        yield path
+        return
+    refuse_foreign_files(spark, path)
+    refuse_to_overwrite_input([rows], [path])
+    with folder.draft() as draft:
+        yield draft
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as a Parquet table in place of the earlier one, and return the stored rows."""
-    replacing_writer(rows, path).parquet(path)
+    with replacing(path, rows) as empty:
+        rows.write.parquet(empty, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

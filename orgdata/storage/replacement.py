@@ -22,7 +22,9 @@ class ReplaceableFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         parent, slash, name = path.rstrip("/").rpartition("/")
         self._folder = Location(spark, path)
-        self._versions = Location(spark, f"{parent}{slash}_{name}.versions")
+        # Spark's readers skip a name that starts with an underscore, unless it has an equals sign.
+        hidden = f"_{name}.versions".replace("=", "%3D")
+        self._versions = Location(spark, parent + slash + hidden)
         self._restore()
 
     @contextmanager

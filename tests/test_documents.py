@@ -4,19 +4,22 @@ import codecs
 import csv
 import io
 import json
+from functools import partial
 from itertools import product
 from xml.etree import ElementTree
 
 import pytest
 
 from orgdata.jobs.export import ExportSettings, write_formats
+from orgdata.sinks import shards
 from orgdata.sinks.documents import write_documents
 from orgdata.sinks.formats import Csv, Json, Xml, xml_names
 from orgdata.sinks.shards import read_shard_index, write_sharded_documents
+from orgdata.sinks.tables import write_table
 from orgdata.sources import csv_files, documents
 from orgdata.sources.schemas import text_schema
 from tests.awkward_data import TEXTS
-from tests.support import assert_rows, bag, frame, parts
+from tests.support import Stopped, assert_rows, bag, frame, parts, stop_once
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -133,6 +136,43 @@ def test_a_failed_write_leaves_no_document(rows, tmp_path):
     assert not parts(tmp_path) and not (tmp_path / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("write", [write_table, partial(write_documents, document_format=Csv())])
+def test_a_failed_rerun_leaves_the_earlier_output(rows, tmp_path, write):
+    output = tmp_path / "out"
+    write(rows, str(output))
+    earlier = parts(output)
+
+    failing = rows.repartition(3).selectExpr("if(id = '007', raise_error('bad row'), id) AS id")
+    with pytest.raises(Exception, match="bad row"):
+        write(failing, str(output))
+    assert parts(output) == earlier and (output / "_SUCCESS").exists()
+
+    write(rows.where("id = '001'"), str(output))
+    assert parts(output) != earlier and (output / "_SUCCESS").exists()
+    assert [parts(kept) for kept in tmp_path.glob("_out.versions/*-old")] == [earlier]
+
+
+def test_a_stopped_rerun_leaves_the_earlier_shards(spark, tmp_path, monkeypatch):
+    def export(*given):
+        sharded = frame(spark, "shard string, n string", given)
+        write_sharded_documents(sharded, f"{tmp_path}/out", [Json()], "shard", ["n"])
+
+    export(("a", "1"))
+    stop_once(monkeypatch, shards, "concatenate_folders")
+    with pytest.raises(Stopped):
+        export(("b", "2"))
+    (document,) = tmp_path.glob("out/format=json/*.json")
+    assert json.loads(document.read_text()) == [{"n": "1"}]
+
+
+def test_a_replaced_report_is_not_read_with_its_archive(spark, tmp_path):
+    for person in ("first", "second"):
+        report = frame(spark, "person_link string", [(person,)])
+        write_documents(report, f"{tmp_path}/run_date=2024-01-15", Csv())
+    archive = csv_files.read_report_archive(spark, str(tmp_path))
+    assert_rows(archive.select("person_link"), [("second",)])
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_other_peoples_files_are_not_replaced(rows, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep me")
