@@ -36,6 +36,17 @@ def unwrap_row(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*fields, *[value.alias(name) for name, value in results.items()])
 
 
+def without_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """One ``row`` for each value of ``keys``, which must tell different texts apart.
+
+    The row whose other columns come first as JSON stays. Every task drops its own repeats before
+    the shuffle, so a row that is repeated very often is no hot key.
+    """
+    others = F.to_json(F.col("row").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(others))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -24,6 +24,7 @@ from orgdata.llm.frames import (
     shuffle_partitions,
     unwrap_row,
     whole_row,
+    without_repeats,
     word_count,
     words,
 )
@@ -87,8 +88,6 @@ class Mixture:
             F.array_sort(F.collect_list(span)).alias("spans")
         )
         rows = self.docs.select(F.struct("doc_id", _version()).alias("key"), whole_row())
-        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-        distinct = rows.withColumn("copy", copy).where("copy = 1")
 
         def with_text(part: Column) -> Column:
             chosen = F.slice("words", (part["start"] + 1).cast("int"), part["length"].cast("int"))
@@ -96,7 +95,7 @@ class Mixture:
 
         # As the output of a generator the words are found once per text, not once per span.
         all_words = F.explode(F.array(words("row.text")))
-        split = distinct.join(wanted, "key").withColumn("words", all_words)
+        split = without_repeats(rows, "key").join(wanted, "key").withColumn("words", all_words)
         return split.select("row", "size", F.transform("spans", with_text).alias("parts"))
 
 

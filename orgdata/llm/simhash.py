@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.llm.batches import (
@@ -33,7 +33,7 @@ from orgdata.llm.batches import (
     text_slices,
 )
 from orgdata.llm.components import least_connected, merge_trees, stars
-from orgdata.llm.frames import unwrap_row, whole_row
+from orgdata.llm.frames import unwrap_row, whole_row, without_repeats
 from orgdata.operators.joins import inner_join, lookup, with_match
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
@@ -66,34 +66,34 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and links chain. Null
     and empty texts are linked like any other. A repeated row is returned as often as it is given.
-    Rows without an id cannot be referred to and are left out; other columns are ignored.
+    Sharing an id links no rows. Rows without an id cannot be referred to and are left out; other
+    columns are ignored.
     """
-    if not 0 <= max_distance < 8:
-        raise ValueError("fingerprints must share a byte: max_distance is from 0 to 7")
     identified = docs.where(F.col("doc_id").isNotNull())
     prints = materialize(
         identified.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
-    distinct, measured = materialize_and_measure(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")),
-        count=F.count("*"),
-    )
-    least = link_fingerprints(distinct, measured["count"], max_distance)
-    classes = distinct.join(least.withColumnRenamed("high", "id"), "id", "left").select(
-        "fingerprint", F.coalesce("low", "id").alias("component_id")
-    )
+    members = _components(prints, F.col("doc_id").cast("long"), max_distance)
+    names = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = lookup(members, names, "root")
     return lookup(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns, and only once."""
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.select("doc_id", "text", whole_row()).join(firsts, "doc_id", "left_semi")
-    copies = Window.partitionBy("doc_id").orderBy("row.text")
-    return unwrap_row(kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
+    """Keep one row of each of the ``near_duplicate_groups``, with all its columns.
+
+    It is that with the least id; ties go by a hash of the text and then by the other columns.
+    Unrelated texts all stay, even if they share an id. Rows without an id go.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
+    identified = docs.where(F.col("doc_id").isNotNull())
+    prints = identified.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
+    members = _components(prints, F.col("key"), max_distance)
+    firsts = members.groupBy("root").agg(F.min("first").alias("key"))
+    rows = without_repeats(identified.select(key, whole_row()), "key")
+    return unwrap_row(rows.join(firsts, "key", "left_semi"))
 
 
 def link_fingerprints(prints: DataFrame, count: int, max_distance: int) -> DataFrame:
@@ -126,6 +126,22 @@ def link_fingerprints(prints: DataFrame, count: int, max_distance: int) -> DataF
     return least_connected(links(tiles, rows).unionByName(least)) if rows else least
 
 
+def _components(prints: DataFrame, row_key: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, its ``first`` row key, and its component's ``root``.
+
+    The graph's nodes are the fingerprints themselves, since ids need not be unique.
+    """
+    if not 0 <= max_distance < 8:
+        raise ValueError("fingerprints must share a byte: max_distance is from 0 to 7")
+    distinct, measured = materialize_and_measure(
+        prints.groupBy("fingerprint").agg(F.min(row_key).alias("first")), count=F.count("*")
+    )
+    nodes = distinct.selectExpr("fingerprint AS id", "fingerprint")
+    least = link_fingerprints(nodes, measured["count"], max_distance)
+    linked = distinct.join(least.withColumnRenamed("high", "fingerprint"), "fingerprint", "left")
+    return linked.select("fingerprint", "first", F.coalesce("low", "fingerprint").alias("root"))
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words.of(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, shingle_words)

@@ -10,7 +10,7 @@ import xxhash
 from orgdata.llm import queries, simhash
 from orgdata.llm.components import least_connected
 from tests.llm import corpus
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def plain_fingerprint(text):
@@ -129,3 +129,23 @@ def test_odd_rows(spark):
     rows = corpus.records(kept)
     assert sorted(row["doc_id"] for row in rows) == sorted(set(groups.values()))
     corpus.assert_own_columns_survive(rows[0])
+
+
+def test_a_shared_id_neither_links_nor_drops_unrelated_texts(spark):
+    long, near = (corpus.prose("long", size, vocabulary=10**9) for size in (4000, 3980))
+    assert 0 < (plain_fingerprint(long) ^ plain_fingerprint(near)).bit_count() <= 4
+    own, other = corpus.prose(1, 200), corpus.prose(2, 200)
+    docs = corpus.documents(spark, [(1, long), (2, near), (2, own), (2, other), (3, own)])
+
+    groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
+    assert_rows(groups, [(1, 1), (2, 1), (2, 2), (2, 2), (3, 2)])
+    assert_rows(simhash.drop_near_duplicates(docs), [(1, long), (2, own), (2, other)])
+
+
+def test_repeats_of_a_row_go_before_the_shuffle_and_the_same_one_always_stays(spark):
+    docs = spark.range(0, 3000, 1, 3).selectExpr(
+        "id % 2 AS doc_id", "concat('text ', id % 2) AS text", "map('n', 9999 - id) AS extra"
+    )
+    kept = simhash.drop_near_duplicates(docs)
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert_rows(kept.select("doc_id", "extra.n"), [(0, 7001), (1, 7000)])
