@@ -12,16 +12,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.llm.frames import or_empty, running_total, unwrap_row, whole_row
-from orgdata.operators.joins import lookup
+from orgdata.operators.joins import inner_join, lookup
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
 # A group is large if fewer than this many of its size would fill a shard.
 _LARGE_GROUPS_PER_SHARD = 64
 
+_IDENTITY = ["group", "member"]
+
 
 def assign_shards(
     docs: DataFrame, shards: int, *, group: Column, size: Column, lane_groups: int = 512
@@ -41,16 +43,17 @@ def assign_shards(
         F.zeroifnull(size).cast("long").alias("size"),
         whole_row(),
     )
-    identity = ["group", "member"]
-    members = materialize(
-        rows.groupBy(*identity).agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    members, measured = materialize_and_measure(
+        rows.groupBy(*_IDENTITY).agg(F.sum("size").alias("size"), F.count("*").alias("copies")),
+        repeated=F.count_if(F.col("copies") > 1),
     )
     scheduled = _schedule_groups(members, shards, lane_groups * shards)
     assigned = materialize(lookup(members.drop("size"), scheduled, "group"))
-    slots = running_total(assigned, ["shard"], identity, F.col("copies"), "first_slot")
+    slots = running_total(assigned, ["shard"], _IDENTITY, F.col("copies"), "slot")
 
-    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity)) - 1
-    placed = rows.join(slots, identity).withColumn("slot", F.col("first_slot") + copy)
+    placed = inner_join(rows, slots, _IDENTITY)
+    if measured["repeated"]:
+        placed = placed.where("copies = 1").unionByName(_seat_copies(placed.where("copies > 1")))
     return unwrap_row(placed, size=F.col("size"), shard=F.col("shard"), slot=F.col("slot"))
 
 
@@ -73,6 +76,16 @@ def schedule(groups: pa.Table, loads: Sequence[float]) -> pa.Table:
     return groups.append_column("shard", pa.array(chosen, pa.int32()))
 
 
+def _seat_copies(rows: DataFrame) -> DataFrame:
+    """Give rows that have the same first ``slot`` consecutive ones, however many they are.
+
+    A stored serial number spreads them over tasks, and is the same for a task that is run again.
+    """
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), bulky=True)
+    numbered = running_total(stored, _IDENTITY, ["serial"], F.lit(1), "copy")
+    return numbered.withColumn("slot", F.col("slot") + F.col("copy")).drop("serial", "copy")
+
+
 def _schedule_groups(members: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
     groups, measured = materialize_and_measure(
         members.groupBy("group").agg(F.sum("size").alias("size")),

@@ -51,6 +51,15 @@ def test_lanes_level_out_around_large_groups(spark, many_partitions):
     assert hot == 2000 * 200 and len(others) == 7 and others[-1] < 1.005 * others[0]
 
 
+def test_a_row_that_is_repeated_very_often_is_numbered_in_many_tasks(spark, many_partitions):
+    given = [(None, "same")] * 3000 + [(seed, corpus.prose(seed, 9)) for seed in range(100)]
+    sharded = by_text(corpus.documents(spark, given), 2)
+    rows = corpus.records(sharded.withColumn("task", F.spark_partition_id()))
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(given)
+    checked_loads(rows)
+    assert max(Counter(row["task"] for row in rows).values()) < 2000
+
+
 def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     given = [*enumerate(corpus.ODD_TEXTS), (3, "one"), (3, "other"), (None, "a"), (None, "b")]
     sharded = by_text(corpus.with_clashing_columns(corpus.documents(spark, given)), 3)
