@@ -1,38 +1,37 @@
 """Sharding by longest processing time (Graham, 1969): largest group first, to the lightest shard.
 
-No single heap can take all the groups of a large corpus. The few that are large enough to upset
-the balance are scheduled first. The others are dealt to lanes by hash, and each lane runs the same
-heap from its share of the loads so far. Every lane ends level, and so does their sum.
+No heap can take all the groups of a large corpus one by one, but it need not: groups of one size
+go to the lightest shards in turn. So the heap runs on the histogram of sizes, and each group finds
+its shard from its rank among those of its size. The result is that of placing them one by one.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.llm.frames import or_empty, running_total, unwrap_row, whole_row
 from orgdata.operators.joins import inner_join, lookup
+from orgdata.operators.ordering import OrderedGroups
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
-# A group is large if fewer than this many of its size would fill a shard.
-_LARGE_GROUPS_PER_SHARD = 64
+_TURNS = "size long, first_rank long, end_rank long, ring array<long>"
+_TURNS_PER_BATCH = 1024
 
 _IDENTITY = ["group", "member"]
 
 
-def assign_shards(
-    docs: DataFrame, shards: int, *, group: Column, size: Column, lane_groups: int = 512
-) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, *, group: Column, size: Column) -> DataFrame:
     """Add each row's ``size``, its ``shard``, and its ``slot`` there, from 0 without gaps.
 
     Rows with the same string ``group`` stay together, and the shards' sizes come out as near equal
     as that allows. A group larger than a fair share gets a shard to itself. Slots are in a fixed
-    pseudorandom order. A lane holds about ``lane_groups`` groups for each shard.
+    pseudorandom order.
 
     A null group counts as the empty string and a null size as 0. Equal sizes go by the group's
     SHA-256, and equal loads to the lower shard. Repeated rows and null ids get slots of their own.
@@ -47,7 +46,7 @@ def assign_shards(
         rows.groupBy(*_IDENTITY).agg(F.sum("size").alias("size"), F.count("*").alias("copies")),
         repeated=F.count_if(F.col("copies") > 1),
     )
-    scheduled = _schedule_groups(members, shards, lane_groups * shards)
+    scheduled = _schedule_groups(members, shards)
     assigned = materialize(lookup(members.drop("size"), scheduled, "group"))
     slots = running_total(assigned, ["shard"], _IDENTITY, F.col("copies"), "slot")
 
@@ -64,16 +63,30 @@ def write_shards(sharded: DataFrame, folder: str, *, file_rows: int = 50_000) ->
     ordered.write.partitionBy("shard", "part").parquet(folder)
 
 
-def schedule(groups: pa.Table, loads: Sequence[float]) -> pa.Table:
-    """Add a ``shard`` to each (``group``, ``size``), given the shards' loads at the start."""
-    groups = groups.sort_by([("size", "descending"), ("group", "ascending")])
-    heap = sorted((load, shard) for shard, load in enumerate(loads))
-    chosen = []
-    for size in groups["size"].to_pylist():
-        load, shard = heap[0]
-        heapq.heapreplace(heap, (load + size, shard))
-        chosen.append(shard)
-    return groups.append_column("shard", pa.array(chosen, pa.int32()))
+def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[dict]:
+    """Where the groups go, given each (size, number of groups) from the largest size down.
+
+    The groups of one ``size`` from ``first_rank`` to before ``end_rank`` go to the shards of
+    ``ring`` in turn. A ring lasts until it has caught up with the next lightest shard.
+    """
+    heap = [(0, shard) for shard in range(shards)]
+    for size, count in histogram:
+        rank = 0
+        while rank < count:
+            taken, ring = count - rank, [heapq.heappop(heap)]
+            second_turn = (ring[0][0] + size, ring[0][1])
+            while heap and len(ring) < taken and heap[0] < second_turn:
+                ring.append(heapq.heappop(heap))
+            if heap and size > 0:
+                next_load, next_shard = heap[0]
+                gaps = (next_load - load - (shard > next_shard) for load, shard in ring)
+                taken = min(taken, sum(gap // size + 1 for gap in gaps))
+            laps, extra = divmod(taken, len(ring))
+            for turn, (load, shard) in enumerate(ring):
+                heapq.heappush(heap, (load + size * (laps + (turn < extra)), shard))
+            in_turn = [shard for _, shard in ring]
+            yield {"size": size, "first_rank": rank, "end_rank": rank + taken, "ring": in_turn}
+            rank += taken
 
 
 def _seat_copies(rows: DataFrame) -> DataFrame:
@@ -86,23 +99,22 @@ def _seat_copies(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("slot", F.col("slot") + F.col("copy")).drop("serial", "copy")
 
 
-def _schedule_groups(members: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
-    groups, measured = materialize_and_measure(
-        members.groupBy("group").agg(F.sum("size").alias("size")),
-        count=F.count("*"),
-        total=F.zeroifnull(F.sum("size")),
-    )
-    # By this definition there are fewer than 64 large groups per shard.
-    is_large = F.col("size") > measured["total"] / (shards * _LARGE_GROUPS_PER_SHARD)
-    large = schedule(groups.where(is_large).toArrow(), [0] * shards)
-
-    lanes = measured["count"] // groups_per_lane + 1
-    loads = np.bincount(large["shard"].to_numpy(), large["size"].to_numpy(), shards)
-    lane_loads = (loads / lanes).tolist()
-    schema = "group binary, size long, shard int"
-    small = (
-        groups.where(~is_large)
-        .groupBy(F.pmod(F.xxhash64("group"), F.lit(lanes)))
-        .applyInArrow(lambda lane: schedule(lane, lane_loads), schema)
+def _schedule_groups(members: DataFrame, shards: int) -> DataFrame:
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histogram = ((row["size"], row["count"]) for batch in batches for row in batch.to_pylist())
+        turns = schedule(histogram, shards)
+        while some := list(islice(turns, _TURNS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
+    # Sizes that add up to n have at most about sqrt(2n) distinct values; one task streams those.
+    sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
+    turns = materialize(sizes.mapInArrow(plan, _TURNS))
+
+    one = F.lit(1).cast("long")
+    ranked = OrderedGroups.of(groups, ["size"], ["group"]).scan(total_before={"rank": one}).rows
+    return (
+        inner_join(ranked, turns, "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr("group", "int(ring[int(pmod(rank - first_rank, size(ring)))]) AS shard")
     )
-    return small.unionByName(members.sparkSession.createDataFrame(large, schema)).drop("size")

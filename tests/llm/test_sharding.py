@@ -1,9 +1,11 @@
 """Sharding: groups stay together, loads are level, and slots have no gaps."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import cycle
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -22,14 +24,50 @@ def checked_loads(rows):
     return sorted(loads.values())
 
 
-def by_text(docs, shards, **options):
-    return assign_shards(docs, shards, group=F.col("text"), size=F.octet_length("text"), **options)
+def by_text(docs, shards):
+    return assign_shards(docs, shards, group=F.col("text"), size=F.octet_length("text"))
+
+
+def scheduled(sizes, shards):
+    """The (group, shard) pairs in the order of the schedule, for a dict of sizes by group."""
+    placed = []
+    for turns in schedule(sorted(Counter(sizes.values()).items(), reverse=True), shards):
+        equals = sorted(group for group, size in sizes.items() if size == turns["size"])
+        placed += zip(equals[turns["first_rank"] : turns["end_rank"]], cycle(turns["ring"]))
+    return placed
+
+
+def placed_one_by_one(sizes, shards):
+    loads, placed = [0] * shards, []
+    for group in sorted(sizes, key=lambda group: (-sizes[group], group)):
+        lightest = loads.index(min(loads))
+        loads[lightest] += sizes[group]
+        placed.append((group, lightest))
+    return placed
 
 
 def test_largest_group_goes_first_to_the_lightest_shard():
-    groups = pa.table({"group": list("abcde"), "size": [3, 5, 3, 4, 3]})
-    placed = schedule(groups, [0, 0]).to_pydict()
-    assert (placed["group"], placed["shard"]) == (list("bdace"), [0, 1, 1, 0, 1])
+    sizes = dict(zip("abcde", [3, 5, 3, 4, 3]))
+    assert scheduled(sizes, 2) == list(zip("bdace", [0, 1, 1, 0, 1]))
+
+
+def test_the_schedule_is_that_of_placing_the_groups_one_by_one():
+    rng = random.Random(0)
+    for _ in range(500):
+        choices = rng.sample([0, 1, 2, 3, 4, 6, 7, 20, 21, 100, 10**12], 5)
+        sizes = dict(enumerate(rng.choices(choices, [1, 2, 5, 20, 50], k=rng.randrange(200))))
+        shards = rng.randint(1, 12)
+        assert scheduled(sizes, shards) == placed_one_by_one(sizes, shards)
+
+
+def test_many_heavy_groups_among_very_many_light_ones_do_not_pile_up(spark):
+    # Each heavy group has a little less than 1/512 of all bytes.
+    docs = spark.range(1_000_100).selectExpr("id AS doc_id")
+    size = F.expr("if(doc_id < 100, 6000000, 3000)")
+    sharded = assign_shards(docs, 8, group=F.expr("string(doc_id)"), size=size)
+    loads = [load for _, load in sharded.groupBy("shard").sum("size").collect()]
+    assert len(loads) == 8 and sum(loads) == 3_600_000_000
+    assert max(loads) - min(loads) <= 3000
 
 
 def test_query_balances_the_bytes(spark, corpus_dir):
@@ -43,13 +81,21 @@ def test_query_balances_the_bytes(spark, corpus_dir):
     assert len(loads) == 8 and loads[-1] < 1.001 * loads[0]
 
 
-def test_lanes_level_out_around_large_groups(spark, many_partitions):
+def test_shards_level_out_around_large_groups(spark, many_partitions):
     texts = ["hot " * 50] * 2000 + ["warm " * 50] * 300 + ["mild " * 50] * 100
     texts += [corpus.prose(seed, 1 + seed % 90) for seed in range(3600)]
     docs = corpus.documents(spark, enumerate(texts))
-    *others, hot = checked_loads(corpus.records(by_text(docs, 8, lane_groups=32)))
+    rows = corpus.records(by_text(docs, 8))
+    *others, hot = checked_loads(rows)
     assert hot == 2000 * 200 and len(others) == 7 and others[-1] < 1.005 * others[0]
 
+    sizes, homes = Counter(), {}
+    for row in rows:
+        group = sha256(row["text"].encode()).digest()
+        sizes[group] += row["size"]
+        homes[group] = row["shard"]
+    assert homes == dict(placed_one_by_one(sizes, 8))
+
 
 def test_a_row_that_is_repeated_very_often_is_numbered_in_many_tasks(spark, many_partitions):
     given = [(None, "same")] * 3000 + [(seed, corpus.prose(seed, 9)) for seed in range(100)]
