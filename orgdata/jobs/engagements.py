@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.dates import utc_day
 from orgdata.jobs.steps import step
-from orgdata.plans.changes import apply_states, latest_states, newer_states
+from orgdata.plans.changes import CHANGE_ORDER, apply_states, latest_states, newer_states
 from orgdata.plans.quality import end_date_check
 from orgdata.settings import Settings
 from orgdata.sinks.tables import write_table
@@ -19,16 +20,13 @@ from orgdata.storage.scratch import materialize
 from orgdata.storage.state import KeyedTable
 
 
-def merge_deliveries(
-    tables: Tables, path: str, through: date | None = None, recheck_days: int = 7
-) -> DataFrame:
-    """Merge the feed's open deliveries, up to the day ``through``, into the job table at ``path``.
+def merge_deliveries(tables: Tables, path: str, through: date | None = None) -> DataFrame:
+    """Merge the feed's deliveries, up to the day ``through``, into the job table at ``path``.
 
-    A delivery is one UTC day of arrivals. It is recorded with its row count in the same commit as
-    its rows, so a restart resumes after it and a day that has grown since is merged again. Days
-    more than ``recheck_days`` before the last merged one are closed and no longer read. The first
-    run starts from the job snapshot; later runs touch only the jobs that changed. Returns the live
-    jobs.
+    A delivery is one UTC day of arrivals. It is recorded with a fingerprint in the same commit as
+    its rows, so a restart resumes after it and a day that has other changes by now is merged again,
+    however old it is. The first run starts from the job snapshot; later runs scan the feed's ids
+    and times, and touch only the jobs of new or altered deliveries. Returns the live jobs.
     """
     changes = tables.engagement_changes.withColumn("delivery", utc_day("received_at"))
     if through:
@@ -36,29 +34,35 @@ def merge_deliveries(
     table = KeyedTable(tables.spark, path, latest_states(changes).schema, ["engagement_id"])
 
     merged = table.notes.get("deliveries", {})
-    if merged:
-        first_open = date.fromisoformat(max(merged)) - timedelta(days=recheck_days)
-        changes = changes.where(_received_since(first_open))
-    one_row_per_day = changes.groupBy("delivery").count().collect()
-    pending = {day: rows for day, rows in one_row_per_day if merged.get(day.isoformat()) != rows}
+    pending = {day: mark for day, mark in _fingerprints(changes) if merged.get(str(day)) != mark}
     if pending or not table.version:
         # Merging a delivery again changes nothing.
-        states = latest_states(changes.where(_received_since(min(pending))) if pending else changes)
+        states = latest_states(changes.where(_delivered_on(pending)) if table.version else changes)
         with step("merge deliveries"):
             if table.version:
                 states = materialize(states)
                 upserts = newer_states(states, table.read_matching(states))
             else:
                 upserts = apply_states(tables.engagements, states)
-            done = {day.isoformat(): rows for day, rows in pending.items()}
+            done = {str(day): mark for day, mark in pending.items()}
             table.upsert(upserts, deliveries=merged | done)
     live = table.read().where("NOT is_deleted")
     return live.selectExpr(*JOB_COLUMNS, "change_id AS last_change_id")
 
 
-def _received_since(day: date) -> Column:
-    """A plain bound on the stored column, which lets the scan skip older files."""
-    return F.col("received_at") >= datetime.combine(day, time.min, UTC)
+def _fingerprints(changes: DataFrame) -> list[tuple[date | None, str]]:
+    """Each delivery with its row count and a checksum of its changes, whatever their order."""
+    checksum = F.sum(F.xxhash64("engagement_id", *CHANGE_ORDER).cast("decimal(38, 0)"))
+    return changes.groupBy("delivery").agg(F.concat_ws(":", F.count("*"), checksum)).collect()
+
+
+def _delivered_on(days: Collection[date | None]) -> Column:
+    """Whether a change belongs to one of the deliveries; None is that without a time of arrival."""
+    is_listed = F.col("delivery").isin(*days)
+    if None in days:
+        return is_listed | F.col("delivery").isNull()
+    # A plain bound on the stored column lets the scan skip older files.
+    return is_listed & (F.col("received_at") >= datetime.combine(min(days), time.min, UTC))
 
 
 def check_end_dates(

@@ -182,8 +182,7 @@ def test_a_small_delivery_reads_and_writes_only_its_own_state(spark, tmp_path, m
     monkeypatch.setattr(
         KeyedTable, "read_matching", lambda *args: looked_up.append(read(*args)) or looked_up[-1]
     )
-    # The first delivery is closed by now, so a row that turns up in it is not even counted.
-    feed += [change(3, "delete", 1, job("e4")), change(4, "delete", 600, job("e3"))]
+    feed.append(change(4, "delete", 600, job("e3")))
     live = merge_deliveries(make_tables(spark, engagement_changes=feed), str(tmp_path))
 
     opened = [file for file in looked_up[0].inputFiles() if str(tmp_path) in file]
@@ -191,3 +190,31 @@ def test_a_small_delivery_reads_and_writes_only_its_own_state(spark, tmp_path, m
     log = CommitLog(spark, str(tmp_path))
     assert_rows(spark.read.parquet(log.path_of(log.folders[-1])).select("engagement_id"), [("e3",)])
     assert live.count() == 399
+
+    # This row turns up in a delivery that is 25 days older than the last one merged.
+    feed.append(change(3, "delete", 1, job("e4")))
+    live = merge_deliveries(make_tables(spark, engagement_changes=feed), str(tmp_path))
+    log = CommitLog(spark, str(tmp_path))
+    assert live.count() == 398
+    assert_rows(looked_up[1].select("engagement_id"), [("e1",), ("e4",)])
+    assert_rows(spark.read.parquet(log.path_of(log.folders[-1])).select("engagement_id"), [("e4",)])
+
+
+@pytest.mark.parametrize(
+    "late",
+    [
+        change(3, "delete", 48, job("a")),
+        change(3, "delete", 1, job("a")),
+        change(3, "delete", 48, job("a")) | {"received_at": None},
+    ],
+    ids=["new day", "same day and row count", "no time of arrival"],
+)
+def test_changes_are_still_merged_after_one_from_the_far_future(spark, tmp_path, late):
+    future = change(1, "insert", 1, job("b"), hours_late=1_000_000)
+
+    def merge(other):
+        tables = make_tables(spark, engagement_changes=[future, other])
+        return merge_deliveries(tables, str(tmp_path)).select("engagement_id")
+
+    assert_rows(merge(change(2, "insert", 1, job("a"))), [("a",), ("b",)])
+    assert_rows(merge(late), [("b",)])
