@@ -99,10 +99,35 @@ def test_namesakes_get_the_same_features_whatever_their_ids(spark):
         engagements=[job(each, each) for each in "abc"],
         accounts=[{"account_id": "1", "dn": "CN=Holm Bo,OU=x", "org_path": unit("u")["path"]}],
     )
-    expected = [("1", each, 0.25, 0.33, 0.67, 0.67) for each in "abc"]
+    expected = [("1", each, 0.25, 0.33, 0.67, 0.67, 0.33) for each in "abc"]
     assert_rows(owner_candidates(namesakes.accounts, namesakes), expected)
 
 
+def test_a_name_that_lacks_or_adds_a_word_finds_all_who_have_two_of_its_words(spark):
+    # The names are made up. Each of their words has several bearers in the unit.
+    names = {"a": ("Bo Ib", "Holm"), "b": ("Bo Ib", "Lund"), "c": ("Ib Lund", "Holm")}
+    logged = {"lacks": "Bo Holm", "adds": "Holm Kaj Bo Ulf", "shared": "Ib Bo"}
+    colleagues = make_tables(
+        spark,
+        persons=[
+            {"person_id": each, "first_name": first, "last_name": last}
+            for each, (first, last) in names.items()
+        ],
+        units=[unit("u")],
+        engagements=[job(each, each) for each in names],
+        accounts=[
+            {"account_id": each, "dn": f"CN={name},OU=x", "org_path": unit("u")["path"]}
+            for each, name in logged.items()
+        ],
+    )
+    found = owner_candidates(colleagues.accounts, colleagues)
+    assert found.count() == 4
+    assert_rows(
+        found.select("account_id", "suggested_id", "two_words_and_workplace"),
+        [("lacks", "a", 1.0), ("adds", "a", 1.0), ("shared", "a", 0.5), ("shared", "b", 0.5)],
+    )
+
+
 def test_rare_labels_are_learnt_too(spark, tmp_path):
     rows = spark.range(0, 70, 1, 1).selectExpr("string(id) AS clue")
     classifier = Classifier.fit(rows, ["clue"], F.col("clue"), str(tmp_path))
