@@ -37,41 +37,34 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, its ``start`` and ``length`` among the document's
     ``doc_tokens``, its ``token_ids`` (little-endian unsigned 32-bit), its ``sequence_id`` and its
-    ``offset`` there. Both count from 0 without gaps. Lengths are rounded up to at most
-    ``length_classes`` steps for planning, and the solver combines up to ``depth`` of them.
+    ``offset`` there. Both count from 0 without gaps. The solver combines up to ``depth`` lengths,
+    rounded up to at most ``length_classes`` steps; all other pieces are packed by exact length.
 
     A null or empty text is the end id alone. Each row is a document of its own, even with a
     repeated or null id, and other columns are ignored. The tokenizer file need only be on the
     machine that submits the job.
     """
-    step = -(-window // length_classes)
-    capacity = window // step
-    length_class = F.least(F.ceil(F.col("length") / step), F.lit(capacity))
-    pieces = materialize(
-        _cut_pieces(docs, tokenizer_path, end_id, window).withColumns(
-            {"piece": F.monotonically_increasing_id(), "length_class": length_class}
-        ),
-        bulky=True,
-    )
-    sizes = pieces.select("piece", "doc_id", "start", "length", "length_class")
+    cut = _cut_pieces(docs, tokenizer_path, end_id, window)
+    pieces = materialize(cut.withColumn("piece", F.monotonically_increasing_id()), bulky=True)
+    sizes = pieces.select("piece", "doc_id", "start", "length")
 
-    histogram = np.zeros(capacity + 1, np.int64)
-    for size, count in sizes.groupBy("length_class").count().collect():
+    histogram = np.zeros(window + 1, np.int64)
+    for size, count in sizes.groupBy("length").count().collect():
         histogram[size] = count
-    # The number of patterns is bounded by the number of length classes, whatever the corpus.
-    seats = F.broadcast(_seats(docs.sparkSession, plan_sequences(histogram, depth)))
+    # The number of patterns is bounded by a small multiple of the window, whatever the corpus.
+    seats = F.broadcast(_seats(docs.sparkSession, plan_sequences(histogram, depth, length_classes)))
 
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length_class"), "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     identity = ["doc_id", "start", "length"]
     places = (
-        running_total(sizes, ["length_class"], identity, F.lit(1), "rank", tie_break=["piece"])
-        .join(seats, "length_class")
+        running_total(sizes, ["length"], identity, F.lit(1), "rank", tie_break=["piece"])
+        .join(seats, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("piece", "sequence_id", "offset")
     )
-    return pieces.join(materialize(places), "piece").drop("piece", "length_class")
+    return pieces.join(materialize(places), "piece").drop("piece")
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
@@ -112,7 +105,7 @@ def _cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int)
 
 
 def _seats(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
-    """Which ranks of each length class go to the sequences of which pattern."""
+    """Which ranks of each length go to the sequences of which pattern."""
     seats, seated, first_sequence = [], Counter(), 0
     for pattern, repeats in plan:
         for size, per_sequence in Counter(pattern).items():
@@ -120,6 +113,6 @@ def _seats(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
             seats.append((size, seated[size], end_rank, per_sequence, first_sequence))
             seated[size] = end_rank
         first_sequence += repeats
-    names = ["length_class", "first_rank", "end_rank", "per_sequence", "first_sequence"]
+    names = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence"]
     columns = np.array(seats, np.int64).reshape(-1, len(names)).T
     return spark.createDataFrame(pa.table(list(columns), names))

@@ -7,19 +7,45 @@ the number of length classes and not on the number of pieces.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern, int]]:
+def plan_sequences(
+    histogram: np.ndarray, depth: int = 3, length_classes: int = 256
+) -> list[tuple[Pattern, int]]:
     """Patterns of lengths, with their repeat counts, that hold exactly the histogram's pieces.
 
     ``histogram[n]`` is the number of pieces of length ``n``, and its last index is the capacity.
-    Repeat counts are solved for all patterns of up to ``depth`` lengths that fill the capacity,
-    then rounded and trimmed to the pieces there are. What is left is packed greedily.
+    Only the solver sees lengths rounded up to at most ``length_classes`` steps. The pieces that it
+    leaves are packed greedily by their exact lengths, first into the room left in its sequences.
+    """
+    capacity = len(histogram) - 1
+    left = histogram.astype(np.int64)
+    step = -(-capacity // length_classes)
+    class_of = np.minimum(-(-np.arange(capacity + 1) // step), capacity // step)
+    by_class = np.zeros(capacity // step + 1, np.int64)
+    np.add.at(by_class, class_of, left)
+
+    solved, plan = [], []
+    for classes, repeats in _solved_patterns(by_class, depth):
+        solved += _take_all(left, partial(_longest_in_classes, left, class_of, classes), repeats)
+    for pattern, repeats in solved:
+        fillers = _take_all(left, partial(_greedy_pattern, left, capacity - sum(pattern)), repeats)
+        plan += [(pattern + filler, count) for filler, count in fillers]
+    while left.any():
+        plan.append(_take(left, _greedy_pattern(left, capacity), left.max()))
+    return plan
+
+
+def _solved_patterns(histogram: np.ndarray, depth: int) -> list[tuple[Pattern, int]]:
+    """Patterns of up to ``depth`` lengths that fill the capacity, with least-squares repeat counts.
+
+    The counts are rounded and trimmed to the pieces there are, so some pieces may be left over.
     """
     capacity = len(histogram) - 1
     left = histogram.astype(np.int64)
@@ -33,8 +59,6 @@ def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern,
         _take(left, patterns[index], round(repeats[index]))
         for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]
     ]
-    while left.any():
-        plan.append(_take(left, _greedy_pattern(left), left.max()))
     return [(pattern, count) for pattern, count in plan if count]
 
 
@@ -75,17 +99,39 @@ def solve_non_negative(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 def _take(left: np.ndarray, pattern: Pattern, wanted: int) -> tuple[Pattern, int]:
     """Take up to ``wanted`` repeats of a pattern out of the histogram ``left``."""
     uses = Counter(pattern)
-    repeats = int(min(wanted, *(left[length] // times for length, times in uses.items())))
+    repeats = int(min([wanted, *(left[length] // times for length, times in uses.items())]))
     for length, times in uses.items():
         left[length] -= repeats * times
     return pattern, repeats
 
 
-def _greedy_pattern(left: np.ndarray) -> Pattern:
-    """Fill one sequence, always with the longest remaining piece that fits."""
-    space, pattern = len(left) - 1, []
-    for length in np.flatnonzero(left)[::-1].tolist():
+def _take_all(
+    left: np.ndarray, next_pattern: Callable[[], Pattern], wanted: int
+) -> list[tuple[Pattern, int]]:
+    """Take ``wanted`` repeats in all, going on to the next pattern whenever a length runs out."""
+    taken = []
+    while wanted:
+        taken.append(_take(left, next_pattern(), wanted))
+        wanted -= taken[-1][1]
+    return taken
+
+
+def _longest_in_classes(left: np.ndarray, class_of: np.ndarray, classes: Pattern) -> Pattern:
+    """The longest remaining piece for each place in a pattern of length classes."""
+    spare, pattern = left.copy(), []
+    for wanted in classes:
+        pattern.append(int(np.flatnonzero((class_of == wanted) & (spare > 0))[-1]))
+        spare[pattern[-1]] -= 1
+    return tuple(pattern)
+
+
+def _greedy_pattern(left: np.ndarray, space: int) -> Pattern:
+    """Fill ``space``, always with the longest remaining piece that fits."""
+    longest, pattern = space, []
+    while (fitting := np.flatnonzero(left[: longest + 1])).size:
+        length = int(fitting[-1])
         times = int(min(left[length], space // length))
         pattern += [length] * times
         space -= length * times
+        longest = min(space, length - 1)
     return tuple(pattern)

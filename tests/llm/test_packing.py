@@ -90,6 +90,30 @@ def test_plan_finds_the_perfect_packing_that_greed_misses():
     assert plan_sequences(histogram) == [((4, 3, 3), 100)]
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**11]), min_size=1, max_size=60),
+    st.integers(1, 16),
+)
+def test_plan_holds_exactly_the_histogram_whatever_the_classes(counts, length_classes):
+    placed = np.zeros(len(counts) + 1, np.int64)
+    for pattern, repeats in plan_sequences(np.array([0, *counts]), 3, length_classes):
+        assert repeats > 0 and 0 < sum(pattern) <= len(counts)
+        np.add.at(placed, list(pattern), repeats)
+    assert placed.tolist() == [0, *counts]
+
+
+@pytest.mark.parametrize(
+    ("lengths", "filled"),
+    [([20] * 1020, [2040] * 10), ([1017] * 20 + [7] * 20, [2048] * 10)],
+    ids=["short pieces", "room beside solved pieces"],
+)
+def test_pieces_are_packed_by_their_exact_lengths(spark, lengths, filled):
+    docs = corpus.documents(spark, enumerate(" a" * (length - 1) for length in lengths))
+    pieces = corpus.records(pack_documents(docs, tokenizer_file(queries.TOKENIZER), end_id=1))
+    assert list(sequence_lengths(pieces, 2048).values()) == filled
+
+
 def test_query_places_every_id_once_with_little_padding(spark, corpus_dir):
     pieces = corpus.records(queries.packed_sequences(spark, corpus_dir))
     by_document = defaultdict(list)
