@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgdata.llm import chat, urls
+from orgdata.llm.alignment import align_tokens, score_links
+from orgdata.llm.collocations import best_collocations, find_collocations
 from orgdata.llm.frames import or_empty, words
 from orgdata.llm.katz import train_katz_model
 from orgdata.llm.mixing import cyclic_weights, mix_sources
@@ -17,11 +19,13 @@ from orgdata.llm.segmentation import unigram_model
 from orgdata.llm.sharding import assign_shards
 from orgdata.llm.simhash import near_duplicate_groups
 from orgdata.llm.substrings import remove_repeated_passages
+from orgdata.llm.suffix_dedup import remove_repeated_strings
 from orgdata.llm.tokens import tokenizer_file
 from orgdata.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER, END_ID = "byte_bpe_50k.json", 1
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 URL_RULES = (
     {"host": "net", "path": "/", "verdict": "block"},
@@ -133,6 +137,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times."""
+    return best_collocations(find_collocations(read_table(spark, data_dir, "documents")), 2000)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier ones, and a digest of those that it keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_strings(docs, length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual the links between are."""
+    docs = read_table(spark, data_dir, "documents")
+    files = map(tokenizer_file, (TOKENIZER, OTHER_TOKENIZER))
+    aligned = align_tokens(docs, *files, outputs=["groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and read back from their examples what each holds and trains on.
 

@@ -49,7 +49,7 @@ def read_tokenizer(path: str) -> dict:
     tokenizer = Tokenizer.from_str(definition)
     if not _splits_at_words(tokenizer):
         return {"definition": definition}
-    alphabet = _byte_alphabet()
+    alphabet = byte_alphabet()
     ranks = {
         token.translate(alphabet).encode("latin-1"): index
         for token, index in tokenizer.get_vocab(with_added_tokens=False).items()
@@ -157,7 +157,7 @@ def _merges_by_rank(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """A byte-level vocabulary spells the unprintable bytes, in order, as U+0100 and onwards."""
     spelt_as_is = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
     return dict(enumerate((byte for byte in range(256) if byte not in spelt_as_is), start=0x100))
