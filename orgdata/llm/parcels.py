@@ -10,6 +10,7 @@ settled come from the sender, which spreads a hop over as many places as there a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -22,7 +23,9 @@ from orgdata.llm.frames import shuffle_partitions
 
 FAN_OUT = 4096
 
-Sender = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, pa.BinaryArray]]]
+Records = tuple[np.ndarray, pa.BinaryArray]
+Sender = Callable[[Iterator[pa.RecordBatch]], Iterator[Records]]
+Diverter = Callable[[Records, range], Records]
 Receiver = Callable[[int, pa.BinaryArray], pa.Table]
 
 _PARCELS = "address int, groups binary, sizes binary, records binary"
@@ -35,29 +38,35 @@ def deliver(
     schema: str,
     *,
     groups: int,
+    divert: Diverter = lambda records, _: records,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Turn rows into records, and each group's records into rows of ``schema``.
 
     For each block of a task's rows, ``send`` yields group numbers below ``groups`` and the records
     for them. ``receive`` gets a group's number and all its records, in no particular order.
+    Before each hop, ``divert`` may move records to others of the groups that are still in reach.
     """
     hops = next(hops for hops in count(1) if fan_out**hops >= groups)
     base = next(base for base in count(1) if base**hops >= groups)
 
+    def hop(records: Records, stride: int, sender: int, first: int = 0) -> pa.RecordBatch:
+        in_reach = range(first, min(first + base * stride, groups))
+        return _wrap(*divert(records, in_reach), stride, sender)
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, records in send(batches):
-            yield _wrap(numbers, records, base ** (hops - 1), TaskContext.get().partitionId())
+        for records in send(batches):
+            yield hop(records, base ** (hops - 1), TaskContext.get().partitionId())
 
-    def relay(stride: int) -> Callable[[int, pa.Table], pa.Table]:
-        return lambda address, parcels: pa.table(_wrap(*_unwrap(parcels), stride, address))
+    def relay(stride: int, address: int, parcels: pa.Table) -> pa.Table:
+        return pa.table(hop(_unwrap(parcels), stride, address, address - address % (base * stride)))
 
     def hand_over(address: int, parcels: pa.Table) -> pa.Table:
         return receive(address, _unwrap(parcels)[1])
 
     parcels = rows.mapInArrow(post, _PARCELS)
     for hops_left in reversed(range(hops - 1)):
-        parcels = for_each_number(parcels, "address", relay(base**hops_left), _PARCELS)
+        parcels = for_each_number(parcels, "address", partial(relay, base**hops_left), _PARCELS)
     return for_each_number(parcels, "address", hand_over, schema)
 
 

@@ -30,6 +30,7 @@ from orgdata.llm.batches import (
     cut_bytes,
     lists_of,
     offsets_of,
+    owners_of,
     ranges,
     raw_bytes,
     sort_rows,
@@ -37,7 +38,7 @@ from orgdata.llm.batches import (
     text_slices,
 )
 from orgdata.llm.frames import shuffle_partitions, unwrap_row, whole_row
-from orgdata.llm.parcels import deliver, for_each_number
+from orgdata.llm.parcels import Records, deliver, for_each_number
 from orgdata.llm.prefix_free import Parser, substrings
 from orgdata.operators.joins import inner_join, lookup
 from orgdata.storage.scratch import materialize, materialize_and_measure
@@ -50,7 +51,7 @@ _PLACE_FIELDS = [("doc_id", "<i8"), ("version", "<i4"), ("place", "<i8")]
 _SIGHTING = np.dtype([("trigger", "<u4"), ("is_shared", "?"), *_PLACE_FIELDS])
 
 _TEXT_BYTES_PER_SCREEN = 12 * 1024 * 1024
-_FREQUENT_IN_BLOCK = 4
+_OFTEN_IF_SHARED, _OFTEN_IN_ONE_TEXT = 4, 512
 _PHRASES_PER_BATCH = 65_536
 
 
@@ -74,7 +75,7 @@ def remove_repeated_strings(
     texts = rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, "row.text")
     wanted = inner_join(texts, _by_document(_shared_phrases(texts, parser)), _DOCUMENT)
     phrases = wanted.mapInArrow(
-        partial(_copy_phrases, parser=parser), f"{_PLACES}, trigger long, bytes binary"
+        partial(_copy_phrases, parser=parser), f"{_PLACES}, trigger int, bytes binary"
     )
     repeats = _by_document(_repeats(phrases, parser, part_phrases))
     cut = lookup(rows, repeats, _DOCUMENT).select("row", _cut_places(length).alias("cut"))
@@ -93,11 +94,12 @@ def _shared_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     screens = _whole_turns(texts, (size or 0) // _TEXT_BYTES_PER_SCREEN)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.BinaryArray]]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         return (_sightings(block, parser, screens) for block in text_blocks(batches))
 
     # Sightings are routed by what their block holds, so a task run again needs the same blocks.
-    return deliver(texts.sortWithinPartitions(*_DOCUMENT), send, _screen, _PLACES, groups=screens)
+    in_order = texts.sortWithinPartitions(*_DOCUMENT)
+    return deliver(in_order, send, _screen, _PLACES, groups=screens, divert=_scatter_frequent)
 
 
 def _whole_turns(rows: DataFrame, groups: int) -> int:
@@ -105,14 +107,8 @@ def _whole_turns(rows: DataFrame, groups: int) -> int:
     return (groups // shuffle_partitions(rows) + 1) * shuffle_partitions(rows)
 
 
-def _sightings(
-    block: pa.RecordBatch, parser: Parser, screens: int
-) -> tuple[np.ndarray, pa.BinaryArray]:
-    """Each phrase's closing trigger, for the screen that sees all sightings of that trigger.
-
-    A trigger that is frequent in the block passes as shared. Its screen is told once, and its
-    other sightings are scattered, so a passage that is everywhere crowds no screen.
-    """
+def _sightings(block: pa.RecordBatch, parser: Parser, screens: int) -> Records:
+    """Each phrase's closing trigger, for the screen that sees all sightings of that trigger."""
     data, borders = raw_bytes(block["text"])
     phrases = parser.parse(data, borders)
     used = np.flatnonzero(phrases.suffixes)
@@ -124,26 +120,44 @@ def _sightings(
     sightings["place"] = (starts - borders[owners]) * parser.depth + strides
     for name in _DOCUMENT:
         sightings[name] = block[name].to_numpy()[owners]
+    return (hashes >> 32) % screens, _as_records(sightings)
+
 
-    screen = (hashes >> 32) % screens
-    order, sizes = sort_rows(screen, sightings["trigger"])
-    firsts, counts = (each[sizes > _FREQUENT_IN_BLOCK] for each in (offsets_of(sizes)[:-1], sizes))
+def _scatter_frequent(records: Records, screens: range) -> Records:
+    """Pass a trigger that is frequent among these sightings as shared, without asking.
+
+    Its own screen is told once and the rest go to any, so what is everywhere crowds no screen.
+    """
+    homes, sightings = records[0].copy(), raw_bytes(records[1])[0].copy().view(_SIGHTING)
+    order, sizes = sort_rows(homes, sightings["trigger"])
+    often = np.where(_are_shared(sightings, order, sizes), _OFTEN_IF_SHARED, _OFTEN_IN_ONE_TEXT)
+    firsts, counts = offsets_of(sizes)[:-1][sizes > often], sizes[sizes > often]
     frequent = order[ranges(firsts, counts)]
+    # Sightings arrive in any order, so they are put in one of their own.
+    places = [sightings[name][frequent] for name, _ in _PLACE_FIELDS]
+    frequent = frequent[np.lexsort([*places, owners_of(counts)])]
+    rest = np.delete(frequent, offsets_of(counts)[:-1])
+    homes[rest] = screens.start + (sightings["version"][rest] + np.arange(len(rest))) % len(screens)
     sightings["is_shared"][frequent] = True
-    others = np.delete(frequent, offsets_of(counts)[:-1])
-    screen[others] = (sightings["version"][others] + others) % screens
-    offsets = np.arange(len(sightings) + 1) * sightings.itemsize
-    return screen, cut_bytes(sightings.view(np.uint8), offsets)
+    return homes, _as_records(sightings)
 
 
 def _screen(_: int, records: pa.BinaryArray) -> pa.Table:
     sightings = raw_bytes(records)[0].view(_SIGHTING)
     order, sizes = sort_rows(sightings["trigger"])
+    shared = np.sort(order[np.repeat(_are_shared(sightings, order, sizes), sizes)])
+    return pa.table({name: sightings[name][shared] for name, _ in _PLACE_FIELDS})
+
+
+def _are_shared(sightings: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of one trigger, whether two documents have it or it has passed already."""
     ids, firsts = sightings["doc_id"][order], offsets_of(sizes)[:-1]
     tells = sightings["is_shared"][order] | (ids != np.repeat(ids[firsts], sizes))
-    is_shared = np.repeat(np.logical_or.reduceat(tells, firsts), sizes)
-    shared = sightings[np.sort(order[is_shared])]
-    return pa.table({name: shared[name].copy() for name in (*_DOCUMENT, "place")})
+    return np.logical_or.reduceat(tells, firsts)
+
+
+def _as_records(sightings: np.ndarray) -> pa.BinaryArray:
+    return cut_bytes(sightings.view(np.uint8), np.arange(len(sightings) + 1) * sightings.itemsize)
 
 
 def _copy_phrases(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[pa.RecordBatch]:
@@ -160,7 +174,7 @@ def _copy_phrases(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator
             copies = {
                 **{name: block[name].take(owners) for name in _DOCUMENT},
                 "place": all_places[batch],
-                "trigger": parser.trigger_hashes(data, starts + strides),
+                "trigger": parser.trigger_hashes(data, starts + strides).astype(np.int32),
                 "bytes": substrings(data, starts, lengths),
             }
             yield pa.record_batch(copies)

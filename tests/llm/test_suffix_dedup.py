@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 from hashlib import sha256
 from itertools import groupby, pairwise
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from orgdata.llm import queries, suffix_dedup
 from orgdata.llm.batches import raw_bytes
-from orgdata.llm.parcels import for_each_number
+from orgdata.llm.parcels import deliver, for_each_number
 from orgdata.llm.prefix_free import Parser
 from orgdata.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import (
@@ -119,6 +120,15 @@ def test_a_line_in_every_document_crowds_no_part(spark, monkeypatch):
     assert max(sizes) < 600
 
 
+def test_sightings_that_go_in_several_hops_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_TEXT_BYTES_PER_SCREEN", 1000)
+    monkeypatch.setattr(suffix_dedup, "deliver", partial(deliver, fan_out=3))
+    rows = [(n, f"{prose(n, 9)} {prose(n % 7, 20)} {prose(n % 30, 20)}") for n in range(90)]
+    rows += [(100, "ab" * 2000), (101, "ab" * 30)]
+    found = remove_repeated_strings(documents(spark, rows, partitions=8))
+    assert_rows(found.select(*COLUMNS), plain_removal(rows, 50))
+
+
 def test_query_equals_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_table(folder, "documents")]
