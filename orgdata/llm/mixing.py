@@ -4,7 +4,7 @@
 2. Every slot of every output shard draws a source, with a chance in proportion to its target.
 3. A source's n-th draw goes through a pseudorandom permutation of its block indexes, a fresh one
    for each pass, so no block is repeated before all have been used.
-4. Slots and blocks are joined by source and index.
+4. Slots and blocks are joined by source and index. A source's last draw is cut to its target.
 
 The draws share out one ticket per slot, so the shards' source counts are multinomial given that
 the whole mix meets its targets. Independent draws would miss the targets of small sources and
@@ -19,14 +19,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgdata.functions.rules import holds
 from orgdata.llm.frames import (
+    WHITE_SPACE,
+    WORD,
     running_total,
     shuffle_partitions,
     unwrap_row,
     whole_row,
     without_repeats,
     word_count,
-    words,
 )
 from orgdata.operators.joins import lookup, never_broadcast
 from orgdata.storage.scratch import materialize, materialize_and_measure
@@ -50,53 +52,62 @@ class Mixture:
     placed: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row, its ``size`` and the words ``taken`` from it, repeats counted."""
+        """Per input row, its ``size`` and the words ``taken`` from it, repeats counted.
+
+        ``first_shard`` and ``first_slot`` say where the mix first has some of them.
+        """
         row = ["source_number", "offset", "size"]
-        taken = self.spans.groupBy(*row).agg(F.sum("length").alias("taken"))
-        rows = lookup(self.placed.join(taken, row, "left"), self.sources, "source_number")
-        return rows.fillna({"taken": 0}).select(
-            "doc_id", "size", "source_size", "target", "taken", "source"
+        taken = self.spans.groupBy(*row).agg(
+            F.sum("length").alias("taken"),
+            F.min("shard").alias("first_shard"),
+            F.min_by("slot", F.shiftleft("shard", 32) + F.col("slot")).alias("first_slot"),
         )
+        rows = lookup(self.placed.join(taken, row, "left"), self.sources, "source_number")
+        figures = ["doc_id", "size", "source_size", "target", "taken"]
+        return rows.fillna({"taken": 0}).select(*figures, "source", "first_shard", "first_slot")
 
     def blocks(self) -> DataFrame:
-        """The mix as ``shard``, ``slot``, ``source`` and the block's space-joined ``text``."""
-        parts = self._parts_by_document().select("row.source", F.inline("parts"))
+        """The mix as ``shard``, ``slot``, ``source`` and ``text``: passages joined by spaces."""
+        parts = self._cut(F.col("spans")).select("row.source", F.inline("parts"))
         in_order = F.array_sort(F.collect_list(F.struct("offset", "text")))
         text = F.array_join(in_order["text"], " ")
         return parts.groupBy("shard", "slot", "source").agg(text.alias("text"))
 
     def documents(self) -> DataFrame:
-        """The mix as input rows: one for each pass that takes words from a document.
+        """The mix as input rows: one for each unbroken passage that a pass takes from a document.
 
-        The text is unchanged where the pass takes all of it, and else the words that it takes.
+        So every text stands just so in its original, and is all of it where the pass takes all.
         """
+        passages = self._cut(_unbroken(F.col("spans"))).select("row", F.explode("parts.text"))
+        return unwrap_row(passages, text=F.col("col"))
 
-        def text_of(epoch: Column) -> Column:
-            own = F.filter("parts", lambda part: part["epoch"] == epoch)
-            taken = F.aggregate(own["length"], F.lit(0).cast("long"), lambda a, b: a + b)
-            whole = F.when(taken == F.col("size"), F.col("row.text"))
-            return whole.otherwise(F.array_join(own["text"], " "))
+    def _cut(self, parts: Column) -> DataFrame:
+        """Each used document's ``row``, shuffled once, with the ``text`` of each of the ``parts``.
 
-        texts = F.explode(F.transform(F.array_distinct("parts.epoch"), text_of))
-        passes = self._parts_by_document().select("row", texts.alias("text"))
-        return unwrap_row(passes, text=F.col("text"))
-
-    def _parts_by_document(self) -> DataFrame:
-        """Each used document's ``row``, shuffled once, with its spans and their texts in order."""
+        Those are made from the document's ``spans``, which are in order.
+        """
         span = F.struct("epoch", "start", "length", "offset", "shard", "slot")
         wanted = self.spans.groupBy(F.struct(*_DOCUMENT).alias("key"), "offset", "size").agg(
             F.array_sort(F.collect_list(span)).alias("spans")
         )
+        wanted = wanted.select("key", "size", parts.alias("parts"))
         rows = self.docs.select(F.struct("doc_id", _version()).alias("key"), whole_row())
 
+        def is_whole(part: Column) -> Column:
+            return part["length"] == F.col("size")
+
         def with_text(part: Column) -> Column:
             chosen = F.slice("words", (part["start"] + 1).cast("int"), part["length"].cast("int"))
-            return part.withField("text", F.array_join(chosen, " "))
-
-        # As the output of a generator the words are found once per text, not once per span.
-        all_words = F.explode(F.array(words("row.text")))
+            passage = F.rtrim(F.array_join(chosen, ""), F.lit(WHITE_SPACE))
+            text = F.when(is_whole(part), F.col("row.text")).otherwise(passage)
+            return part.withField("text", text)
+
+        # Each word keeps the white space after it. As the output of a generator the words are found
+        # once per text, not once per part.
+        spaced = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
+        all_words = F.explode(F.array(F.when(~F.forall("parts", is_whole), spaced)))
         split = without_repeats(rows, "key").join(wanted, "key").withColumn("words", all_words)
-        return split.select("row", "size", F.transform("spans", with_text).alias("parts"))
+        return split.select("row", F.transform("parts", with_text).alias("parts"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -119,8 +130,8 @@ def mix_sources(
     """Plan a mix of ``budget`` times the corpus's words by ``weights`` (``source``, ``weight``).
 
     No source is read more than ``max_passes`` times; what it cannot supply is shared among the
-    others by weight. Each source gives its target to within half a block. The same rows and seed
-    give the same mix, however they are partitioned.
+    others by weight. Each source gives its target to within half a word, however small it is. The
+    same rows and seed give the same mix, however they are partitioned.
 
     Null is a source like any other. Nothing is taken from null or empty texts, or from a source
     without a positive weight. Each row is a document of its own, even with a repeated or null id.
@@ -134,9 +145,11 @@ def mix_sources(
     in_source = running_total(numbered, ["source_number"], _DOCUMENT, F.col("size"), "offset")
     placed = materialize(in_source.drop("source"))
     counts = _draw_counts(sources, measured["slots"] or 0, shard_blocks, seed)
-    slots = never_broadcast(_fill_slots(counts, seed))
+    slots = never_broadcast(_fill_slots(counts, block_words, seed))
     spans = slots.join(_blocks(placed, block_words), ["source_number", "block"])
-    return Mixture(docs, sources, spans, placed)
+    room = F.expr(f"block * {block_words} + words_left - offset - start")
+    spans = spans.withColumn("length", F.least("length", room)).where("length > 0")
+    return Mixture(docs, sources, spans.drop("words_left"), placed)
 
 
 def permute(index: Column, size: Column, key: Column) -> Column:
@@ -155,6 +168,22 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(steps, index.cast("long"), swap_or_not)
 
 
+def _unbroken(spans: Column) -> Column:
+    """The ``start`` and ``length`` of each run of spans that follow on one another in one pass."""
+
+    def breaks(before: Column, after: Column) -> Column:
+        follows = before["start"] + before["length"] == after["start"]
+        return ~holds(follows & (before["epoch"] == after["epoch"]))
+
+    def run(first: Column, last: Column) -> Column:
+        length = last["start"] + last["length"] - first["start"]
+        return F.struct(first["start"].alias("start"), length.alias("length"))
+
+    firsts = F.filter(spans, lambda span, at: breaks(F.get(spans, at - 1), span))
+    lasts = F.filter(spans, lambda span, at: breaks(span, F.get(spans, at + 1)))
+    return F.zip_with(firsts, lasts, run)
+
+
 def _version() -> Column:
     """Tells apart rows that have the same id."""
     return F.xxhash64(F.isnull("text"), "text", "source").alias("version")
@@ -189,17 +218,13 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_passes: in
 
 
 def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
-    """Add each source's number of ``blocks``, its ``quota`` of slots and its first ticket."""
-    size, target, blocks = F.col("source_size"), F.col("target"), F.col("blocks")
-    passes = F.zeroifnull(F.floor(F.try_divide(target, size)))
-    rest = target - passes * size
-    last_pass = F.when(size - rest < block_words / 2, F.when(rest > size / 2, blocks).otherwise(0))
-    last_pass = last_pass.otherwise(F.round(rest / block_words).cast("long"))
+    """Add each source's whole ``words``, ``blocks``, ``quota`` of slots and first ticket."""
+    passes, rest = (F.expr(f"words {op} greatest(source_size, 1)") for op in ("DIV", "%"))
     tickets = F.sum("quota").over(Window.orderBy("source_number"))
     return (
-        targets.withColumn("blocks", F.ceil(size / block_words))
-        .withColumn("full_blocks", F.floor(size / block_words))
-        .withColumn("quota", passes * blocks + last_pass)
+        targets.withColumn("words", F.round("target").cast("long"))
+        .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+        .withColumn("quota", passes * F.col("blocks") + F.ceil(rest / block_words))
         .withColumn("first_ticket", tickets - F.col("quota"))
     )
 
@@ -220,13 +245,16 @@ def _draw_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -
         tickets.withColumn("cell", F.expr(f"ticket DIV {_TICKETS_PER_CELL}"))
         .join(never_broadcast(runs), "cell")
         .where("ticket >= first_ticket AND ticket < first_ticket + quota")
-        .groupBy("shard", "source_number", "blocks", "full_blocks")
+        .groupBy("shard", "source_number", "source_size", "blocks", "words")
         .count()
     )
 
 
-def _fill_slots(counts: DataFrame, seed: int) -> DataFrame:
-    """The block of every slot. A source's short last block ends each pass, so targets are met."""
+def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """The ``block`` of every slot, and the ``words_left`` of its source's target before it.
+
+    A source's short last block ends each pass, so all earlier draws of a pass are whole blocks.
+    """
     so_far = F.sum("count").over(Window.partitionBy("source_number").orderBy("shard"))
     draws = (
         counts.withColumn("so_far", so_far)
@@ -234,7 +262,7 @@ def _fill_slots(counts: DataFrame, seed: int) -> DataFrame:
         .withColumn("draw", F.explode(F.expr("sequence(so_far - count, so_far - 1)")))
         .withColumns({"epoch": F.expr("draw DIV blocks"), "turn": F.expr("draw % blocks")})
     )
-    turn, full_blocks = F.col("turn"), F.col("full_blocks")
+    turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {block_words}")
     key = F.xxhash64(F.lit(seed), "source_number", "epoch")
     block = F.when(turn < full_blocks, permute(turn, full_blocks, F.col("key"))).otherwise(turn)
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64("key", "turn"), "source_number")
@@ -243,6 +271,7 @@ def _fill_slots(counts: DataFrame, seed: int) -> DataFrame:
         (F.row_number().over(interleaved) - 1).alias("slot"),
         "source_number",
         "epoch",
+        F.expr(f"words - epoch * source_size - turn * {block_words} AS words_left"),
         F.explode(F.array(block)).alias("block"),
     )
 

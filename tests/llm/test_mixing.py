@@ -1,8 +1,11 @@
 """Source mixing: targets, the limit on passes, and the texts that come out."""
 
+import math
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from orgdata.llm import queries
@@ -27,7 +30,7 @@ def plain_targets(sizes):
         capped |= over
 
 
-def assert_meets_targets(usage, docs, tolerance):
+def assert_meets_targets(usage, docs):
     sizes, taken = Counter(), Counter()
     for _, text, source in docs:
         sizes[source] += len(corpus.words_of(text))
@@ -40,14 +43,14 @@ def assert_meets_targets(usage, docs, tolerance):
         assert row["target"] == pytest.approx(targets[row["source"]])
         assert row["taken"] <= 3 * row["size"]
         taken[row["source"]] += row["taken"]
-    assert all(abs(taken[source] - targets[source]) <= tolerance for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= 0.5 + 1e-6 for source in sizes)
 
 
 def test_query_meets_every_target_whatever_the_partitioning(spark, corpus_dir, set_conf):
     table = corpus.sample_table(corpus_dir, "documents")
     usage = queries.source_mixture(spark, corpus_dir).toArrow()
     docs = [(doc["doc_id"], doc["text"], doc["source"]) for doc in table]
-    assert_meets_targets(usage.to_pylist(), docs, 64)
+    assert_meets_targets(usage.to_pylist(), docs)
     set_conf({"spark.sql.shuffle.partitions": "37"})
     assert bag(queries.source_mixture(spark, corpus_dir)) == bag(usage)
 
@@ -73,7 +76,7 @@ def test_blocks_and_documents_hold_the_words_that_are_taken(spark):
     results = [mix.usage(), mix.blocks(), mix.documents()]
     usage, blocks, mixed = map(corpus.records, results)
     assert not any(kind in physical_plan(r) for r in results for kind in ("Python", "InArrow"))
-    assert_meets_targets(usage, docs, 4)
+    assert_meets_targets(usage, docs)
 
     words = Counter(word for block in blocks for word in block["text"].split())
     assert words == Counter(word for doc in mixed for word in doc["text"].split())
@@ -83,7 +86,13 @@ def test_blocks_and_documents_hold_the_words_that_are_taken(spark):
     assert uses == {("big", 1), ("mid", 2), ("mid", 3), ("tiny", 3)}
     assert [doc["text"] for doc in mixed if doc["doc_id"] == 202] == [docs[202][1]] * 3
 
-    assert sum(len(block["text"].split()) != 8 for block in blocks) <= 5
+    assert all(f"\n{doc['text']}\n" in f"\n{docs[doc['doc_id']][1]}\n" for doc in mixed)
+    once = [word.split(".") for word in words if int(word.split(".")[0]) < 150]
+    passages = sum(f"{number}.{int(at) - 1}" not in words for number, at in once)
+    assert sum(doc["source"] == "big" for doc in mixed) == passages > 150
+
+    # Only a block that ends one of the five whole passes or the two others may be short.
+    assert sum(len(block["text"].split()) != 8 for block in blocks) <= 7
     assert sorted(b["shard"] * 300 + b["slot"] for b in blocks) == list(range(len(blocks)))
     from_big = Counter(block["shard"] for block in blocks if block["source"] == "big")
     assert all(65 < from_big[shard] < 125 for shard in range(len(blocks) // 300))
@@ -98,8 +107,9 @@ def test_odd_rows(spark):
     mix = mix_sources(table, cyclic_weights(table, [1, 2, 3]))
     usage, mixed = corpus.records(mix.usage()), corpus.records(mix.documents())
 
-    assert_meets_targets(usage, docs, 64)
+    assert_meets_targets(usage, docs)
     assert sum(len(corpus.words_of(doc["text"])) for doc in mixed) == sum(r["taken"] for r in usage)
+    assert all(any(doc["text"] in (text or "") for _, text, _ in docs) for doc in mixed)
     assert sum(doc["doc_id"] == 21 for doc in mixed) == 6
     assert list(mixed[0]) == table.columns
     corpus.assert_own_columns_survive(mixed[0])
@@ -110,3 +120,49 @@ def test_sources_without_weight_give_nothing_and_a_large_budget_stops_at_the_pas
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", 0.0), ("x", 5.0)])
     usage = mix_sources(table, weights, budget=10, max_passes=2).usage()
     assert bag(usage, "source", "taken") == Counter([("a", 200), ("b", 0), ("c", 0)])
+
+
+def test_a_thousand_sources_smaller_than_a_block_meet_their_targets(spark):
+    docs = [(n, "w " * (1 + n % 60), f"site{n}") for n in range(1000)]
+    table = frame(spark, SCHEMA, docs)
+    usage = mix_sources(table, cyclic_weights(table, [1, 2, 3])).usage()
+    assert_meets_targets(corpus.records(usage), docs)
+
+
+def plain_hash(layout, *numbers):
+    """Spark's xxhash64 of ints ('i') and longs ('Q'), unsigned."""
+    digest = 42
+    for kind, number in zip(layout, numbers, strict=True):
+        digest = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", number), digest)
+    return digest
+
+
+def plain_permutation(size, kind, key):
+    places = list(range(size))
+    for step in range(1, math.ceil(math.log2(size)) + 9):
+        pivot = plain_hash(f"{kind}i", key, step) >> 1
+        for index, place in enumerate(places):
+            partner = (pivot - place) % size
+            if plain_hash(f"{kind}iQ", key, step, max(place, partner)) >> 63:
+                places[index] = partner
+    return places
+
+
+def test_every_shard_holds_the_blocks_of_drawing_slot_by_slot(spark):
+    texts = {"a": [f"a{n}" for n in range(203)], "b": [f"b{n}" for n in range(97)]}
+    table = frame(spark, SCHEMA, [(0, " ".join(words), source) for source, words in texts.items()])
+    mix = mix_sources(table, cyclic_weights(table, [1, 2]), block_words=8, shard_blocks=10)
+
+    draws = {}
+    for number, source, target in [(1, "b", 200), (2, "a", 100)]:
+        words, draws[source] = texts[source], []
+        for epoch in range(3):
+            key = plain_hash("iiQ", 0, number, epoch)
+            for block in [*plain_permutation(len(words) // 8, "Q", key), len(words) // 8]:
+                if taken := words[8 * block :][: min(8, target)]:
+                    draws[source].append(" ".join(taken))
+                    target -= len(taken)
+    tickets = [source for source, blocks in draws.items() for _ in blocks]
+    slots = enumerate(plain_permutation(len(tickets), "i", 0))
+    expected = [(slot // 10, draws[tickets[ticket]].pop(0)) for slot, ticket in slots]
+    assert bag(mix.blocks(), "shard", "text") == Counter(expected)
