@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Added to each split, to keep copies of one vector on one side despite rounding.
+_NUDGE = 1e-9
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -15,64 +18,65 @@ class Forest:
 
     Each level of a tree projects on one random direction (Hyvönen et al., 2016), and each node
     splits at the median of its sample rows. Nodes are in heap order, with the root at index 1.
-    Leaves are numbered through the whole forest; ``leaf_rows`` counts their sample rows.
+    The trees are as deep as the whole table needs. Below the ``thresholds``, where a node has too
+    few sample rows, it splits at the whole sample's median for its level, from ``medians``.
+    Leaves are numbered through the whole forest.
     """
 
     directions: np.ndarray
     thresholds: np.ndarray
-    leaf_rows: np.ndarray
+    medians: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
-        depth = max(len(sample) // leaf_size, 1).bit_length() - 1
+    def fit(
+        cls, sample: np.ndarray, trees: int, leaf_size: int, seed: int, table_rows: int = 0
+    ) -> Forest:
+        fitted, depth = (
+            max(rows // leaf_size, 1).bit_length() - 1
+            for rows in (len(sample), max(len(sample), table_rows))
+        )
         directions = np.random.default_rng(seed).normal(size=(trees, sample.shape[1], depth))
         if depth <= sample.shape[1]:
             directions = np.linalg.qr(directions).Q
-        thresholds = np.zeros((trees, 2**depth))
-        leaf_rows, unit = [], unit_vectors(sample)
+        thresholds, medians = np.zeros((trees, 2**fitted)), np.zeros((trees, depth))
+        unit = unit_vectors(sample)
         for tree in range(trees):
-            nodes = np.ones(len(sample), np.min_scalar_type(2 ** (depth + 1)))
-            for heights in (unit @ directions[tree]).T:
+            levels = (unit @ directions[tree]).T
+            medians[tree] = np.median(levels, axis=1) + _NUDGE
+            nodes = np.ones(len(sample), np.min_scalar_type(2 ** (fitted + 1)))
+            for heights in levels[:fitted]:
                 order = np.argsort(heights)
                 order = order[np.argsort(nodes[order], kind="stable")]
                 present, firsts, sizes = np.unique(nodes[order], True, return_counts=True)
                 middles = heights[order[[firsts + (sizes - 1) // 2, firsts + sizes // 2]]]
-                # The nudge keeps copies of one vector on one side despite rounding.
-                thresholds[tree, present] = middles.mean(axis=0) + 1e-9
+                thresholds[tree, present] = middles.mean(axis=0) + _NUDGE
                 nodes = 2 * nodes + (heights > thresholds[tree, nodes])
-            leaf_rows.append(np.bincount(nodes - 2**depth, minlength=2**depth))
-        return cls(directions, thresholds, np.concatenate(leaf_rows))
+        return cls(directions, thresholds, medians)
+
+    @property
+    def leaf_count(self) -> int:
+        trees, depth = self.medians.shape
+        return trees * 2**depth
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
-        trees, width = self.thresholds.shape
-        unit, result = unit_vectors(vectors), np.empty((len(vectors), trees), np.int32)
-        for tree in range(trees):
-            nodes = np.ones(len(vectors), np.int32)
-            for heights in (unit @ self.directions[tree]).T:
-                nodes = 2 * nodes + (heights > self.thresholds[tree, nodes])
-            result[:, tree] = nodes + (tree - 1) * width
+        trees, depth = self.medians.shape
+        unit, result = unit_vectors(vectors), np.empty((len(vectors), trees), np.int64)
+        for tree, splits in enumerate(self.thresholds):
+            nodes = np.ones(len(vectors), np.int64)
+            for level, heights in enumerate((unit @ self.directions[tree]).T):
+                split = splits[nodes] if 2**level < len(splits) else self.medians[tree, level]
+                nodes = 2 * nodes + (heights > split)
+            result[:, tree] = nodes + (tree - 1) * 2**depth
         return result
 
     def walks(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
         """For each query, the leaves of all trees, the most promising first."""
-        thresholds = self.thresholds.tolist()
+        thresholds, medians = self.thresholds.tolist(), self.medians.tolist()
         for query in unit_vectors(queries):
-            yield _walk((query @ self.directions).tolist(), thresholds)
-
-    def probe(self, queries: np.ndarray, leaves: int, min_rows: int) -> Iterator[list[int]]:
-        """The first ``leaves`` of each walk, and more until they surely hold ``min_rows`` rows."""
-        trees, width = self.thresholds.shape
-        leaf_rows = self.leaf_rows.tolist()
-        for walk in self.walks(queries):
-            visited, rows_by_tree, enough = [], [0] * trees, False
-            for leaf in walk:
-                visited.append(leaf)
-                rows_by_tree[leaf // width] += leaf_rows[leaf]
-                enough = enough or rows_by_tree[leaf // width] >= min_rows
-                if enough and len(visited) >= leaves:
-                    break
-            yield visited
+            heights = (query @ self.directions).tolist()
+            levels = [list(zip(*tree, strict=True)) for tree in zip(heights, medians, strict=True)]
+            yield _walk(levels, thresholds)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -80,15 +84,15 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _walk(heights: list[list[float]], thresholds: list[list[float]]) -> Iterator[int]:
+def _walk(levels: list[list[tuple[float, float]]], thresholds: list[list[float]]) -> Iterator[int]:
     """Best-first search. A node's cost sums the squared distances to the planes crossed for it."""
-    width = len(thresholds[0])
+    fitted, width = len(thresholds[0]), 2 ** len(levels[0])
     queue = [(0.0, tree, 1) for tree in range(len(thresholds))]
     while queue:
         cost, tree, node = heapq.heappop(queue)
         splits = thresholds[tree]
-        for height in heights[tree][node.bit_length() - 1 :]:
-            margin = height - splits[node]
+        for height, median in levels[tree][node.bit_length() - 1 :]:
+            margin = height - (splits[node] if node < fitted else median)
             node = 2 * node + (margin > 0)
             heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
         yield node + (tree - 1) * width

@@ -1,147 +1,166 @@
 """Approximate search for the largest inner products, with a forest of random-projection trees.
 
 The forest is fitted on a bounded sample, and every row is then indexed under its leaf in each tree.
-A query walks the forest once to choose its leaves. Index rows and queries are dealt by hash into
-bounded shards and blocks, so a crowded leaf is no hot key. Each block looks up its leaves in each
-shard and reranks those candidates exactly.
+Neighbouring leaves form a cell. A query walks the forest once and is sent only to the cells of the
+leaves that it chose, where the rows of those leaves are reranked exactly. So an index row is
+shuffled once per tree, however many queries there are. The rows of a crowded cell are dealt to
+several lanes, and a task holds one lane while its queries stream past.
 
 Vectors are (``vec_id``, ``embedding``) rows; other columns are ignored. Those that are null, zero
-or without an id, or that hold a null or non-finite component, take no part, and neither do those
-whose length is not the index's commonest. Rows that share an id count once, with their best score.
+or without an id, or that hold a null or non-finite component, take no part. Vectors are compared
+with those of their own length. Rows that share an id count once, with their best score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgdata.llm.batches import offsets_of, ranges
+from orgdata.llm.batches import lists_of, offsets_of, owners_of, ranges, sort_rows
 from orgdata.llm.forest import Forest
-from orgdata.llm.frames import bounded_sample
+from orgdata.llm.frames import bounded_sample, shuffle_partitions
+from orgdata.operators.joins import inner_join
+from orgdata.operators.sets import stack
 from orgdata.storage.scratch import materialize
 
 _CALIBRATION_QUERIES = 128
+_QUERIES_PER_BATCH = 64
 _MATCHES = "query_id long, vec_id long, score double"
 
+_CELL = ["length", "cell"]
+_LANE = [*_CELL, "lane"]
+
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """``rows`` has each of the ``size`` vectors with its ``leaves``."""
+    """``rows`` has each vector with its ``length`` and its ``leaves``.
+
+    Each length has its own forest. One that is too rare in the sample has a single leaf instead.
+    """
 
-    forest: Forest
-    sample: pa.Table
+    forests: dict[int, Forest]
     rows: DataFrame
-    size: int
-    dimension: int
+    leaf_size: int
+    sample_rows: int
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        *,
-        target_recall: float = 0.97,
-        shard_rows: int = 16_384,
-        block_queries: int = 1024,
+        self, queries: DataFrame, k: int, *, target_recall: float = 0.97, lane_rows: int = 32_768
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
-        A query never finds its own id. Ties go to the smaller ``vec_id``, and with fewer than ``k``
-        other rows all are returned. The number of leaves to visit is the least that gives sample
-        queries ``target_recall`` against brute force on the sample.
+        A query never finds its own id. Ties go to the smaller ``vec_id``. A query that finds fewer
+        than ``k`` rows visits more leaves, until it has them or has seen all.
         """
-        queries, forest = _usable(queries, self.dimension), self.forest
-        count = queries.count()
-        trial = bounded_sample(queries, "vec_id", _CALIBRATION_QUERIES, count).toArrow()
-        leaves = self._leaves_needed(trial, k, target_recall)
-
-        @F.arrow_udf("array<int>")
-        def probe(vectors: pa.Array) -> pa.Array:
-            visits = forest.probe(_matrix(vectors), leaves, k + 1)
-            return pa.array([np.array(v, np.int32) for v in visits], pa.list_(pa.int32()))
-
-        shards, blocks = self.size // shard_rows + 1, count // block_queries + 1
-        probing = queries.repartition(4 * blocks, "vec_id").withColumn("leaves", probe("embedding"))
-        asking = probing.withColumn("block", _deal(blocks)).withColumn("shard", _each(shards))
-        indexed = self.rows.withColumn("shard", _deal(shards)).withColumn("block", _each(blocks))
-        tiles = asking.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
-        leaf_count = len(forest.leaf_rows)
-
-        def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _rerank(block, shard, leaf_count, k)
-
-        return _top(tiles.applyInArrow(rerank, _MATCHES), k)
-
-    def _leaves_needed(self, trial: pa.Table, k: int, target_recall: float) -> int:
-        """Lengthen the walks of the trial queries until they reach enough true neighbours."""
-        if not len(trial) or not len(self.sample):
-            return 1
-        vectors, ids = _matrix(self.sample["embedding"]), self.sample["vec_id"].to_numpy()
-        queries, everything = _matrix(trial["embedding"]), np.arange(len(ids))
-        wanted = [
-            _nearest(vectors, ids, everything, query, own_id, k)[0]
-            for query, own_id in zip(queries, trial["vec_id"].to_numpy(), strict=True)
-        ]
-        askers = np.repeat(np.arange(len(wanted)), [len(rows) for rows in wanted])
-        homes = self.forest.leaves(vectors[np.concatenate(wanted)])
-
-        walks, length = list(self.forest.walks(queries)), 0
-        visited = np.zeros((len(walks), len(self.forest.leaf_rows)), bool)
-        enough = min(target_recall, 1) * len(homes)
-        while visited[askers[:, None], homes].any(axis=1).sum() < enough:
-            step = length // 10 + 1
-            for query, walk in enumerate(walks):
-                visited[query, list(islice(walk, step))] = True
-            length += step
-        return length
+        queries, found = _usable(queries), []
+        visits = self.leaves_needed(queries, k, target_recall)
+        while True:
+            top = materialize(_top(self._visit(queries, visits, k, lane_rows), k))
+            unseen = [length for length, n in visits.items() if n < self.forests[length].leaf_count]
+            served = top.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
+            short = queries.where(F.col("length").isin(unseen)).join(served, "vec_id", "left_anti")
+            if short.isEmpty():
+                return stack(*found, top)
+            queries = materialize(queries.join(short.select("vec_id"), "vec_id", "left_semi"))
+            again = queries.selectExpr("vec_id AS query_id")
+            found.append(top.join(again, "query_id", "left_anti"))
+            visits = {length: 4 * count for length, count in visits.items()}
+
+    def leaves_needed(self, queries: DataFrame, k: int, target_recall: float) -> dict[int, int]:
+        """Per length, the fewest leaves that give sample queries the recall against all rows."""
+        drawn = F.row_number().over(Window.partitionBy("length").orderBy(F.xxhash64("vec_id")))
+        with_forest = _usable(queries).where(F.col("length").isin(list(self.forests)))
+        chosen = with_forest.withColumn("drawn", drawn).where(f"drawn <= {_CALIBRATION_QUERIES}")
+        trials = dict(_by_length(chosen.toArrow()))
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, rows in (each for batch in batches for each in _by_length(batch)):
+                if length in trials:
+                    everything = [np.arange(len(rows))] * len(trials[length])
+                    yield _matches(trials[length], everything, _vectors(rows), k)
+
+        exact = _top(self.rows.drop("leaves").mapInArrow(compare, _MATCHES), k)
+        # These are at most k rows for each of the bounded trial queries.
+        homes = self.rows.join(F.broadcast(exact), "vec_id").groupBy("length", "query_id", "vec_id")
+        wanted = dict(_by_length(homes.agg(F.min("leaves").alias("leaves")).toArrow()))
+        return {
+            length: _walk_length(self.forests[length], trial, wanted.get(length), target_recall)
+            for length, trial in trials.items()
+        }
+
+    def _visit(
+        self, queries: DataFrame, visits: dict[int, int], k: int, lane_rows: int
+    ) -> DataFrame:
+        """Each query's best ``k`` in each lane that has some of its leaves."""
+        cell_leaves = max(lane_rows // (2 * self.leaf_size), 1)
+        members = self.rows.selectExpr("vec_id", "embedding", "length", "explode(leaves) AS leaf")
+        members = members.withColumn("cell", F.expr(f"leaf DIV {cell_leaves}"))
+        lanes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
+        lanes, tasks = materialize(lanes), shuffle_partitions(queries)
+
+        probe = partial(_probe, forests=self.forests, visits=visits, cell_leaves=cell_leaves)
+        asking = queries.repartition(tasks, "vec_id").mapInArrow(
+            probe, f"{_columns(queries)}, cell long, leaves array<long>"
+        )
+        one_lane = F.pmod(F.xxhash64("vec_id"), "lanes")
+        each_lane = F.expr("explode(sequence(0, lanes - 1))")
+        both = stack(
+            inner_join(members, lanes, _CELL).withColumn("lane", one_lane),
+            inner_join(asking, lanes, _CELL).withColumn("lane", each_lane),
+        ).withColumn("asks", F.isnull("leaf").cast("int"))
+        in_lanes = both.repartition(tasks, *_LANE).sortWithinPartitions(*_LANE, "asks", "leaf")
+        return in_lanes.mapInArrow(partial(_rerank, k=k), _MATCHES)
 
 
 def build_index(
     vectors: DataFrame,
     *,
-    trees: int = 64,
-    leaf_size: int = 16,
+    trees: int = 8,
+    leaf_size: int = 32,
     max_sample_rows: int = 32_768,
     seed: int = 0,
 ) -> ForestIndex:
-    """Index all rows with trees fitted on a sample, in which leaves hold about ``leaf_size``."""
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = _usable(vectors, dimension)
-    sample = bounded_sample(usable, "vec_id", max_sample_rows, size).toArrow()
-    forest = Forest.fit(_matrix(sample["embedding"]).reshape(-1, dimension), trees, leaf_size, seed)
-
-    @F.arrow_udf("array<int>")
-    def leaves(embeddings: pa.Array) -> pa.Array:
-        found = forest.leaves(_matrix(embeddings))
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), trees).cast(pa.list_(pa.int32()))
-
-    rows = materialize(usable.withColumn("leaves", leaves("embedding")))
-    return ForestIndex(forest, sample, rows, size, dimension)
-
-
-def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
+    """Index all rows with trees fitted on a sample. Leaves hold one to two times ``leaf_size``."""
+    usable = _usable(vectors)
+    sample = bounded_sample(usable, "vec_id", max_sample_rows, usable.count()).toArrow()
+    samples = {length: rows for length, rows in _by_length(sample) if len(rows) >= 2 * leaf_size}
+    sizes = usable.where(F.col("length").isin(list(samples))).groupBy("length").count().collect()
+    forests = {
+        length: Forest.fit(_matrix(samples[length]["embedding"]), trees, leaf_size, seed, size)
+        for length, size in sizes
+    }
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in (each for batch in batches for each in _by_length(batch)):
+            leaves = np.zeros((len(rows), 1), np.int64)
+            if length in forests:
+                leaves = forests[length].leaves(_matrix(rows["embedding"]))
+            per_row = np.full(len(rows), leaves.shape[1])
+            yield rows.append_column("leaves", lists_of(leaves.ravel(), per_row))
+
+    rows = materialize(usable.mapInArrow(place, f"{_columns(usable)}, leaves array<long>"))
+    return ForestIndex(forests, rows, leaf_size, len(sample))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("embedding", lambda value: value != 0)
-    usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding AS embedding"
+    return vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).selectExpr(
+        "bigint(vec_id) AS vec_id", "embedding AS embedding", "size(embedding) AS length"
     )
-    return usable if dimension is None else usable.where(F.size("embedding") == dimension)
-
-
-def _deal(hands: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(hands)).cast("int")
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -155,8 +174,8 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.Array, kind: type = float) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy().astype(kind)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    values = pc.list_flatten(vectors).to_numpy().astype(float)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -176,24 +195,86 @@ def _nearest(
     return rows[best], scores[best]
 
 
-def _rerank(block: pa.Table, shard: pa.Table, leaf_count: int, k: int) -> pa.Table:
-    parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(block) and len(shard):
-        vectors, ids = _matrix(shard["embedding"]), shard["vec_id"].to_numpy()
-        candidates = _candidates(block, _matrix(shard["leaves"], np.int32), leaf_count)
-        for own_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"])):
-            rows, scores = _nearest(vectors, ids, next(candidates), query, own_id, k)
-            parts.append((np.full(len(rows), own_id), ids[rows], scores))
-    return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "vec_id", "score"])
-
-
-def _candidates(block: pa.Table, homes: np.ndarray, leaf_count: int) -> Iterator[np.ndarray]:
-    """For each query of the block, the rows that lie in one of its leaves."""
-    members = np.argsort(homes, axis=None) // homes.shape[1]
-    sizes = np.bincount(homes.ravel(), minlength=leaf_count)
-    firsts = offsets_of(sizes)
-    for visits in block["leaves"]:
-        leaves = visits.values.to_numpy()
-        reached = np.zeros(len(homes), bool)
-        reached[members[ranges(firsts[leaves], sizes[leaves])]] = True
-        yield np.flatnonzero(reached)
+def _vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
+
+
+def _matches(
+    queries: pa.Table | pa.RecordBatch,
+    candidates: Iterable[np.ndarray],
+    among: tuple[np.ndarray, np.ndarray],
+    k: int,
+) -> pa.RecordBatch:
+    parts = []
+    for query, own_id, rows in zip(*_vectors(queries), candidates, strict=True):
+        best, scores = _nearest(*among, rows, query, own_id, k)
+        parts.append((np.full(len(best), own_id), among[1][best], scores))
+    return pa.record_batch(list(map(np.concatenate, zip(*parts))), ["query_id", "vec_id", "score"])
+
+
+def _runs(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+    """The consecutive rows that agree in some non-negative columns, after those values."""
+    keys = np.column_stack([rows[name].to_numpy() for name in names])
+    firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    for first, end in pairwise([*firsts, len(rows)]):
+        yield keys[first].tolist(), rows[first:end]
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    return ((length, run) for (length,), run in _runs(rows.sort_by("length"), ["length"]))
+
+
+def _walk_length(forest: Forest, trial: pa.Table, wanted: pa.Table | None, recall: float) -> int:
+    """Lengthen the walks of the trial queries until they reach enough of their true neighbours."""
+    queries, ids = _vectors(trial)
+    missing = {query_id: [] for query_id in ids.tolist()}
+    for neighbour in wanted.to_pylist() if wanted else ():
+        missing.get(neighbour["query_id"], []).append(neighbour["leaves"])
+    allowed = max(1 - recall, 0) * sum(map(len, missing.values()))
+
+    walks, length = dict(zip(ids.tolist(), forest.walks(queries), strict=True)), 0
+    while not length or sum(map(len, missing.values())) > allowed:
+        step = length // 10 + 1
+        for query_id, walk in walks.items():
+            missing[query_id] = list(filter(set(islice(walk, step)).isdisjoint, missing[query_id]))
+        length += step
+    return length
+
+
+def _probe(
+    batches: Iterator[pa.RecordBatch],
+    forests: dict[int, Forest],
+    visits: dict[int, int],
+    cell_leaves: int,
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for every ``cell`` that it visits, with its ``leaves`` there."""
+    for length, rows in (each for batch in batches for each in _by_length(batch)):
+        for first in range(0, len(rows), _QUERIES_PER_BATCH):
+            queries = rows[first : first + _QUERIES_PER_BATCH]
+            visited = [[0]] * len(queries)
+            if length in forests:
+                walks = forests[length].walks(_matrix(queries["embedding"]))
+                visited = [list(islice(walk, visits[length])) for walk in walks]
+            owners, leaves = owners_of(list(map(len, visited))), np.concatenate(visited)
+            order, counts = sort_rows(owners, leaves // cell_leaves)
+            firsts = order[offsets_of(counts)[:-1]]
+            cells = pa.array(leaves[firsts] // cell_leaves)
+            asking = queries.take(owners[firsts]).append_column("cell", cells)
+            yield asking.append_column("leaves", lists_of(leaves[order], counts))
+
+
+def _rerank(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """In each lane the index rows come first, by leaf, and then the queries."""
+    runs = (run for batch in batches for run in _runs(batch, [*_LANE, "asks"]))
+    held = leaves = among = None
+
+    def members(visited: pa.ListScalar) -> np.ndarray:
+        firsts, ends = (np.searchsorted(leaves, visited.values, side) for side in ("left", "right"))
+        return ranges(firsts, ends - firsts)
+
+    for (*lane, asks), parts in groupby(runs, key=itemgetter(0)):
+        if not asks:
+            rows = pa.concat_batches([part for _, part in parts])
+            held, leaves, among = lane, rows["leaf"].to_numpy(), _vectors(rows)
+        elif lane == held:
+            yield from (_matches(part, map(members, part["leaves"]), among, k) for _, part in parts)

@@ -1,7 +1,7 @@
 """Nearest neighbours: recall against brute force, and exact scores and order."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -43,8 +43,9 @@ def test_recall_holds_for_unequal_norms_and_rows_outside_the_sample(spark):
     vectors = rng.normal(size=(6000, 24)) * rng.lognormal(0, 0.5, (6000, 1))
     table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
     index = build_index(table, max_sample_rows=1500)
-    assert len(index.sample) <= 1500 and index.rows.count() == 6000
-    found = index.search(table.where("vec_id % 20 = 0"), 10, shard_rows=2000, block_queries=100)
+    assert index.sample_rows <= 1500 and index.rows.count() == 6000
+    assert index.forests[24].leaf_count == 8 * 128
+    found = index.search(table.where("vec_id % 20 = 0"), 10, lane_rows=2000)
     assert checked_recall(found, vectors, 10) >= 0.9
 
 
@@ -60,7 +61,7 @@ def test_ties_in_a_crowd_of_copies_go_to_the_smaller_ids(spark):
     others = np.random.default_rng(2).normal(size=(600, 6)) / 10
     rows = [(n, [0.3] * 6 if n % 3 == 0 else others[n].tolist()) for n in range(600)]
     table = frame(spark, SCHEMA, rows)
-    found = build_index(table).search(table.where("vec_id = 3"), 4, shard_rows=200)
+    found = build_index(table).search(table.where("vec_id = 3"), 4, lane_rows=64)
     assert_rows(found.select("rank", "vec_id"), [(1, 0), (2, 6), (3, 9), (4, 12)])
 
 
@@ -71,3 +72,23 @@ def test_odd_rows(spark):
     table = corpus.with_clashing_columns(frame(spark, SCHEMA, rows))
     found = build_index(table).search(table.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)])
+
+
+def test_vectors_of_every_length_find_those_of_their_own(spark):
+    rng = np.random.default_rng(3)
+    lengths = [4] * 300 + [7] * 150 + [2] * 3 + [9]
+    vectors = [rng.normal(size=length).tolist() for length in lengths]
+    table = frame(spark, SCHEMA, enumerate(vectors))
+    found = corpus.records(build_index(table).search(table, 5))
+
+    expected = {n: min(lengths.count(length) - 1, 5) for n, length in enumerate(lengths)}
+    assert Counter(row["query_id"] for row in found) == Counter(expected)
+    for row in found:
+        exact = np.dot(vectors[row["query_id"]], vectors[row["vec_id"]])
+        assert row["score"] == pytest.approx(exact)
+
+
+def test_a_query_whose_leaves_hold_too_few_rows_visits_more(spark):
+    table = frame(spark, SCHEMA, enumerate(np.random.default_rng(4).normal(size=(128, 3)).tolist()))
+    found = build_index(table, trees=1).search(table.where("vec_id < 2"), 50, target_recall=0)
+    assert_rows(found.groupBy("query_id").count(), [(0, 50), (1, 50)])
