@@ -22,6 +22,7 @@ from orgdata.llm.substrings import remove_repeated_passages
 from orgdata.llm.suffix_dedup import remove_repeated_strings
 from orgdata.llm.tokens import tokenizer_file
 from orgdata.sources.tables import table_path
+from orgdata.storage.scratch import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER, END_ID = "byte_bpe_50k.json", 1
@@ -104,14 +105,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by ``URL_RULES`` or else by a model learnt from the pages themselves."""
-    pages = read_table(spark, data_dir, "pages")
-    texts = pages.select(urls.visible_text("html").alias("text"))
-    unigrams = unigram_model(texts, [*urls.UNWANTED_WORDS, *urls.NEUTRAL_WORDS])
-    rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
-    model = urls.bootstrap_url_model(pages, unigrams)
-    judged = urls.judge_urls(pages.select("page_id", "url"), rules, model)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "log_odds")
+    """Every page's verdict by ``URL_RULES``, or else by what its address foretells of its text.
+
+    The model learns which addresses lead to a text that the quality filter rejects. A fifth of the
+    hosts are ``held_out`` of that, so that ``log_odds`` can be measured against ``text_rejected``.
+    """
+    texts = read_table(spark, data_dir, "pages").withColumn("text", urls.visible_text("html"))
+    labelled = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rated = judge_quality(texts.select("page_id", "url", "text"), train_quality_model(*labelled))
+    held_out = (F.crc32(urls.host_of_url()) % 5 == 0).alias("held_out")
+    pages = materialize(rated.select("page_id", "url", held_out, F.expr("NOT kept AS blocked")))
+
+    unigrams = unigram_model(texts, urls.NEUTRAL_WORDS)
+    model = urls.train_url_model(pages.where("NOT held_out"), unigrams)
+    judged = urls.judge_urls(pages, spark.createDataFrame(pa.Table.from_pylist(URL_RULES)), model)
+    verdicts = ["page_id", "host", "path", "rule", "verdict"]
+    return judged.selectExpr(*verdicts, "log_odds", "held_out", "blocked AS text_rejected")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

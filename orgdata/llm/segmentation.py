@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from orgdata.operators.joins import inner_join, never_broadcast
 from orgdata.storage.scratch import materialize_and_measure
 
-MAX_WORD_LETTERS = 20
+# Words are looked up by up to so many of their first letters; they may be of any length.
+_KEY_LETTERS = 20
 
 # An unknown stretch costs this much to begin, and then one order of magnitude for each letter.
 _UNKNOWN_WORD, _UNKNOWN_LETTER = math.log(1e-9), math.log(0.1)
@@ -45,16 +46,19 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     # Substrings carry a digest of their name, so a very long name is not repeated on each.
     names = names.select("name").where("name != ''").distinct()
     names = names.withColumn("digest", F.unhex(F.md5("name")))
-    stretches = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{MAX_WORD_LETTERS}}}))."), 1)
+    stretches = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{_KEY_LETTERS}}}))."), 1)
     substrings = (
         names.select("digest", F.explode(stretches).alias("stretch"))
         .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
-        .select("digest", F.left("stretch", "letters").alias("word"))
+        .select("digest", F.left("stretch", "letters").alias("key"))
+        .distinct()
     )
+    keyed = unigrams.withColumn("key", F.left("word", F.lit(_KEY_LETTERS)))
+    entry = F.when(F.contains("name", "word"), F.struct("word", "log_probability"))
     known = (
-        inner_join(never_broadcast(substrings), unigrams, "word")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("word", "log_probability")).alias("known"))
+        names.join(inner_join(never_broadcast(substrings), keyed, "key"), "digest", "left")
+        .groupBy("digest", "name")
+        .agg(F.collect_set(entry).alias("known"))
     )
 
     @F.arrow_udf("array<string>")
@@ -62,12 +66,13 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         models = (dict(entry.values() for entry in found or ()) for found in known.to_pylist())
         return pa.array(map(viterbi, names.to_pylist(), models), pa.list_(pa.string()))
 
-    return names.join(known, "digest", "left").select("name", split("name", "known").alias("words"))
+    return known.select("name", split("name", "known").alias("words"))
 
 
 def viterbi(name: str, log_probabilities: Mapping[str, float]) -> list[str]:
     """The likeliest split of a name. Of equally likely last words, the longest wins."""
     best, starts = [0.0], [0]
+    lengths = sorted(set(map(len, log_probabilities)), reverse=True)
     unknown, unknown_start = -math.inf, 0
     for end in range(1, len(name) + 1):
         if best[-1] + _UNKNOWN_WORD > unknown:
@@ -75,7 +80,7 @@ def viterbi(name: str, log_probabilities: Mapping[str, float]) -> list[str]:
         unknown += _UNKNOWN_LETTER
         options = [
             (best[start] + log_probabilities.get(name[start:end], -math.inf), start)
-            for start in range(max(end - MAX_WORD_LETTERS, 0), end)
+            for start in (end - length for length in lengths if 0 < length <= end)
         ]
         score, start = max([*options, (unknown, unknown_start)], key=lambda option: option[0])
         best.append(score)

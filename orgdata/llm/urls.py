@@ -68,7 +68,8 @@ def bootstrap_url_model(
 ) -> UrlModel:
     """Learn without labels: a ``url`` counts as blocked if its host has an ``unwanted`` word.
 
-    The model picks up the words that go with those, and so recognises hosts that have none.
+    This is little more than the word list: it adds only words that mostly occur with listed ones.
+    Prefer ``train_url_model`` wherever labels can be had, if only from the pages' own texts.
     """
     examples = pages.groupBy(*_address()).count()
     blocked = F.exists("tokens", lambda t: (t["field"] == "host") & t["word"].isin(*unwanted))
@@ -106,6 +107,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
     )
 
 
+def host_of_url() -> Column:
+    return _address()[0]
+
+
 def _address() -> list[Column]:
     pattern = r"://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(or_empty("url"), pattern, group) for group in (1, 2))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgdata.llm import queries, urls
-from orgdata.llm.segmentation import unigram_model, viterbi
+from orgdata.llm.segmentation import segment_names, unigram_model, viterbi
 from tests.llm import corpus
 from tests.support import frame
 
@@ -35,14 +35,56 @@ def assert_follows_rules(row, url):
     assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
 
 
-def test_query_follows_the_rules_and_blocks_only_dubious_hosts(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    pages = {page["page_id"]: page["url"] for page in corpus.sample_table(folder, "pages")}
-    rows = corpus.records(queries.url_verdicts(spark, folder))
+def plain_split(name, model):
+    """The best of all splits, built up from those of the name's beginnings."""
+    best = [(0, [])]
+    for end in range(1, len(name) + 1):
+        words = [name[start:end] for start in range(end)]
+        scores = [model.get(word, math.log(1e-9) + len(word) * math.log(0.1)) for word in words]
+        options = [(was + s, [*split, w]) for (was, split), s, w in zip(best, scores, words)]
+        best.append(max(options, key=lambda option: option[0]))
+    return best[-1][1]
+
+
+def test_query_equals_the_rules_a_plain_split_and_plain_naive_bayes(spark, corpus_dir):
+    pages = {page["page_id"]: page for page in corpus.sample_table(corpus_dir, "pages")}
+    rows = corpus.records(queries.url_verdicts(spark, corpus_dir))
     assert sorted(row["page_id"] for row in rows) == sorted(pages)
+
+    hidden = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^<>]*>", re.IGNORECASE | re.DOTALL)
+    text = " ".join(hidden.sub(" ", page["html"] or "") for page in pages.values())
+    counts = Counter(map(str.lower, re.findall("[A-Za-z]+", text)))
+    total = counts.total()
+    counts |= Counter(dict.fromkeys(urls.NEUTRAL_WORDS, 1e-4 * total))
+    model = {word: math.log(count / total) for word, count in counts.items()}
+
+    def tokens(row):
+        names = [(f, run) for f in ("host", "path") for run in re.findall("[a-z]+", row[f].lower())]
+        return [(field, word) for field, name in names for word in plain_split(name, model)]
+
+    learnt = [row for row in rows if not row["held_out"]]
+    bad, good = ([row for row in learnt if row["text_rejected"] == flag] for flag in (True, False))
+    assert bad and good and len(learnt) < len(rows)
+    in_bad, in_good = (Counter(t for row in each for t in tokens(row)) for each in (bad, good))
+    floor = 1 / (in_bad.total() + in_good.total())
     for row in rows:
-        assert_follows_rules(row, pages[row["page_id"]])
-        assert (row["log_odds"] > 0) == any(word in row["host"] for word in urls.UNWANTED_WORDS)
+        assert_follows_rules(row, pages[row["page_id"]]["url"])
+        odds = (len(bad) + 1) / (len(good) + 1)
+        for t in tokens(row):
+            odds *= (in_bad[t] / in_bad.total() + floor) / (in_good[t] / in_good.total() + floor)
+        assert row["log_odds"] == pytest.approx(math.log(odds))
+
+
+def test_words_of_any_length_are_chosen(spark):
+    long = "antidisestablishmentarianism"
+    text = f"{long} {long}s {long[:22]}x anti dis establishment arianism {'ab' * 40} org"
+    model = {word: math.log(1 / 9) for word in text.split()}
+    names = [long, f"org{long}sorg", f"{long[:25]}org", "ab" * 81, "q"]
+    unigrams = unigram_model(frame(spark, "text string", [(text,)]))
+
+    found = dict(segment_names(frame(spark, "name string", zip(names)), unigrams).collect())
+    assert found[long] == [long] and sorted(found.pop("ab" * 81)) == ["ab", "ab" * 40, "ab" * 40]
+    assert found == {name: plain_split(name, model) for name in found} and len(found) == 4
 
 
 def test_viterbi_finds_the_likeliest_split():
