@@ -2,12 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return documents with the columns that they were given; no documents give no rows.
+Every stage works on whole texts, however long, and no column of the user's clashes with its own.
+Where ``n_chars`` is a text's length it stays so when the text is cut; other values are left alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orgdata.llm.mixing import cyclic_weights, mix_sources
 from orgdata.llm.packing import pack_documents
@@ -20,27 +26,44 @@ from orgdata.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the hard rules or a model of the ``labels`` table reject, null texts included."""
+    """Drop what the hard rules or a model of the ``labels`` table reject.
+
+    Null and empty texts go. Each row is judged by itself, so repeated rows stay or go together.
+    """
     return keep_good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Rows without an id go."""
+    """Keep the first document of each group of near duplicates. Rows without an id go.
+
+    Null and empty texts form one group. Of rows that tie for a group's least id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document has, and drop texts that lose them all."""
-    return _recount_chars(without_repeated_passages(docs, window=50))
+    """Cut passages of 50 words that an earlier document has, and drop texts that lose them all.
+
+    Null and empty texts stay, and rows that share an id or have none take nothing from each other.
+    """
+    return _keeping_lengths(partial(without_repeated_passages, window=50), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes once for each pass that draws on it."""
-    return _recount_chars(mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents())
+    """Bring the sources to their weights. Each row is a whole text or one unbroken passage of it.
+
+    Null and empty texts give no row, and null is a source like any other. Repeated rows and rows
+    that share an id are documents of their own.
+    """
+    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
+    return _keeping_lengths(lambda rows: mix_sources(rows, weights).documents(), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces of sequences of 2,048 tokens."""
+    """The token ids of every row, as pieces of sequences of 2,048 tokens.
+
+    A null or empty text is the end id alone. Rows that are repeated or share an id are each packed.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), end_id=END_ID, window=2048)
 
 
@@ -61,5 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recount_chars(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+def _keeping_lengths(cut: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Cut the texts, and count ``n_chars`` again in the rows where it was the text's length."""
+    kind = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
+    if not isinstance(kind, IntegralType):
+        return cut(docs)
+    noted = F.expr("struct(n_chars AS given, n_chars = length(text) AS is_length)")
+    counted = F.expr("if(n_chars.is_length, length(text), n_chars.given)").cast(kind)
+    return cut(docs.withColumn("n_chars", noted)).withColumn("n_chars", counted)
