@@ -10,6 +10,7 @@ from orgdata.llm import queries
 from orgdata.storage.scratch import materialize
 from tests.llm import corpus
 from tests.llm.test_packing import plain_ids, sequence_lengths
+from tests.support import assert_rows, frame
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -23,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts[204] = f"{clean('new', 80)} {clean(1, 60)}"
     sources = {each: "ab"[each % 2] for each in texts}
     table = [
-        {"doc_id": each, "text": text, "lang": "en", "source": sources[each], "n_chars": 0}
+        {"doc_id": each, "text": text, "lang": "en", "source": sources[each]}
+        | {"n_chars": -1 if each == 1 else len(text or "")}
         for each, text in texts.items()
     ]
     labelled = [*range(0, 40, 2), *range(100, 120, 2)]
@@ -43,16 +45,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(doc["doc_id"] for doc in distinct) == [*range(40), 202, 204]
     expected = {doc["doc_id"]: doc["text"] for doc in distinct} | {204: clean("new", 80) + " "}
     assert {doc["doc_id"]: doc["text"] for doc in cut} == expected
-    assert all(doc["n_chars"] == len(doc["text"]) for doc in cut + mixed)
+    assert all(d["n_chars"] == (-1 if d["doc_id"] == 1 else len(d["text"])) for d in cut + mixed)
+    assert all(doc["text"] in expected[doc["doc_id"]] for doc in mixed)
 
     total = sum(len(text.split()) for text in expected.values())
     for source, share in (("a", 1 / 3), ("b", 2 / 3)):
         words = sum(len(doc["text"].split()) for doc in mixed if doc["source"] == source)
-        assert abs(words - share * total) <= 64
+        assert abs(words - share * total) <= 0.5
     tokens = sum(len(plain_ids(doc["text"])) + 1 for doc in mixed)
     assert sequence_lengths(pieces, 2048).total() == tokens
 
 
+def test_later_stages_take_odd_rows_and_add_no_column(spark, tmp_path):
+    rows = [(1, None, None), (2, "", None), *[(3, "a\nb ", None)] * 2, (None, "no id", None)]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    with ThreadPoolExecutor(4) as pool:
+        distinct, cut, mixed, pieces = pool.map(
+            lambda stage: stage[1](spark, docs, str(tmp_path)).toArrow(), corpus_pipeline.STAGES[1:]
+        )
+    assert_rows(distinct, [rows[0], rows[2]])
+    assert_rows(cut, rows)
+    assert_rows(mixed, rows[2:])
+    lengths = [(doc_id, len(plain_ids(text)) + 1) for doc_id, text, _ in rows]
+    assert_rows(pieces.select(["doc_id", "length"]), lengths)
+
+
 def test_empty_tables_give_empty_results(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "embeddings", "pages", "conversations"):
         empty = pq.read_schema(f"{corpus_dir}/{name}.parquet").empty_table()
@@ -68,6 +85,9 @@ def test_empty_tables_give_empty_results(spark, corpus_dir, tmp_path):
         queries.url_verdicts,
         queries.source_mixture,
         queries.quality_verdicts,
+        queries.phrase_collocations,
+        queries.repeated_strings,
+        queries.token_alignment,
         lambda *place: queries.chat_digests(queries.read_table(*place, "conversations")),
     ]
     with ThreadPoolExecutor(4) as pool:
