@@ -1,10 +1,12 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""Spark sessions: one with the settings that the jobs run best under, and private ones beside."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -34,3 +36,22 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def private_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that shares no temporary view with ``spark``, but starts with its settings."""
+    own = spark.newSession()
+    for name, value in {**(defaults or {}), **spark.conf.getAll}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session, handed over under a name that nothing else can know."""
+    name = f"handover_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan, which with the filter is not one that the caller cached.
+    rows.where(F.lit(True)).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
