@@ -76,7 +76,10 @@ def for_each_number(
     """Apply a function to numbered groups of like size. Tasks take them in turn, not by hash."""
 
     def apply(group: pa.Table) -> pa.Table:
-        return function(group[key][0].as_py(), group)
+        result = function(group[key][0].as_py(), group)
+        # Workers are reused, and would otherwise each keep their peak in both Arrow and NumPy.
+        pa.default_memory_pool().release_unused()
+        return result
 
     dealt = rows.repartitionById(shuffle_partitions(rows), key)
     return dealt.groupBy(key).applyInArrow(apply, schema)

@@ -32,10 +32,11 @@ from orgdata.llm.frames import shuffle_partitions
 from orgdata.llm.parcels import deliver
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.operators.sets import stack
+from orgdata.session import in_session, private_session
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
 UNKNOWN_LANGUAGE = "und"
-MEMORY_BUDGET = 256 * 1024 * 1024
+MEMORY_BUDGET = 96 * 1024 * 1024
 
 # No phrase runs across one of these. The first also stands for the words after a piece's end.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -48,6 +49,10 @@ _BYTES_PER_SUFFIX = 256
 # Beyond this many groups they outgrow the budget, so that their keys never exceed 64 MB.
 _MOST_GROUPS = 2**23
 
+# Texts pass through several buffers on their way to a worker, each the size of a whole batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+_LEAF_BLOCK_BYTES = 1024 * 1024
+
 _NODES = "lang string, phrase string, n_words int, count long"
 
 
@@ -66,12 +71,13 @@ def count_phrases(
     if max_words < 1:
         raise ValueError("a phrase has at least one word")
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    texts = in_session(private_session(docs.sparkSession, _SMALL_BATCHES), texts)
     # A group holds less than twice its share: it ends with the prefix that completes it.
     first_keys = _partition(texts, max_words, memory_budget // _BYTES_PER_SUFFIX // 2)
     shared_keys = docs.sparkSession.sparkContext.broadcast(first_keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.BinaryArray]]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _LEAF_BLOCK_BYTES):
             leaves = _Suffixes.of_texts(block, max_words).merged()
             yield _groups_of(leaves.keys(), shared_keys.value), leaves.records()
 
@@ -81,7 +87,8 @@ def count_phrases(
 
     nodes = deliver(texts, send, build, _NODES, groups=len(first_keys))
     totals = nodes.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return materialize(totals.where((F.col("count") >= min_count) | (F.col("n_words") == 0)))
+    frequent = totals.where((F.col("count") >= min_count) | (F.col("n_words") == 0))
+    return materialize(frequent, docs.sparkSession)
 
 
 def _partition(texts: DataFrame, depth: int, budget: int) -> np.ndarray:
