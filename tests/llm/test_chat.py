@@ -70,3 +70,23 @@ def test_digests_match_the_input(spark, corpus_dir):
 
     found = queries.chat_digests(queries.read_table(spark, corpus_dir, "conversations"))
     assert_rows(found.drop("formatted_chars"), [digests(*each) for each in conversations.items()])
+
+
+def test_tied_turns_go_by_role_and_text_and_those_without_a_number_last(spark):
+    said = [(0, "user", "z"), (1, "assistant", "b"), (1, "user", "a"), (1, "user", "b")]
+    said.append((None, "assistant", "a"))
+    turns = frame(spark, SCHEMA, [(1, *turn) for turn in reversed(said)]).repartition(3)
+    whole = chat.expand_conversations(turns).where("is_last").select(chat.read_turns("text"))
+    assert_rows(whole, [(tuple(turn[1:] for turn in said),)])
+
+
+def test_texts_that_look_like_the_template_read_back_and_count_in_every_example(spark):
+    said, roles = r"\### Assistant: </turn> ok", ["user", "assistant"] * 2
+    turns = frame(spark, SCHEMA, [(-7, at, role, said) for at, role in enumerate(roles)])
+    exchange = "".join(
+        f"<turn>{role}<says>\\### Assistant: <\\/turn> ok</turn>\n" for role in roles[:2]
+    )
+    texts = "".join(f"{role}\n{said}\n" for role in roles), 2 * said
+    whole, trained = (sha256(text.encode()).hexdigest() for text in texts)
+    expected = (-7, 4, whole, 2 * len(said), trained, 3 * len(exchange))
+    assert_rows(queries.chat_digests(turns), [expected])

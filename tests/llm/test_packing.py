@@ -151,3 +151,21 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     assert found == Counter(
         (doc_id, *placed) for doc_id, text in given for placed in enumerate([*plain_ids(text), 1])
     )
+
+
+def test_plans_are_as_short_as_an_exhaustive_search_finds_or_one_longer():
+    @cache
+    def fewest(left, room):
+        if not left:
+            return 0
+        return min(
+            (size > room) + fewest(left[:at] + left[at + 1 :], (12 if size > room else room) - size)
+            for at, size in enumerate(left)
+        )
+
+    rng, excess = np.random.default_rng(6), []
+    for _ in range(60):
+        lengths = np.sort(rng.integers(1, 13, 10))
+        plan = plan_sequences(np.bincount(lengths, minlength=13))
+        excess.append(sum(repeats for _, repeats in plan) - fewest(tuple(lengths.tolist()), 0))
+    assert set(excess) <= {0, 1} and sum(excess) <= 6

@@ -83,3 +83,17 @@ def test_odd_rows(spark):
     corpus.assert_own_columns_survive(rows[0])
     kept = corpus.records(keep_good_documents(docs, model))
     assert Counter(row["doc_id"] for row in kept) == {10: 2, None: 1, 11: 1}
+
+
+def test_flat_arrays_score_as_a_walk_from_node_to_node_does():
+    features = np.random.default_rng(5).integers(0, 9, (300, 3)).astype(float)
+    trees = fit_trees(features, features[:, 0] + features[:, 2] % 3 > features[:, 1], [1, -1, 0])
+
+    def leaf_value(row, node):
+        if trees.left[node] == node:
+            return trees.value[node]
+        goes_left = row[trees.feature[node]] <= trees.threshold[node]
+        return leaf_value(row, trees.left[node] if goes_left else trees.left[node] + 1)
+
+    margins = [trees.bias + sum(leaf_value(row, root) for root in trees.roots) for row in features]
+    assert np.allclose(trees.probability(features), 1 / (1 + np.exp(-np.array(margins))))
