@@ -63,16 +63,21 @@ def run_alert(
 ) -> DataFrame:
     """The second half: compare two CSV reports, alert, and make the current one the previous.
 
+    Both reports are first read whole and checked, and all later steps work on that stored copy. So
+    one that is cut off or malformed gives no alert and leaves the baseline as it was.
+
     The previous report is replaced only once its successor is complete. It may start as a single
     file; its successor is a folder of the same name. Returns what was alerted: every current
     finding if any is new, otherwise none.
     """
     kept = ReplaceableFolder(spark, previous)
-    with step("compare reports"):
+    with step("check reports"):
+        report = read_report(spark, current, short_ok=False)
         if Location(spark, previous).is_folder():
             refuse_foreign_files(spark, previous)
-        baseline = read_report(spark, previous, missing_ok=True)
-        flagged, alerted = _with_verdict(flag_new(read_report(spark, current), baseline))
+        baseline = read_report(spark, previous, missing_ok=True, short_ok=False)
+    with step("compare reports"):
+        flagged, alerted = _with_verdict(flag_new(report, baseline))
     if alerted:
         with step("write alert"):
             links = {f"{kind}_html": escape_link(f"{kind}_link") for kind in ("person", "unit")}

@@ -6,16 +6,22 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgdata.functions.text import column
 from orgdata.sinks.formats import Format, Layout
 from orgdata.sinks.tables import replacing
-from orgdata.storage.files import SUCCESS_MARKER, Location
+from orgdata.storage.file_tasks import name_parts, part_name, tasks_reach
+from orgdata.storage.files import Location
 
 _HEADER, _RECORD, _FOOTER = range(3)
 _RENAMES_AT_ONCE = 16
+# Starting tasks takes longer than renaming so many files.
+_FEW_PARTS = 64
+
+# Each task moves its own files. That is safe, as no folder is published before all are there.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def write_documents(
@@ -44,7 +50,7 @@ def write_side_by_side(
         staging = writing.enter_context(folders[0].staging_child())
         write_lines(lines, f"{staging.path}/lines", "layout")
         for number, (folder, layout) in enumerate(zip(folders, layouts.values(), strict=True)):
-            _publish(staging / f"lines/layout={number}", folder, layout)
+            _publish(rows.sparkSession, staging / f"lines/layout={number}", folder, layout)
 
 
 def line_by_layout(layouts: Sequence[Layout], lines: Sequence[Column]) -> Column:
@@ -58,7 +64,7 @@ def line_by_layout(layouts: Sequence[Layout], lines: Sequence[Column]) -> Column
 
 def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
     """Write each task's lines as one file per value of the ``folders`` columns."""
-    writer = lines.write.partitionBy(*folders).option("maxRecordsPerFile", 0)
+    writer = lines.write.partitionBy(*folders).options(maxRecordsPerFile=0, **_COMMIT_IN_TASKS)
     writer.text(path, compression="none", lineSep="\n")
 
 
@@ -98,16 +104,17 @@ def _place_in_partition() -> Column:
     return F.explode(F.array(F.monotonically_increasing_id().bitwiseAND(2**33 - 1)))
 
 
-def _publish(written: Location, folder: Location, layout: Layout) -> None:
+def _publish(spark: SparkSession, written: Location, folder: Location, layout: Layout) -> None:
     """Give Spark's part files their final places and names, then mark the folder complete."""
-    parts = sorted(written.names(), key=lambda name: int(name.split("-")[1]))
+    count = written.file_count()
     folder.make_folder()
-
-    def document(number: int) -> Location:
-        return folder / f"part-{number:06d}.{layout.extension}"
-
-    if not parts:
-        document(0).write_text(layout.opening + layout.closing)
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(lambda at: (written / parts[at]).rename(document(at)), range(len(parts))))
-    (folder / SUCCESS_MARKER).write_text("")
+    if not count:
+        (folder / part_name(0, layout.extension)).write_text(layout.opening + layout.closing)
+    elif count > _FEW_PARTS and tasks_reach(folder.uri):
+        name_parts(spark, written.uri, folder.uri, layout.extension)
+    else:
+        parts = sorted(written.names(), key=lambda name: int(name.split("-")[1]))
+        documents = [folder / part_name(number, layout.extension) for number in range(len(parts))]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda name, target: (written / name).rename(target), parts, documents))
+    folder.mark_complete()

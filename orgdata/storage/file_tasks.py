@@ -1,4 +1,4 @@
-"""The two byte-level file operations that Spark has no function for, run as Spark tasks."""
+"""The file operations that Spark has no function for, run as Spark tasks."""
 
 from __future__ import annotations
 
@@ -14,21 +14,57 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from orgdata.storage.scratch import materialize
 
 # The functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPY_BUFFER_BYTES = 8 * 1024 * 1024
+_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:", "gs:", "abfs:", "abfss:")
+_MOVES = "source string, target string"
+
+
+def tasks_reach(uri: str) -> bool:
+    """Whether these operations work on the file system of this address."""
+    return uri.startswith(_SCHEMES)
+
+
+def part_name(number: int, extension: str) -> str:
+    return f"part-{number:06d}.{extension}"
+
+
+def name_parts(spark: SparkSession, source: str, target: str, extension: str) -> None:
+    """Move the part files of one folder to another, under their ``part_name``s in order."""
 
+    def list_moves(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources, folder = _parts(*_resolve(source)), _resolve(target)[1]
+        targets = [f"{folder}/{part_name(number, extension)}" for number in range(len(sources))]
+        yield pa.record_batch({"source": sources, "target": targets})
 
-def concatenate_folders(tasks: DataFrame) -> None:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = _resolve(target)
+        for batch in batches:
+            for each in batch.to_pylist():
+                # A task that is run again finds some of its files moved.
+                if not file_system.get_file_info(each["target"]).is_file:
+                    file_system.move(each["source"], each["target"])
+            yield batch
+
+    # The list is stored first, since it cannot be made again once files have begun to move.
+    moves = materialize(spark.range(0, 1, 1, 1).mapInArrow(list_moves, _MOVES))
+    spread = moves.repartition(spark.sparkContext.defaultParallelism)
+    spread.mapInArrow(move, _MOVES).write.save(format="noop", mode="append")
+
+
+def concatenate_folders(tasks: DataFrame, at_once: int | None = None) -> None:
     """Join the part files of each ``source`` folder, in order, into the one file ``target``.
 
     The content stands between the texts ``opening`` and ``closing``, less its first ``skip`` bytes.
     A target appears whole or not at all, so a task may be run again.
     """
-    spread = tasks.repartition(tasks.sparkSession.sparkContext.defaultParallelism)
+    spread = tasks.repartition(at_once or tasks.sparkSession.sparkContext.defaultParallelism)
     spread.mapInArrow(_concatenate_all, "target string").write.save(format="noop", mode="append")
 
 
@@ -47,21 +83,26 @@ def _concatenate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _concatenate(source: str, target: str, opening: str, closing: str, skip: int) -> None:
     source_fs, source_path = _resolve(source)
     target_fs, target_path = _resolve(target)
-    entries = source_fs.get_file_info(fs.FileSelector(source_path))
-    parts = [entry for entry in entries if entry.base_name.startswith("part-")]
-    parts.sort(key=lambda part: int(part.base_name.split("-")[1]))
+    parts = _parts(source_fs, source_path)
 
     draft = f"{posixpath.dirname(target_path)}/_draft-{uuid.uuid4().hex}"
     with target_fs.open_output_stream(draft) as output:
         output.write(opening.encode())
         for part in parts:
-            with source_fs.open_input_stream(part.path) as content:
-                content.read(skip if part is parts[0] else 0)
+            with source_fs.open_input_stream(part) as content:
+                content.read(skip if part == parts[0] else 0)
                 shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
         output.write(closing.encode())
     target_fs.move(draft, target_path)
 
 
+def _parts(file_system: fs.FileSystem, folder: str) -> list[str]:
+    """The paths of a folder's part files, in the order of the tasks that wrote them."""
+    entries = file_system.get_file_info(fs.FileSelector(folder))
+    parts = [entry for entry in entries if entry.base_name.startswith("part-")]
+    return [part.path for part in sorted(parts, key=lambda part: int(part.base_name.split("-")[1]))]
+
+
 def _probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = [_starts_with_mark(uri) for uri in batch["file"].to_pylist()]

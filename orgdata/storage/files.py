@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,10 @@ class Location:
         """The absolute address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -47,6 +52,21 @@ class Location:
         """The bytes of this file, or of all files in this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def mark_complete(self) -> None:
+        """Add the marker of a finished folder, and note in it how large the folder is."""
+        size = self.size()
+        (self / SUCCESS_MARKER).write_text(f"{size} bytes\n")
+
+    def bytes_lost(self) -> int:
+        """By how much this has shrunk since ``mark_complete``; 0 if it has no such marker."""
+        marker = self / SUCCESS_MARKER
+        is_marked = self.is_folder() and marker.exists()
+        noted = is_marked and re.match(r"(\d+) bytes", marker.read_text())
+        return max(int(noted[1]) + marker.size() - self.size(), 0) if noted else 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -92,6 +112,20 @@ class Location:
         self._fs.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def tentative_child(self, name: str) -> Iterator[Location]:
+        """Make a new subfolder, which stays only if the block fills it and ends without error."""
+        child, stays = self / name, False
+        if child.exists():
+            raise FileExistsError(child.path)
+        child.make_folder()
+        try:
+            yield child
+            stays = bool(child.names())
+        finally:
+            if not stays:
+                self._fs.delete(child._path, True)
+
     @contextmanager
     def staging_child(self) -> Iterator[Location]:
         """Make a fresh hidden subfolder that is removed again at the end of the block."""

@@ -17,7 +17,7 @@ from orgdata.sinks.formats import Csv, Json, Xml, xml_names
 from orgdata.sinks.shards import read_shard_index, write_sharded_documents
 from orgdata.sinks.tables import write_table
 from orgdata.sources import csv_files, documents
-from orgdata.sources.schemas import text_schema
+from orgdata.sources.schemas import REPORT_COLUMNS, text_schema
 from tests.awkward_data import TEXTS
 from tests.support import Stopped, assert_rows, bag, frame, parts, stop_once
 
@@ -167,7 +167,7 @@ def test_a_stopped_rerun_leaves_the_earlier_shards(spark, tmp_path, monkeypatch)
 
 def test_a_replaced_report_is_not_read_with_its_archive(spark, tmp_path):
     for person in ("first", "second"):
-        report = frame(spark, "person_link string", [(person,)])
+        report = frame(spark, text_schema(REPORT_COLUMNS), [(person,) * 5])
         write_documents(report, f"{tmp_path}/run_date=2024-01-15", Csv())
     archive = csv_files.read_report_archive(spark, str(tmp_path))
     assert_rows(archive.select("person_link"), [("second",)])
@@ -231,9 +231,9 @@ def test_hand_written_reports_are_read_exactly(spark, tmp_path, set_conf, block_
     long = "line\r\n\n" * 9
     lines = {
         '"p";;"001";;': ("p", None, "001", None, None),
+        'short;"\n"': ("short", "\n", None, None, None),
         "p;u;007; x ;why ": ("p", "u", "007", " x ", "why "),
         f'"{long}";"a;""b""";\\;"";"ends\r"': (long, 'a;"b"', "\\", None, "ends\r"),
-        'short;"\n"': ("short", "\n", None, None, None),
     }
     for number, (mark, end) in enumerate(product(["", "\ufeff"], ["\n", "\r\n"])):
         text = mark + end.join(['"Navn";b;c;d;e', *lines]) + end * (number % 3)
