@@ -9,13 +9,12 @@ from orgdata.settings import DEMO
 from orgdata.sinks.tables import write_table
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
-from orgdata.views import register_views
+from orgdata.views import VIEWS
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A named view, which stays registered for other queries in the session."""
-    register_views(Tables.from_folder(spark, data_dir), DEMO, [name])
-    return spark.table(name)
+    """A view that a user's own SQL can ask for by the same name."""
+    return VIEWS[name](Tables.from_folder(spark, data_dir), DEMO)
 
 
 def managers_with_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,9 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
 def private_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shares no temporary view with ``spark``, but starts with its settings."""
     own = spark.newSession()
-    for name, value in {**(defaults or {}), **spark.conf.getAll}.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    return own
+    differing = {**(defaults or {}), **spark.conf.getAll}.items() - own.conf.getAll.items()
+    # Unlike conf.set, this also takes what a builder may have added, such as the checkpoint folder.
+    return SparkSession(own.sparkContext, own._jsparkSession, dict(differing))
 
 
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:

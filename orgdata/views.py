@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from graphlib import TopologicalSorter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orgdata.functions.dates import parse_end_date
 from orgdata.models.outliers import unusual_registrations
@@ -24,6 +24,7 @@ from orgdata.plans import (
     reports,
     units,
 )
+from orgdata.session import in_session, private_session
 from orgdata.settings import Settings
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables
@@ -86,17 +87,50 @@ VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "unusual_registrations": lambda t, _: unusual_registrations(t),
 }
 
+_COMMENT = r"--[^\r\n]*+|/\*.*?\*/"
+_TEXT = rf"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|{_COMMENT}"""
 # Captures a quoted or plain name, and passes over string literals and comments.
-_NAME_OUTSIDE_TEXT = re.compile(
-    r"""`([^`]*)`|(\w+)|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\r\n]*|/\*.*?\*/""", re.DOTALL
-)
+_NAME_OUTSIDE_TEXT = re.compile(rf"`([^`]*)`|(\w+)|{_TEXT}", re.DOTALL)
+_TEXT_OR_LAST_SEMICOLON = re.compile(rf"(`[^`]*`|{_TEXT})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
+
+class ViewScope:
+    """Named views that only the queries of this scope see.
+
+    The scope has a Spark session of its own, with the settings of the given one. So it neither
+    sees nor changes that session's temporary views or those of other scopes, even in other threads,
+    and its names end with it. Results belong to the given session and outlive the scope.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._outer, self._own = spark, private_session(spark)
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        in_session(self._own, rows).createOrReplaceTempView(name)
+
+    def define(self, views: Mapping[str, str], values: Mapping[str, Any] | None = None) -> None:
+        """Add views by their queries, which may build on each other in any order but a circle."""
+        views = {name.lower(): sql for name, sql in views.items()}
+        needs = {name: _names_in(sql) & views.keys() - {name} for name, sql in views.items()}
+        for name in TopologicalSorter(needs).static_order():
+            self._resolve(views[name], values).createOrReplaceTempView(f"`{name}`")
+
+    def query(self, sql: str, values: Mapping[str, Any] | None = None) -> DataFrame:
+        """The result of a query, with each ``:name`` bound to one of ``values``."""
+        return in_session(self._outer, self._resolve(sql, values))
+
+    def _resolve(self, sql: str, values: Mapping[str, Any] | None) -> DataFrame:
+        """In brackets only a query parses, so no file can create, drop or set anything."""
+        query = _TEXT_OR_LAST_SEMICOLON.sub(r"\1", sql)
+        return self._own.sql(f"({query}\n)", args=dict(values or {}))
 
 
-def register_views(tables: Tables, settings: Settings, names: Iterable[str]) -> None:
-    """Make the named tables and views temporary views of the session."""
+def register_views(tables: Tables, settings: Settings, names: Iterable[str]) -> ViewScope:
+    """A new scope with the named tables and views."""
+    scope = ViewScope(tables.spark)
     for name in names:
-        rows = VIEWS[name](tables, settings) if name in VIEWS else tables[name]
-        rows.createOrReplaceTempView(name)
+        scope.add(name, VIEWS[name](tables, settings) if name in VIEWS else tables[name])
+    return scope
 
 
 def run_sql(
@@ -106,20 +140,16 @@ def run_sql(
     values: Mapping[str, Any] | None = None,
     own_views: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the tables and views, binding each ``:name`` to one of ``values``.
+    """Run Spark SQL over the tables and views, in a ``ViewScope`` that ends with the call.
 
-    ``own_views`` names further queries, which may use the values and build on each other in any
-    order but a circle. Of the built-in views only the mentioned ones are registered, since some do
-    work as soon as they are built.
+    Each ``:name`` is bound to one of ``values``. ``own_views`` names further queries, which may use
+    the values too. Of the built-in views only the mentioned ones are registered, since some do work
+    as soon as they are built.
     """
-    values = dict(values or {})
-    own = {name.lower(): definition for name, definition in (own_views or {}).items()}
-    words = _names_in("\n".join([sql, *own.values()]))
-    register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
-    needs = {name: _names_in(own[name]) & own.keys() - {name} for name in own}
-    for name in TopologicalSorter(needs).static_order():
-        tables.spark.sql(own[name], args=values).createOrReplaceTempView(name)
-    return tables.spark.sql(sql, args=values)
+    words = _names_in("\n".join([sql, *(own_views or {}).values()]))
+    scope = register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
+    scope.define(own_views or {}, values)
+    return scope.query(sql, values)
 
 
 def _names_in(sql: str) -> set[str]:

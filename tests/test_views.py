@@ -1,11 +1,15 @@
 """User queries over the named tables and views."""
 
 from concurrent.futures import ThreadPoolExecutor
+from graphlib import CycleError
+
+import pytest
+from pyspark.errors import AnalysisException, ParseException
 
 from orgdata.settings import DEMO
 from orgdata.sources.tables import Tables
-from orgdata.views import VIEWS, run_sql
-from tests.support import make_tables
+from orgdata.views import VIEWS, ViewScope, register_views, run_sql
+from tests.support import assert_rows, make_tables
 
 
 def test_only_tables_that_the_query_names_are_opened(spark):
@@ -30,3 +34,59 @@ def test_every_view_can_be_queried(spark, awkward_dir):
 
     with ThreadPoolExecutor(6) as pool:
         assert all(pool.map(has_rows, VIEWS))
+
+
+def with_person(spark, name):
+    return make_tables(spark, persons=[{"person_id": name}])
+
+
+def test_a_view_of_an_earlier_call_is_gone(spark):
+    tables, mine = with_person(spark, "old"), {"mine": "SELECT person_id FROM persons"}
+    earlier = run_sql(tables, DEMO, "FROM mine", own_views=mine)
+    with pytest.raises(AnalysisException, match="mine"):
+        run_sql(with_person(spark, "new"), DEMO, "FROM mine")
+    assert_rows(earlier, [("old",)])
+    assert earlier.sparkSession is spark and not spark.catalog.listTables("global_temp")
+
+
+def test_the_sessions_own_views_are_neither_seen_nor_changed(spark):
+    for name in ("persons", "private"):
+        spark.range(1).createTempView(name)
+    try:
+        tables = with_person(spark, "p")
+        assert_rows(run_sql(tables, DEMO, "SELECT person_id FROM persons"), [("p",)])
+        with pytest.raises(AnalysisException, match="private"):
+            run_sql(tables, DEMO, "FROM persons JOIN private")
+        assert_rows(spark.table("persons"), [(0,)])
+    finally:
+        for name in ("persons", "private"):
+            spark.catalog.dropTempView(name)
+
+
+def test_calls_at_the_same_time_each_see_their_own_data(spark):
+    def ask(name):
+        rows = run_sql(with_person(spark, name), DEMO, "FROM v", own_views={"v": "FROM persons"})
+        return rows.first().person_id
+
+    names = list("abcdefghijkl")
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(ask, names)) == names
+
+
+def test_a_scope_has_the_sessions_settings_and_leaves_its_cache(spark, set_conf):
+    set_conf({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    scope = register_views(with_person(spark, "p"), DEMO, ["persons"])
+    cached = spark.range(1).cache()
+    scope.add("numbers", cached)
+    scope.define({"Persons": "SELECT person_id || :mark AS marked FROM persons"}, {"mark": "!"})
+    sql = "SELECT current_timezone(), ';', * FROM persons, numbers; -- done;\n/* ; */"
+    assert_rows(scope.query(sql), [("Asia/Tokyo", ";", "p!", 0)])
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
+
+
+def test_only_queries_are_run_and_only_views_without_circles(spark):
+    with pytest.raises(ParseException):
+        ViewScope(spark).query("CREATE GLOBAL TEMP VIEW leaked AS SELECT 1")
+    with pytest.raises(CycleError):
+        ViewScope(spark).define({"a": "FROM b", "b": "FROM a"})
