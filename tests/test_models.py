@@ -1,12 +1,13 @@
 """The models' quality on held-out rows, and their behaviour with little to learn from."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orgdata.models import job_exit
+from orgdata.models import account_owner, job_exit
 from orgdata.models.account_owner import (
     apply_account_owner_model,
     owner_candidates,
@@ -100,7 +101,8 @@ def test_namesakes_get_the_same_features_whatever_their_ids(spark):
         accounts=[{"account_id": "1", "dn": "CN=Holm Bo,OU=x", "org_path": unit("u")["path"]}],
     )
     expected = [("1", each, 0.25, 0.33, 0.67, 0.67, 0.33) for each in "abc"]
-    assert_rows(owner_candidates(namesakes.accounts, namesakes), expected)
+    elsewhere = ("1", "d", 0.25, 0, 0, 0, 0)
+    assert_rows(owner_candidates(namesakes.accounts, namesakes), [*expected, elsewhere])
 
 
 def test_a_name_that_lacks_or_adds_a_word_finds_all_who_have_two_of_its_words(spark):
@@ -121,12 +123,35 @@ def test_a_name_that_lacks_or_adds_a_word_finds_all_who_have_two_of_its_words(sp
         ],
     )
     found = owner_candidates(colleagues.accounts, colleagues)
-    assert found.count() == 4
-    assert_rows(
-        found.select("account_id", "suggested_id", "two_words_and_workplace"),
-        [("lacks", "a", 1.0), ("adds", "a", 1.0), ("shared", "a", 0.5), ("shared", "b", 0.5)],
+    two = [("lacks", "a", 1.0), ("adds", "a", 1.0), ("shared", "a", 0.5), ("shared", "b", 0.5)]
+    one = [("shared", "c", 0), *[(each, who, 0) for each in ("lacks", "adds") for who in "bc"]]
+    assert_rows(found.select("account_id", "suggested_id", "two_words_and_workplace"), two + one)
+
+
+def test_one_row_for_all_who_share_only_a_common_clue_equals_a_row_for_each(spark, monkeypatch):
+    # The names are made up, from so few words that all are common.
+    rng, words, places = random.Random(0), "Bo Ib Kaj Ulf Holm Lund".split(), ["u", "v", "w"]
+    people = [str(number) for number in range(80)]
+    crowd = make_tables(
+        spark,
+        persons=[{"person_id": p, "first_name": " ".join(rng.sample(words, 2))} for p in people],
+        units=list(map(unit, places)),
+        engagements=[job(p + at, p, at) for p in people for at in rng.sample(places, int(p) % 3)],
+        accounts=[
+            {"account_id": p, "dn": f"CN={' '.join(rng.sample(words, 1 + int(p) % 3))},OU=x"}
+            | {"org_path": unit(rng.choice("uvwx"))["path"]}
+            for p in people
+        ],
     )
 
+    def winners_of_ties():
+        found = owner_candidates(crowd.accounts, crowd)
+        return bag(found.groupBy(found.drop("suggested_id").columns).agg(F.max("suggested_id")))
+
+    by_class = winners_of_ties()
+    monkeypatch.setattr(account_owner, "_SELECTIVE_CLUES", tuple(account_owner._CLUES))
+    assert by_class == winners_of_ties()
+
 
 def test_rare_labels_are_learnt_too(spark, tmp_path):
     rows = spark.range(0, 70, 1, 1).selectExpr("string(id) AS clue")
