@@ -23,9 +23,14 @@ def refuse_to_overwrite_input(inputs: Iterable[DataFrame], paths: list[str]) ->
                 raise FileExistsError(f"{path} is also input of this job; give another output")
 
 
+def foreign_files(spark: SparkSession, path: str) -> list[str]:
+    """The names at ``path`` that do not look like earlier output."""
+    return [name for name in Location(spark, path).names() if not _SPARK_OUTPUT.match(name)]
+
+
 def refuse_foreign_files(spark: SparkSession, path: str) -> None:
     """Stop the job unless ``path`` holds nothing but earlier output; it may be mistyped."""
-    if foreign := [name for name in Location(spark, path).names() if not _SPARK_OUTPUT.match(name)]:
+    if foreign := foreign_files(spark, path):
         raise FileExistsError(f"{path} holds more than earlier output, such as {foreign[0]!r}")
 
 
