@@ -17,17 +17,23 @@ from orgdata.plans.placement import (
     MOVING_ACTIONS,
     STAYING_ACTIONS,
     empty_containers,
+    hold_clashing_moves,
     is_container,
     missing_containers,
     place_accounts,
     placement_plan,
 )
 from orgdata.settings import Settings
-from orgdata.sinks.tables import refuse_to_overwrite_input, write_table
+from orgdata.sinks.ldif import change_file_layout, change_file_order
+from orgdata.sinks.single_files import check_file_names, write_single_files
+from orgdata.sinks.tables import refuse_foreign_files, refuse_to_overwrite_input, write_table
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, table_path
+from orgdata.storage.deliveries import Delivery
 from orgdata.storage.scratch import materialize
 
+CHANGE_FILE, HELD_MOVES = "changes.ldif", "held_moves"
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -39,8 +45,18 @@ class Reconciliation:
     removed: DataFrame
 
     @classmethod
-    def plan(cls, tables: Tables, settings: Settings, only: Column | None = None) -> Reconciliation:
-        """Place the accounts, or ``only`` some. The clean-up always covers the whole tree."""
+    def plan(
+        cls,
+        tables: Tables,
+        settings: Settings,
+        only: Column | None = None,
+        *,
+        hold_clashes: bool = False,
+    ) -> Reconciliation:
+        """Place the accounts, or ``only`` some. The clean-up always covers the whole tree.
+
+        With ``hold_clashes`` an account whose name would clash stays, and needs no new container.
+        """
         accounts, objects = tables.accounts, tables.directory_objects
         chosen = F.lit(True) if only is None else only
         placed = stack(
@@ -48,6 +64,8 @@ class Reconciliation:
             accounts.where(~chosen).withColumn("final_dn", F.col("dn")),
         )
         placed = materialize(placed.drop("parent_dn", "target_dn"))
+        if hold_clashes:
+            placed = materialize(hold_clashing_moves(placed, objects))
         # A created container always has a moved account below it, so it can never be empty.
         removed = empty_containers(placed.selectExpr("final_dn AS dn"), objects, settings)
         found = run_together(
@@ -64,6 +82,10 @@ class Reconciliation:
 
         Carry them out by ``phase`` and then ``wave``. Orders of one wave are independent.
         """
+        return self.orders().orderBy("phase", "wave", "dn", "account_id")
+
+    def orders(self) -> DataFrame:
+        """The rows of ``change_plan``, unsorted."""
         creates = self.created.selectExpr(
             "1 AS phase", "depth AS wave", "'create' AS operation", "dn", "name", "display_name"
         )
@@ -73,7 +95,7 @@ class Reconciliation:
         removals = self.removed.selectExpr(
             "3 AS phase", "-depth AS wave", "'remove' AS operation", "dn"
         )
-        return stack(creates, moves, removals).orderBy("phase", "wave", "dn", "account_id")
+        return stack(creates, moves, removals)
 
     def accounts_after(self) -> DataFrame:
         return self.placed.withColumn("dn", F.col("final_dn")).select(*SCHEMAS["accounts"].names)
@@ -145,6 +167,32 @@ def run_reconcile(
     return result
 
 
+def run_change_file(
+    tables: Tables, settings: Settings, output: str, file_name: str = CHANGE_FILE
+) -> None:
+    """Deliver the creates, moves and removals as one LDIF file in ``output``, ready for import.
+
+    Moves that the directory would refuse are left out, and listed in the table ``held_moves``. File
+    and table replace those of an earlier run together, also when nothing is to be changed.
+    """
+    spark = tables.spark
+    with step("check output"):
+        check_file_names(spark, output, [file_name], taken=[HELD_MOVES])
+        refuse_foreign_files(spark, f"{output}/{HELD_MOVES}")
+    with step("plan changes"):
+        result = Reconciliation.plan(tables, settings, hold_clashes=True)
+        orders = materialize(result.orders())
+    held = result.placed.where("action = 'held'")
+    held = held.select("account_id", "login", "dn", "wanted_dn", "held_for")
+    with step("publish"), Delivery(spark, output).draft([file_name, HELD_MOVES]) as draft:
+        file = {f"{draft}/{file_name}": change_file_layout()}
+        writes = {
+            "write change file": partial(write_single_files, orders, file, change_file_order()),
+            "write held moves": partial(held.write.parquet, f"{draft}/{HELD_MOVES}"),
+        }
+        run_together(spark, writes)
+
+
 def _one_account(accounts: DataFrame, login: str, account_id: str | None) -> Column:
     chosen = F.lower("login") == login.lower()
     if account_id is not None:

@@ -21,7 +21,8 @@ from orgdata.functions.dn import (
     segments_to_dn,
 )
 from orgdata.functions.rules import first_match
-from orgdata.operators.joins import flag_match, inner_join
+from orgdata.operators.joins import flag_match, inner_join, lookup
+from orgdata.operators.sets import stack
 from orgdata.settings import Settings
 from orgdata.storage.scratch import materialize
 
@@ -183,6 +184,34 @@ def container_name_collisions(units: DataFrame, settings: Settings) -> DataFrame
     return colliding.select(*targets.columns, "unit_count", "spellings")
 
 
+def hold_clashing_moves(placed: DataFrame, objects: DataFrame) -> DataFrame:
+    """Cancel each move of ``place_accounts`` to a dn that an entry has or another move wants.
+
+    A dn counts as taken even if its account is moving away, so the other moves can be made in any
+    order. A held account has the action ``held``, a ``wanted_dn`` and what it is ``held_for``.
+    """
+    moves = F.col("destination_dn").isNotNull()
+    stored = stack(placed.select("dn"), objects.select("dn")).withColumn("moves", F.lit(False))
+    wanted = placed.where(moves).selectExpr("final_dn AS dn", "true AS moves")
+    contested = (
+        stack(stored, wanted)
+        .groupBy(F.lower("dn").alias("claim"))
+        .agg(F.expr("count_if(moves) AS movers"), F.expr("count_if(NOT moves) AS residents"))
+        .where("movers > 0 AND movers + residents > 1")
+        .selectExpr("claim", "if(residents > 0, 'name_taken', 'name_wanted_twice') AS clash")
+    )
+    is_held = moves & F.col("clash").isNotNull()
+    checked = lookup(placed.withColumn("claim", F.lower("final_dn")), contested, "claim")
+    changed = {
+        "action": F.when(is_held, "held").otherwise(F.col("action")),
+        "destination_dn": F.when(~is_held, F.col("destination_dn")),
+        "final_dn": F.when(is_held, F.col("dn")).otherwise(F.col("final_dn")),
+        "wanted_dn": F.when(is_held, F.col("final_dn")),
+        "held_for": F.when(is_held, F.col("clash")),
+    }
+    return checked.withColumns(changed).drop("claim", "clash")
+
+
 def move_conflicts(placed: DataFrame, objects: DataFrame) -> DataFrame:
     """The moves of ``place_accounts`` after which two entries would have the same dn."""
     accounts = placed.selectExpr(

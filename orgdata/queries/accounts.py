@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgdata.functions.dn import sanitize_name
-from orgdata.jobs.reconcile import Reconciliation, run_placement_from_jobs, run_reconcile
+from orgdata.functions.dn import first_component, sanitize_name
+from orgdata.jobs.reconcile import (
+    CHANGE_FILE,
+    Reconciliation,
+    run_change_file,
+    run_placement_from_jobs,
+    run_reconcile,
+)
 from orgdata.plans import ownership, placement
 from orgdata.settings import DEMO
+from orgdata.sources.documents import read_ldif
 from orgdata.sources.schemas import text_schema
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import new_work_folder
@@ -70,6 +77,21 @@ def account_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reconcile(Tables.from_folder(spark, data_dir), DEMO, output).outcomes()
 
 
+def directory_change_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the directory's changes as one LDIF file, and return the records parsed from it."""
+    output = new_work_folder(spark, "change-file")
+    run_change_file(Tables.from_folder(spark, data_dir), DEMO, output)
+    values = F.col("values")
+    return read_ldif(spark, f"{output}/{CHANGE_FILE}").select(
+        "position",
+        values["changetype"].alias("change_type"),
+        F.lower(values["dn"]).alias("dn"),
+        first_component(values["dn"]).alias("rdn"),
+        values["displayname"].alias("display_name"),
+        F.lower(values["newsuperior"]).alias("new_superior"),
+    )
+
+
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a directory run would do: accounts per action, moves, creates and removals."""
     return Reconciliation.plan(Tables.from_folder(spark, data_dir), DEMO).summary()

@@ -27,6 +27,10 @@ def _masked(dn: str) -> str:
     return rf"regexp_replace({dn}, '\\.', '__', 'gs')"
 
 
+def _first_component(dn: str) -> str:
+    return f"left({dn}, strpos({_masked(dn)}, ',') - 1)"
+
+
 def parent_dn(dn: str) -> str:
     return f"substr({dn}, nullif(strpos({_masked(dn)}, ','), 0) + 1)"
 
@@ -131,6 +135,36 @@ WITH chosen AS (
 FROM ({_reconciled("FROM chosen")}) WHERE outcome != 'kept' AND EXISTS (FROM chosen)
 """
 
+_UNCONTESTED_MOVES = f"""
+WITH moved AS (FROM ({moved_accounts(PLACEMENT_PLAN)}) WHERE moves),
+free AS (
+    FROM moved
+    WHERE lower(dn) NOT IN (
+        SELECT lower(dn) FROM accounts UNION ALL SELECT lower(dn) FROM directory_objects
+    )
+    QUALIFY count(*) OVER (PARTITION BY lower(dn)) = 1
+)
+FROM ({PLACEMENT_PLAN}) SEMI JOIN free USING (account_id)
+"""
+
+DIRECTORY_CHANGE_FILE_JOB = f"""
+WITH allowed AS ({_UNCONTESTED_MOVES}),
+removed AS ({with_table("accounts", moved_accounts("FROM allowed"), PRUNE_EMPTY_CONTAINERS)}),
+changes AS (
+    SELECT 1 AS phase, depth AS wave, 'add' AS change_type, dn, 'OU=' || name AS rdn, display_name,
+        NULL AS new_superior
+    FROM ({_missing_containers("FROM allowed")})
+    UNION ALL
+    SELECT 2, 0, 'moddn', lower(dn), {_first_component("dn")}, NULL, lower(destination_dn)
+    FROM accounts JOIN allowed USING (account_id)
+    UNION ALL
+    SELECT 3, -depth, 'delete', lower(dn), {_first_component("dn")}, NULL, NULL FROM removed
+)
+SELECT row_number() OVER (ORDER BY phase, wave, dn, rdn, new_superior) AS position,
+    * EXCLUDE (phase, wave)
+FROM changes
+"""
+
 RECONCILE_SUMMARY = f"""
 WITH counted AS (
     SELECT unnest(['accounts', action]) AS metric FROM ({PLACEMENT_PLAN})
