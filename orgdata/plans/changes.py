@@ -66,6 +66,22 @@ def current_jobs(engagements: DataFrame, changes: DataFrame) -> DataFrame:
     return live_jobs(apply_states(engagements, latest_states(changes)))
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``change_type`` and state of each job that differs between two snapshots.
+
+    Values compare exactly, and null equals only null. A deleted job has its last values.
+    """
+    old, new = (
+        jobs.select("engagement_id", F.struct(*JOB_COLUMNS).alias(name))
+        for name, jobs in {"old": before, "new": after}.items()
+    )
+    differing = old.join(new, "engagement_id", "full").where("old IS DISTINCT FROM new")
+    return differing.selectExpr(
+        "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change_type",
+        "coalesce(new, old) AS job",
+    ).select("change_type", "job.*")
+
+
 def jobs_known_at(
     engagements: DataFrame, changes: DataFrame, run_times: Sequence[datetime]
 ) -> DataFrame:

@@ -24,9 +24,12 @@ class Tables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
         """Tables stored as ``<folder>/<name>.parquet``, read with their declared schemas."""
-        return cls(
-            spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-        )
+
+        def read(name: str) -> DataFrame:
+            rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+            return _without_partition_columns(rows, name)
+
+        return cls(spark, read)
 
     def replace(self, **tables: DataFrame) -> Tables:
         """The same tables with some of them swapped."""
@@ -60,4 +63,10 @@ def read_table_stream(
     if not table.exists():
         raise FileNotFoundError(table.path)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(table.path if table.is_folder() else table_path(folder, f"{{{name}}}"))
+    rows = reader.parquet(table.path if table.is_folder() else table_path(folder, f"{{{name}}}"))
+    return _without_partition_columns(rows, name)
+
+
+def _without_partition_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Spark adds a column for each level of ``key=value`` folders, whether declared or not."""
+    return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
