@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgdata.jobs import audit, engagements, export, master_import, reconcile
+from orgdata.jobs import audit, capture, engagements, export, master_import, reconcile
+from orgdata.jobs.export import FORMATS
 from orgdata.models import account_owner, job_exit, manager_level
 from orgdata.plans.employees import rows_for_keys
 from orgdata.session import build_session
@@ -24,13 +26,22 @@ from orgdata.sources.naming import Naming
 from orgdata.sources.query_files import read_query
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, read_table_stream
+from orgdata.storage.deliveries import Delivery
 from orgdata.streaming import accounts, alerts, timelines
 from orgdata.streaming import engagements as job_streams
 from orgdata.views import VIEWS, run_sql
 
-FORMATS = ("csv", "json", "xml")
 PASSWORD_VARIABLE = "ORGDATA_JDBC_PASSWORD"
 
+_VALUE_TYPES = {
+    "text": str,
+    "int": int,
+    "decimal": Decimal,
+    "bool": lambda text: {"true": True, "false": False}[text.lower()],
+    "date": date.fromisoformat,
+    "time": datetime.fromisoformat,
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -51,15 +62,18 @@ class Run:
         options = dict(self.args.jdbc_option)
         if password := os.environ.get(PASSWORD_VARIABLE):
             options["password"] = password
-        return Database(self.args.jdbc_url, options, self.args.jdbc_readers)
+        return Database(self.args.jdbc_url, options, self.args.jdbc_readers, self.args.work_schema)
+
+    @property
+    def naming(self) -> Naming:
+        return Naming.read(self.spark, self.args.mapping) if self.args.mapping else Naming()
 
     @property
     def tables(self) -> Tables:
         spark, data, mapping = self.spark, self.args.data, self.args.mapping
-        naming = Naming.read(spark, mapping) if mapping else Naming()
         if not data:
-            return self.database.tables(spark, naming)
-        return naming.in_folder(spark, data) if mapping else Tables.from_folder(spark, data)
+            return self.database.tables(spark, self.naming)
+        return self.naming.in_folder(spark, data) if mapping else Tables.from_folder(spark, data)
 
     def stream(self, table: str = "engagement_changes") -> DataFrame:
         if not self.args.data or self.args.mapping:
@@ -139,6 +153,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("archive", help="a folder of run_date=<day> folders")
 
     _export_options(add("export", "deliver a query as CSV, JSON and XML", _export))
+    options = add("extract", "deliver a database's answer to a query file as files", _extract)
+    options.add_argument("query_file")
+    _delivery_options(options)
+    options = add("old-versions", "list the replaced output that a delivery keeps", _old_versions)
+    options.add_argument("--keep", type=int, default=0, help="leave out so many of the latest")
     add("export-areas", "deliver one job list per top-level area", job(export.export_area_lists))
     add("export-delta", "deliver the changed directory records", job(export.export_directory_delta))
 
@@ -163,8 +182,17 @@ def build_parser() -> ArgumentParser:
     )
     options.add_argument("--login", help="place only this account")
     options.add_argument("--account-id", help="chooses among accounts that share the login")
+    options = add(
+        "change-file",
+        "deliver the changes to the account directory as one LDIF file",
+        job(reconcile.run_change_file, "file_name"),
+    )
+    options.add_argument("--file-name", default=reconcile.CHANGE_FILE)
     add("place-from-jobs", "plan moves from staff data", job(reconcile.run_placement_from_jobs))
 
+    options = add("capture", "add what a snapshot of the jobs changes to a feed", _capture)
+    options.add_argument("snapshot", help="a Parquet table of all current jobs")
+    options.add_argument("--taken-at", type=datetime.fromisoformat, required=True, metavar="TIME")
     options = add("merge", "merge the change feed into a stored job table", _merge)
     options.add_argument("--through", type=date.fromisoformat, metavar="DAY")
     options = add("end-dates", "quarantine bad dates", job(engagements.check_end_dates, "strict"))
@@ -192,6 +220,15 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _typed_pair(text: str) -> tuple[str, object]:
+    label, value = _pair(text)
+    name, _, kind = label.partition(":")
+    try:
+        return name, _VALUE_TYPES[kind or "text"](value)
+    except (LookupError, ValueError, ArithmeticError) as error:
+        raise ArgumentTypeError(f"{value!r} is not a value of a type {kind!r}") from error
+
+
 _PAIRS = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
 _PLAIN_SETTINGS = [field for field in fields(Settings) if field.name != "messages"]
 
@@ -203,6 +240,7 @@ def _common_options() -> ArgumentParser:
     places.add_argument("--jdbc-url", help=f"a database; the password is ${PASSWORD_VARIABLE}")
     places.add_argument("--jdbc-option", **_PAIRS)
     places.add_argument("--jdbc-readers", type=int, default=8)
+    places.add_argument("--work-schema", help="where in the database work tables may be made")
     places.add_argument("--mapping", help="a JSON file with your own table and column names")
     places.add_argument("--output", required=True, help="the job's own folder")
 
@@ -235,19 +273,35 @@ def _settings(args: Namespace) -> Settings:
 
 
 def _query_options(options: ArgumentParser) -> None:
-    options.add_argument("--value", **_PAIRS, help="a value for :NAME in the query")
+    options.add_argument(
+        "--value",
+        **_PAIRS | {"type": _typed_pair, "metavar": "NAME[:TYPE]=VALUE"},
+        help=f"a value for :NAME in the query; the types are {', '.join(_VALUE_TYPES)}",
+    )
     options.add_argument("--view", **_PAIRS, help="a view of your own and the file that defines it")
 
 
 def _export_options(options: ArgumentParser) -> None:
     options.add_argument("--query-file", help="default: the employee directory")
-    _query_options(options)
     options.add_argument(
         "--in-database", action="store_true", help="let the database run the query, in its dialect"
     )
-    options.add_argument("--split-by", help="with --in-database: the column to split reads on")
-    options.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     options.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
+    _delivery_options(options)
+
+
+def _delivery_options(options: ArgumentParser) -> None:
+    _query_options(options)
+    options.add_argument("--key-list", **_PAIRS, help="for a database: a CSV list for :NAME")
+    options.add_argument("--key-header", **_PAIRS, help="that list's key column; default: NAME")
+    options.add_argument("--split-by", help="for a database: the column to split reads on")
+    options.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
+    options.add_argument(
+        "--file", **_PAIRS | {"metavar": "FORMAT=NAME"}, help="write the format as this one file"
+    )
+    options.add_argument(
+        "--by-pointer", action="store_true", help="publish without moving data, for object stores"
+    )
     options.add_argument(
         "--bom", nargs="*", choices=FORMATS, default=["xml"], help="formats with a byte order mark"
     )
@@ -258,24 +312,43 @@ def _export_options(options: ArgumentParser) -> None:
 
 
 def _export(run: Run) -> None:
-    args = run.args
+    settings = _export_settings(run.args, run.args.formats)
+    if run.args.in_database:
+        export.run_database_export(run.spark, run.database, run.output, settings, run.args.split_by)
+    else:
+        export.run_export(run.tables, run.settings, run.output, settings)
+
+
+def _extract(run: Run) -> None:
+    if not run.args.file:
+        raise SystemExit("name at least one file, as in --file csv=jobs.csv")
+    settings = _export_settings(run.args, [kind for kind, _ in run.args.file])
+    export.run_database_export(run.spark, run.database, run.output, settings, run.args.split_by)
+
+
+def _export_settings(args: Namespace, wanted: Sequence[str]) -> export.ExportSettings:
+    headers = {name: name for name, _ in args.key_list} | dict(args.key_header)
     formats = {
         "csv": Csv("csv" in args.bom),
         "json": Json("json" in args.bom),
         "xml": Xml("xml" in args.bom, args.xml_root, args.xml_row, args.xml_key_attribute),
     }
-    settings = export.ExportSettings(
-        **{name: chosen if name in args.formats else None for name, chosen in formats.items()},
+    return export.ExportSettings(
+        **{name: chosen if name in wanted else None for name, chosen in formats.items()},
         nest_json=args.nest_json,
         query_file=args.query_file,
         order_by=tuple(args.order_by),
         view_files=dict(args.view),
         values=dict(args.value),
+        key_lists={name: export.KeyList(path, headers[name]) for name, path in args.key_list},
+        file_names=dict(args.file),
+        by_pointer=args.by_pointer,
     )
-    if args.in_database:
-        export.run_database_export(run.spark, run.database, run.output, settings, args.split_by)
-    else:
-        export.run_export(run.tables, run.settings, run.output, settings)
+
+
+def _old_versions(run: Run) -> None:
+    for path in Delivery(run.spark, run.output).superseded(run.args.keep):
+        print(path)
 
 
 def _import(run: Run) -> None:
@@ -295,7 +368,11 @@ def _write_sql(run: Run) -> None:
 def _select_keys(run: Run) -> None:
     args = run.args
     keys = read_key_list(run.spark, args.key_list, args.key_header or args.column)
-    write_table(rows_for_keys(run.tables[args.table], args.column, keys), run.output)
+    if args.data:
+        rows = run.tables[args.table]
+    else:
+        rows = run.database.rows_like_keys(args.table, args.column, keys, run.naming)
+    write_table(rows_for_keys(rows, args.column, keys), run.output)
 
 
 def _load_reports(run: Run) -> None:
@@ -316,6 +393,11 @@ def _roll_over(run: Run) -> None:
     audit.roll_over_daily(run.tables.audit_reports, run.output, run.args.repeat_from)
 
 
+def _capture(run: Run) -> None:
+    snapshot = capture.read_snapshot(run.spark, run.args.snapshot, run.naming)
+    capture.capture_snapshot(run.tables, snapshot, run.args.taken_at, run.output)
+
+
 def _merge(run: Run) -> None:
     engagements.merge_deliveries(run.tables, run.output, run.args.through)
 

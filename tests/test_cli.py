@@ -58,6 +58,15 @@ def test_sql_values_are_bound_and_must_all_be_given(spark, run, tmp_path):
         run(f"sql {query}")
 
 
+def test_values_may_have_types(spark, run, tmp_path):
+    (tmp_path / "q").write_text("SELECT typeof(:a) a, typeof(:b) b, typeof(:c) c, :d d")
+    values = "--value a=1 --value b:int=1 --value c:date=2024-01-02 --value d:bool=False"
+    output = run(f"sql {tmp_path}/q {values}")
+    assert_rows(spark.read.parquet(str(output)), [("string", "int", "date", False)])
+    with pytest.raises(SystemExit):
+        run(f"sql {tmp_path}/q --value b:int=one")
+
+
 def test_own_views_build_on_each_other(spark, run, tmp_path):
     files = {"a": "FROM managers_with_level", "b": "SELECT first_name FROM a", "q": "FROM b"}
     for name, sql in files.items():
@@ -97,6 +106,7 @@ def test_view(spark, run):
         ("audit-rollover --repeat-from 2024-01-02", "audit.roll_over_daily", "date(2024, 1, 2)"),
         ("audit-replay 2024-01-02T00:00Z", "audit.replay_audit", "datetime(2024, 1, 2, 0, 0"),
         ("reconcile --login bo --root-dn DC=x", "reconcile.run_reconcile", "login='bo'"),
+        ("change-file --file-name x.ldif", "reconcile.run_change_file", "file_name='x.ldif'"),
         ("place-from-jobs --spared-pattern OU=IT,", "reconcile.run_placement_from_jobs", "OU=IT,"),
         ("merge --through 2024-01-02", "engagements.merge_deliveries", "date(2024, 1, 2)"),
         ("end-dates --strict", "engagements.check_end_dates", "strict=True"),

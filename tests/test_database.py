@@ -1,16 +1,21 @@
 """Reading over JDBC, from an in-memory Derby database inside the session's own JVM."""
 
 import json
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
+from xml.etree import ElementTree
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from orgdata.cli import main
+from orgdata.jobs.steps import StepFailed
 from orgdata.sources.database import Database, keys_at
 from orgdata.sources.naming import Naming
+from orgdata.sources.query_text import Script, value_names
 from orgdata.sources.schemas import SCHEMAS
+from orgdata.sources.work_tables import Workspace, storing_statements
 from tests.support import assert_rows, parts
 
 URL = "jdbc:derby:memory:orgdata_tests"
@@ -100,3 +105,126 @@ def test_export_of_a_query_that_the_database_runs(tmp_path):
 
     (document,) = parts(tmp_path / "json")
     assert json.loads(document) == [{"uuid": "all", "Koder": [{"kode": "1"}, {"kode": "2"}]}]
+
+
+@pytest.fixture
+def statements(spark, monkeypatch):
+    """All that a workspace has the database run. It must leave no table behind."""
+    seen, execute = [], Workspace._execute
+    monkeypatch.setattr(Workspace, "_execute", lambda w, sql: (seen.append(sql), execute(w, sql)))
+    yield seen
+    left = "SELECT tablename FROM sys.systables WHERE tablename LIKE 'ORGDATA%'"
+    assert Database(URL, readers=1).query(spark, left).isEmpty()
+
+
+def test_values_arrive_with_their_types_and_stand_in_no_statement(spark, statements):
+    values = {
+        "text": "x') OR 1=1 -- \\ Børn 𠮷 ",
+        "whole": 987_654_321_012,
+        "amount": Decimal("12345.67"),
+        "share": 0.4375,
+        "flag": True,
+        "birthday": date(1987, 6, 5),
+        "moment": datetime(2031, 4, 3, 2, 1),
+        "nothing": None,
+    }
+    sql = f"SELECT {', '.join(f':{name} AS {name}' for name in values)} FROM sysibm.sysdummy1"
+    assert Database(URL).query(spark, sql, values=values).collect() == [tuple(values.values())]
+    assert not any(str(value) in "".join(statements) for value in values.values())
+
+
+@pytest.mark.parametrize("test", ["IN (:keys)", "in :keys"])
+def test_a_list_is_a_set_of_plain_values(spark, statements, test):
+    keys = ["a'b", "x", "x", None, "a') OR 1=1 --"]
+    sql = f"SELECT code FROM classes WHERE title {test}"
+    rows = Database(URL).query(spark, sql, values={"keys": keys})
+    assert_rows(rows, [("1",), ("2",)])
+    assert "OR 1=1" not in "".join(statements)
+
+
+@pytest.mark.parametrize("value", [{"a": 1}, [["nested"]], object()])
+def test_other_values_are_refused_before_the_database_is_touched(spark, statements, value):
+    with pytest.raises(TypeError):
+        Database(URL).query(spark, "SELECT * FROM classes WHERE code = :v", values={"v": value})
+    assert not statements
+
+
+def test_an_extract_keeps_an_order_that_its_columns_do_not_show(spark, statements):
+    sql = """
+        DECLARE GLOBAL TEMPORARY TABLE session.late (day_after DATE)
+            ON COMMIT PRESERVE ROWS NOT LOGGED;
+        INSERT INTO session.late SELECT item FROM :after given; -- ORDER BY navn;
+        SELECT navn FROM poster JOIN session.late ON dag > day_after
+        WHERE nummer IN (:numbers)
+        ORDER BY MOD(nummer, 7), dag DESC;
+    """
+    values = {"after": date(1903, 1, 1), "numbers": spark.range(0, 30_000, 2)}
+    rows = Database(URL, readers=3, work_schema="extracts").extract(spark, sql, values)
+
+    wanted = sorted(range(4, 31, 2), key=lambda n: (n**3 % 7, -n))
+    assert_rows(rows, [(at, f"CN=O'Neil {n},OU=Org") for at, n in enumerate(wanted, start=1)])
+    assert sum("poster" in sql and "NO DATA" not in sql for sql in statements) == 1
+
+
+def test_named_subqueries_in_a_dialect_that_has_them():
+    sql = "WITH a AS (SELECT * FROM range(9) t(n) ORDER BY n) SELECT n FROM a ORDER BY -n LIMIT 3;"
+    with duckdb.connect() as connection:
+        for statement in storing_statements("duckdb", Script.of(sql), "kept"):
+            connection.execute(statement)
+        assert connection.sql("FROM kept ORDER BY 1").fetchall() == [(1, 8), (2, 7), (3, 6)]
+
+
+def test_batch_variables_are_declared_anew_for_each_statement():
+    sql = """/* a; SELECT */ DECLARE @n INT SET @n = (SELECT 1); SET @t = 'a;b :no'
+        WITH [c] AS (SELECT 1 AS x), d AS (SELECT ROW_NUMBER() OVER (ORDER BY x) y FROM c)
+        SELECT x FROM c UNION ALL SELECT y::int + :more FROM d ORDER BY x; -- end"""
+    script = Script.of(sql)
+    assert len(script.declarations) == 2 and value_names(sql) == ["more"]
+    assert script.body == "SELECT x FROM c UNION ALL SELECT y::int + :more FROM d "
+
+    making, filling, _ = (" ".join(s.split()) for s in storing_statements("sqlserver", script, "t"))
+    assert all("SET @t = 'a;b :no' ;WITH [c] AS" in each for each in (making, filling))
+    assert making.endswith(f"INTO t FROM ({script.body}) a")
+    assert filling.endswith(f"FROM c) INSERT INTO t {script.body}ORDER BY x")
+    with pytest.raises(ValueError, match="query"):
+        Script.of("DROP TABLE classes; -- SELECT")
+
+
+def test_extract_job_replaces_its_files_only_if_all_goes_well(tmp_path, statements):
+    query, keys, output = tmp_path / "query.sql", tmp_path / "keys.csv", tmp_path / "out"
+
+    def extract(sql, values="--value low:int=1"):
+        query.write_text(sql)
+        files = "--file csv=a.csv --file json=b.json --file xml=c.xml"
+        lists = f"--key-list names={keys} --key-header names=Navn"
+        main(f"extract {query} --jdbc-url {URL} --output {output} {files} {lists} {values}".split())
+
+    def numbers():
+        in_csv = [int(line.strip('"')) for line in (output / "a.csv").read_text().split()[1:]]
+        assert [each["n"] for each in json.loads((output / "b.json").read_text())] == in_csv
+        assert [int(n.text) for n in ElementTree.parse(output / "c.xml").iter("n")] == in_csv
+        return in_csv
+
+    keys.write_text("Navn\n" + "".join(f"CN=O'Neil {n},OU=Org\n" for n in (1, 2, 2, 3, 10)))
+    sql = 'SELECT nummer "n" FROM poster WHERE navn IN (:names) AND nummer > :low ORDER BY dag DESC'
+    extract(sql)
+    with pytest.raises(StepFailed, match=":low"):
+        extract(sql, values="")
+    with pytest.raises(StepFailed, match="divide by zero"):
+        extract(sql.replace("SELECT nummer", "SELECT 1 / (nummer - 27)"))
+    assert numbers() == [1000, 27, 8]
+
+    keys.write_text("Navn\n")
+    extract(sql)
+    assert numbers() == []
+    assert {path.name for path in output.iterdir()} == {"a.csv", "b.json", "c.xml", "_versions"}
+
+
+def test_a_key_list_narrows_the_read_of_a_table_and_still_matches_exactly(
+    spark, tmp_path, statements
+):
+    (tmp_path / "keys.csv").write_text("class_id\nzz\n8f3a \n")
+    options = f"--key-list {tmp_path}/keys.csv --jdbc-url {URL} --output {tmp_path}/out"
+    main(["select-keys", "classes", "class_id", *options.split()])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("zz", "2", "x")])
+    assert any("WHERE class_id IN (SELECT" in sql for sql in statements)
