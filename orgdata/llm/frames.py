@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgdata.session import in_session, private_session
+
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,6 +54,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows in a private session that sends workers 2 MB at a time, unless a size is set.
+
+    On their way, texts pass through several buffers, each as large as a whole batch.
+    """
+    small = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+    return in_session(private_session(rows.sparkSession, small), rows)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, row_count: int) -> DataFrame:
     """At most ``limit`` of the ``row_count`` rows, chosen by a hash of ``key``; all if they fit."""
     draw = F.xxhash64(key, F.lit("sample"))

@@ -28,11 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.llm.batches import Words, cut_bytes, offsets_of, raw_bytes, sort_rows, text_blocks
-from orgdata.llm.frames import shuffle_partitions
+from orgdata.llm.frames import in_small_batches, shuffle_partitions
 from orgdata.llm.parcels import deliver
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.operators.sets import stack
-from orgdata.session import in_session, private_session
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
 UNKNOWN_LANGUAGE = "und"
@@ -49,8 +48,6 @@ _BYTES_PER_SUFFIX = 256
 # Beyond this many groups they outgrow the budget, so that their keys never exceed 64 MB.
 _MOST_GROUPS = 2**23
 
-# Texts pass through several buffers on their way to a worker, each the size of a whole batch.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _LEAF_BLOCK_BYTES = 1024 * 1024
 
 _NODES = "lang string, phrase string, n_words int, count long"
@@ -71,7 +68,7 @@ def count_phrases(
     if max_words < 1:
         raise ValueError("a phrase has at least one word")
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    texts = in_session(private_session(docs.sparkSession, _SMALL_BATCHES), texts)
+    texts = in_small_batches(texts)
     # A group holds less than twice its share: it ends with the prefix that completes it.
     first_keys = _partition(texts, max_words, memory_budget // _BYTES_PER_SUFFIX // 2)
     shared_keys = docs.sparkSession.sparkContext.broadcast(first_keys)

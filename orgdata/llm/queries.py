@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orgdata.llm import chat, urls
 from orgdata.llm.alignment import align_tokens, score_links
 from orgdata.llm.collocations import best_collocations, find_collocations
-from orgdata.llm.frames import or_empty, words
+from orgdata.llm.frames import in_small_batches, or_empty, words
 from orgdata.llm.katz import train_katz_model
 from orgdata.llm.mixing import cyclic_weights, mix_sources
 from orgdata.llm.neighbours import build_index
@@ -21,6 +21,7 @@ from orgdata.llm.simhash import near_duplicate_groups
 from orgdata.llm.substrings import remove_repeated_passages
 from orgdata.llm.suffix_dedup import remove_repeated_strings
 from orgdata.llm.tokens import tokenizer_file
+from orgdata.session import in_session
 from orgdata.sources.tables import table_path
 from orgdata.storage.scratch import materialize
 
@@ -165,11 +166,12 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens group in each document, and how usual the links between are."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = in_small_batches(read_table(spark, data_dir, "documents"))
     files = map(tokenizer_file, (TOKENIZER, OTHER_TOKENIZER))
     aligned = align_tokens(docs, *files, outputs=["groups", "links"])
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return in_session(spark, scored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 
