@@ -16,8 +16,11 @@ from orgdata.settings import Settings
 from orgdata.sinks.tables import write_table
 from orgdata.sources.schemas import JOB_COLUMNS
 from orgdata.sources.tables import Tables
+from orgdata.storage.files import Location
 from orgdata.storage.scratch import materialize
-from orgdata.storage.state import KeyedTable
+from orgdata.storage.state import AppendTable, KeyedTable
+
+_FILE_SUMS = "file string, delivery date, changes bigint, checksum decimal(38, 0)"
 
 
 def merge_deliveries(tables: Tables, path: str, through: date | None = None) -> DataFrame:
@@ -25,16 +28,17 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
 
     A delivery is one UTC day of arrivals. It is recorded with a fingerprint in the same commit as
     its rows, so a restart resumes after it and a day that has other changes by now is merged again,
-    however old it is. The first run starts from the job snapshot; later runs scan the feed's ids
-    and times, and touch only the jobs of new or altered deliveries. Returns the live jobs.
+    however old it is. The first run starts from the job snapshot; later runs touch only the jobs of
+    new or altered deliveries. To find those they scan the feed's ids and times or, if the feed is a
+    folder of files, only the files that are new or altered. Returns the live jobs.
     """
-    changes = tables.engagement_changes.withColumn("delivery", utc_day("received_at"))
-    if through:
-        changes = changes.where(F.col("delivery") <= through)
+    is_due = F.col("delivery") <= through if through else F.lit(True)
+    changes = tables.engagement_changes.withColumn("delivery", _delivery()).where(is_due)
     table = KeyedTable(tables.spark, path, latest_states(changes).schema, ["engagement_id"])
 
     merged = table.notes.get("deliveries", {})
-    pending = {day: mark for day, mark in _fingerprints(changes) if merged.get(str(day)) != mark}
+    marks = _fingerprints(_feed_sums(tables, f"{path}/files").where(is_due))
+    pending = {day: mark for day, mark in marks if merged.get(str(day)) != mark}
     if pending or not table.version:
         # Merging a delivery again changes nothing.
         states = latest_states(changes.where(_delivered_on(pending)) if table.version else changes)
@@ -50,10 +54,33 @@ def merge_deliveries(tables: Tables, path: str, through: date | None = None) ->
     return live.selectExpr(*JOB_COLUMNS, "change_id AS last_change_id")
 
 
-def _fingerprints(changes: DataFrame) -> list[tuple[date | None, str]]:
+def _delivery() -> Column:
+    return utc_day("received_at").alias("delivery")
+
+
+def _fingerprints(sums: DataFrame) -> list[tuple[date | None, str]]:
     """Each delivery with its row count and a checksum of its changes, whatever their order."""
+    mark = F.concat_ws(":", F.sum("changes"), F.sum("checksum"))
+    return sums.groupBy("delivery").agg(mark).collect()
+
+
+def _feed_sums(tables: Tables, path: str) -> DataFrame:
+    """What adds up to the fingerprints. For a folder of files that is kept at ``path``, by file."""
+    spark, feed = tables.spark, tables.engagement_changes
     checksum = F.sum(F.xxhash64("engagement_id", *CHANGE_ORDER).cast("decimal(38, 0)"))
-    return changes.groupBy("delivery").agg(F.concat_ws(":", F.count("*"), checksum)).collect()
+    sums = [F.count("*").alias("changes"), checksum.alias("checksum")]
+    folder = tables.paths.get("engagement_changes")
+    if not folder or not Location(spark, folder).is_folder():
+        return feed.groupBy(_delivery()).agg(*sums)
+
+    name, changed = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+    version = F.concat_ws(" ", name, "_metadata.file_size", changed).alias("file")
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files, known = listing.select(name.alias("name"), version), AppendTable(spark, path, _FILE_SUMS)
+    # These are only some of the names that Spark holds anyway to plan a scan.
+    if unread := [row.name for row in files.join(known.read(), "file", "left_anti").collect()]:
+        known.append(feed.where(name.isin(unread)).groupBy(version, _delivery()).agg(*sums))
+    return known.read().distinct().join(files, "file", "left_semi")
 
 
 def _delivered_on(days: Collection[date | None]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,17 @@ class Tables:
     """The tables of ``SCHEMAS`` as attributes, such as ``tables.units``.
 
     Each is opened on first use, so a job needs only the tables that it reads to exist.
+    ``paths`` says where those tables lie that are plain Parquet files, read as they are.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        paths: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
+        self.paths = dict(paths or {})
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -29,13 +36,14 @@ class Tables:
             rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
             return _without_partition_columns(rows, name)
 
-        return cls(spark, read)
+        return cls(spark, read, {name: table_path(folder, name) for name in SCHEMAS})
 
     def replace(self, **tables: DataFrame) -> Tables:
         """The same tables with some of them swapped."""
         if unknown := tables.keys() - SCHEMAS.keys():
             raise KeyError(f"unknown tables: {sorted(unknown)}")
-        return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
+        kept = {name: path for name, path in self.paths.items() if name not in tables}
+        return Tables(self.spark, lambda name: tables[name] if name in tables else self[name], kept)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -1,8 +1,10 @@
 """The directory, merge and export jobs: what they write, and what happens when they run again."""
 
 import json
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from orgdata.sources.documents import read_json_objects
 from orgdata.sources.tables import Tables
 from orgdata.storage.state import CommitLog, KeyedTable
 from tests.support import (
+    arrow_table,
     assert_rows,
     assert_same_result,
     bag,
@@ -104,7 +107,7 @@ def test_nesting_the_flat_export_gives_the_directory_records(spark, tables, tmp_
     records = employee_records(tables, DEMO).withColumnRenamed("person_id", "uuid")
     exported = read_json_objects(spark, f"{tmp_path}/json", records.schema).select("record.*")
     assert bag(exported) == bag(records)
-    assert [path.name for path in tmp_path.iterdir()] == ["json"]
+    assert {path.name for path in tmp_path.iterdir()} == {"json", "_versions"}
 
 
 def test_all_formats_come_from_one_evaluation(tables, tmp_path):
@@ -218,3 +221,28 @@ def test_changes_are_still_merged_after_one_from_the_far_future(spark, tmp_path,
 
     assert_rows(merge(change(2, "insert", 1, job("a"))), [("a",), ("b",)])
     assert_rows(merge(late), [("b",)])
+
+
+def test_a_merge_reads_only_the_new_and_altered_files_of_a_folder(spark, tmp_path):
+    feed = tmp_path / "engagement_changes.parquet"
+    feed.mkdir()
+    jobs = arrow_table("engagements", list(map(job, "abcd")))
+    pq.write_table(jobs, tmp_path / "engagements.parquet")
+
+    def merge_after(name=None, *changes):
+        if name:
+            pq.write_table(arrow_table("engagement_changes", list(changes)), feed / name)
+        live = merge_deliveries(Tables.from_folder(spark, str(tmp_path)), f"{tmp_path}/merged")
+        return "".join(sorted(row.engagement_id for row in live.collect()))
+
+    assert merge_after("recent", change(9, "delete", 600, job("a"))) == "bcd"
+    assert merge_after("very late", change(1, "delete", 1, job("b"))) == "cd"
+    both = [change(1, "delete", 1, job("b")), change(2, "delete", 2, job("c"))]
+    assert merge_after("very late", *both) == "d"
+
+    # The files are made unreadable on purpose, but keep their sizes and times.
+    for file in feed.iterdir():
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert merge_after() == "d"
