@@ -56,11 +56,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in eight shards of nearly equal bytes, with equal texts together."""
     text = or_empty("text")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return assign_shards(docs, 8, group=text, size=F.octet_length(text) + 1).select(
+    docs = read_table(spark, data_dir, "documents")
+    listed = ["doc_id", F.crc32(text).alias("text_crc32")]
+    return assign_shards(docs, 8, group=text, size=F.octet_length(text) + 1, columns=listed).select(
         "doc_id",
         "size",
-        F.crc32(text).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -8,14 +8,14 @@ its shard from its rank among those of its size. The result is that of placing t
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgdata.llm.frames import or_empty, running_total, unwrap_row, whole_row
+from orgdata.llm.frames import or_empty, running_total, unwrap_row
 from orgdata.operators.joins import inner_join, lookup
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.storage.scratch import materialize, materialize_and_measure
@@ -26,12 +26,20 @@ _TURNS_PER_BATCH = 1024
 _IDENTITY = ["group", "member"]
 
 
-def assign_shards(docs: DataFrame, shards: int, *, group: Column, size: Column) -> DataFrame:
+def assign_shards(
+    docs: DataFrame,
+    shards: int,
+    *,
+    group: Column,
+    size: Column,
+    columns: Sequence[Column | str] = ("*",),
+) -> DataFrame:
     """Add each row's ``size``, its ``shard``, and its ``slot`` there, from 0 without gaps.
 
     Rows with the same string ``group`` stay together, and the shards' sizes come out as near equal
     as that allows. A group larger than a fair share gets a shard to itself. Slots are in a fixed
-    pseudorandom order.
+    pseudorandom order. Only the ``columns`` are shuffled and returned, so a manifest of the shards
+    can be made without moving the texts.
 
     A null group counts as the empty string and a null size as 0. Equal sizes go by the group's
     SHA-256, and equal loads to the lower shard. Repeated rows and null ids get slots of their own.
@@ -40,7 +48,7 @@ def assign_shards(docs: DataFrame, shards: int, *, group: Column, size: Column)
         F.unhex(F.sha2(or_empty(group), 256)).alias("group"),
         F.xxhash64("doc_id").alias("member"),
         F.zeroifnull(size).cast("long").alias("size"),
-        whole_row(),
+        F.struct(*columns).alias("row"),
     )
     members, measured = materialize_and_measure(
         rows.groupBy(*_IDENTITY).agg(F.sum("size").alias("size"), F.count("*").alias("copies")),

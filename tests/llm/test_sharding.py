@@ -106,6 +106,17 @@ def test_a_row_that_is_repeated_very_often_is_numbered_in_many_tasks(spark, many
     assert max(Counter(row["task"] for row in rows).values()) < 2000
 
 
+def test_a_manifest_has_the_places_of_the_whole_rows(spark):
+    docs = corpus.documents(spark, enumerate([*corpus.ODD_TEXTS, "one", "one"]))
+    listed = ["doc_id", F.length("text").alias("group")]
+    manifest = assign_shards(
+        docs, 3, group=F.col("text"), size=F.octet_length("text"), columns=listed
+    )
+    whole = by_text(docs, 3).select(*listed, "size", "shard", "slot")
+    assert manifest.columns == whole.columns
+    assert sorted(manifest.collect()) == sorted(whole.collect())
+
+
 def test_odd_rows_are_written_in_slot_order(spark, tmp_path):
     given = [*enumerate(corpus.ODD_TEXTS), (3, "one"), (3, "other"), (None, "a"), (None, "b")]
     sharded = by_text(corpus.with_clashing_columns(corpus.documents(spark, given)), 3)
