@@ -2,7 +2,8 @@
 
 Documents are tokenised once and cut only where they exceed a whole sequence. The plan is made on
 the histogram of piece lengths. Each piece then finds its sequence from its rank among the pieces
-of its length, so the ids are shuffled once and no task sees more than its share.
+of its length, so no task sees more than its share. The ids take no part in that: they are shuffled
+once to meet their places, and once more if the sequences are assembled.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgdata.llm.batches import cut_bytes, offsets_of, owners_of, ranges, text_blocks
-from orgdata.llm.frames import running_total
+from orgdata.llm.frames import running_total, unwrap_row, whole_row
 from orgdata.llm.packing_plan import Pattern, plan_sequences
 from orgdata.llm.tokens import TOKEN_ID, Encoder, read_tokenizer
 from orgdata.storage.scratch import materialize
@@ -44,15 +45,58 @@ def pack_documents(
     repeated or null id, and other columns are ignored. The tokenizer file need only be on the
     machine that submits the job.
     """
-    cut = _cut_pieces(docs, tokenizer_path, end_id, window)
-    pieces = materialize(cut.withColumn("piece", F.monotonically_increasing_id()), bulky=True)
-    sizes = pieces.select("piece", "doc_id", "start", "length")
+    pieces = cut_documents(docs, tokenizer_path, end_id=end_id, window=window)
+    return pack_pieces(pieces, window=window, depth=depth, length_classes=length_classes)
+
+
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, *, end_id: int, window: int = 2048
+) -> DataFrame:
+    """The first half of ``pack_documents``: its pieces, before they are given their places."""
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for block in text_blocks(batches):
+            encoder = encoder or Encoder(**tokenizer.value)
+            ids, offsets = encoder.encode(block["text"])
+            ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            counts = -(-totals // window)
+            owners, starts = owners_of(counts), window * ranges(np.zeros_like(counts), counts)
+            lengths = np.minimum(totals[owners] - starts, window)
+            token_ids = cut_bytes(ids.view(np.uint8), offsets_of(lengths) * TOKEN_ID.itemsize)
+            yield pa.record_batch(
+                [block["doc_id"].take(owners), starts, lengths, totals[owners], token_ids],
+                ["doc_id", "start", "length", "doc_tokens", "token_ids"],
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+
+
+def pack_pieces(
+    pieces: DataFrame, *, window: int = 2048, depth: int = 3, length_classes: int = 256
+) -> DataFrame:
+    """The second half of ``pack_documents``: add each piece's ``sequence_id`` and ``offset``.
+
+    Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``window``; any other length is
+    an error. Their other columns are carried along, so a packing can be planned without the ids.
+    """
+    fits = F.col("length").between(1, window)
+    length = F.when(fits, F.col("length")).otherwise(
+        F.raise_error(f"a piece must have from 1 to {window} tokens")
+    )
+    numbered = pieces.select(
+        F.monotonically_increasing_id().alias("piece"), length.alias("length"), whole_row()
+    )
+    stored = materialize(numbered, bulky=True)
+    sizes = stored.select("piece", "row.doc_id", "row.start", "length")
 
     histogram = np.zeros(window + 1, np.int64)
     for size, count in sizes.groupBy("length").count().collect():
         histogram[size] = count
     # The number of patterns is bounded by a small multiple of the window, whatever the corpus.
-    seats = F.broadcast(_seats(docs.sparkSession, plan_sequences(histogram, depth, length_classes)))
+    plan = plan_sequences(histogram, depth, length_classes)
+    seats = F.broadcast(_seats(pieces.sparkSession, plan))
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     identity = ["doc_id", "start", "length"]
@@ -64,7 +108,8 @@ def pack_documents(
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("piece", "sequence_id", "offset")
     )
-    return pieces.join(materialize(places), "piece").drop("piece")
+    placed = stored.join(materialize(places), "piece")
+    return unwrap_row(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
@@ -83,27 +128,6 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) ->
     )
 
 
-def _cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for block in text_blocks(batches):
-            encoder = encoder or Encoder(**tokenizer.value)
-            ids, offsets = encoder.encode(block["text"])
-            ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-            counts = -(-totals // window)
-            owners, starts = owners_of(counts), window * ranges(np.zeros_like(counts), counts)
-            lengths = np.minimum(totals[owners] - starts, window)
-            token_ids = cut_bytes(ids.view(np.uint8), offsets_of(lengths) * TOKEN_ID.itemsize)
-            yield pa.record_batch(
-                [block["doc_id"].take(owners), starts, lengths, totals[owners], token_ids],
-                ["doc_id", "start", "length", "doc_tokens", "token_ids"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-
-
 def _seats(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
     """Which ranks of each length go to the sequences of which pattern."""
     seats, seated, first_sequence = [], Counter(), 0

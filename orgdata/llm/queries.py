@@ -13,7 +13,7 @@ from orgdata.llm.frames import in_small_batches, or_empty, words
 from orgdata.llm.katz import train_katz_model
 from orgdata.llm.mixing import cyclic_weights, mix_sources
 from orgdata.llm.neighbours import build_index
-from orgdata.llm.packing import pack_documents
+from orgdata.llm.packing import cut_documents, pack_pieces
 from orgdata.llm.quality import judge_quality, train_quality_model
 from orgdata.llm.segmentation import unigram_model
 from orgdata.llm.sharding import assign_shards
@@ -95,15 +95,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_file(TOKENIZER), end_id=END_ID).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    pieces = cut_documents(docs, tokenizer_file(TOKENIZER), end_id=END_ID)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from orgdata.llm import queries
-from orgdata.llm.packing import assemble_sequences, pack_documents
+from orgdata.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from orgdata.llm.packing_plan import full_patterns, plan_sequences, solve_non_negative
 from orgdata.llm.tokens import Encoder, read_tokenizer, tokenizer_file
 from tests.llm import corpus
@@ -169,3 +169,18 @@ def test_plans_are_as_short_as_an_exhaustive_search_finds_or_one_longer():
         plan = plan_sequences(np.bincount(lengths, minlength=13))
         excess.append(sum(repeats for _, repeats in plan) - fewest(tuple(lengths.tolist()), 0))
     assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
+def test_pieces_are_packed_without_ids_and_keep_their_own_columns(spark):
+    own = [f"'mine' AS {name}" for name in ("piece", "row", "rank", "offset")]
+    pieces = spark.range(1, 16).selectExpr("id AS doc_id", "0 AS start", "id AS length", *own)
+    rows = corpus.records(pack_pieces(pieces, window=15))
+    assert set(sequence_lengths(rows, 15).values()) == {15}
+    assert [(row["piece"], row["row"], row["rank"]) for row in rows] == [("mine",) * 3] * 15
+
+
+@pytest.mark.parametrize("length", ["0", "17", "bigint(NULL)"])
+def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
+    pieces = spark.range(1).selectExpr("id AS doc_id", "0 AS start", f"{length} AS length")
+    with pytest.raises(Exception, match="from 1 to 16 tokens"):
+        pack_pieces(pieces, window=16)
