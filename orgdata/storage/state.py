@@ -9,6 +9,7 @@ retention rules.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -106,9 +107,10 @@ class KeyedTable(CommittedTable):
     """A table with one row per key, where null is a key like any other.
 
     An upsert writes only the changed rows, and reading lays those over the last full copy. That
-    copy is partitioned into as many key buckets as the session had shuffle partitions, so a lookup
-    opens only the buckets of its keys. After ``max_patches`` upserts the patches are merged into
-    one, or into a new full copy once they are half its size. So writing follows the changes.
+    copy is partitioned into key buckets of about ``bucket_bytes``, and at least as many as the
+    session has shuffle partitions. A lookup opens only the buckets of its keys, so what it reads
+    for a key does not grow with the table. After ``max_patches`` upserts the patches are merged
+    into one, or into a new full copy once they are half its size. So writing follows the changes.
     """
 
     def __init__(
@@ -118,22 +120,19 @@ class KeyedTable(CommittedTable):
         schema: StructType | str,
         keys: Sequence[str],
         max_patches: int = 16,
+        bucket_bytes: int = 32 * 1024 * 1024,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.max_patches = max_patches
+        self.bucket_bytes = bucket_bytes
 
     def read(self) -> DataFrame:
         return self._overlay(self._read(self.folders[:1]), self.folders[1:])
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``, which are read twice and should be stored."""
-        if "buckets" not in self.notes:
-            return self._join_on_keys(self.read(), rows, "left_semi")
-        full_copy = Location(self.spark, self.path_of(self.folders[0]))
-        wanted = rows.select(self._bucket(self.notes["buckets"])).distinct().collect()
-        present = {f"bucket={bucket}" for (bucket,) in wanted} & set(full_copy.names())
-        buckets = self._read(f"{self.folders[0]}/{name}" for name in sorted(present))
+        buckets = self._read(self._folders_with_keys_of(rows))
         return self._join_on_keys(self._overlay(buckets, self.folders[1:]), rows, "left_semi")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
@@ -149,16 +148,41 @@ class KeyedTable(CommittedTable):
             patches = [self._write(self._latest_of(patches))]
         self.commit([full_copy, *patches], notes)
 
+    def _folders_with_keys_of(self, rows: DataFrame) -> list[str]:
+        """The buckets of these keys, or the whole full copy if that saves naming most of them."""
+        if "buckets" not in self.notes:
+            return self.folders[:1]
+        wanted = rows.select(self._bucket(self.notes["buckets"])).distinct().collect()
+        if 4 * len(wanted) > 3 * self.notes["buckets"]:
+            return self.folders[:1]
+        named = (f"{self.folders[0]}/bucket={bucket}" for (bucket,) in sorted(wanted))
+        return [name for name in named if Location(self.spark, self.path_of(name)).exists()]
+
     def _commit_full_copy(self, rows: DataFrame, notes: dict[str, Any]) -> None:
+        """A copy's size is known once it is written; one far above the last is dealt out again."""
+        buckets = self._bucket_count(self.folders)
+        folder = self._write_buckets(rows, buckets)
+        if (needed := self._bucket_count([folder])) > 2 * buckets:
+            buckets, folder = needed, self._write_buckets(self._read([folder]), needed)
+        self.commit([folder], {**notes, "buckets": buckets})
+
+    def _bucket_count(self, folders: list[str]) -> int:
+        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(least, math.ceil(self._bytes(folders) / self.bucket_bytes))
+
+    def _write_buckets(self, rows: DataFrame, buckets: int) -> str:
         folder = self.new_folder()
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = rows.repartition(buckets, *self.keys).withColumn("bucket", self._bucket(buckets))
         dealt.write.partitionBy("bucket").parquet(self.path_of(folder))
-        self.commit([folder], {**notes, "buckets": buckets})
+        return folder
 
     def _bucket(self, buckets: int) -> Column:
-        """The partition that Spark's own shuffle gives a key, so a task writes a single bucket."""
-        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+        """The partition that Spark's own shuffle gives a key, so a task writes a single bucket.
+
+        Keys are hashed in the table's types, since an int and an equal bigint hash differently.
+        """
+        keys = [F.col(key).try_cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.hash(*keys), F.lit(buckets))
 
     def _bytes(self, folders: list[str]) -> int:
         return sum(Location(self.spark, self.path_of(folder)).size() for folder in folders)

@@ -41,6 +41,40 @@ def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert table.read().count() == 20_000
 
 
+def numbered_rows(spark, first, end):
+    return spark.range(first, end).selectExpr("string(id) AS k", "hash(id) AS v")
+
+
+@pytest.mark.parametrize("rows", [20_000, 100_000])
+def test_a_lookup_reads_no_more_of_a_larger_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], bucket_bytes=16_000)
+    table.upsert(numbered_rows(spark, 0, rows))
+
+    wanted = numbered_rows(spark, 7, 8)
+    found = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"]).read_matching(wanted)
+    assert found.collect() == wanted.collect() and table.read().count() == rows
+    assert sum(Location(spark, file).size() for file in found.inputFiles()) < 32_000
+
+
+def test_buckets_multiply_as_a_table_grows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], max_patches=1, bucket_bytes=16_000)
+    table.upsert(numbered_rows(spark, 0, 1))
+    few = table.notes["buckets"]
+    table.upsert(numbered_rows(spark, 1, 20_000))
+    table.upsert(numbered_rows(spark, 20_000, 40_000))
+
+    assert len(table.folders) == 1 and table.notes["buckets"] > 2 * few
+    assert table.read_matching(numbered_rows(spark, 39_998, 40_002)).count() == 2
+    assert table.read_matching(numbered_rows(spark, 0, 50_000)).count() == 40_000
+
+
+def test_keys_are_found_by_numbers_of_another_width(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(100))
+    for key in range(4):
+        assert_rows(table.read_matching(frame(spark, "id int", [(key,)])), [(key,)])
+
+
 def test_a_swap_that_was_cut_short_is_undone(spark, tmp_path, monkeypatch):
     def replace_with(text):
         with ReplaceableFolder(spark, f"{tmp_path}/kept").draft() as draft:
