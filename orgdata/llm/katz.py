@@ -23,14 +23,17 @@ from functools import cache, partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgdata.llm.batches import Words, lists_of, offsets_of, text_blocks
 from orgdata.llm.ngram_tables import (
     PARCELS,
+    QUESTIONS,
     Ngrams,
     NgramTable,
+    Route,
     each_row,
     pack_array,
     pack_keys,
@@ -38,6 +41,7 @@ from orgdata.llm.ngram_tables import (
     unpack_array,
     unpack_keys,
 )
+from orgdata.llm.parcels import FAN_OUT
 from orgdata.storage.files import Location
 from orgdata.storage.scratch import materialize_and_measure
 
@@ -66,6 +70,11 @@ class Summary:
     unseen_words: int
     unseen_probability: float
     discounts: list[list[float]]
+    fan_out: int = FAN_OUT
+
+    @property
+    def route(self) -> Route:
+        return Route(self.partitions, self.fan_out)
 
     @property
     def order(self) -> int:
@@ -134,7 +143,7 @@ class KatzModel:
         return cls(
             summary,
             {
-                name: NgramTable(read(f"{folder}/{name}"), summary.partitions, columns)
+                name: NgramTable(read(f"{folder}/{name}"), summary.route, columns)
                 for name, (_, columns) in _layout(summary.order).items()
             },
         )
@@ -144,12 +153,12 @@ class KatzModel:
     ) -> DataFrame:
         """Join the n-grams that ``read`` finds in each block to the tables, and ``finish`` it."""
         partitions, layout = self.summary.partitions, _layout(self.summary.order)
+        stride = self.summary.route.strides[0]
 
         def ask(tokens: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                parcels = read(block).distinct(tokens, partitions).parcels()
-                asker = pa.repeat(block["block"][0], len(parcels))
-                yield parcels.select(["partition", "keys"]).append_column("block", asker)
+                distinct = read(block).distinct(tokens, partitions)
+                yield distinct.questions(block["block"][0].as_py(), stride)
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
             ngrams = read(block)
@@ -162,10 +171,9 @@ class KatzModel:
 
             return finish(block, ngrams, entries)
 
-        questions = "partition long, keys binary, block long"
         answers = [
             self.tables[name]
-            .answer(blocks.mapInArrow(partial(ask, tokens), questions), count)
+            .answer(blocks.mapInArrow(partial(ask, tokens), QUESTIONS), count)
             .withColumn("table", F.lit(name))
             for name, (tokens, _) in layout.items()
         ]
@@ -174,22 +182,23 @@ class KatzModel:
 
     def _extend(self, counts: NgramTable, discounts: list[float]) -> KatzModel:
         """The model of the next higher order, whose backoff weights rest on this one."""
-        summary, order = self.summary, self.summary.order + 1
+        summary, route, order = self.summary, self.summary.route, self.summary.order + 1
 
         def read(parcel: pa.Table) -> Ngrams:
-            return Ngrams.parse(unpack_keys(parcel["keys"]).flatten(), order)
+            return Ngrams.parse(unpack_keys(parcel["keys"]).flatten())
 
         def by_context(parcel: pa.Table, ngrams: Ngrams, entries: Callable) -> pa.Table:
             count = unpack_array(parcel["numbers"][0].as_py(), float)
             shorter = summary.probability(entries, summary.order)
             contexts = ngrams.distinct(slice(-1), summary.partitions)
             amounts = count, count - discounted(count, discounts), shorter
-            places = contexts.places()
-            return pa.table(contexts.parcels(*[np.bincount(places, each) for each in amounts]))
+            sums = map(partial(np.bincount, contexts.places()), amounts)
+            sender = parcel["block"][0].as_py()
+            return pa.table(contexts.parcels(*sums, stride=route.strides[0], sender=sender))
 
         parcels = counts.parcels.withColumnRenamed("partition", "block")
         sums = self._evaluate(parcels, summary.partitions, read, by_context, PARCELS)
-        contexts = NgramTable.of_sums(sums, summary.partitions, _CONTEXTS, _weigh_contexts)
+        contexts = NgramTable.of_sums(sums, route, _CONTEXTS, _weigh_contexts)
         return KatzModel(
             replace(summary, discounts=[*summary.discounts, discounts]),
             self.tables | {f"counts{order}": counts, f"contexts{order}": contexts},
@@ -197,34 +206,42 @@ class KatzModel:
 
 
 def train_katz_model(
-    docs: DataFrame, *, order: int = 2, max_discounted: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    *,
+    order: int = 2,
+    max_discounted: int = 5,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> KatzModel:
     """Count the n-grams of all texts up to ``order``. Counts over ``max_discounted`` stay whole.
 
     ``block_bytes`` is the text that a task holds at a time, and it also sizes the partitions of the
-    tables. Memory grows with it and the number of parcels falls with its square, so raise it for a
-    large corpus. A model of no texts gives every token the probability 1.
+    tables. In training and in scoring, a block sends a table at most ``fan_out`` parcels, however
+    large the corpus; by default one level of relays is added at 32 GiB, and a second at 128 TiB.
+    Neither changes the model. A model of no texts gives every token the probability 1.
     """
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
-    partitions = size // block_bytes + 1
+    route = Route(size // block_bytes + 1, fan_out)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that is run again may cut its texts into other blocks, so all use the same relays.
+        sender = TaskContext.get().partitionId()
         for block in text_blocks(batches, block_bytes):
             ngrams = _ngrams(Words.of(pc.ascii_lower(block["text"])), order)
             for length in range(1, order + 1):
-                distinct = ngrams.distinct(slice(-length, None), partitions)
-                parcels = distinct.parcels(distinct.counts)
+                distinct = ngrams.distinct(slice(-length, None), route.partitions)
+                parcels = distinct.parcels(distinct.counts, stride=route.strides[0], sender=sender)
                 yield parcels.append_column("length", pa.repeat(length, len(parcels)))
 
     parcels = docs.select("text").mapInArrow(count, f"{PARCELS}, length long")
-    all_lengths = NgramTable.of_sums(parcels, partitions, _COUNTS)
+    all_lengths = NgramTable.of_sums(parcels, route, _COUNTS)
 
     def counted(length: int) -> tuple[NgramTable, np.ndarray, np.ndarray]:
         table = all_lengths.where(F.col("length") == length)
         return table, *_counts_of_counts(table, max_discounted + 2)
 
     unigrams, types, tokens = counted(1)
-    summary = _summarise(partitions, types, tokens, good_turing_discounts(types, max_discounted))
+    summary = _summarise(route, types, tokens, good_turing_discounts(types, max_discounted))
     model = KatzModel(summary, {"counts1": unigrams})
     for length in range(2, order + 1):
         table, types, _ = counted(length)
@@ -272,13 +289,13 @@ def _weigh_contexts(sums: np.ndarray) -> np.ndarray:
 
 
 def _summarise(
-    partitions: int, types: np.ndarray, tokens: np.ndarray, discounts: list[float]
+    route: Route, types: np.ndarray, tokens: np.ndarray, discounts: list[float]
 ) -> Summary:
     factors = np.take(discounts, np.arange(len(tokens)), mode="clip")
     total, freed = map(float, _leave_room(tokens.sum(), tokens @ (1 - factors)))
     unseen = math.floor(freed / discounts[1]) + 1 if types.any() else 1
-    sizes = int(tokens.sum()), int(types.sum())
-    return Summary(partitions, *sizes, total, unseen, freed / total / unseen, [discounts])
+    sizes = route.partitions, int(tokens.sum()), int(types.sum())
+    return Summary(*sizes, total, unseen, freed / total / unseen, [discounts], route.fan_out)
 
 
 def _counts_of_counts(table: NgramTable, highest: int) -> np.ndarray:

@@ -4,14 +4,18 @@ A corpus has about as many n-grams as words, and one Spark row for each would ta
 the corpus's own size. So the keys that one task has for one partition travel, and are stored, as
 a single compressed parcel. A task names each key once, however often it occurs in its block, and
 keys are partitioned by their whole text, so a frequent word or pair makes no hot partition.
+
+With very many partitions a parcel would hold a single key again. So a block addresses a bounded
+number of ranges of partitions, and relays regroup what many blocks have for one range. A relay
+passes each key on once: it adds up the numbers, or asks on behalf of all and deals out the answers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +26,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.llm.batches import lists_of, offsets_of, sort_rows
+from orgdata.llm.parcels import FAN_OUT
 from orgdata.storage.scratch import materialize
 
 PARCELS = "partition long, keys binary, numbers binary"
+QUESTIONS = "partition long, keys binary, block long"
 
+_ANSWERS = "block long, partition long, numbers binary"
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to so many ``partitions`` on which no sender makes more than ``fan_out`` parcels."""
+
+    partitions: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @cached_property
+    def strides(self) -> list[int]:
+        """For each hop, how many neighbouring partitions share a parcel. The last is 1."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.partitions)
+        base = next(base for base in count(1) if base**hops >= self.partitions)
+        return [base**hops_left for hops_left in reversed(range(hops))]
+
+
 @dataclass(frozen=True)
 class Ngrams:
     """N-grams of one length; ``codes[i]`` has the index in ``vocabulary`` of every i-th token."""
@@ -37,9 +63,9 @@ class Ngrams:
     codes: Sequence[np.ndarray]
 
     @classmethod
-    def parse(cls, keys: pa.BinaryArray, length: int) -> Ngrams:
+    def parse(cls, keys: pa.BinaryArray) -> Ngrams:
         tokens = pc.split_pattern(keys, " ").flatten().dictionary_encode()
-        return cls(tokens.dictionary, tokens.indices.to_numpy().reshape(-1, length).T)
+        return cls(tokens.dictionary, tokens.indices.to_numpy().reshape(len(keys), -1).T)
 
     @cached_property
     def _token_hashes(self) -> np.ndarray:
@@ -87,13 +113,25 @@ class DistinctNgrams:
     partitions: np.ndarray
     places: Callable[[], np.ndarray]
 
-    def parcels(self, *numbers: np.ndarray) -> pa.RecordBatch:
-        """``PARCELS`` of the space-joined n-grams, each with its element of all the ``numbers``."""
+    def parcels(self, *numbers: np.ndarray, stride: int, sender: int) -> pa.RecordBatch:
+        """``PARCELS`` of the space-joined n-grams, each with its element of all the ``numbers``.
+
+        There is one for each range of ``stride`` partitions. A range has as many relays, of which
+        ``sender`` picks one; it must be the same when a task is run again.
+        """
         tokens = map(self.ngrams.vocabulary.take, self.ngrams.codes)
         matrix = np.array(numbers, float).reshape(len(numbers), len(self.counts))
-        sizes = np.bincount(self.partitions)
+        ranges = self.partitions // stride
+        sizes = np.bincount(ranges - ranges[0])
+        addresses = (np.flatnonzero(sizes) + int(ranges[0])) * stride + sender % stride
         keys = pc.binary_join_element_wise(*tokens, b" ")
-        return _parcels(np.flatnonzero(sizes), sizes[sizes > 0], keys, matrix)
+        return _parcels(addresses, sizes[sizes > 0], keys, matrix)
+
+    def questions(self, block: int, stride: int) -> pa.RecordBatch:
+        """``QUESTIONS`` for the numbers of these n-grams, whose answers go back to ``block``."""
+        parcels = self.parcels(stride=stride, sender=xxhash.xxh3_64_intdigest(b"%d" % block))
+        asker = pa.repeat(block, len(parcels))
+        return parcels.select(["partition", "keys"]).append_column("block", asker)
 
 
 @dataclass(frozen=True)
@@ -101,34 +139,37 @@ class NgramTable:
     """One parcel per partition, with one number per key for each of the ``columns``."""
 
     parcels: DataFrame
-    partitions: int
+    route: Route
     columns: tuple[str, ...]
 
     @classmethod
     def of_sums(
         cls,
         parcels: DataFrame,
-        partitions: int,
+        route: Route,
         columns: tuple[str, ...],
         finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> NgramTable:
         """Sum the numbers by key, turn the sums into ``columns`` with ``finish``, and store them.
 
-        Further columns of the parcels tell several tables apart, for ``where`` to pick from.
+        The parcels are those of the route's first hop. Further columns of theirs tell several
+        tables apart, for ``where`` to pick from.
         """
-        labels = parcels.columns[3:]
 
-        def add_up(received: pa.Table) -> pa.Table:
-            keys = unpack_keys(received["keys"])
-            numbers = _unpack_numbers(received["numbers"], keys.value_lengths().to_pylist())
-            distinct = keys.flatten().dictionary_encode()
+        def relay(stride: int, address: int, keys: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
+            distinct = Ngrams.parse(keys).distinct(slice(None), route.partitions)
+            sums = map(partial(np.bincount, distinct.places()), numbers)
+            return distinct.parcels(*sums, stride=stride, sender=address)
+
+        def add_up(address: int, keys: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
+            distinct = keys.dictionary_encode()
             sums = np.array([np.bincount(distinct.indices, amount) for amount in numbers])
-            home, size = received["partition"].to_numpy()[:1], np.array([sums.shape[1]])
-            parcel = _parcels(home, size, distinct.dictionary, finish(sums))
-            return pa.table([*parcel.columns, *received[:1].columns[3:]], received.column_names)
+            home, size = np.array([address]), np.array([sums.shape[1]])
+            return _parcels(home, size, distinct.dictionary, finish(sums))
 
-        summed = parcels.groupBy("partition", *labels).applyInArrow(add_up, parcels.schema)
-        return cls(materialize(summed, bulky=True), partitions, columns)
+        for stride in route.strides[1:]:
+            parcels = _repack(parcels, partial(relay, stride))
+        return cls(materialize(_repack(parcels, add_up), bulky=True), route, columns)
 
     def where(self, labelled: Column) -> NgramTable:
         return replace(self, parcels=self.parcels.where(labelled).select(self.parcels.columns[:3]))
@@ -139,38 +180,69 @@ class NgramTable:
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parcel in each_row(batches):
-                keys, numbers = open_parcel(parcel)
+                keys, numbers = open_parcels(parcel)
                 yield pa.record_batch([keys.cast(pa.string()), *numbers], names)
 
         schema = ", ".join(["ngram string", *[f"{name} double" for name in self.columns]])
         return self.parcels.mapInArrow(unpack, schema)
 
     def answer(self, questions: DataFrame, blocks: int) -> DataFrame:
-        """Join the (``block``, ``partition``, ``keys``) of so many blocks to the table.
+        """Join the ``QUESTIONS`` of so many blocks, made for the route's first hop, to the table.
 
         Returns their ``numbers``, zero for absent keys, for ``read_answers``. When many blocks ask
         a small table, its partitions are repeated so that none gets more than a block's worth.
         """
-        width, lanes = len(self.columns), blocks // (2 * self.partitions) + 1
+        lanes = blocks // (2 * self.route.partitions) + 1
+        return self._answer_by_relays(questions, self.route.strides[1:], lanes)
+
+    def _answer_by_relays(self, questions: DataFrame, strides: list[int], lanes: int) -> DataFrame:
+        """Each relay asks like a block of its own, with the first of the remaining ``strides``."""
+        if not strides:
+            return self._look_up(questions, lanes)
+        width, partitions = len(self.columns), self.route.partitions
+
+        def gather(asked: pa.Table) -> tuple[pa.Table, np.ndarray, DistinctNgrams]:
+            # Answers carry no keys, so both ways must find the keys in the same order.
+            asked = asked.sort_by("block")
+            wanted = unpack_keys(asked["keys"])
+            distinct = Ngrams.parse(wanted.flatten()).distinct(slice(None), partitions)
+            return asked, wanted.value_lengths().to_numpy(), distinct
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            *_, distinct = gather(asked)
+            return pa.table(distinct.questions(asked["relay"][0].as_py(), strides[0]))
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, sizes, distinct = gather(asked)
+            packed = _pack_numbers(read_answers(answers, width, distinct), sizes)
+            return asked.select(["block", "partition"]).append_column("numbers", packed)
+
+        relay = F.col("partition") * lanes + _lane(lanes)
+        by_relay = materialize(questions.withColumn("relay", relay), bulky=True).groupBy("relay")
+        onward = by_relay.applyInArrow(pass_on, QUESTIONS)
+        answers = self._answer_by_relays(onward, strides[1:], lanes).groupBy("block")
+        return materialize(by_relay.cogroup(answers).applyInArrow(hand_back, _ANSWERS), bulky=True)
+
+    def _look_up(self, questions: DataFrame, lanes: int) -> DataFrame:
+        width = len(self.columns)
 
         def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
             wanted = unpack_keys(asked["keys"])
             found = np.zeros((width, len(wanted.flatten())))
             if len(stored) and len(asked):
-                keys, numbers = open_parcel(stored)
+                keys, numbers = open_parcels(stored)
                 index = pc.index_in(wanted.flatten(), keys).fill_null(-1).to_numpy()
                 found = numbers.take(index, axis=1) * (index >= 0)
             packed = _pack_numbers(found, wanted.value_lengths().to_numpy())
             return asked.select(["block", "partition"]).append_column("numbers", packed)
 
-        asking = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+        asking = questions.withColumn("lane", _lane(lanes))
         repeated = self.parcels.select(
             *[F.col(name).alias(name) for name in self.parcels.columns],
             F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         )
         joined = asking.groupBy("partition", "lane").cogroup(repeated.groupBy("partition", "lane"))
-        answers = joined.applyInArrow(look_up, "block long, partition long, numbers binary")
-        return materialize(answers, bulky=True)
+        return materialize(joined.applyInArrow(look_up, _ANSWERS), bulky=True)
 
 
 def read_answers(answers: pa.Table, width: int, asked: DistinctNgrams) -> np.ndarray:
@@ -180,9 +252,9 @@ def read_answers(answers: pa.Table, width: int, asked: DistinctNgrams) -> np.nda
     return numbers.take(asked.places(), axis=1)
 
 
-def open_parcel(parcel: pa.Table | pa.RecordBatch) -> tuple[pa.BinaryArray, np.ndarray]:
-    keys = unpack_keys(parcel["keys"]).flatten()
-    return keys, _unpack_numbers(parcel["numbers"], [len(keys)])
+def open_parcels(parcels: pa.Table | pa.RecordBatch) -> tuple[pa.BinaryArray, np.ndarray]:
+    keys = unpack_keys(parcels["keys"])
+    return keys.flatten(), _unpack_numbers(parcels["numbers"], keys.value_lengths().to_pylist())
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +285,22 @@ def unpack_array(blob: bytes, kind: type) -> np.ndarray:
     return planes.reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
 
 
+def _repack(parcels: DataFrame, make: Callable[..., pa.RecordBatch]) -> DataFrame:
+    """``make`` new parcels from each address, its keys and its numbers; labels are kept apart."""
+    labels = parcels.columns[3:]
+
+    def repack(received: pa.Table) -> pa.Table:
+        made = make(received["partition"][0].as_py(), *open_parcels(received))
+        same = [pa.repeat(received[label][0], len(made)) for label in labels]
+        return pa.table([*made.columns, *same], received.column_names)
+
+    return parcels.groupBy("partition", *labels).applyInArrow(repack, parcels.schema)
+
+
+def _lane(lanes: int) -> Column:
+    return F.pmod(F.hash("block"), F.lit(lanes))
+
+
 def _parcels(
     partitions: np.ndarray, sizes: np.ndarray, keys: pa.BinaryArray, numbers: np.ndarray
 ) -> pa.RecordBatch:

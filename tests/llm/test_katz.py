@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orgdata.llm import queries
+from orgdata.llm.batches import Words
 from orgdata.llm.katz import END, START, KatzModel, good_turing_discounts, train_katz_model
+from orgdata.llm.ngram_tables import Ngrams, Route, open_parcels
 from tests.llm import corpus
 
 
@@ -108,6 +111,41 @@ def test_stored_trigram_model_is_normalised_and_scores_odd_rows(spark, tmp_path)
         assert model.summary.probability(entries, 3).sum() == pytest.approx(1, abs=1e-12)
 
 
+@pytest.mark.parametrize("partitions", [1, 64, 65, 255, 256, 5_000, 12_000_000])
+def test_a_block_makes_few_parcels_however_many_partitions_there_are(partitions):
+    words = Words.of(pa.array([corpus.prose(0, 20_000)]))
+    pairs = Ngrams(words.vocabulary, [words.codes[:-1], words.codes[1:]])
+    strides = Route(partitions, fan_out=64).strides
+    distinct = pairs.distinct(slice(None), partitions)
+    parcels = distinct.parcels(distinct.counts, stride=strides[0], sender=7)
+    assert open_parcels(parcels)[1].sum() == len(words.codes) - 1
+
+    for stride in strides[1:]:
+        assert len(parcels) <= 64
+        distinct = Ngrams.parse(open_parcels(parcels[-1:])[0]).distinct(slice(None), partitions)
+        parcels = distinct.parcels(distinct.counts, stride=stride, sender=7)
+    assert len(parcels) <= 64
+    assert parcels["partition"].to_pylist() == sorted(set(distinct.partitions))
+
+
+@pytest.mark.parametrize("fan_out, hops", [(3, 2), (2, 3)])
+def test_relays_change_neither_counts_nor_scores(spark, tmp_path, many_partitions, fan_out, hops):
+    texts = [None, "", "één 日本", *[corpus.prose(seed, 150, 400) for seed in range(40)]]
+    size = sum(len((text or "").encode()) + 1 for text in texts)
+    docs = corpus.documents(spark, enumerate(texts))
+    train_katz_model(docs, block_bytes=size // 6, fan_out=fan_out).save(f"{tmp_path}/model")
+    model = KatzModel.load(spark, f"{tmp_path}/model")
+    assert len(model.summary.route.strides) == hops
+
+    pairs = Counter(" ".join(pair) for text in texts for pair in ngrams_of(text, 2))
+    assert sorted(map(tuple, model.tables["counts2"].rows().collect())) == sorted(pairs.items())
+
+    scored, probability = [*texts, "never heard w1"], plain_model(texts, 2)
+    rows = model.score(corpus.documents(spark, enumerate(scored)), block_bytes=500).collect()
+    expected = [plain_score(probability, text, 2) for text in scored]
+    assert [row.score for row in sorted(rows)] == pytest.approx(expected, rel=1e-9)
+
+
 def test_model_of_no_texts_scores_zero(spark):
     model = train_katz_model(corpus.documents(spark, []))
     rows = model.score(corpus.documents(spark, [(1, "two words"), (2, None)], 2)).collect()
