@@ -8,11 +8,13 @@
 
 The draws share out one ticket per slot, so the shards' source counts are multinomial given that
 the whole mix meets its targets. Independent draws would miss the targets of small sources and
-overrun the limit on passes. Only ids and sizes are shuffled until texts are asked for.
+overrun the limit on passes. Only ids and sizes are shuffled until texts are asked for, and no task
+sees all sources, so each may be as small as one web site.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,9 +33,11 @@ from orgdata.llm.frames import (
     word_count,
 )
 from orgdata.operators.joins import lookup, never_broadcast
+from orgdata.operators.ordering import OrderedGroups
 from orgdata.storage.scratch import materialize, materialize_and_measure
 
 _TICKETS_PER_CELL = 4096
+_WEIGHT_BITS = 62
 _DOCUMENT = ["doc_id", "version"]
 
 
@@ -112,9 +116,11 @@ class Mixture:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct()
+    ranked = _totals_before(sources, [F.isnull("source"), "source"], turn=F.lit(1))
+    turn = (F.col("turn") % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
+    return ranked.select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -189,6 +195,12 @@ def _version() -> Column:
     return F.xxhash64(F.isnull("text"), "text", "source").alias("version")
 
 
+def _totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add the sum of each of the ``amounts`` over all earlier rows, slice by slice."""
+    everyone = OrderedGroups.of(rows.withColumn("everyone", F.lit(0)), ["everyone"], order)
+    return everyone.scan(total_before=amounts).rows.drop("everyone")
+
+
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_passes: int) -> DataFrame:
     """Water-filling on one row per source.
 
@@ -200,33 +212,39 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_passes: in
     sources = lookup(sizes, summed, "source", null_safe=True).withColumns(
         {"weight": F.greatest("weight", F.lit(0.0)), "capacity": F.col("source_size") * max_passes}
     )
-    order = Window.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted = budget * F.sum("source_size").over(everyone)
-    words_left = wanted - F.zeroifnull(F.sum("capacity").over(before))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(before))
-    share = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
-    target = F.least("capacity", F.col("weight") * F.zeroifnull(F.max("share").over(everyone)))
-    return sources.withColumn("share", share).select(
+    sources, whole = materialize_and_measure(
+        sources, count=F.count("*"), size=F.sum("source_size"), heaviest=F.max("weight")
+    )
+    # Weights are added up as whole units, whose sums do not depend on where the slices are cut.
+    unit = math.ldexp(1, math.frexp(whole["heaviest"] or 1)[1] - _WEIGHT_BITS)
+    units = F.ceil(F.col("weight") / unit).cast("decimal(19, 0)")
+    last_dry_first = [-F.try_divide("capacity", "weight"), "source"]
+    ranked = _totals_before(
+        sources, last_dry_first, later=F.lit(1), later_units=units, later_capacity=F.col("capacity")
+    )
+    size = whole["size"] or 0
+    dry = size * max_passes - F.col("later_capacity") - F.col("capacity")
+    weight_left = (F.col("later_units") + units).cast("double") * unit
+    share = F.try_divide(budget * size - dry, weight_left)
+    ranked, greatest = materialize_and_measure(ranked, share=F.max(share))
+    return ranked.select(
         "source",
         "weight",
         "source_size",
-        target.alias("target"),
-        F.row_number().over(order).alias("source_number"),
+        F.least("capacity", F.col("weight") * (greatest["share"] or 0.0)).alias("target"),
+        (whole["count"] - F.col("later")).cast("int").alias("source_number"),
     )
 
 
 def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
     """Add each source's whole ``words``, ``blocks``, ``quota`` of slots and first ticket."""
     passes, rest = (F.expr(f"words {op} greatest(source_size, 1)") for op in ("DIV", "%"))
-    tickets = F.sum("quota").over(Window.orderBy("source_number"))
-    return (
+    quotas = (
         targets.withColumn("words", F.round("target").cast("long"))
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("quota", passes * F.col("blocks") + F.ceil(rest / block_words))
-        .withColumn("first_ticket", tickets - F.col("quota"))
     )
+    return _totals_before(quotas, ["source_number"], first_ticket=F.col("quota"))
 
 
 def _draw_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int) -> DataFrame:

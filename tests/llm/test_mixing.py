@@ -3,6 +3,7 @@
 import math
 import struct
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 import xxhash
@@ -122,13 +123,35 @@ def test_sources_without_weight_give_nothing_and_a_large_budget_stops_at_the_pas
     assert bag(usage, "source", "taken") == Counter([("a", 200), ("b", 0), ("c", 0)])
 
 
-def test_a_thousand_sources_smaller_than_a_block_meet_their_targets(spark):
+def test_a_thousand_sources_smaller_than_a_block_meet_their_targets(spark, many_partitions):
     docs = [(n, "w " * (1 + n % 60), f"site{n}") for n in range(1000)]
     table = frame(spark, SCHEMA, docs)
     usage = mix_sources(table, cyclic_weights(table, [1, 2, 3])).usage()
     assert_meets_targets(corpus.records(usage), docs)
 
 
+def test_fractional_weights_give_the_same_plan_in_one_slice_and_in_many(spark, set_conf):
+    table = frame(spark, SCHEMA, [(n, "w " * (n % 40), f"site{n}") for n in range(500)])
+    given = [(f"site{n}", 1e-30 * (n % 17) / 7) for n in range(500)]
+    weights = frame(spark, "source string, weight double", given)
+    in_one = mix_sources(table, weights).sources
+    set_conf(
+        {
+            "spark.sql.shuffle.partitions": "13",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    assert bag(mix_sources(table, weights).sources) == bag(in_one)
+
+    sources = sorted(corpus.records(in_one), key=lambda source: source["source_number"])
+    assert [source["source_number"] for source in sources] == list(range(1, 501))
+    assert sum(source["target"] for source in sources) == pytest.approx(
+        sum(source["source_size"] for source in sources)
+    )
+    tickets = accumulate((source["quota"] for source in sources[:-1]), initial=0)
+    assert [source["first_ticket"] for source in sources] == list(tickets)
+
+
 def plain_hash(layout, *numbers):
     """Spark's xxhash64 of ints ('i') and longs ('Q'), unsigned."""
     digest = 42
