@@ -59,12 +59,19 @@ def run_report(tables: Tables, settings: Settings, path: str) -> None:
 
 
 def run_alert(
-    spark: SparkSession, settings: Settings, current: str, previous: str, outbox: str
+    spark: SparkSession,
+    settings: Settings,
+    current: str,
+    previous: str,
+    outbox: str,
+    *,
+    code_page: str | None = None,
 ) -> DataFrame:
     """The second half: compare two CSV reports, alert, and make the current one the previous.
 
     Both reports are first read whole and checked, and all later steps work on that stored copy. So
-    one that is cut off or malformed gives no alert and leaves the baseline as it was.
+    one that is cut off or malformed gives no alert and leaves the baseline as it was. A report
+    that is not UTF-8 counts as malformed, unless it is in the single-byte ``code_page``.
 
     The previous report is replaced only once its successor is complete. It may start as a single
     file; its successor is a folder of the same name. Returns what was alerted: every current
@@ -72,10 +79,12 @@ def run_alert(
     """
     kept = ReplaceableFolder(spark, previous)
     with step("check reports"):
-        report = read_report(spark, current, short_ok=False)
+        report = read_report(spark, current, short_ok=False, code_page=code_page)
         if Location(spark, previous).is_folder():
             refuse_foreign_files(spark, previous)
-        baseline = read_report(spark, previous, missing_ok=True, short_ok=False)
+        baseline = read_report(
+            spark, previous, missing_ok=True, short_ok=False, code_page=code_page
+        )
     with step("compare reports"):
         flagged, alerted = _with_verdict(flag_new(report, baseline))
     if alerted:
