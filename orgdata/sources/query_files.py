@@ -1,15 +1,77 @@
-"""Spark SQL queries that are kept in files."""
+"""Spark SQL queries and views that are kept in files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from importlib import resources
 
 from pyspark.sql import SparkSession
 
 from orgdata.storage.files import Location
 
+_COMMENT = r"--[^\r\n]*+|/\*.*?\*/"
+_GAP = rf"(?>\s|{_COMMENT})*+"
+_TEXT = rf"""`[^`]*`|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|{_COMMENT}"""
+_TEXT_OR_LAST_SEMICOLON = re.compile(rf"({_TEXT})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
+_NAME = r"(?:`[^`]+`|\[[^\]]+\]|\w++)"
+_VIEW_HEADING = re.compile(
+    rf"{_GAP}CREATE\s+(?:OR\s+(?:REPLACE|ALTER)\s+)?(?:TEMP(?:ORARY)?\s+)?VIEW\b"
+    rf"{_GAP}(?:{_NAME}\.)*(?P<name>{_NAME}){_GAP}"
+    rf"(?:\(\s*(?P<columns>{_NAME}(?:\s*,\s*{_NAME})*)\s*\){_GAP})?AS\b",
+    re.DOTALL | re.IGNORECASE,
+)
+
+
+@dataclass(frozen=True)
+class ViewText:
+    """A view's query, with the name and column names of its ``CREATE VIEW`` heading, if any.
+
+    The heading is only read, never run, and a schema before the name is passed over.
+    """
+
+    query: str
+    name: str | None = None
+    columns: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, sql: str) -> ViewText:
+        heading = _VIEW_HEADING.match(sql)
+        if not heading:
+            return cls(sql)
+        columns = map(_unquoted, re.findall(_NAME, heading["columns"] or ""))
+        return cls(sql[heading.end() :], _unquoted(heading["name"]), tuple(columns))
+
+
+def as_subquery(sql: str) -> str:
+    """In brackets only a query parses, so no file can create, drop or set anything."""
+    query = _TEXT_OR_LAST_SEMICOLON.sub(r"\1", sql)
+    return f"({query}\n)"
+
+
+def find_view_files(spark: SparkSession, folders: Iterable[str]) -> dict[str, str]:
+    """The paths of the folders' ``.sql`` files, by the lower-cased name of the view in each.
+
+    A view has the name in its heading, or else that of its file. Two of one name are an error.
+    """
+    paths: dict[str, str] = {}
+    for folder in folders:
+        location = Location(spark, folder)
+        if not location.is_folder():
+            raise FileNotFoundError(f"there is no folder of views at {folder}")
+        for file_name in location.names():
+            if file_name.startswith(".") or not file_name.lower().endswith(".sql"):
+                continue
+            file = location / file_name
+            name = (ViewText.of(file.read_text()).name or file_name.rpartition(".")[0]).lower()
+            if name in paths:
+                raise ValueError(f"both {paths[name]} and {file.path} define the view {name}")
+            paths[name] = file.path
+    return paths
+
 
 def read_query(spark: SparkSession, path: str) -> str:
     """The text of a UTF-8 query file, without its byte order mark."""
@@ -26,3 +88,7 @@ def bundled_file(package: str, name: str) -> Iterator[str]:
     """The path of such a file, for as long as the block lasts."""
     with resources.as_file(resources.files(package).joinpath(name)) as path:
         yield f"file:{path.absolute()}"
+
+
+def _unquoted(name: str) -> str:
+    return name[1:-1] if name.startswith(("`", "[")) else name

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from graphlib import TopologicalSorter
 from typing import Any
@@ -26,6 +25,8 @@ from orgdata.plans import (
 )
 from orgdata.session import in_session, private_session
 from orgdata.settings import Settings
+from orgdata.sources.query_files import ViewText, as_subquery
+from orgdata.sources.query_inputs import names_read
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables
 
@@ -87,12 +88,6 @@ VIEWS: dict[str, Callable[[Tables, Settings], DataFrame]] = {
     "unusual_registrations": lambda t, _: unusual_registrations(t),
 }
 
-_COMMENT = r"--[^\r\n]*+|/\*.*?\*/"
-_TEXT = rf"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|{_COMMENT}"""
-# Captures a quoted or plain name, and passes over string literals and comments.
-_NAME_OUTSIDE_TEXT = re.compile(rf"`([^`]*)`|(\w+)|{_TEXT}", re.DOTALL)
-_TEXT_OR_LAST_SEMICOLON = re.compile(rf"(`[^`]*`|{_TEXT})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
-
 
 class ViewScope:
     """Named views that only the queries of this scope see.
@@ -109,20 +104,26 @@ class ViewScope:
         in_session(self._own, rows).createOrReplaceTempView(name)
 
     def define(self, views: Mapping[str, str], values: Mapping[str, Any] | None = None) -> None:
-        """Add views by their queries, which may build on each other in any order but a circle."""
-        views = {name.lower(): sql for name, sql in views.items()}
-        needs = {name: _names_in(sql) & views.keys() - {name} for name, sql in views.items()}
+        """Add views, which may build on each other in any order but a circle.
+
+        Each is a query, or a ``CREATE VIEW`` statement whose name gives way to the one here. A view
+        that reads its own name builds on what had that name before.
+        """
+        texts = {name.lower(): ViewText.of(sql) for name, sql in views.items()}
+        needs = {
+            name: _reads(self._own, view.query, values) & (texts.keys() - {name})
+            for name, view in texts.items()
+        }
         for name in TopologicalSorter(needs).static_order():
-            self._resolve(views[name], values).createOrReplaceTempView(f"`{name}`")
+            rows, columns = self._resolve(texts[name].query, values), texts[name].columns
+            (rows.toDF(*columns) if columns else rows).createOrReplaceTempView(f"`{name}`")
 
     def query(self, sql: str, values: Mapping[str, Any] | None = None) -> DataFrame:
         """The result of a query, with each ``:name`` bound to one of ``values``."""
         return in_session(self._outer, self._resolve(sql, values))
 
     def _resolve(self, sql: str, values: Mapping[str, Any] | None) -> DataFrame:
-        """In brackets only a query parses, so no file can create, drop or set anything."""
-        query = _TEXT_OR_LAST_SEMICOLON.sub(r"\1", sql)
-        return self._own.sql(f"({query}\n)", args=dict(values or {}))
+        return self._own.sql(as_subquery(sql), args=dict(values or {}))
 
 
 def register_views(tables: Tables, settings: Settings, names: Iterable[str]) -> ViewScope:
@@ -143,14 +144,17 @@ def run_sql(
     """Run Spark SQL over the tables and views, in a ``ViewScope`` that ends with the call.
 
     Each ``:name`` is bound to one of ``values``. ``own_views`` names further queries, which may use
-    the values too. Of the built-in views only the mentioned ones are registered, since some do work
-    as soon as they are built.
+    the values too. Only the tables and built-in views that these take rows from are registered,
+    since some do work, or fetch a whole table, as soon as they are built.
     """
-    words = _names_in("\n".join([sql, *(own_views or {}).values()]))
-    scope = register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in words])
-    scope.define(own_views or {}, values)
+    own = {name.lower(): text for name, text in (own_views or {}).items()}
+    read = _reads(tables.spark, sql, values) - own.keys()
+    for name, text in own.items():
+        read |= _reads(tables.spark, ViewText.of(text).query, values) - (own.keys() - {name})
+    scope = register_views(tables, settings, [name for name in (*SCHEMAS, *VIEWS) if name in read])
+    scope.define(own, values)
     return scope.query(sql, values)
 
 
-def _names_in(sql: str) -> set[str]:
-    return {quoted or plain for quoted, plain in _NAME_OUTSIDE_TEXT.findall(sql.lower())}
+def _reads(spark: SparkSession, sql: str, values: Mapping[str, Any] | None) -> set[str]:
+    return names_read(spark, as_subquery(sql), values or {})

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from orgdata.settings import DEMO
+from orgdata.sources.query_files import ViewText, find_view_files
+from orgdata.sources.query_inputs import names_read
 from orgdata.sources.tables import Tables
 from orgdata.views import VIEWS, ViewScope, register_views, run_sql
 from tests.support import assert_rows, make_tables
@@ -21,7 +23,7 @@ def test_only_tables_that_the_query_names_are_opened(spark):
 
     sql = """
         -- It's not about accounts,
-        SELECT 'addresses' AS `units@navn`, * /* nor about
+        SELECT 'addresses' AS `units@navn`, 1 AS units, 2 AS nearest_manager, * /* nor about
         engagements. */ FROM `Persons` JOIN classes ON code = "it's"
     """
     run_sql(Tables(spark, open_table), DEMO, sql)
@@ -90,3 +92,75 @@ def test_only_queries_are_run_and_only_views_without_circles(spark):
         ViewScope(spark).query("CREATE GLOBAL TEMP VIEW leaked AS SELECT 1")
     with pytest.raises(CycleError):
         ViewScope(spark).define({"a": "FROM b", "b": "FROM a"})
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("SELECT x AS y, 'FROM z' FROM `A` AS c JOIN db.t JOIN b", "ab"),
+        ("SELECT (SELECT max(x) FROM a) FROM b WHERE x IN (FROM c) OR EXISTS (TABLE d)", "abcd"),
+        ("SELECT x FROM a, LATERAL (FROM b) GROUP BY x HAVING x > (FROM c) UNION FROM d", "abcd"),
+        ("WITH x AS (FROM a), y AS (FROM x) SELECT (FROM x) FROM y", "a"),
+        ("WITH a AS (FROM a JOIN b), b AS (FROM a) FROM b", "ab"),
+        ("WITH RECURSIVE x AS (FROM a UNION ALL FROM x JOIN b) FROM x", "ab"),
+        ("FROM (WITH a AS (SELECT 1) FROM a) JOIN a", "a"),
+        ("SELECT INTERVAL :days DAY, :list, :none FROM IDENTIFIER(:t) JOIN IDENTIFIER('b')", "ab"),
+        ("FROM a |> JOIN b USING (x) |> WHERE x IN (FROM c)", "abc"),
+        ("SELECT /*+ MERGE(b) */ sum(x) OVER w FROM a WINDOW w AS (ORDER BY x)", "a"),
+    ],
+)
+def test_the_names_that_a_query_reads(spark, sql, expected):
+    values = {"days": "3", "t": "A", "list": [1, 2], "none": None}
+    assert names_read(spark, sql, values) == set(expected)
+
+
+def test_a_column_that_is_named_like_a_view_makes_no_circle(spark):
+    scope = ViewScope(spark)
+    scope.define({"totals": "SELECT sum(totals) AS jobs FROM jobs", "jobs": "SELECT 2 AS totals"})
+    assert_rows(scope.query("SELECT jobs FROM totals"), [(2,)])
+
+
+def test_a_table_that_an_own_view_replaces_is_not_opened(spark):
+    own = {"Persons": "SELECT 'mine'"}
+    assert_rows(run_sql(Tables(spark, pytest.fail), DEMO, "FROM persons", {}, own), [("mine",)])
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("/* note */ -- more\r\ncreate view Små AS q", ViewText(" q", "Små")),
+        ("CREATE OR ALTER VIEW [dbo].[a b] (x, `y,z`) AS(q)", ViewText("(q)", "a b", ("x", "y,z"))),
+        ("CREATE OR REPLACE TEMP VIEW a -- AS\n AS q", ViewText(" q", "a")),
+        ("/* CREATE VIEW a AS */ q", ViewText("/* CREATE VIEW a AS */ q")),
+    ],
+)
+def test_view_headings(sql, expected):
+    assert ViewText.of(sql) == expected
+
+
+def test_a_heading_creates_nothing_and_lets_no_statement_follow(spark):
+    scope = ViewScope(spark)
+    scope.define({"mine": "CREATE VIEW stored (n) AS SELECT :n;"}, {"n": 7})
+    assert_rows(scope.query("SELECT n FROM mine"), [(7,)])
+    assert not spark.catalog.tableExists("stored")
+    with pytest.raises(ParseException):
+        scope.define({"mine": "CREATE VIEW mine AS SELECT 1; DROP TABLE other"})
+
+
+def test_view_folders_must_exist_and_name_each_view_once(spark, tmp_path):
+    files = {"A.SQL": "SELECT 1", "b.sql": "CREATE VIEW c AS FROM a", "notes.txt": "", ".a.sql": ""}
+    for name, sql in files.items():
+        (tmp_path / name).write_text(sql, "utf-8-sig")
+    found = find_view_files(spark, [str(tmp_path)])
+    assert found == {"a": f"{tmp_path}/A.SQL", "c": f"{tmp_path}/b.sql"}
+    (tmp_path / "c.sql").write_text("SELECT 2")
+    with pytest.raises(ValueError, match="b.sql and .*c.sql"):
+        find_view_files(spark, [str(tmp_path)])
+    with pytest.raises(FileNotFoundError):
+        find_view_files(spark, [f"{tmp_path}/absent"])
+
+
+def test_a_value_may_be_a_list_or_name_a_table(spark):
+    sql = "SELECT person_id FROM IDENTIFIER(:source) WHERE array_contains(:ids, person_id)"
+    values = {"source": "persons", "ids": ["p", "it's"]}
+    assert_rows(run_sql(with_person(spark, "p"), DEMO, sql, values), [("p",)])
