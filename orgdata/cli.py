@@ -23,7 +23,7 @@ from orgdata.sinks.tables import write_table
 from orgdata.sources.csv_files import read_key_list, read_report_archive
 from orgdata.sources.database import Database
 from orgdata.sources.naming import Naming
-from orgdata.sources.query_files import read_query
+from orgdata.sources.query_files import find_view_files, read_query
 from orgdata.sources.schemas import SCHEMAS
 from orgdata.sources.tables import Tables, read_table_stream
 from orgdata.storage.deliveries import Delivery
@@ -148,9 +148,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("column", help="the table's key column")
     options.add_argument("--key-list", required=True, help="a CSV file or folder")
     options.add_argument("--key-header", help="the list's key column; default: that of the table")
+    _csv_options(options)
 
     options = add("load-reports", "write an archive of CSV reports as one table", _load_reports)
     options.add_argument("archive", help="a folder of run_date=<day> folders")
+    _csv_options(options)
 
     _export_options(add("export", "deliver a query as CSV, JSON and XML", _export))
     options = add("extract", "deliver a database's answer to a query file as files", _extract)
@@ -165,6 +167,7 @@ def build_parser() -> ArgumentParser:
     options = add("audit-alert", "compare two CSV reports; the output is the outbox", _alert)
     options.add_argument("--current", required=True, help="today's report")
     options.add_argument("--previous", required=True, help="the folder that keeps the last report")
+    _csv_options(options)
     options = add("audit-daily", "report, compare, alert and keep the baseline", _daily_audit)
     options.add_argument(
         "--from-archive", action="store_true", help="take the first baseline from audit_reports"
@@ -279,6 +282,13 @@ def _query_options(options: ArgumentParser) -> None:
         help=f"a value for :NAME in the query; the types are {', '.join(_VALUE_TYPES)}",
     )
     options.add_argument("--view", **_PAIRS, help="a view of your own and the file that defines it")
+    options.add_argument(
+        "--view-folder", action="append", default=[], help="a folder with one view per .sql file"
+    )
+
+
+def _csv_options(options: ArgumentParser) -> None:
+    options.add_argument("--code-page", help="for CSV input that is not UTF-8, as in windows-1252")
 
 
 def _export_options(options: ArgumentParser) -> None:
@@ -294,6 +304,7 @@ def _delivery_options(options: ArgumentParser) -> None:
     _query_options(options)
     options.add_argument("--key-list", **_PAIRS, help="for a database: a CSV list for :NAME")
     options.add_argument("--key-header", **_PAIRS, help="that list's key column; default: NAME")
+    _csv_options(options)
     options.add_argument("--split-by", help="for a database: the column to split reads on")
     options.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     options.add_argument(
@@ -312,7 +323,7 @@ def _delivery_options(options: ArgumentParser) -> None:
 
 
 def _export(run: Run) -> None:
-    settings = _export_settings(run.args, run.args.formats)
+    settings = _export_settings(run, run.args.formats)
     if run.args.in_database:
         export.run_database_export(run.spark, run.database, run.output, settings, run.args.split_by)
     else:
@@ -322,11 +333,18 @@ def _export(run: Run) -> None:
 def _extract(run: Run) -> None:
     if not run.args.file:
         raise SystemExit("name at least one file, as in --file csv=jobs.csv")
-    settings = _export_settings(run.args, [kind for kind, _ in run.args.file])
+    settings = _export_settings(run, [kind for kind, _ in run.args.file])
     export.run_database_export(run.spark, run.database, run.output, settings, run.args.split_by)
 
 
-def _export_settings(args: Namespace, wanted: Sequence[str]) -> export.ExportSettings:
+def _view_files(run: Run) -> dict[str, str]:
+    """A ``--view`` takes the place of its namesake in a ``--view-folder``."""
+    named = {name.lower(): path for name, path in run.args.view}
+    return find_view_files(run.spark, run.args.view_folder) | named
+
+
+def _export_settings(run: Run, wanted: Sequence[str]) -> export.ExportSettings:
+    args = run.args
     headers = {name: name for name, _ in args.key_list} | dict(args.key_header)
     formats = {
         "csv": Csv("csv" in args.bom),
@@ -338,9 +356,12 @@ def _export_settings(args: Namespace, wanted: Sequence[str]) -> export.ExportSet
         nest_json=args.nest_json,
         query_file=args.query_file,
         order_by=tuple(args.order_by),
-        view_files=dict(args.view),
+        view_files=_view_files(run),
         values=dict(args.value),
-        key_lists={name: export.KeyList(path, headers[name]) for name, path in args.key_list},
+        key_lists={
+            name: export.KeyList(path, headers[name], args.code_page)
+            for name, path in args.key_list
+        },
         file_names=dict(args.file),
         by_pointer=args.by_pointer,
     )
@@ -361,13 +382,14 @@ def _write_view(run: Run) -> None:
 
 def _write_sql(run: Run) -> None:
     sql = read_query(run.spark, run.args.query_file)
-    views = {name: read_query(run.spark, path) for name, path in run.args.view}
+    views = {name: read_query(run.spark, path) for name, path in _view_files(run).items()}
     write_table(run_sql(run.tables, run.settings, sql, dict(run.args.value), views), run.output)
 
 
 def _select_keys(run: Run) -> None:
     args = run.args
-    keys = read_key_list(run.spark, args.key_list, args.key_header or args.column)
+    header = args.key_header or args.column
+    keys = read_key_list(run.spark, args.key_list, header, code_page=args.code_page)
     if args.data:
         rows = run.tables[args.table]
     else:
@@ -376,11 +398,12 @@ def _select_keys(run: Run) -> None:
 
 
 def _load_reports(run: Run) -> None:
-    write_table(read_report_archive(run.spark, run.args.archive), run.output)
+    write_table(read_report_archive(run.spark, run.args.archive, run.args.code_page), run.output)
 
 
 def _alert(run: Run) -> None:
-    audit.run_alert(run.spark, run.settings, run.args.current, run.args.previous, run.output)
+    paths = run.args.current, run.args.previous, run.output
+    audit.run_alert(run.spark, run.settings, *paths, code_page=run.args.code_page)
 
 
 def _daily_audit(run: Run) -> None:

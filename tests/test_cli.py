@@ -75,6 +75,28 @@ def test_own_views_build_on_each_other(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(output)), [("Bo",)])
 
 
+def test_a_folder_of_views_serves_queries_and_exports(spark, run, tmp_path):
+    files = {
+        "views/1.sql": "CREATE VIEW Names (name) AS SELECT first_name FROM leaders;",
+        "views/leaders.sql": "FROM managers_with_level",
+        "other": "SELECT 'Ib' AS first_name",
+        "query": "FROM names",
+    }
+    (tmp_path / "views").mkdir()
+    for name, sql in files.items():
+        (tmp_path / name).write_text(sql)
+    views = f"--view-folder {tmp_path}/views"
+    assert_rows(spark.read.parquet(str(run(f"sql {tmp_path}/query {views}"))), [("Bo",)])
+    line = f"export --query-file {tmp_path}/query {views} --view Leaders={tmp_path}/other"
+    assert parts(run(f"{line} --formats csv", tmp_path / "out") / "csv") == [b'"name"\r\n"Ib"\r\n']
+
+
+def test_a_key_list_in_a_code_page(spark, run, tmp_path):
+    (tmp_path / "keys.csv").write_text("Nøgle\np\n", "cp1252")
+    line = f"select-keys persons person_id --key-list {tmp_path}/keys.csv --key-header Nøgle"
+    assert spark.read.parquet(str(run(f"{line} --code-page cp1252"))).first().first_name == "Bo"
+
+
 def test_csv_inputs(spark, run, tmp_path):
     report = tmp_path / "archive" / "run_date=2024-01-02" / "report.csv"
     report.parent.mkdir(parents=True)
@@ -102,6 +124,8 @@ def test_view(spark, run):
         ("export-areas", "export.export_area_lists", ""),
         ("export-delta", "export.export_directory_delta", ""),
         ("audit-alert --current a --previous b", "audit.run_alert", "'a', 'b'"),
+        ("audit-alert --current a --previous b --code-page cp865", "audit.run_alert", "cp865"),
+        ("export --key-list k=a --code-page cp865", "export.run_export", "code_page='cp865'"),
         ("audit-daily --from-archive", "audit.run_daily_audit", "run_date: date"),
         ("audit-rollover --repeat-from 2024-01-02", "audit.roll_over_daily", "date(2024, 1, 2)"),
         ("audit-replay 2024-01-02T00:00Z", "audit.replay_audit", "datetime(2024, 1, 2, 0, 0"),
