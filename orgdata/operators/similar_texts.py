@@ -7,6 +7,9 @@ stands bounds their similarity. So a long start that many texts share is looked
 - A query first tries its rarest trigram. Others are tried only where they could still do better.
 - Known texts that have the same trigrams from some trigram on differ, to a query that first meets
   them there, only in size. The smallest is the best of them, so it alone is listed there.
+- Each text has a sketch in which every trigram flips one bit. Two texts differ in at least as many
+  trigrams as their sketches do in bits. So a pair that only happens to share a trigram is dropped
+  in the join that finds it, and only pairs that come close to the best are shuffled and compared.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from orgdata.operators.joins import inner_join, lookup
 from orgdata.operators.sets import stack
 from orgdata.storage.scratch import materialize
 
+_SKETCH = [f"sketch{word}" for word in range(4)]
+
 
 def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> DataFrame:
     """For distinct ``text`` queries, a best match among distinct (``id``, ``text``) rows.
@@ -27,18 +32,20 @@ def most_similar_text(queries: DataFrame, known: DataFrame, minimum: float) -> D
     """
     queries = queries.withColumn("query", F.unhex(F.md5("text")))
     known_grams = _trigrams(known, "id")
-    frequencies = count_per_key(known_grams, ["gram"], "texts")
-    known = _rarest_first(known_grams, "id", frequencies).selectExpr("id", "grams AS known_grams")
+    frequencies = materialize(count_per_key(known_grams, ["gram"], "texts"))
+    known = _rarest_first(known_grams, "id", frequencies).withColumnRenamed("grams", "known_grams")
     asked = _rarest_first(_trigrams(queries, "query"), "query", frequencies)
-    index = materialize(_index(known, minimum))
+    index = materialize(_index(known, minimum), compact=True)
 
     def best_matches(probes: DataFrame) -> DataFrame:
         most_shared = F.least(F.col("own_size") - F.col("place"), "tail")
         bound = most_shared / (F.col("own_size") + F.col("size") - most_shared)
         is_promising = (bound >= minimum) & (bound > F.col("so_far"))
-        hits = inner_join(probes, index, "gram").where(is_promising)
+        is_close = _sketch_bound() >= F.greatest("so_far", F.lit(minimum))
+        hits = inner_join(probes, index, "gram").where(is_promising & is_close)
         candidates = hits.select("query", "id").distinct()
-        pairs = inner_join(inner_join(candidates, known, "id"), asked, "query")
+        pairs = inner_join(candidates, known.select("id", "known_grams"), "id")
+        pairs = inner_join(pairs, asked, "query")
         shared = F.size(F.array_intersect("grams", "known_grams"))
         similarity = shared / (F.size("grams") + F.size("known_grams") - shared)
         return _best(pairs.select("query", "id", similarity.alias("similarity")))
@@ -60,10 +67,23 @@ def _trigrams(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _rarest_first(grams: DataFrame, key: str, frequencies: DataFrame) -> DataFrame:
-    """Each text's ordered ``grams``, of which the first ``unknown`` are in no known text."""
+    """Each text's sketch and ordered ``grams``; the first ``unknown`` are in no known text."""
     in_order = F.sort_array(F.collect_list(F.struct("texts", "gram")))["gram"].alias("grams")
     unknown = F.count_if(F.col("texts").isNull()).alias("unknown")
-    return materialize(lookup(grams, frequencies, "gram").groupBy(key).agg(in_order, unknown))
+    bit = f"int(pmod(xxhash64(gram), {64 * len(_SKETCH)}))"
+    sketch = [
+        F.expr(f"bit_xor(if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0)) AS {name}")
+        for word, name in enumerate(_SKETCH)
+    ]
+    texts = lookup(grams, frequencies, "gram").groupBy(key).agg(in_order, unknown, *sketch)
+    return materialize(texts.withColumn("size", F.size("grams")))
+
+
+def _sketch_bound() -> Column:
+    """The greatest similarity that the sketches of a probe and a listed text allow."""
+    differing = F.expr(" + ".join(f"bit_count(own_{name} ^ {name})" for name in _SKETCH))
+    both = F.col("own_size") + F.col("size")
+    return (both - differing) / (both + differing)
 
 
 def _prefix(grams: str, minimum: Column | float) -> Column:
@@ -73,19 +93,19 @@ def _prefix(grams: str, minimum: Column | float) -> Column:
 
 
 def _index(known: DataFrame, minimum: float) -> DataFrame:
-    size = F.size("known_grams")
-    tail = F.slice("known_grams", F.col("place") + 1, size)
+    tail = F.slice("known_grams", F.col("place") + 1, F.col("size"))
     return (
         known.select("*", _prefix("known_grams", minimum))
         .groupBy("gram", F.size(tail).alias("tail"), F.xxhash64(tail))
-        .agg(F.min(F.struct(size.alias("size"), "id")).alias("smallest"))
+        .agg(F.min(F.struct("size", "id", *_SKETCH)).alias("smallest"))
         .select("gram", "tail", "smallest.*")
     )
 
 
 def _probes(asked: DataFrame, so_far: Column, minimum: float) -> DataFrame:
     prefix = _prefix("grams", F.greatest(so_far, F.lit(minimum)))
-    return asked.select("query", F.size("grams").alias("own_size"), so_far.alias("so_far"), prefix)
+    own = [F.col(name).alias(f"own_{name}") for name in ("size", *_SKETCH)]
+    return asked.select("query", *own, so_far.alias("so_far"), prefix)
 
 
 def _best(matches: DataFrame) -> DataFrame:
