@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orgdata.jobs.steps import step
 from orgdata.operators.ordering import OrderedGroups
+from orgdata.operators.sifting import key_hash, sift
 from orgdata.plans.changes import current_jobs, is_delete, snapshot_changes
 from orgdata.settings import as_utc
 from orgdata.sources.naming import Naming
@@ -71,11 +72,14 @@ def capture_snapshot(
 
 def _changes(before: DataFrame, snapshot: DataFrame, taken_at: datetime, last_id: int) -> DataFrame:
     """The feed's new rows, numbered on from ``last_id`` in the order of their jobs."""
-    copies = snapshot.groupBy("engagement_id").count()
+    job = key_hash("engagement_id")
+    is_suspect = F.expr("count(*) > 1 OR count(engagement_id) = 0 AS is_suspect")
+    suspects, _ = sift(snapshot, job, snapshot.groupBy(job).agg(is_suspect).where("is_suspect"))
+    copies = suspects.groupBy("engagement_id").count()
     if faulty := copies.where("count > 1 OR engagement_id IS NULL").first():
         raise ValueError(f"the snapshot has a null or repeated engagement_id: {faulty[0]!r}")
     time = F.lit(as_utc(taken_at))
-    found = materialize(snapshot_changes(before, snapshot))
+    found = materialize(snapshot_changes(before, snapshot), compact=True)
     dated = found.withColumns({"changed_at": time, "received_at": time})
     in_order = OrderedGroups.of(dated, ["changed_at"], ["engagement_id"])
     numbered = in_order.scan(total_before={"earlier": F.lit(1)}).rows

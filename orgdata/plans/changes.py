@@ -16,8 +16,10 @@ from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.joins import lookup
 from orgdata.operators.ordering import OrderedGroups
 from orgdata.operators.sets import stack
+from orgdata.operators.sifting import key_hash, sift
 from orgdata.plans.audit import at_run_times
 from orgdata.sources.schemas import JOB_COLUMNS
+from orgdata.storage.scratch import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")
 STATE_COLUMNS = (*JOB_COLUMNS, "change_id", "changed_at", "is_deleted")
@@ -62,17 +64,33 @@ def live_jobs(states: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def current_jobs(engagements: DataFrame, changes: DataFrame) -> DataFrame:
-    """The job table once all changes are applied."""
-    return live_jobs(apply_states(engagements, latest_states(changes)))
+    """The job table once all changes are applied. Few jobs without a change are shuffled."""
+    touched, others = sift_jobs(engagements, changes)
+    merged = live_jobs(apply_states(touched, latest_states(changes)))
+    return stack(merged, others).select(*JOB_COLUMNS)
+
+
+def sift_jobs(engagements: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The jobs that may have a change, and those that surely have none."""
+    job = key_hash("engagement_id")
+    return sift(engagements, job, changes.select(job))
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``change_type`` and state of each job that differs between two snapshots.
 
-    Values compare exactly, and null equals only null. A deleted job has its last values.
+    Values compare exactly, and null equals only null. A deleted job has its last values. Jobs whose
+    digest is the same in both are set aside first, so both are read twice and should be stored.
     """
+    job = key_hash("engagement_id")
+    digests = stack(
+        before.select(job, _job_digest(), F.lit(-1).alias("sign")),
+        after.select(job, _job_digest(), F.lit(1).alias("sign")),
+    )
+    balances = digests.groupBy("key_hash", "digest").agg(F.sum("sign").alias("balance"))
+    unequal = materialize(balances.where("balance != 0").select("key_hash"))
     old, new = (
-        jobs.select("engagement_id", F.struct(*JOB_COLUMNS).alias(name))
+        sift(jobs, job, unequal)[0].select("engagement_id", F.struct(*JOB_COLUMNS).alias(name))
         for name, jobs in {"old": before, "new": after}.items()
     )
     differing = old.join(new, "engagement_id", "full").where("old IS DISTINCT FROM new")
@@ -82,6 +100,13 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     ).select("change_type", "job.*")
 
 
+def _job_digest() -> Column:
+    """128 bits of SHA-256. Each value follows its length, so no two jobs are spelt alike."""
+    values = [F.col(name).cast("string") for name in JOB_COLUMNS]
+    spelt = [F.concat_ws(":", F.octet_length(value), value) for value in values]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *spelt), 256), 1, 32)).alias("digest")
+
+
 def jobs_known_at(
     engagements: DataFrame, changes: DataFrame, run_times: Sequence[datetime]
 ) -> DataFrame:

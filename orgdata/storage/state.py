@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from orgdata.operators.grouping import last_row_per_key
 from orgdata.operators.sets import stack
+from orgdata.operators.sifting import key_hash, sift
 from orgdata.storage.files import Location
+from orgdata.storage.scratch import COMPACT_PARQUET
 
 _MERGED = "-merged"
 
@@ -73,7 +75,7 @@ class CommittedTable(CommitLog):
 
     def _write(self, rows: DataFrame, suffix: str = "") -> str:
         folder = self.new_folder() + suffix
-        rows.write.parquet(self.path_of(folder))
+        rows.write.options(**COMPACT_PARQUET).parquet(self.path_of(folder))
         return folder
 
     def _read(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
@@ -111,8 +113,11 @@ class KeyedTable(CommittedTable):
     session has shuffle partitions. A lookup opens only the buckets of its keys, so what it reads
     for a key does not grow with the table. After ``max_patches`` upserts the patches are merged
     into one, or into a new full copy once they are half its size. So writing follows the changes.
+    So does shuffling: a full copy above ``sift_above_bytes`` is sifted before it is joined to keys.
     """
 
+    sift_above_bytes = 1024 * 1024
+
     def __init__(
         self,
         spark: SparkSession,
@@ -131,9 +136,15 @@ class KeyedTable(CommittedTable):
         return self._overlay(self._read(self.folders[:1]), self.folders[1:])
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``, which are read twice and should be stored."""
-        buckets = self._read(self._folders_with_keys_of(rows))
-        return self._join_on_keys(self._overlay(buckets, self.folders[1:]), rows, "left_semi")
+        """The stored rows with the keys of ``rows``, which are read again and should be stored."""
+        return self._join_on_keys(self.read_covering(rows), rows, "left_semi")
+
+    def read_covering(self, rows: DataFrame) -> DataFrame:
+        """``read_matching`` and some other stored rows, for a caller who joins them anyway."""
+        stored = self._read(self._folders_with_keys_of(rows))
+        if self._is_large():
+            stored, _ = self._sift(stored, rows)
+        return self._overlay(stored, self.folders[1:])
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
         """Set the given rows. Keys that are in ``replacing`` but not in ``rows`` are deleted."""
@@ -173,7 +184,7 @@ class KeyedTable(CommittedTable):
     def _write_buckets(self, rows: DataFrame, buckets: int) -> str:
         folder = self.new_folder()
         dealt = rows.repartition(buckets, *self.keys).withColumn("bucket", self._bucket(buckets))
-        dealt.write.partitionBy("bucket").parquet(self.path_of(folder))
+        dealt.write.options(**COMPACT_PARQUET).partitionBy("bucket").parquet(self.path_of(folder))
         return folder
 
     def _bucket(self, buckets: int) -> Column:
@@ -181,8 +192,17 @@ class KeyedTable(CommittedTable):
 
         Keys are hashed in the table's types, since an int and an equal bigint hash differently.
         """
-        keys = [F.col(key).try_cast(self.schema[key].dataType) for key in self.keys]
-        return F.pmod(F.hash(*keys), F.lit(buckets))
+        return F.pmod(F.hash(*self._typed_keys()), F.lit(buckets))
+
+    def _typed_keys(self) -> list[Column]:
+        return [F.col(key).try_cast(self.schema[key].dataType) for key in self.keys]
+
+    def _is_large(self) -> bool:
+        return self._bytes(self.folders[:1]) > self.sift_above_bytes
+
+    def _sift(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        hashed = key_hash(*self._typed_keys())
+        return sift(rows, hashed, others.select(hashed))
 
     def _bytes(self, folders: list[str]) -> int:
         return sum(Location(self.spark, self.path_of(folder)).size() for folder in folders)
@@ -204,9 +224,18 @@ class KeyedTable(CommittedTable):
     def _overlay(self, rows: DataFrame, patches: list[str]) -> DataFrame:
         if not patches:
             return rows
-        untouched = self._join_on_keys(rows, self._read_patches(patches), "left_anti")
+        untouched = self._without_keys(rows, self._read_patches(patches))
         return untouched.unionByName(self._latest_of(patches).where("_live").select(*rows.columns))
 
+    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Keys alone show which rows the sieve caught by mistake, and only those are moved."""
+        if not self._is_large():
+            return self._join_on_keys(rows, others, "left_anti")
+        caught, free = self._sift(rows, others)
+        mistaken = self._join_on_keys(caught.select(*self.keys), others, "left_anti")
+        doubtful, _ = self._sift(caught, mistaken)
+        return stack(free, self._join_on_keys(doubtful, others, "left_anti"))
+
     def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys)
         return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
