@@ -45,10 +45,10 @@ def latest_states(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return last_row_per_key(states, [*per, "engagement_id"], CHANGE_ORDER)
 
 
-def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The states that come after what is stored for their job."""
+def newer_states(states: DataFrame, stored: DataFrame, *carried: Column) -> DataFrame:
+    """The states that come after what is stored for their job, with ``carried`` values of that."""
     order = F.struct(*CHANGE_ORDER)
-    known = stored.select("engagement_id", order.alias("_stored"))
+    known = stored.select("engagement_id", order.alias("_stored"), *carried)
     is_newer = F.col("_stored").isNull() | (order > F.col("_stored"))
     return states.join(known, "engagement_id", "left").where(is_newer).drop("_stored")
 

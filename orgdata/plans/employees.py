@@ -156,10 +156,37 @@ def job_entries(jobs: DataFrame, units: DataFrame, settings: Settings) -> DataFr
 
 def as_records(details: DataFrame, entries: DataFrame) -> DataFrame:
     """The records of the persons who have both ``person_details`` and ``job_entries``."""
-    placed = F.struct(primary_first(F.col("entry.is_primary")), "entry")
-    in_order = F.sort_array(F.collect_list(placed))["entry"].alias("engagements")
-    job_lists = entries.groupBy("person_id").agg(in_order)
-    return details.join(job_lists, "person_id").select("person_id", *RECORD_FIELDS)
+    return _with_jobs(details, _job_lists(entries))
+
+
+def revised_records(
+    records: DataFrame, details: DataFrame, changed: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """The records of the persons in ``changed``, with ``entries`` in place of their ``job_ids``.
+
+    A person who is left without a job has no record.
+    """
+    lists = changed.join(records.select("person_id", "engagements"), "person_id", "left").join(
+        _job_lists(entries), "person_id", "left"
+    )
+    kept = F.expr("filter(engagements, e -> NOT array_contains(job_ids, nvl(e.engagement_id, '')))")
+    both = F.flatten(F.array_compact(F.array(kept, "entries"))).alias("entries")
+    return _with_jobs(details, lists.select("person_id", both).where("size(entries) > 0"))
+
+
+def _job_lists(entries: DataFrame) -> DataFrame:
+    """Each person's ``entries``. Listing them before the shuffle would only add a sort."""
+    by_person = entries.repartition("person_id").groupBy("person_id")
+    return by_person.agg(F.collect_list("entry").alias("entries"))
+
+
+def _with_jobs(details: DataFrame, job_lists: DataFrame) -> DataFrame:
+    def placed(entry: Column) -> Column:
+        return F.struct(primary_first(entry["is_primary"]).alias("place"), entry.alias("entry"))
+
+    in_order = F.sort_array(F.transform("entries", placed))["entry"]
+    records = details.join(job_lists, "person_id").withColumn("engagements", in_order)
+    return records.select("person_id", *RECORD_FIELDS)
 
 
 def _in_units(jobs: DataFrame, units: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from orgdata.storage.files import Location
 from orgdata.storage.scratch import COMPACT_PARQUET
 
 _MERGED = "-merged"
+_PATCH_ORDER = ("_version", "_live")
 
 
 class CommitLog:
@@ -219,13 +220,23 @@ class KeyedTable(CommittedTable):
         return self._read(patches, schema)
 
     def _latest_of(self, patches: list[str]) -> DataFrame:
-        return last_row_per_key(self._read_patches(patches), self.keys, ["_version", "_live"])
+        return last_row_per_key(self._read_patches(patches), self.keys, _PATCH_ORDER)
 
     def _overlay(self, rows: DataFrame, patches: list[str]) -> DataFrame:
         if not patches:
             return rows
         untouched = self._without_keys(rows, self._read_patches(patches))
-        return untouched.unionByName(self._latest_of(patches).where("_live").select(*rows.columns))
+        return untouched.unionByName(self._live_rows(patches).select(*rows.columns))
+
+    def _live_rows(self, patches: list[str]) -> DataFrame:
+        """The patches' rows that still count. One without a rival for its key need not be moved."""
+        if not self._is_large():
+            return self._latest_of(patches).where("_live")
+        rows = self._read_patches(patches)
+        has_rivals = F.expr("min(_version) < max(_version) OR count_if(_live) > 1 AS has_rivals")
+        hashed = key_hash(*self.keys)
+        rivals, sole = sift(rows, hashed, rows.groupBy(hashed).agg(has_rivals).where("has_rivals"))
+        return stack(sole, last_row_per_key(rivals, self.keys, _PATCH_ORDER)).where("_live")
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """Keys alone show which rows the sieve caught by mistake, and only those are moved."""

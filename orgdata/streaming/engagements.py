@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgdata.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
-from orgdata.functions.text import empty_if_null
 from orgdata.plans.changes import (
     apply_states,
     is_delete,
@@ -15,7 +14,13 @@ from orgdata.plans.changes import (
     live_jobs,
     newer_states,
 )
-from orgdata.plans.employees import as_records, job_entries, listed_units, person_details
+from orgdata.plans.employees import (
+    as_records,
+    job_entries,
+    listed_units,
+    person_details,
+    revised_records,
+)
 from orgdata.settings import Settings
 from orgdata.sources.tables import Tables
 from orgdata.storage.scratch import materialize
@@ -85,21 +90,24 @@ def keep_employee_directory(
     directory = stored("directory", "person_id", start)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(latest_states(batch), spark)
-        before = materialize(jobs.read_matching(arrived))
-        winners = materialize(newer_states(arrived, before))
+        arrived = materialize(latest_states(batch), spark, compact=True)
         # A job may change hands, so its earlier holder is affected too.
-        holders = before.join(winners, "engagement_id", "left_semi").unionByName(winners)
-        affected = materialize(holders.select("person_id").dropna().distinct())
-
-        records = directory.read_matching(affected)
-        listed = records.select("person_id", F.explode("engagements").alias("entry"))
-        is_changed = empty_if_null(listed["entry"]["engagement_id"]) == winners["engagement_id"]
-        entries = listed.join(winners, is_changed, "left_anti").unionByName(
-            job_entries(live_jobs(winners), units, settings)
+        earlier = F.col("person_id").alias("earlier_holder")
+        winners = newer_states(arrived, jobs.read_covering(arrived), earlier)
+        winners = materialize(winners, compact=True)
+        holder = F.explode(F.array("person_id", "earlier_holder")).alias("person_id")
+        held = winners.select(holder, "engagement_id").dropna(subset="person_id")
+        job_ids = F.collect_set("engagement_id").alias("job_ids")
+        affected = materialize(held.groupBy("person_id").agg(job_ids), compact=True)
+
+        records = revised_records(
+            directory.read_covering(affected),
+            details.read_covering(affected),
+            affected,
+            job_entries(live_jobs(winners), units, settings),
         )
         # Until the jobs are committed, a repeated batch finds the same winners and records.
-        directory.upsert(as_records(details.read_matching(affected), entries), replacing=affected)
+        directory.upsert(records, replacing=affected)
         jobs.upsert(winners, batch=batch_id)
 
     drain(changes, folder, jobs, apply_batch)
