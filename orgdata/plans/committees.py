@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +70,11 @@ def unit_committee_inherited(tables: Tables, settings: Settings) -> DataFrame:
     return named.select("unit_id", "name", "parent_id", "committee_id")
 
 
-def engagement_committees(tables: Tables, settings: Settings) -> DataFrame:
+def engagement_committees(
+    tables: Tables,
+    settings: Settings,
+    job_columns: Sequence[str] = ("engagement_id", "person_id", "unit_id"),
+) -> DataFrame:
     """Every job with each committee that covers it; ``status`` says why a job has none."""
     names = tables.units.selectExpr("unit_id AS committee_id", "name AS committee_name")
     cover = lookup(unit_committee_inherited(tables, settings), names, "committee_id").selectExpr(
@@ -77,7 +83,7 @@ def engagement_committees(tables: Tables, settings: Settings) -> DataFrame:
         "committee_name",
         "if(committee_id IS NULL, 'no_committee', 'covered') AS status",
     )
-    jobs = tables.engagements.select("engagement_id", "person_id", "unit_id")
+    jobs = tables.engagements.select(*job_columns)
     covered = fan_out(jobs, materialize(cover), "unit_id").fillna({"status": "outside_view"})
     return covered.select(*jobs.columns, "committee_id", "committee_name", "status")
 

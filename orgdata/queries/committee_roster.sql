@@ -1,5 +1,11 @@
 -- The people whom each committee covers through jobs of one type. Needs the view covered_jobs.
-WITH members AS (
+-- The jobs are dealt by person once, which serves the counts and both joins.
+WITH chosen AS (
+    SELECT /*+ REPARTITION(person_id) */ *
+    FROM covered_jobs
+    WHERE lower(rtrim(type_title)) = lower(rtrim(:job_type))
+),
+members AS (
     SELECT
         committee_id,
         committee_name,
@@ -7,8 +13,7 @@ WITH members AS (
         count(*) AS jobs,
         count(DISTINCT unit_id) AS unit_count,
         count_if(is_primary) > 0 AS has_primary
-    FROM covered_jobs
-    WHERE lower(rtrim(type_title)) = lower(rtrim(:job_type))
+    FROM chosen
     GROUP BY committee_id, committee_name, person_id
 )
 SELECT

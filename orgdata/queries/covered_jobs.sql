@@ -1,5 +1,5 @@
 -- An example of a user's own view: the jobs that a staff committee covers, with their types.
-SELECT c.*, e.type_title, e.is_primary
-FROM engagement_committees c
-JOIN engagements e USING (engagement_id)
-WHERE c.status = 'covered'
+SELECT
+    engagement_id, person_id, unit_id, committee_id, committee_name, status, type_title, is_primary
+FROM engagements_with_committees
+WHERE status = 'covered'
