@@ -42,9 +42,18 @@ def employee_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
         xml.selectExpr("'xml' AS format", "uuid", one_job),
     )
     jobs = found.selectExpr("format", "uuid AS person_id", "posexplode(jobs) AS (place, job)")
-    return jobs.groupBy("format", "person_id").agg(
-        F.expr("count_if(place = 0) AS records"), F.count_distinct("job").alias("jobs")
-    )
+    # Counting distinct ids would shuffle twice. A set is no larger than the person's JSON record.
+    counts = [
+        F.struct(
+            F.lit(kind).alias("format"),
+            F.expr(f"count_if(format = '{kind}' AND place = 0) AS records"),
+            F.expr(f"bigint(size(collect_set(if(format = '{kind}', job, NULL)))) AS jobs"),
+        )
+        for kind in export.entries
+    ]
+    persons = jobs.groupBy("person_id").agg(F.array(*counts).alias("counts"))
+    counted = persons.select("person_id", F.inline("counts")).where("records > 0")
+    return counted.select("format", "person_id", "records", "jobs")
 
 
 def employee_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,3 +258,32 @@ def test_nested_documents_continue_one_another_in_key_order(spark, tmp_path):
         {"uuid": key, "jobs": [{"number": number} for number in own]}
         for key, own in enumerate(numbers)
     ]
+
+
+@pytest.mark.parametrize(("crowd", "is_spread"), [(100_000, False), (100, True)])
+def test_all_formats_run_by_key_and_only_a_crowded_key_is_spread(
+    spark, tmp_path, monkeypatch, crowd, is_spread
+):
+    monkeypatch.setattr("orgdata.jobs.export._CROWDED_KEY_ROWS", crowd)
+    counts = {None: 2} | {f"p{n:02d}": 400 if n == 20 else 3 for n in range(40)}
+    flat = [(key, n, -n % 3, n % 2 or None) for key in counts for n in range(counts[key])]
+    rows = frame(spark, "a string, b int, c int, d int", reversed(flat))
+    rows = rows.toDF("Person.id", "place", "jobs@id", "roles@id")
+    write_formats(rows, str(tmp_path), ExportSettings(), ["Person.id", "place"])
+
+    as_text = [tuple("" if value is None else str(value) for value in row) for row in flat]
+    csv_parts = [csv_records(file)[1:] for file in parts(tmp_path / "csv")]
+    elements = [each for file in parts(tmp_path / "xml") for each in ElementTree.fromstring(file)]
+    assert len(csv_parts) > 1 and [record for part in csv_parts for record in part] == as_text
+    assert [tuple(child.text or "" for child in each) for each in elements] == as_text
+    assert (sum(b'"p20"' in file for file in parts(tmp_path / "csv")) > 1) == is_spread
+    assert [each for file in parts(tmp_path / "json") for each in json.loads(file)] == [
+        {
+            "Person.id": key,
+            "place": 0,
+            "jobs": [{"id": 0}, {"id": 2}, {"id": 1}][:count],
+            "roles": [{"id": 1}],
+        }
+        for key, count in counts.items()
+    ]
+    assert (tmp_path / "json/part-000000.json").exists()
